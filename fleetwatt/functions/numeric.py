@@ -46,17 +46,16 @@ def exact_mean(value: Column | str) -> Column:
 
 def round_half_away(value: Column, places: int) -> Column:
     """Round to ``places`` decimals, with ties going away from zero."""
-    scale = 10.0**places
-    return _unscale(F.rint(value * (scale * (1 + _TIE_TOLERANCE))), scale)
+    steps = value * 10.0**places
+    return _unscale(F.rint(steps + _tie_margin(steps)), places)
 
 
 def round_half_even(value: Column, places: int) -> Column:
     """Round to ``places`` decimals, with ties going to the even digit."""
-    scale = 10.0**places
-    outward = F.rint(value * (scale * (1 + _TIE_TOLERANCE)))
-    inward = F.rint(value * (scale * (1 - _TIE_TOLERANCE)))
-    # The two differ only at a tie. Their midpoint is then exact, and rint picks its even neighbour.
-    return _unscale(F.rint((outward + inward) / 2), scale)
+    steps = value * 10.0**places
+    margin = _tie_margin(steps)
+    # The two roundings differ only at a tie. Their midpoint is then exact, and rint takes it to even.
+    return _unscale(F.rint((F.rint(steps + margin) + F.rint(steps - margin)) / 2), places)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -64,6 +63,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
-def _unscale(steps: Column, scale: float) -> Column:
+def _tie_margin(steps: Column) -> Column:
+    """A nudge away from zero. It is capped, or it would move amounts of fifteen digits by a whole step."""
+    return F.least(F.greatest(steps * _TIE_TOLERANCE, F.lit(-0.1)), F.lit(0.1))
+
+
+def _unscale(steps: Column, places: int) -> Column:
     # Adding zero turns -0.0 into 0.0.
-    return steps / scale + 0.0
+    return steps / 10.0**places + 0.0

@@ -26,8 +26,6 @@ REPORT_COST_COLUMNS = {
     "report_regional": "total_cost_cad",
 }
 
-FLAG_NOTICE = "flag_notice"
-
 
 def run_reports(
     spark: SparkSession, warehouse_dir: str, report_dir: str, threshold: float = FLAG_THRESHOLD
@@ -38,20 +36,26 @@ def run_reports(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     metrics = warehouse.read(METRICS)
-    flagged = performance.underperformers(metrics, threshold)
-    run_together(
-        spark,
-        partial(export_reports, warehouse, metrics, report_dir, threshold),
-        partial(_write_flag_notice, flagged, f"{report_dir}/{FLAG_NOTICE}"),
-    )
+    export_reports(warehouse, metrics, report_dir, threshold)
+    flag_notice(metrics, threshold).write.mode("overwrite").text(f"{report_dir}/flag_notice")
+
     anomalies = anomaly_summary(warehouse.assets, warehouse.readings)
     return side_by_side(
         performance.fleet_kpis(metrics),
-        flagged.agg(F.count("*").alias("flagged_assets")),
+        performance.underperformers(metrics, threshold).agg(F.count("*").alias("flagged_assets")),
         anomalies.select("total_anomalous_readings", "high_risk_readings"),
     )
 
 
+def flag_notice(metrics: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    """One line of text per flagged asset with its reason, worst first, or one line saying there are none."""
+    flagged = performance.underperformers(metrics, threshold)
+    if flagged.isEmpty():
+        return metrics.sparkSession.range(1).select(F.lit("No asset is under the threshold.").alias("flagged"))
+    details = ["asset_id", "asset_type", "region", "ytd_efficiency_pct", "flag_reason"]
+    return flagged.select(F.format_string("%s (%s; %s) at %.2f%%: %s", *details).alias("flagged"))
+
+
 def export_reports(fleet: Fleet, metrics: DataFrame, report_dir: str, threshold: float = FLAG_THRESHOLD) -> None:
     """Write each report as a sorted CSV folder in ``report_dir``, replacing earlier exports.
 
@@ -84,12 +88,3 @@ def describe_reports(spark: SparkSession, report_dir: str) -> DataFrame:
 def total_cost(column: str) -> Column:
     """Aggregate: a report's cost column summed to the cent, by which reports are checked against each other."""
     return round_half_away(sum_or_zero(F.col(column).cast("double")), 2).alias("total_cost_cad")
-
-
-def _write_flag_notice(flagged: DataFrame, path: str) -> None:
-    if flagged.isEmpty():
-        lines = flagged.sparkSession.range(1).select(F.lit("No asset is under the efficiency threshold."))
-    else:
-        details = ["asset_id", "asset_type", "region", "ytd_efficiency_pct", "flag_reason"]
-        lines = flagged.select(F.format_string("%s (%s; %s) at %.2f%%: %s", *details))
-    lines.write.mode("overwrite").text(path)

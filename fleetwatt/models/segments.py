@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numeric import exact_mean
@@ -31,21 +31,22 @@ def asset_segments(assets: DataFrame, readings: DataFrame, segments: int = 5, st
         .dropna()
         .join(assets, "asset_id", "left_semi")
     )
-    if profiles.isEmpty():
+    scores = _standard_scores(profiles)
+    if not scores:
         return profiles.withColumn("segment", F.lit(0))
 
-    points = _standardized(profiles)
+    points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     searches = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(starts))
     models = run_together(points.sparkSession, *(partial(search.fit, points) for search in searches))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
 
 
-def _standardized(profiles: DataFrame) -> DataFrame:
-    """Add ``features``: the profile in standard deviations from the fleet's mean, 0 where it never varies."""
-    scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
-    scores = (
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(PROFILE, scales, strict=True)
-    )
-    return profiles.withColumn("features", array_to_vector(F.array(*scores)))
+def _standard_scores(profiles: DataFrame) -> list[Column]:
+    """Each column in which the profiles differ, in standard deviations from the fleet's mean."""
+    spreads = (F.struct(F.min(name) < F.max(name), F.avg(name), F.stddev_pop(name)) for name in PROFILE)
+    return [
+        (F.col(name) - mean) / deviation
+        for name, (varies, mean, deviation) in zip(PROFILE, profiles.agg(*spreads).first(), strict=True)
+        if varies
+    ]

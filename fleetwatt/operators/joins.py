@@ -1,10 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more than this share of the rows is hot. There can be no more than a thousand such keys.
-HOT_SHARE = 0.001
+# The most frequent keys that are considered for salting. Any other holds under a thousandth of the rows.
+HOT_KEYS = 1000
+
+# A hot key is cut into pieces of this share of an average task, small enough to even out by chance.
+PIECE_OF_TASK = 1 / 8
 
 _SALT = "_salt"
 
@@ -38,14 +43,22 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key out over all tasks, and give each task a copy of that key's row."""
-    fanout = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*on)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-
+    """Cut the rows of each hot key into pieces, and give each piece its own copy of that key's row."""
+    pieces = _pieces_per_key(rows, on)
     # The input partition spreads identical copies. Unlike rand(), it is the same when a task is retried.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(fanout))
-    salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, fanout - 1).otherwise(0))))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+
+
+def _pieces_per_key(rows: DataFrame, on: list[str]) -> Column:
+    """How many pieces a row's key needs, from one pass over the keys with a frequent-items sketch."""
+    key = F.xxhash64(*on)
+    n_rows, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", key, F.lit(HOT_KEYS))).first()
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(1, n_rows / n_tasks * PIECE_OF_TASK)
+    hot = {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}
+    if not hot:
+        return F.lit(1)
+    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(key.isin(*hot), pieces[key]).otherwise(1)

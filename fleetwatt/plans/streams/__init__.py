@@ -1,65 +1,56 @@
 """The streaming jobs, run to the end of a replay of the stored feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import LOGS, READING_LINES, READINGS
 from fleetwatt.sources.scratch import scratch_folder
-from fleetwatt.streaming import alerts, backfill, board, rollups
+from fleetwatt.streaming.catalog import STREAMS
 from fleetwatt.streaming.feeds import replay
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving reading over a limit."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "alerts")
-    alerts.start_anomaly_alerts(fleet.assets, replay(fleet, READINGS), output_dir).awaitTermination()
-    return alerts.alert_log(spark, output_dir).read()
+    return _replayed("anomaly_alerts", spark, data_dir)
 
 
 def stream_fault_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving anomalies grouped into incidents per asset."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "incidents")
-    alerts.start_fault_sessions(replay(fleet, READINGS), output_dir).awaitTermination()
-    return alerts.incident_table(spark, output_dir).read()
+    return _replayed("fault_sessions", spark, data_dir)
 
 
 def stream_alert_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving repair linked with the high-risk days of the week before it."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "alert-repairs")
-    alerts.start_alert_repairs(replay(fleet, READINGS), replay(fleet, LOGS), output_dir).awaitTermination()
-    return alerts.read_alert_repairs(spark, output_dir)
+    return _replayed("alert_repairs", spark, data_dir)
 
 
 def stream_sensor_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's monthly sensor rollup, kept current as readings arrive."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "sensor-monthly")
-    rollups.start_sensor_monthly(replay(fleet, READINGS), output_dir).awaitTermination()
-    return rollups.monthly_totals(spark, output_dir).read()
+    return _replayed("sensor_monthly", spark, data_dir)
 
 
 def stream_maintenance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly maintenance totals, in which a revised job replaces what it had added."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "maintenance-monthly")
-    rollups.start_maintenance_monthly(replay(fleet, LOGS), output_dir).awaitTermination()
-    return rollups.monthly_totals(spark, output_dir).read()
+    return _replayed("maintenance_monthly", spark, data_dir)
 
 
 def stream_regional_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly counts per region over sliding seven-day windows, with late readings set aside."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "regional-windows")
-    rollups.start_regional_windows(fleet.assets, replay(fleet, READINGS), output_dir).awaitTermination()
-    return rollups.window_counts(spark, output_dir).read()
+    return _replayed("regional_windows", spark, data_dir)
 
 
 def stream_asset_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of every asset's newest reading and risk level."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "board")
-    board.start_asset_state(fleet.assets, replay(fleet, READINGS), output_dir).awaitTermination()
-    return board.asset_board(spark, output_dir).read()
+    return _replayed("asset_state", spark, data_dir)
 
 
 def stream_logger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arriving logger files add to those that the feed delivered."""
-    fleet, output_dir = Fleet(spark, data_dir), scratch_folder(spark, "backfill")
-    backfill.start_logger_backfill(fleet.readings, replay(fleet, READING_LINES), output_dir).awaitTermination()
-    return backfill.added_readings(spark, output_dir)
+    return _replayed("logger_backfill", spark, data_dir)
+
+
+def _replayed(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    job, fleet, output_dir = STREAMS[name], Fleet(spark, data_dir), scratch_folder(spark, name)
+    job.start(fleet, partial(replay, fleet), output_dir).awaitTermination()
+    return job.read(spark, output_dir)

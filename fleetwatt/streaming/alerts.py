@@ -25,14 +25,14 @@ REPAIR_LEAD_DAYS = 7
 _ALERT_KEY = ["reading_id", "received_at"]
 
 
-def alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    """The table that ``start_anomaly_alerts`` appends to."""
-    return BatchLog(spark, f"{output_dir}/alerts")
+def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts that ``start_anomaly_alerts`` has raised."""
+    return _alert_log(spark, output_dir).read()
 
 
-def incident_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that ``start_fault_sessions`` keeps, partitioned by the month in which an incident ends."""
-    return StoredTable(spark, f"{output_dir}/incidents", month_label("end_date"))
+def read_incidents(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The incidents that ``start_fault_sessions`` keeps."""
+    return _incident_table(spark, output_dir).read()
 
 
 def read_alert_repairs(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def start_anomaly_alerts(
     A repeat has the arrival time of its original, so it is looked for only among the stored alerts
     from the batch's own span of arrival times. That needs no state, however late the repeat comes.
     """
-    log = alert_log(readings.sparkSession, output_dir)
+    log = _alert_log(readings.sparkSession, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
@@ -70,7 +70,7 @@ def start_fault_sessions(
     readings: DataFrame, output_dir: str, every: str | None = None, limits: AlarmLimits = DEFAULT_LIMITS
 ) -> StreamingQuery:
     """Keep each asset's anomalies grouped into incidents. A late reading may join two into one."""
-    table = incident_table(readings.sparkSession, output_dir)
+    table = _incident_table(readings.sparkSession, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -108,3 +108,11 @@ def start_alert_repairs(
     )
     writer = links.writeStream.format("parquet").option("path", f"{output_dir}/links")
     return start(readings.sparkSession, writer, output_dir, every)
+
+
+def _alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/alerts")
+
+
+def _incident_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/incidents", month_label("end_date"))

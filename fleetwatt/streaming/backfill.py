@@ -16,24 +16,20 @@ _FEED = "feed-"
 _LOGGER = "logger-"
 
 
-def backfilled_readings(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The feed's rows, which have no ``line_id``, and the added ones, which have no ``received_at``.
+def read_backfilled(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The feed's readings, which have no ``line_id``, and the added ones, which have no ``received_at``."""
+    return _readings_table(spark, output_dir).read()
 
-    The two kinds lie in separate partitions, so the feed's files are never rewritten.
-    """
-    origin = F.when(F.col("line_id").isNull(), _FEED).otherwise(_LOGGER)
-    return StoredTable(spark, f"{output_dir}/readings", F.concat(origin, month_in_id("reading_id")))
 
-
-def added_readings(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_added(spark: SparkSession, output_dir: str) -> DataFrame:
     """The readings that came from logger files, each with the line that it came from."""
-    table = backfilled_readings(spark, output_dir)
+    table = _readings_table(spark, output_dir)
     return table.read({name for name in table.partitions() if name.startswith(_LOGGER)}).drop("received_at")
 
 
-def quarantined_lines(spark: SparkSession, output_dir: str) -> BatchLog:
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines that could not be read, with their status."""
-    return BatchLog(spark, f"{output_dir}/quarantine")
+    return _quarantine(spark, output_dir).read()
 
 
 def start_logger_backfill(
@@ -44,7 +40,7 @@ def start_logger_backfill(
     Of several lines with one reading id the smallest ``line_id`` wins, even if it arrives last.
     """
     spark = lines.sparkSession
-    table, quarantine = backfilled_readings(spark, output_dir), quarantined_lines(spark, output_dir)
+    table, quarantine = _readings_table(spark, output_dir), _quarantine(spark, output_dir)
     if not table.exists():
         table.replace(READINGS.conform(feed).withColumn("line_id", F.lit(None).cast(BIGINT)))
 
@@ -56,6 +52,17 @@ def start_logger_backfill(
             delivered = table.read({_FEED + name.removeprefix(_LOGGER) for name in touched})
             added = table.read(touched)
             first_lines = pick_one(added.union(valid.select(*added.columns)), ["reading_id"], -F.col("line_id"))
-            table.replace(first_lines.join(delivered.select("reading_id").distinct(), "reading_id", "left_anti"), touched)
+            missing = first_lines.join(delivered.select("reading_id").distinct(), "reading_id", "left_anti")
+            table.replace(missing, touched)
 
     return start_batches(parse_lines(lines, READINGS), apply, output_dir, every)
+
+
+def _readings_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    """Feed rows and added rows lie in separate partitions, so the feed's files are never rewritten."""
+    origin = F.when(F.col("line_id").isNull(), _FEED).otherwise(_LOGGER)
+    return StoredTable(spark, f"{output_dir}/readings", F.concat(origin, month_in_id("reading_id")))
+
+
+def _quarantine(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/quarantine")

@@ -12,12 +12,10 @@ from fleetwatt.sources.schemas import nan_to_null
 from fleetwatt.sources.stored import StoredTable
 from fleetwatt.streaming.feeds import start_batches
 
-_MEASURES = ["efficiency", "temperature_c", "vibration_mm"]
 
-
-def asset_board(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that ``start_asset_state`` keeps."""
-    return StoredTable(spark, f"{output_dir}/board", serial_block("asset_id"))
+def read_board(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The board that ``start_asset_state`` keeps."""
+    return _board_table(spark, output_dir).read().drop("received_at")
 
 
 def start_asset_state(
@@ -30,21 +28,37 @@ def start_asset_state(
     """Keep one row per registered asset: its newest reading, and the last day on which it was at high risk.
 
     Newest goes by date before arrival, so a late row for an older day never displaces a newer day.
+    The board is its own state: both values are maxima, which a replayed batch cannot change.
     """
-    board = asset_board(readings.sparkSession, output_dir)
-    states = (
-        nan_to_null(placed(readings))
-        .groupBy("asset_id")
-        .agg(
-            F.max(F.struct("date", "received_at", "reading_id", *_MEASURES)).alias("newest"),
-            F.max(F.when(is_high_risk(limits), F.col("date"))).alias("last_high_risk_date"),
-        )
+    board = _board_table(readings.sparkSession, output_dir)
+    candidates = nan_to_null(placed(readings)).select(
+        "asset_id",
+        "reading_id",
+        "date",
+        "efficiency",
+        "temperature_c",
+        "vibration_mm",
+        risk_level(limits).alias("risk_level"),
+        F.when(is_high_risk(limits), F.col("date")).alias("last_high_risk_date"),
+        "received_at",
+    )
+
+    def apply(batch: DataFrame, _: int) -> None:
+        changed = _newest(batch).join(assets, "asset_id", "left_semi")
+        board.merge(changed, lambda stored, new: _newest(stored.unionByName(new)))
+
+    return start_batches(candidates, apply, output_dir, every)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    reading = F.struct("date", "received_at", "reading_id", "efficiency", "temperature_c", "vibration_mm", "risk_level")
+    return (
+        rows.groupBy("asset_id")
+        .agg(F.max(reading).alias("newest"), F.max("last_high_risk_date").alias("last_high_risk_date"))
         .select("asset_id", "newest.*", "last_high_risk_date")
-        .withColumn("risk_level", risk_level(limits))
-        .select("asset_id", "reading_id", "date", *_MEASURES, "risk_level", "last_high_risk_date")
+        .select(*rows.columns)
     )
 
-    def apply(changed: DataFrame, _: int) -> None:
-        board.upsert(changed.join(assets, "asset_id", "left_semi"), ["asset_id"])
 
-    return start_batches(states, apply, output_dir, every)
+def _board_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/board", serial_block("asset_id"))

@@ -13,7 +13,6 @@ from fleetwatt.jobs.merging import CurrentJobs
 from fleetwatt.operators.joins import with_asset
 from fleetwatt.operators.rollup import ASSET_MONTH, placed, sensor_monthly
 from fleetwatt.operators.versions import latest_versions
-from fleetwatt.session import cached
 from fleetwatt.sources.stored import BatchLog, StoredTable, no_rows
 from fleetwatt.streaming.feeds import start_batches
 
@@ -25,24 +24,24 @@ TIMELY_DAYS = 7
 _JOB = ["log_id", "asset_id", "date", "duration_hours", "cost_cad", "resolved"]
 
 
-def monthly_totals(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that ``start_sensor_monthly`` or ``start_maintenance_monthly`` keeps."""
-    return StoredTable(spark, f"{output_dir}/monthly", F.col("month"))
+def read_monthly(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The totals that ``start_sensor_monthly`` or ``start_maintenance_monthly`` keeps."""
+    return _monthly_table(spark, output_dir).read()
 
 
-def window_counts(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that ``start_regional_windows`` keeps."""
-    return StoredTable(spark, f"{output_dir}/windows")
+def read_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts that ``start_regional_windows`` keeps."""
+    return _window_table(spark, output_dir).read()
 
 
-def late_readings(spark: SparkSession, output_dir: str) -> BatchLog:
-    """The readings that ``start_regional_windows`` set aside."""
-    return BatchLog(spark, f"{output_dir}/late_readings")
+def read_late_readings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The readings that ``start_regional_windows`` has set aside."""
+    return _late_log(spark, output_dir).read()
 
 
 def start_sensor_monthly(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each asset's monthly sensor rollup. A batch rewrites only the months that it changed."""
-    totals = monthly_totals(readings.sparkSession, output_dir)
+    totals = _monthly_table(readings.sparkSession, output_dir)
     return start_batches(
         sensor_monthly(readings), lambda changed, _: totals.upsert(changed, ASSET_MONTH), output_dir, every
     )
@@ -54,7 +53,7 @@ def start_maintenance_monthly(logs: DataFrame, output_dir: str, every: str | Non
     A batch takes back what the stored versions of its jobs had added, and adds their newest versions.
     """
     spark = logs.sparkSession
-    totals, jobs = monthly_totals(spark, output_dir), CurrentJobs(spark, f"{output_dir}/jobs")
+    totals, jobs = _monthly_table(spark, output_dir), CurrentJobs(spark, f"{output_dir}/jobs")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select(*_JOB, "received_at")
@@ -83,7 +82,7 @@ def start_regional_windows(
     the live run. Late readings are counted apart and stored whole.
     """
     spark = readings.sparkSession
-    windows, set_aside = window_counts(spark, output_dir), late_readings(spark, output_dir)
+    windows, set_aside = _window_table(spark, output_dir), _late_log(spark, output_dir)
     is_late = F.datediff(arrival_day(), "date") > TIMELY_DAYS
     conditions = {
         "timely_readings": ~is_late,
@@ -112,6 +111,18 @@ def start_regional_windows(
     return start_batches(placed(readings), apply, output_dir, every)
 
 
+def _monthly_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/monthly", F.col("month"))
+
+
+def _window_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/windows")
+
+
+def _late_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/late_readings")
+
+
 def _contributions(jobs: DataFrame, sign: int) -> DataFrame:
     return placed(jobs).select(
         "asset_id",

@@ -18,7 +18,8 @@ from fleetwatt.plans.index import named_queries
 from fleetwatt.session import build_session
 from fleetwatt.sources.csv_files import write_csv
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, READINGS, Table
+from fleetwatt.sources.schemas import INPUT_TABLES, METRICS, Table
+from fleetwatt.sources.stored import overwrite
 from fleetwatt.streaming.catalog import STREAMS
 from fleetwatt.streaming.feeds import watch
 
@@ -58,7 +59,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one delivery of readings and logs into the current tables and their monthly metrics."""
     delivery, stored = Fleet(spark, args.delivery), IncrementalMetrics(spark, args.output)
-    delivery.validate(ASSETS, READINGS, LOGS)
+    delivery.validate(*INPUT_TABLES)
     stored.apply(delivery.assets, delivery.readings, delivery.logs)
     _show(row_counts({METRICS.name: stored.metrics.read()}, "table_name"))
 
@@ -77,21 +78,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the tables and views of a built warehouse."""
     warehouse = open_warehouse(spark, args.warehouse)
-    catalog.register_tables(warehouse, warehouse.read(METRICS))
+    catalog.register_tables(warehouse)
     catalog.register_views(spark)
-    _deliver(catalog.run_sql(spark, args.statement, args.param), args)
+    _deliver(catalog.run_sql(spark, args.statement, args.param), "result", args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
-    _deliver(named_queries()[args.name](spark, args.inputs), args)
+    _deliver(named_queries()[args.name](spark, args.inputs), args.name, args)
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> None:
+def _deliver(rows: DataFrame, name: str, args: Namespace) -> None:
     if args.csv:
-        write_csv(rows, args.csv)
+        write_csv(rows, f"{args.csv}/{name}.csv")
     elif args.parquet:
-        rows.write.parquet(args.parquet, mode="overwrite")
+        overwrite(rows, f"{args.parquet}/{name}.parquet")
     else:
         _show(rows)
 
@@ -136,6 +137,6 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--param", type=_sql_value, action="append", default=[], help="the value of the next ? marker")
     for command in (sql, add("query", _query, "name", "inputs", names=sorted(named_queries()))):
         target = command.add_mutually_exclusive_group()
-        target.add_argument("--csv", metavar="FOLDER", help="replace this folder by the whole result as CSV")
-        target.add_argument("--parquet", metavar="FOLDER", help="replace this folder by the whole result as Parquet")
+        target.add_argument("--csv", metavar="FOLDER", help="write the whole result into this folder as CSV")
+        target.add_argument("--parquet", metavar="FOLDER", help="write the whole result into this folder as Parquet")
     return parser

@@ -26,9 +26,7 @@ LOW_MONTH_THRESHOLD = 0.75
 ANOMALY_LIST_SIZE = 500
 COSTLIEST_LIST_SIZE = 5
 
-# Availability is measured against a full day, capacity factor against a nominal month.
 HOURS_PER_DAY = 24
-NOMINAL_MONTH_DAYS = 30
 
 
 @dataclass(frozen=True)
@@ -40,3 +38,17 @@ class AlarmLimits:
 
 
 DEFAULT_LIMITS = AlarmLimits()
+
+
+@dataclass(frozen=True)
+class EnergyConvention:
+    """How many hours of energy a reading stands for, and how long a month is; None for its real length."""
+
+    hours_per_reading: float
+    days_per_month: int | None
+
+
+# The standard reports add up readings as they are and give every month 30 days. From one reading a day,
+# that is a 24th of the true energy.
+REPORTED_ENERGY = EnergyConvention(hours_per_reading=1, days_per_month=30)
+TRUE_DAILY_ENERGY = EnergyConvention(hours_per_reading=HOURS_PER_DAY, days_per_month=None)

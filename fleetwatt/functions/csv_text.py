@@ -12,6 +12,8 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_TRUE = r"(?i)\A(?:1|true)\z"
+_FALSE = r"(?i)\A(?:0|false)\z"
 
 
 def split_record(line: Column) -> Column:
@@ -40,8 +42,7 @@ def parse_day(text: Column) -> Column:
 
 def parse_boolean(text: Column) -> Column:
     """``1`` or ``true``, ``0`` or ``false``, in any case; otherwise null."""
-    word = F.lower(text)
-    return F.when(word.isin("1", "true"), True).when(word.isin("0", "false"), False)
+    return F.when(text.rlike(_TRUE), True).when(text.rlike(_FALSE), False)
 
 
 def _unquote(field: Column) -> Column:

@@ -9,8 +9,6 @@ here stay with doubles and still do not depend on row order.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLIONTHS = 1e6
-
 # The relative error that sixteen floating-point operations can build up. A value this close to a
 # rounding tie is taken to be the tie.
 _TIE_TOLERANCE = 2.0**-49
@@ -21,27 +19,19 @@ def known(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the sum of the known values, null if there are none.
-
-    Whole units and millionths are summed separately. Both are integers, which doubles add without
-    error up to 2**53. Digits beyond the sixth place go into a third sum, so nothing is cut off.
-    """
-    value = known(value)
-    units = F.rint(value)
-    millionths = F.rint(value * _MILLIONTHS)
-    exact_part = F.sum(units) * _MILLIONTHS + F.sum(millionths - units * _MILLIONTHS)
-    return exact_part / _MILLIONTHS + F.sum(value - millionths / _MILLIONTHS)
+def exact_sum(value: str) -> Column:
+    """Aggregate: the sum of the known values of a column or SQL expression, null if there are none."""
+    return _sum_over(value, divisor="1")
 
 
-def sum_or_zero(value: Column | str) -> Column:
+def sum_or_zero(value: str) -> Column:
     """Aggregate: like ``exact_sum``, but 0 if there are no known values."""
     return F.coalesce(exact_sum(value), F.lit(0.0))
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of the known values, null if there are none."""
-    return F.try_divide(exact_sum(value), F.count(known(value)))
+def exact_mean(value: str) -> Column:
+    """Aggregate: the mean of the known values of a column or SQL expression, null if there are none."""
+    return _sum_over(value, divisor=f"count(nanvl({value}, NULL))")
 
 
 def round_half_away(value: Column, places: int) -> Column:
@@ -63,6 +53,20 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
+def _sum_over(value: str, divisor: str) -> Column:
+    """The sum of ``value`` over a whole ``divisor``.
+
+    Units and millionths are added up apart. Both are integers, which doubles add exactly up to 2**53,
+    and a single division then gives the double nearest to the true result. Digits beyond the sixth
+    place go into a third sum, so nothing is cut off.
+    """
+    number = f"nanvl({value}, NULL)"
+    units, millionths = f"rint({number})", f"rint({number} * 1e6)"
+    exact = f"sum({units}) * 1e6 + sum({millionths} - {units} * 1e6)"
+    remainder = f"sum({number} - {millionths} / 1e6)"
+    return F.expr(f"try_divide({exact}, {divisor} * 1e6) + try_divide({remainder}, {divisor})")
+
+
 def _tie_margin(steps: Column) -> Column:
     """A nudge away from zero. It is capped, or it would move amounts of fifteen digits by a whole step."""
     return F.least(F.greatest(steps * _TIE_TOLERANCE, F.lit(-0.1)), F.lit(0.1))

@@ -10,10 +10,7 @@ from fleetwatt.session import run_together
 from fleetwatt.sources.csv_files import read_export, write_csv
 from fleetwatt.sources.filesystem import Journal
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, READINGS, Table
-
-INPUT_TABLES = (ASSETS, READINGS, LOGS)
-WAREHOUSE_TABLES = (*INPUT_TABLES, METRICS)
+from fleetwatt.sources.schemas import INPUT_TABLES, METRICS, WAREHOUSE_TABLES, Table
 
 
 def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwatt.operators import performance
 from fleetwatt.operators.maintenance import maintenance_by_type_view
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, READINGS, nan_to_null
+from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, WAREHOUSE_TABLES, Table, nan_to_null
 
 # The analytical views, and the column in which each gives maintenance cost.
 VIEW_COST_COLUMNS = {
@@ -18,11 +18,10 @@ VIEW_COST_COLUMNS = {
 }
 
 
-def register_tables(fleet: Fleet, metrics: DataFrame) -> None:
-    """Name the four tables in the session. NaN shows as null, so SQL comparisons and sums skip it."""
-    for table in (ASSETS, READINGS, LOGS):
+def register_tables(fleet: Fleet, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
+    """Name the tables in the session. NaN shows as null, so SQL comparisons and sums skip it."""
+    for table in tables:
         nan_to_null(fleet.read(table)).createOrReplaceTempView(table.name)
-    metrics.createOrReplaceTempView(METRICS.name)
 
 
 def register_views(spark: SparkSession) -> None:

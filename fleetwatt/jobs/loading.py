@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import moment, month_label
-from fleetwatt.operators.csv_lines import field_names, is_ok, parse_lines, rejected_lines
+from fleetwatt.operators.csv_lines import OK, field_names, is_ok, parse_lines, rejected_lines
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.screening import screen_readings
 from fleetwatt.session import cached
@@ -24,7 +24,7 @@ def load_csv_lines(lines: DataFrame, table: Table, output_dir: str) -> DataFrame
     with cached(parse_lines(lines, table)) as parsed:
         accepted = overwrite(parsed.where(is_ok()).select("line_id", *field_names(table)), f"{output_dir}/accepted")
         rejected = overwrite(rejected_lines(parsed), f"{output_dir}/quarantine")
-    outcomes = stack([accepted.withColumn("status", F.lit("ok")), rejected])
+    outcomes = stack([accepted.withColumn("status", F.lit(OK)), rejected])
     return outcomes.select("line_id", "status", *field_names(table))
 
 
@@ -42,8 +42,9 @@ def store_screened(screened: DataFrame, table: Table, warehouse: Fleet) -> DataF
         return overwrite(screened.where(F.col("reason").isNotNull()), f"{warehouse.folder}/quarantine/{table.name}")
 
 
-def hand_over_logs(logs: DataFrame, path: str) -> DataFrame:
-    """Write every log and its month as CSV, and return what a reader of those files gets."""
+def hand_over_logs(logs: DataFrame, output_dir: str) -> DataFrame:
+    """Replace ``maintenance_logs.csv`` by every log and its month, and return what a reader of it gets."""
+    path = f"{output_dir}/{LOGS.name}.csv"
     handover = logs.select(*field_names(LOGS), month_label("date").alias("month"))
     write_csv(handover, path)
     return read_export(logs.sparkSession, path, handover.schema)
@@ -52,9 +53,9 @@ def hand_over_logs(logs: DataFrame, path: str) -> DataFrame:
 class ReadingsByMonth:
     """A plain Parquet table of raw readings with one partition per ``month``, and one for ``undated`` rows."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
-        self.path = path
+        self.path = f"{output_dir}/readings_by_month"
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(READINGS.schema.add("month", TEXT)).parquet(self.path)

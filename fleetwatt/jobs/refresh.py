@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numeric import exact_mean, sum_or_zero
-from fleetwatt.jobs.build import INPUT_TABLES, build_journal, store_metrics
+from fleetwatt.jobs.build import build_journal, store_metrics
 from fleetwatt.jobs.loading import store_screened
 from fleetwatt.jobs.reports import export_reports
 from fleetwatt.operators.screening import screen_current
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, READINGS, Table
+from fleetwatt.sources.schemas import ASSETS, INPUT_TABLES, LOGS, METRICS, READINGS, Table
 
 
 def scheduled_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, run_id: str) -> DataFrame:
@@ -47,7 +47,7 @@ def scheduled_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, r
 
 
 def _load_feed(source: Fleet, warehouse: Fleet, table: Table) -> None:
-    # The stored register is used, so a resumed run judges rows as the first try would have.
+    # The stored register is used, so a resumed run checks rows as the first try would have.
     store_screened(screen_current(warehouse.assets, source.read(table), table.id_column), table, warehouse)
 
 

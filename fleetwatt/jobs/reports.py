@@ -87,4 +87,4 @@ def describe_reports(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def total_cost(column: str) -> Column:
     """Aggregate: a report's cost column summed to the cent, by which reports are checked against each other."""
-    return round_half_away(sum_or_zero(F.col(column).cast("double")), 2).alias("total_cost_cad")
+    return round_half_away(sum_or_zero(f"double({column})"), 2).alias("total_cost_cad")

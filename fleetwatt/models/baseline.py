@@ -1,123 +1,97 @@
 """Each asset's own normal vibration, found by dropping outliers until none are left."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numeric import known
 from fleetwatt.operators.joins import lookup
 from fleetwatt.sources.scratch import materialize
 
-# Assets with up to this many distinct values are clipped inside one row. A sensor that reads 0 to 8
+# Assets with up to this many distinct values are clipped inside one task. A sensor that reads 0 to 8
 # to three places has 8,001, however often it samples.
-IN_ROW_VALUES = 20_000
+IN_TASK_VALUES = 20_000
 
 # Keeps a value that lies exactly on the boundary from being dropped by floating-point noise.
 _SLACK = 1e-9
 
+_CLIPPED = "asset_id string, n_values bigint, n_kept bigint, passes bigint, mean double, deviation double"
+
 
 def clipped_baseline(
-    assets: DataFrame, readings: DataFrame, deviations: float = 3.0, in_row_values: int = IN_ROW_VALUES
+    assets: DataFrame, readings: DataFrame, deviations: float = 3.0, in_task_values: int = IN_TASK_VALUES
 ) -> DataFrame:
     """Per registered asset: the mean of its normal vibration values and an alarm limit above it.
 
     Each pass drops the values more than ``deviations`` standard deviations from the mean of those still
-    kept; ``rounds`` counts the passes that dropped something. Assets with too many distinct values for
-    one row get the same result from one distributed aggregation per pass.
+    kept; the ``rounds`` column counts the passes that dropped something.
+
+    No task gets more than ``in_task_values`` rows of one asset. The readings of a busier asset are
+    counted by value first, and if that still leaves too many, each pass is a distributed aggregation.
     """
+    if deviations < 1:
+        raise ValueError("clipping at under one deviation could drop every value")
     values = readings.select("asset_id", known("vibration_mm").alias("value")).dropna()
-    busy = lookup(values, _assets_with_more_rows(values, in_row_values), ["asset_id"], "left_semi")
-    varied = _assets_with_more_rows(busy.distinct(), in_row_values)
+    quiet, busy = _split_by_size(values, in_task_values)
+    repetitive, varied = _split_by_size(materialize(busy.groupBy("asset_id", "value").count()), in_task_values)
 
-    clipped = _clip_in_row(lookup(values, varied, ["asset_id"], "left_anti"), deviations)
+    clipped = _clip_in_tasks(quiet.withColumn("count", F.lit(1)).unionByName(repetitive), deviations)
     if not varied.isEmpty():
-        clipped = clipped.unionByName(_clip_in_passes(lookup(values, varied, ["asset_id"], "left_semi"), deviations))
+        varied_assets = materialize(varied.select("asset_id").distinct())
+        clipped = clipped.unionByName(_clip_in_passes(lookup(values, varied_assets, ["asset_id"]), deviations))
     return clipped.join(assets, "asset_id", "left_semi").select(
         "asset_id",
         "n_values",
-        F.col("state.n").alias("n_kept"),
-        F.col("state.passes").alias("rounds"),
-        F.col("state.mean").alias("baseline_mm"),
-        (F.col("state.mean") + deviations * F.col("state.deviation")).alias("limit_mm"),
+        "n_kept",
+        F.col("passes").cast("int").alias("rounds"),
+        F.col("mean").alias("baseline_mm"),
+        (F.col("mean") + deviations * F.col("deviation")).alias("limit_mm"),
     )
 
 
-def _assets_with_more_rows(rows: DataFrame, limit: int) -> DataFrame:
-    return materialize(rows.groupBy("asset_id").count().where(F.col("count") > limit).select("asset_id"))
+def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of assets that have at most ``limit`` rows, and those of the others."""
+    large = materialize(rows.groupBy("asset_id").count().where(F.col("count") > limit).select("asset_id"))
+    return lookup(rows, large, ["asset_id"], "left_anti"), lookup(rows, large, ["asset_id"], "left_semi")
 
 
-def _clip_in_row(values: DataFrame, deviations: float) -> DataFrame:
-    histograms = (
-        values.groupBy("asset_id", "value")
-        .count()
-        .groupBy("asset_id")
-        .agg(F.sum("count").alias("n_values"), F.collect_list(F.struct("value", "count")).alias("bins"))
-    )
-
-    def one_pass(state: Column, _: Column) -> Column:
-        def add(kept: Column, entry: Column) -> Column:
-            return F.when(entry["value"].between(state["low"], state["high"]), _welford(kept, entry)).otherwise(kept)
+def _clip_in_tasks(counted_values: DataFrame, deviations: float) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        values, counts = group["value"].to_numpy(), group["count"].to_numpy()
+        result = {"asset_id": group["asset_id"][0].as_py(), "n_values": counts.sum(), "passes": 0}
+        while True:
+            n_kept = counts.sum()
+            mean = (counts * values).sum() / n_kept
+            deviation = np.sqrt((counts * (values - mean) ** 2).sum() / n_kept)
+            far = np.abs(values - mean) > deviations * deviation + _SLACK
+            if not far.any():
+                return pa.Table.from_pylist([{**result, "n_kept": n_kept, "mean": mean, "deviation": deviation}])
+            values, counts = values[~far], counts[~far]
+            result["passes"] += 1
 
-        def finish(kept: Column) -> Column:
-            return _next_state(state, kept["n"], kept["mean"], F.sqrt(kept["squares"] / kept["n"]), deviations)
-
-        nothing = _moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
-        return F.when(state["settled"], state).otherwise(F.aggregate("bins", nothing, add, finish))
-
-    # Every pass but the first drops a distinct value or settles, so one pass per value is enough.
-    return histograms.select("asset_id", "n_values", F.aggregate("bins", _first_state(), one_pass).alias("state"))
+    return counted_values.groupBy("asset_id").applyInArrow(clip, _CLIPPED)
 
 
 def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
+    """The values that are kept always form an interval, so only its ends go from one pass to the next."""
     values = materialize(values)
-    state = F.col("state")
-    states = materialize(values.groupBy("asset_id").agg(F.count("*").alias("n_values"), _first_state().alias("state")))
-    while not (unsettled := states.where(~state["settled"])).isEmpty():
-        advanced = (
-            lookup(values, unsettled, ["asset_id"])
-            .where(F.col("value").between(state["low"], state["high"]))
-            .groupBy("asset_id")
-            .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
-            .join(unsettled, "asset_id")
-            .withColumn("state", _next_state(state, F.col("n"), F.col("mean"), F.col("deviation"), deviations))
-        )
-        states = materialize(advanced.select(*states.columns).union(states.where(state["settled"])))
-    return states
-
-
-def _first_state() -> Column:
-    """The kept values always form an interval, so ``low`` and ``high`` stand for them."""
-    return F.struct(
-        F.lit(float("-inf")).alias("low"),
-        F.lit(float("inf")).alias("high"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(0.0).alias("mean"),
-        F.lit(0.0).alias("deviation"),
-        F.lit(0).alias("passes"),
-        F.lit(False).alias("settled"),
-    )
-
-
-def _next_state(state: Column, n: Column, mean: Column, deviation: Column, deviations: float) -> Column:
-    """The state after measuring the ``n`` values inside the interval of ``state``."""
-    reach = deviations * deviation + _SLACK
-    return F.struct(
-        F.greatest(state["low"], mean - reach).alias("low"),
-        F.least(state["high"], mean + reach).alias("high"),
-        n.alias("n"),
-        mean.alias("mean"),
-        deviation.alias("deviation"),
-        (state["passes"] + (n < state["n"]).cast("int")).alias("passes"),
-        (n == state["n"]).alias("settled"),
-    )
-
-
-def _welford(moments: Column, entry: Column) -> Column:
-    """Add ``count`` copies of ``value`` by Welford's update, which is stable beside wild outliers."""
-    n = moments["n"] + entry["count"]
-    offset = entry["value"] - moments["mean"]
-    shift = offset * (entry["count"] / n)
-    return _moments(n, moments["mean"] + shift, moments["squares"] + offset * shift * moments["n"])
-
-
-def _moments(n: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares"))
+    moments = [F.count("*").alias("n_kept"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation")]
+    reach = deviations * F.col("deviation") + _SLACK
+    low, high = F.col("mean") - reach, F.col("mean") + reach
+
+    start = {"n_values": F.col("n_kept"), "passes": F.lit(0), "low": low, "high": high, "active": F.lit(True)}
+    states = materialize(values.groupBy("asset_id").agg(*moments).withColumns(start))
+    while not states.where("active").isEmpty():
+        active = states.where("active").withColumnRenamed("n_kept", "n_before").drop("mean", "deviation")
+        kept = lookup(values, active, ["asset_id"]).where(F.col("value").between(F.col("low"), F.col("high")))
+        dropped = F.col("n_kept") < F.col("n_before")
+        step = {
+            "passes": F.col("passes") + dropped.cast("int"),
+            "low": F.greatest("low", low),
+            "high": F.least("high", high),
+            "active": dropped,
+        }
+        advanced = kept.groupBy("asset_id").agg(*moments).join(active, "asset_id").withColumns(step)
+        states = materialize(advanced.drop("n_before").unionByName(states.where("NOT active")))
+    return states.drop("low", "high", "active")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.daily import daily_efficiency
+from fleetwatt.operators.joins import lookup
 from fleetwatt.sources.scratch import materialize
 
 # Keeps a sum that lands exactly on the alarm level from being tipped over by floating-point noise.
@@ -38,7 +39,7 @@ def efficiency_drift(
     blank_chart = _chart(F.lit(0.0), F.array().cast("array<struct<date: date, shortfall: double>>"))
     # A reset makes each day depend on the one before, so an asset's days, one per date, go in one row.
     return (
-        days.join(type_days, ["asset_type", "date"])
+        lookup(days, materialize(type_days), ["asset_type", "date"])
         .groupBy("asset_id")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("target", F.aggregate(settling, F.lit(0.0), lambda t, d: t + d["margin"]) / settling_days)

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import asset_days
@@ -50,17 +50,21 @@ def risk_features(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> Da
         .join(assets, "asset_id", "left_semi")
     )
 
-    recent, normal = asset_days(1 - RECENT_DAYS, 0), asset_days(1 - NORMAL_DAYS, 0)
-    just_repaired = F.bool_or("repaired").over(recent)
-    features = {"just_repaired": just_repaired.cast("double")}
+    recent = asset_days(1 - RECENT_DAYS, 0)
+    trailing = {
+        "repaired_next_7d": F.count_if("repaired").over(asset_days(1, HORIZON_DAYS)) > 0,
+        "just_repaired": F.bool_or("repaired").over(recent),
+    }
+    features = {"just_repaired": F.col("just_repaired").cast("double")}
     for measure in PLAUSIBLE:
-        level = F.avg(measure).over(normal)
+        trailing |= {f"{measure}_normal": _normal_level(measure), f"{measure}_recent": F.avg(measure).over(recent)}
+        normal = F.col(f"{measure}_normal")
         # Symptoms up to the day of a repair say nothing about the next one.
-        features[f"{measure}_today"] = F.when(~F.col("repaired"), F.col(measure) - level)
-        features[f"{measure}_recent"] = F.when(~just_repaired, F.avg(measure).over(recent) - level)
-    label = F.count_if("repaired").over(asset_days(1, HORIZON_DAYS)) > 0
+        features[f"{measure}_today"] = F.when(~F.col("repaired"), F.col(measure) - normal)
+        features[f"{measure}_recent"] = F.when(~F.col("just_repaired"), F.col(f"{measure}_recent") - normal)
     return (
-        days.withColumns({"repaired_next_7d": label, **features})
+        days.withColumns(trailing)
+        .withColumns(features)
         .where("reported")
         .select("asset_id", "date", "repaired_next_7d", *FEATURES)
         .fillna(0.0, FEATURES)
@@ -84,3 +88,10 @@ def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each row's outcome beside the model's probability of it."""
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(features).select("asset_id", "date", "repaired_next_7d", risk.alias("risk"))
+
+
+def _normal_level(measure: str) -> Column:
+    """The trailing mean as a difference of running sums. A sliding window would add up every span anew."""
+    so_far, too_old = asset_days(Window.unboundedPreceding, 0), asset_days(Window.unboundedPreceding, -NORMAL_DAYS)
+    total = F.sum(measure).over(so_far) - F.coalesce(F.sum(measure).over(too_old), F.lit(0.0))
+    return F.try_divide(total, F.count(measure).over(so_far) - F.count(measure).over(too_old))

@@ -26,7 +26,7 @@ def output_forecast(
     """One row per asset with enough history and day from ``start`` to ``end``.
 
     ``forecast_kw`` is learned from days before ``start`` only. ``baseline_kw``, the plain mean of those
-    days, and ``actual_kw``, where it is known, are given beside it to judge it by.
+    days, and ``actual_kw``, where it is known, are given beside it for comparison.
     """
     require_range(start, end)
     of_asset = Window.partitionBy("asset_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import asset_days, month_label, month_start
+from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.ordering import exact_median
 from fleetwatt.operators.rollup import placed
 from fleetwatt.sources.scratch import materialize
@@ -42,8 +43,9 @@ def peer_deviation(assets: DataFrame, readings: DataFrame) -> DataFrame:
     """
     peers = ["date", "region", "asset_type"]
     days = materialize(daily_efficiency(assets, readings, "region", "asset_type"))
+    medians = materialize(exact_median(days, peers, "daily_efficiency", "peer_median"))
     return (
-        days.join(exact_median(days, peers, "daily_efficiency", "peer_median"), peers)
+        lookup(days, medians, peers)
         .groupBy("asset_id", month_start("date").alias("month"))
         .agg(
             F.count("*").alias("days_compared"),

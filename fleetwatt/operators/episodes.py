@@ -36,15 +36,24 @@ def fault_episodes(assets: DataFrame, readings: DataFrame, limits: AlarmLimits =
 
 def stuck_sensors(readings: DataFrame, min_days: int = 5) -> DataFrame:
     """Each run of at least ``min_days`` consecutive days on which a sensor reported one single value."""
+    if min_days < 2:
+        raise ValueError("a run needs at least two days")
 
     def steady_value(sensor: str) -> Column:
         lowest = F.min(known(sensor))
         return F.when(lowest == F.max(known(sensor)), lowest).alias(sensor)
 
+    def repeated_value(sensor: str) -> Column:
+        timeline = Window.partitionBy("asset_id").orderBy("date")
+        neighbours = F.lag(sensor).over(timeline), F.lead(sensor).over(timeline)
+        return F.when(F.col(sensor).isin(*neighbours), F.col(sensor))
+
+    # Few days share their value with an adjacent one, and only those can be part of a run.
     steady_days = (
         placed(readings)
         .groupBy("asset_id", "date")
         .agg(*(steady_value(sensor) for sensor in SENSORS))
+        .withColumns({sensor: repeated_value(sensor) for sensor in SENSORS})
         .unpivot(["asset_id", "date"], list(SENSORS), "sensor", "stuck_value")
         .where(F.col("stuck_value").isNotNull())
     )

@@ -14,18 +14,29 @@ PIECE_OF_TASK = 1 / 8
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key.
 
     The table is broadcast if it is under the session's broadcast limit. Otherwise both sides are
     shuffled, with hot keys spread over all tasks. ``how`` is inner, left, left_semi or left_anti.
     Select the columns of ``rows`` first, because spreading reads all of them.
+
+    Finding the hot keys takes a pass over the keys of ``rows``. If those are costly to compute, give
+    a cheaper frame with much the same keys as ``keys_like``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    return _salted_join(rows, table, on, how)
+
+    # The rows of a hot key are cut into pieces, and each piece gets its own copy of the key's table row.
+    pieces = _pieces_per_key(rows if keys_like is None else keys_like, on)
+    # The input partition spreads identical copies. Unlike rand(), it is the same when a task is retried.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def with_asset(rows: DataFrame, assets: DataFrame, *columns: str) -> DataFrame:
@@ -36,21 +47,12 @@ def with_asset(rows: DataFrame, assets: DataFrame, *columns: str) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size comes from the files read and is too high, never too low, for a derived frame.
+    The size comes from the files read. Filters and aggregations do not lower it until they are materialized.
     """
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Cut the rows of each hot key into pieces, and give each piece its own copy of that key's row."""
-    pieces = _pieces_per_key(rows, on)
-    # The input partition spreads identical copies. Unlike rand(), it is the same when a task is retried.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
-
-
 def _pieces_per_key(rows: DataFrame, on: list[str]) -> Column:
     """How many pieces a row's key needs, from one pass over the keys with a frequent-items sketch."""
     key = F.xxhash64(*on)

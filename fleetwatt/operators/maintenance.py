@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetwatt.domain import COSTLIEST_LIST_SIZE
 from fleetwatt.functions.dates import arrival_day, month_label, month_start, require_range
-from fleetwatt.functions.labels import standard_log_id, standard_note
 from fleetwatt.functions.numeric import exact_sum, known, round_half_away, sum_or_zero
 from fleetwatt.functions.work import is_emergency, is_open
-from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.ordering import in_order
 from fleetwatt.operators.versions import current_jobs, versions_by_period
 from fleetwatt.sources.schemas import nan_to_null
@@ -53,20 +51,6 @@ def emergency_events(logs: DataFrame) -> DataFrame:
     return logs.where(is_emergency()).agg(F.count("*").alias("emergency_events"))
 
 
-def standard_notes(assets: DataFrame, logs: DataFrame) -> DataFrame:
-    """Every log with its standard description; null if its work type or its asset is unknown."""
-    events = logs.select("log_id", "received_at", "asset_id", "maintenance_type")
-    typed = lookup(events, assets.select("asset_id", "asset_type"), ["asset_id"], "left")
-    return typed.select("log_id", "received_at", standard_note().alias("standard_note"))
-
-
-def number_events(logs: DataFrame) -> DataFrame:
-    """Number the current jobs from 1 without gaps, by asset and date, and derive ids from the numbers."""
-    order = [F.asc_nulls_last("asset_id"), F.asc_nulls_last("date"), "log_id"]
-    numbered = in_order(current_jobs(logs, "asset_id", "date"), [], order, running={"event_no": F.lit(1)})
-    return numbered.withColumn("new_log_id", standard_log_id(F.col("event_no")))
-
-
 def cost_concentration(assets: DataFrame, logs: DataFrame) -> DataFrame:
     """Assets ranked by spend on their current jobs, with the running share of the fleet's spend."""
     spend = materialize(

@@ -20,6 +20,19 @@ _SLICE = "_slice"
 _PLACE = "_place"
 
 
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's position in its group under ``order``, from 1. The rows are shuffled only once."""
+    sliced = _sorted_slices(rows, group, order)
+    rows_before = F.sum("_rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - F.col("_rows")
+    offsets = (
+        sliced.groupBy(_GROUP, _SLICE)
+        .agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
+        .select(_GROUP, _SLICE, (rows_before - F.col("_first") + 1).alias(name))
+    )
+    placed = sliced.join(materialize(offsets), [_GROUP, _SLICE])
+    return placed.withColumn(name, F.col(name) + F.col(_PLACE)).drop(_GROUP, _SLICE, _PLACE)
+
+
 def in_order(
     rows: DataFrame,
     group: Sequence[str],
@@ -35,15 +48,7 @@ def in_order(
     including the row, so summing 1 numbers the rows. ``previous`` and ``following`` take the value
     from the adjacent row, or null at the ends of the group.
     """
-    keys = [*group, *order]
-    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    # Range boundaries are sampled, so they are stored once for the summaries and the rows to agree on.
-    sliced = materialize(
-        ranges.withColumns(
-            {_GROUP: _group_key(group), _SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        )
-    )
-    return _across_slices(sliced, running or {}, previous or {}, following or {})
+    return _across_slices(_sorted_slices(rows, group, order), running or {}, previous or {}, following or {})
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], score: str, band: Column, name: str) -> DataFrame:
@@ -91,6 +96,14 @@ def _group_key(group: Sequence[str]) -> Column:
     return F.struct(*group) if group else F.lit(0)
 
 
+def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows into ranges of even size. Within a slice, consecutive rows have consecutive places."""
+    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    marks = {_GROUP: _group_key(group), _SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    # Range boundaries differ from run to run, so the slices are stored for all later steps to agree on.
+    return materialize(ranges.withColumns(marks))
+
+
 def _across_slices(
     sliced: DataFrame,
     running: Mapping[str, Column],

@@ -16,9 +16,6 @@ from fleetwatt.operators.ordering import with_rank
 # Unrounded means are compared at this many places, so floating-point noise cannot split a tie.
 COMPARED_PLACES = 12
 
-# The measures that the trend chart can switch between.
-TREND_METRICS = ("output_mwh", "avg_efficiency_pct", "availability_pct")
-
 
 def fleet_kpis(metrics: DataFrame) -> DataFrame:
     """One row with the fleet's five headline figures."""
@@ -33,12 +30,22 @@ def fleet_kpis(metrics: DataFrame) -> DataFrame:
 
 def monthly_trend(metrics: DataFrame) -> DataFrame:
     """Performance and maintenance spend per month and asset type, in that order."""
-    return _type_months(metrics).orderBy("month", "asset_type")
+    return (
+        metrics.groupBy("month", "asset_type")
+        .agg(
+            *_chart_measures(),
+            _mean_pct("capacity_factor_pct").alias("capacity_factor_pct"),
+            F.sum("maintenance_events").alias("maintenance_events"),
+            _cost().alias("maintenance_cost_cad"),
+        )
+        .orderBy("month", "asset_type")
+    )
 
 
 def trend_series(metrics: DataFrame) -> DataFrame:
-    """The trend's chart measures in long form: one row per month, asset type and metric."""
-    return _type_months(metrics).unpivot(["month", "asset_type"], list(TREND_METRICS), "metric", "value")
+    """The trend's efficiency, output and availability in long form, for a chart that switches between them."""
+    wide = metrics.groupBy("month", "asset_type").agg(*_chart_measures())
+    return wide.unpivot(["month", "asset_type"], None, "metric", "value")
 
 
 def fleet_monthly_view(metrics: DataFrame) -> DataFrame:
@@ -122,10 +129,9 @@ def efficiency_by_region(metrics: DataFrame) -> DataFrame:
 def low_efficiency_months(metrics: DataFrame, threshold: float = LOW_MONTH_THRESHOLD) -> DataFrame:
     """Asset-months whose unrounded mean efficiency is strictly under ``threshold``, worst first."""
     efficiency = F.col("avg_efficiency")
-    compared = round_half_away(efficiency, COMPARED_PLACES)
     return (
-        metrics.where(compared < threshold)
-        .orderBy(compared, "asset_id", "month")
+        metrics.where(round_half_away(efficiency, COMPARED_PLACES) < threshold)
+        .orderBy(efficiency, "asset_id", "month")
         .select("asset_id", "month", round_half_away(efficiency * 100, 2).alias("efficiency_pct"))
     )
 
@@ -195,27 +201,24 @@ def threshold_sweep(metrics: DataFrame, lowest_pct: int = 50, highest_pct: int =
         .groupBy("asset_type", whole_pct.alias("whole_pct"))
         .agg(F.count("*").alias("assets"), sum_or_zero("capacity_kw").alias("capacity_kw"))
     )
-    flagged = F.col("whole_pct") < F.col("threshold_pct")
     return (
         histogram.withColumn("threshold_pct", F.explode(F.sequence(F.lit(lowest_pct), F.lit(highest_pct))))
+        .withColumn("flagged", F.col("whole_pct") < F.col("threshold_pct"))
         .groupBy("asset_type", "threshold_pct")
         .agg(
             F.sum("assets").alias("scored_assets"),
-            F.sum(F.when(flagged, F.col("assets")).otherwise(0)).alias("flagged_assets"),
-            sum_or_zero(F.when(flagged, F.col("capacity_kw"))).alias("flagged_capacity_kw"),
+            F.sum(F.when(F.col("flagged"), F.col("assets")).otherwise(0)).alias("flagged_assets"),
+            sum_or_zero("if(flagged, capacity_kw, NULL)").alias("flagged_capacity_kw"),
         )
     )
 
 
-def _type_months(metrics: DataFrame) -> DataFrame:
-    return metrics.groupBy("month", "asset_type").agg(
+def _chart_measures() -> list[Column]:
+    return [
         _efficiency_pct().alias("avg_efficiency_pct"),
         _output_mwh(places=2).alias("output_mwh"),
         _mean_pct("availability_pct").alias("availability_pct"),
-        _mean_pct("capacity_factor_pct").alias("capacity_factor_pct"),
-        F.sum("maintenance_events").alias("maintenance_events"),
-        _cost().alias("maintenance_cost_cad"),
-    )
+    ]
 
 
 def _asset_totals(metrics: DataFrame) -> DataFrame:

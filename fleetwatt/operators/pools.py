@@ -1,7 +1,10 @@
 """Groups of assets that shared technicians tie together."""
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with one node of its ``component``.
 
     ``edges`` has two non-null columns. This is randomised contraction (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020): every node merges into whichever of itself and
-    its neighbours hashes lowest. The graph shrinks by a constant factor per pass, whatever its shape.
+    "In-database connected component analysis", 2020): every node merges into the lowest-hashing node
+    that it is known to be connected to. The graph shrinks by a constant factor per pass, whatever its
+    shape, and faster once a batch of edges holds more than a node's direct neighbours.
     """
     edges = materialize(_simplified(edges.toDF("a", "b")))
     merges = []
     for seed in itertools.count():
         if edges.isEmpty():
             break
-        merges.append(materialize(_lowest_neighbours(edges, seed)))
+        merges.append(materialize(_leaders(edges, seed)))
         edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])))
 
     # Going backwards, each lookup table is smaller than the rows that it labels.
@@ -63,12 +67,26 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab")
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lowest-hashing node that it is connected to within any one batch of edges."""
+
+    def within_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = pd.DataFrame({"node": np.r_[batch.a, batch.b], "hash": np.r_[batch.a_hash, batch.b_hash]})
+            nodes = ends.drop_duplicates("node").sort_values(["hash", "node"], ignore_index=True)
+            a, b = np.split(pd.Index(nodes.node).get_indexer(ends.node), 2)
+            leader = np.arange(len(nodes))
+            while (leader[a] != leader[b]).any():
+                np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+                leader = leader[leader]
+            yield nodes.assign(hash=nodes.hash.to_numpy()[leader], leader=nodes.node.to_numpy()[leader])
+
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
+        edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+        .mapInPandas(within_batch, f"node {node_type}, hash bigint, leader {node_type}")
         .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("component"))
+        .agg(F.min(F.struct("hash", "leader"))["leader"].alias("component"))
     )
 
 

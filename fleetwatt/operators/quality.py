@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.domain import ASSET_TYPES, MAINTENANCE_TYPES, WIND_TURBINE
 from fleetwatt.functions.dates import arrival_day, month_label, month_start
-from fleetwatt.functions.labels import standard_reading_id
 from fleetwatt.functions.numeric import exact_sum, known, sum_or_zero
+from fleetwatt.functions.rules import first_that_applies, has_impossible_efficiency
 from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack, stack_named
 from fleetwatt.operators.rollup import ASSET_MONTH, placed
@@ -38,7 +38,7 @@ def duplicate_keys(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> D
 def missing_required(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
     """The number of missing values in each required column, from one pass over each table."""
     counts = {
-        table.name: count_where(
+        table.name: _count_where(
             nan_to_null(rows), {name: F.col(name).isNull() for name in table.required}, "column_name", "n_null"
         )
         for table, rows in ((ASSETS, assets), (READINGS, readings), (LOGS, logs))
@@ -50,7 +50,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Each column with its type and the number of rows that have a value in it."""
     filled = {name: F.col(name).isNotNull() for name in rows.columns}
     types = F.create_map(*(F.lit(text) for name_and_type in rows.dtypes for text in name_and_type))
-    counts = count_where(nan_to_null(rows), filled, "column_name", "n_values")
+    counts = _count_where(nan_to_null(rows), filled, "column_name", "n_values")
     return counts.select("column_name", types[F.col("column_name")].alias("data_type"), "n_values")
 
 
@@ -75,26 +75,11 @@ def domain_violations(assets: DataFrame, readings: DataFrame, logs: DataFrame) -
     log_rules = {"maintenance_type": ~F.col("maintenance_type").isin(*MAINTENANCE_TYPES)}
     reading_rules = {"efficiency_range": has_impossible_efficiency()}
     return stack(
-        count_where(rows, rules, "rule", "n_rows")
+        _count_where(rows, rules, "rule", "n_rows")
         for rows, rules in ((assets, asset_rules), (logs, log_rules), (readings, reading_rules))
     )
 
 
-def reading_id_audit(readings: DataFrame) -> DataFrame:
-    """Readings whose id is not the standard one for their asset and date, and how it differs."""
-    derived = F.col("derived_id")
-    finding = (
-        F.when(derived.isNull(), "underivable")
-        .when(F.col("reading_id").startswith(F.concat(derived, F.lit("-"))), "suffixed")
-        .otherwise("different")
-    )
-    return (
-        readings.select("reading_id", "received_at", standard_reading_id().alias("derived_id"))
-        .where(~derived.eqNullSafe(F.col("reading_id")))
-        .withColumn("finding", finding)
-    )
-
-
 def cost_reconciliation(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
     """Split all logs and their cost by the first reason that keeps them out of the fleet KPIs.
 
@@ -135,13 +120,14 @@ def late_restatements(assets: DataFrame, readings: DataFrame, closing_days: int
     is_final = F.col("until_period").isNull()
     at_close = (F.col("from_period") <= F.col("month")) & (is_final | (F.col("month") < F.col("until_period")))
     per_asset = (
-        versions.where(F.col("month").isNotNull() & (at_close | is_final))
+        versions.withColumns({"at_close": at_close, "is_final": is_final})
+        .where(F.col("month").isNotNull() & (at_close | is_final))
         .groupBy(*ASSET_MONTH)
         .agg(
-            F.count_if(at_close).alias("closed"),
-            F.count_if(is_final).alias("final"),
-            exact_sum(F.when(at_close, F.col("output_kw"))).alias("closed_output"),
-            exact_sum(F.when(is_final, F.col("output_kw"))).alias("final_output"),
+            F.count_if("at_close").alias("closed"),
+            F.count_if("is_final").alias("final"),
+            exact_sum("if(at_close, output_kw, NULL)").alias("closed_output"),
+            exact_sum("if(is_final, output_kw, NULL)").alias("final_output"),
         )
     )
     return (
@@ -157,17 +143,26 @@ def late_restatements(assets: DataFrame, readings: DataFrame, closing_days: int
     )
 
 
-def has_impossible_efficiency() -> Column:
-    """Condition: the reading's efficiency is known and lies outside 0 to 1."""
-    return ~known("efficiency").between(0, 1)
+def delivery_delays(readings: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per feed, how many records first arrived each number of days after their date, and the running share.
+
+    This shows how long a month has to stay open to be nearly complete. Records whose first version is
+    undated are left out.
+    """
 
+    def delays(table: Table, rows: DataFrame) -> DataFrame:
+        delay = F.min_by(F.datediff(arrival_day(), "date"), "received_at")
+        records = rows.groupBy(table.id_column).agg(delay.alias("delay_days")).dropna()
+        return records.groupBy("delay_days").agg(F.count("*").alias("n_records"))
 
-def first_that_applies(rules: Mapping[str, Column]) -> Column:
-    """The name of the first rule whose condition holds, or null if none does."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in rules.items()))
+    counts = stack_named({READINGS.name: delays(READINGS, readings), LOGS.name: delays(LOGS, logs)}, "table_name")
+    # A feed has one row per delay by now, so the calendar bounds these windows.
+    feed = Window.partitionBy("table_name")
+    arrived = F.sum("n_records").over(feed.orderBy("delay_days")) / F.sum("n_records").over(feed)
+    return counts.withColumn("arrived_pct", arrived * 100)
 
 
-def count_where(rows: DataFrame, rules: Mapping[str, Column], name_column: str, count_column: str) -> DataFrame:
+def _count_where(rows: DataFrame, rules: Mapping[str, Column], name_column: str, count_column: str) -> DataFrame:
     """One row per rule, with the number of rows that meet its condition, even if that is none."""
     counts = rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items()))
     return counts.unpivot([], list(rules), name_column, count_column)

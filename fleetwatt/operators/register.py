@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.dates import month_label
 from fleetwatt.functions.labels import standard_asset_id
 from fleetwatt.operators.ordering import in_order
 from fleetwatt.operators.reshape import stack
+from fleetwatt.operators.rollup import capacity_factor_pct
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.schemas import ASSETS, nan_to_null
 
@@ -67,3 +69,26 @@ def register_history(filings: DataFrame) -> DataFrame:
     return versions.select(
         "asset_id", "version_no", "asset_type", "region", "capacity_kw", "valid_from", "valid_to"
     )
+
+
+def metrics_as_filed(metrics: DataFrame, history: DataFrame) -> DataFrame:
+    """Each asset-month's output under the region and capacity that were on file when the month ended.
+
+    ``history`` comes from ``register_history``. Until a unit's first version, ``version_no`` is null and
+    the register's own values stand.
+    """
+    terms = F.struct("version_no", "region", "capacity_kw")
+    filing_month = month_label(F.col("valid_from").cast("date"))
+    changes = history.groupBy("asset_id", filing_month.alias("month")).agg(F.max(terms).alias("filed"))
+    months = metrics.withColumn("version_no", F.lit(None).cast("bigint")).select(
+        "asset_id", "month", "total_output_kwh", terms.alias("registered")
+    )
+    # Version numbers rise with time, so the greatest one filed up to this month is the one in force.
+    in_force = F.max("filed").over(Window.partitionBy("asset_id").orderBy("month"))
+    return (
+        stack([months, changes])
+        .withColumn("terms", F.coalesce(in_force, "registered"))
+        .where(F.col("registered").isNotNull())
+        .select("asset_id", "month", "terms.*", "total_output_kwh")
+        .withColumn("capacity_factor_pct", capacity_factor_pct())
+    )

@@ -4,17 +4,21 @@ Nothing here joins events to events by a date range, which would pair up everyth
 did. Events are reduced to one row per asset and day and read off that timeline with a window.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatt.domain import DEFAULT_LIMITS, FLAG_THRESHOLD, AlarmLimits
-from fleetwatt.functions.dates import asset_days
+from fleetwatt.domain import DEFAULT_LIMITS, FLAG_THRESHOLD, HOURS_PER_DAY, AlarmLimits
+from fleetwatt.functions.dates import asset_days, month_label, month_start
 from fleetwatt.functions.numeric import exact_sum, known, sum_or_zero
+from fleetwatt.functions.risk import is_anomalous
+from fleetwatt.functions.rules import first_that_applies
 from fleetwatt.functions.work import is_open, is_repair
 from fleetwatt.operators.anomalies import high_risk_days
 from fleetwatt.operators.daily import daily_efficiency
 from fleetwatt.operators.joins import lookup
-from fleetwatt.operators.ordering import exact_median, in_order
+from fleetwatt.operators.ordering import exact_median, with_position
 from fleetwatt.operators.performance import underperformers
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import placed
@@ -24,6 +28,9 @@ from fleetwatt.sources.scratch import materialize
 
 ASSET_DAY = ["asset_id", "date"]
 
+# The alarm limits to try for each sensor, around the standard ones.
+TRIAL_LIMITS = {"temperature_c": (55, 60, 65, 70, 75, 80), "vibration_mm": (1.0, 1.5, 2.0, 2.5, 3.0, 4.0)}
+
 
 def alert_response(
     assets: DataFrame,
@@ -100,7 +107,7 @@ def reliability_by_maker(assets: DataFrame, logs: DataFrame) -> DataFrame:
         .groupBy("asset_type", "manufacturer")
         .agg(
             F.count("*").alias("assets"),
-            _count_total("repairs").alias("repairs"),
+            F.coalesce(F.sum("repairs"), F.lit(0)).alias("repairs"),
             F.try_divide(F.sum("span"), F.sum("gaps")).alias("mean_days_between"),
             F.try_divide(exact_sum("hours"), F.sum("timed")).alias("mean_repair_hours"),
             (sum_or_zero("cost") / F.count("*")).alias("cost_per_asset_cad"),
@@ -137,6 +144,74 @@ def technician_scorecard(logs: DataFrame, follow_up_days: int = 30) -> DataFrame
     )
 
 
+def downtime_causes(
+    assets: DataFrame, readings: DataFrame, logs: DataFrame, limits: AlarmLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Hours and capacity lost to downtime per month and asset type, by what else happened on the day.
+
+    The cause is the first that applies: a ``repair``, other ``work``, an ``anomaly``, or ``unexplained``.
+    """
+    uptime = F.when(F.col("uptime_hours").between(0, HOURS_PER_DAY), F.col("uptime_hours"))
+    events = stack([readings, current_jobs(logs, *ASSET_DAY, "maintenance_type")])
+    causes = {
+        "repair": F.bool_or(is_repair()),
+        "work": F.count("log_id") > 0,
+        "anomaly": F.bool_or(is_anomalous(limits)),
+        "unexplained": F.lit(True),
+    }
+    return (
+        placed(events)
+        .groupBy(*ASSET_DAY)
+        .agg((HOURS_PER_DAY - F.avg(uptime)).alias("hours"), first_that_applies(causes).alias("cause"))
+        .where(F.col("hours") > 0)
+        .join(assets, "asset_id")
+        .groupBy(month_start("date").alias("month"), "asset_type", "cause")
+        .agg(
+            F.count("*").alias("asset_days"),
+            sum_or_zero("hours").alias("downtime_hours"),
+            sum_or_zero("hours * capacity_kw / 1000").alias("unavailable_mwh"),
+        )
+        .withColumn("month", month_label("month"))
+    )
+
+
+def alarm_limit_sweep(
+    assets: DataFrame,
+    readings: DataFrame,
+    logs: DataFrame,
+    trial_limits: Mapping[str, Sequence[float]] = TRIAL_LIMITS,
+    warning_days: int = 7,
+) -> DataFrame:
+    """How well each trial limit of each sensor would have warned of repairs, per asset type.
+
+    An alarm day is ``confirmed`` if a repair came 1 to ``warning_days`` days later. ``precision_pct`` is the
+    confirmed share of the alarm days, and ``recall_pct`` the share of days before a repair that alarmed.
+    """
+    events = stack([readings, current_jobs(logs, *ASSET_DAY, "maintenance_type")])
+    days = (
+        placed(events)
+        .groupBy(*ASSET_DAY)
+        .agg(F.bool_or(is_repair()).alias("repaired"), *(F.max(known(s)).alias(s) for s in trial_limits))
+        .join(assets.select("asset_id", "asset_type"), "asset_id")
+        .withColumn("failing", F.bool_or("repaired").over(asset_days(1, warning_days)))
+    )
+
+    def trial(sensor: str, limit: float) -> Column:
+        alarm, failing = F.col(sensor) > limit, F.col("failing") & F.col(sensor).isNotNull()
+        confirmed = F.count_if(alarm & failing)
+        return F.struct(
+            F.lit(sensor).alias("sensor"),
+            F.lit(float(limit)).alias("alarm_limit"),
+            F.count_if(alarm).alias("alarm_days"),
+            confirmed.alias("confirmed_days"),
+            (F.try_divide(confirmed, F.count_if(alarm)) * 100).alias("precision_pct"),
+            (F.try_divide(confirmed, F.count_if(failing)) * 100).alias("recall_pct"),
+        )
+
+    trials = F.array(*(trial(sensor, limit) for sensor, limits in trial_limits.items() for limit in limits))
+    return days.groupBy("asset_type").agg(trials.alias("trials")).select("asset_type", F.inline("trials"))
+
+
 def review_worklist(
     assets: DataFrame,
     readings: DataFrame,
@@ -160,8 +235,4 @@ def review_worklist(
     )
     listed = assets.select("asset_id", "region").join(per_asset, "asset_id")
     urgency = [F.desc("flagged"), F.desc("high_risk_days"), F.desc("open_jobs"), "asset_id"]
-    return in_order(listed, ["region"], urgency, running={"priority": F.lit(1)})
-
-
-def _count_total(counts: str) -> Column:
-    return F.coalesce(F.sum(counts), F.lit(0))
+    return with_position(listed, ["region"], urgency, "priority")

@@ -7,7 +7,7 @@ day reaches the joins as one row a month like any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt.domain import HOURS_PER_DAY, NOMINAL_MONTH_DAYS
+from fleetwatt.domain import HOURS_PER_DAY, REPORTED_ENERGY, EnergyConvention
 from fleetwatt.functions.dates import month_label, month_start
 from fleetwatt.functions.numeric import exact_mean, known, round_half_even, sum_or_zero
 from fleetwatt.sources.schemas import METRICS
@@ -34,36 +34,46 @@ def maintenance_monthly(logs: DataFrame) -> DataFrame:
 
 
 def monthly_asset_metrics(
-    assets: DataFrame,
-    readings: DataFrame,
-    logs: DataFrame,
-    hours_per_reading: float = 1,
-    days_per_month: int | None = NOMINAL_MONTH_DAYS,
+    assets: DataFrame, readings: DataFrame, logs: DataFrame, convention: EnergyConvention = REPORTED_ENERGY
 ) -> DataFrame:
     """One row per registered asset and month with a reading. Every row counts, repeats included.
 
-    Maintenance in a month without readings is left out. By the fleet's reporting convention a
-    reading's kilowatts count as one hour of energy and every month has 30 days. For true energy from
-    daily readings, pass ``hours_per_reading=24`` and ``days_per_month=None``.
+    Maintenance in a month without readings is left out.
     """
-    days = F.dayofmonth(F.last_day("month")) if days_per_month is None else F.lit(days_per_month)
-    energy = F.col("total_output_kwh") * hours_per_reading
-    rated_energy = F.col("capacity_kw") * (HOURS_PER_DAY * days)
-    register = assets.select("asset_id", "asset_type", "region", known("capacity_kw").alias("capacity_kw"))
-    return (
+    months = (
         _sensor_months(readings)
         .join(_maintenance_months(logs), ASSET_MONTH, "left")
-        .join(register, "asset_id")
         .fillna(0, ["maintenance_events", "total_maintenance_cost", "maintenance_hours"])
+    )
+    return _rated(months, assets, convention).select(*METRICS.columns)
+
+
+def monthly_performance(
+    assets: DataFrame, readings: DataFrame, convention: EnergyConvention = REPORTED_ENERGY
+) -> DataFrame:
+    """The monthly metrics without their maintenance columns, for reports that need no logs."""
+    return _rated(_sensor_months(readings), assets, convention).drop("n_readings")
+
+
+def capacity_factor_pct(convention: EnergyConvention = REPORTED_ENERGY) -> Column:
+    """A row's ``total_output_kwh`` as a share of what its ``capacity_kw`` could give in its ``month``."""
+    hours = HOURS_PER_DAY * (convention.days_per_month or F.dayofmonth(F.last_day("month")))
+    return round_half_even(F.try_divide("total_output_kwh", F.col("capacity_kw") * hours) * 100, 2)
+
+
+def _rated(months: DataFrame, assets: DataFrame, convention: EnergyConvention) -> DataFrame:
+    """Keep registered assets, and relate their uptime and output to what was possible."""
+    register = assets.select("asset_id", "asset_type", "region", known("capacity_kw").alias("capacity_kw"))
+    return (
+        months.join(register, "asset_id")
+        .withColumn("total_output_kwh", F.col("total_output_kwh") * convention.hours_per_reading)
         .withColumns(
             {
                 "month": month_label("month"),
-                "total_output_kwh": energy,
                 "availability_pct": round_half_even(F.col("avg_uptime") / HOURS_PER_DAY * 100, 2),
-                "capacity_factor_pct": round_half_even(F.try_divide(energy, rated_energy) * 100, 2),
+                "capacity_factor_pct": capacity_factor_pct(convention),
             }
         )
-        .select(*METRICS.columns)
     )
 
 

@@ -1,20 +1,21 @@
 """Checks that decide which rows of a feed may enter the warehouse.
 
-Each function returns every row it judged, with a ``reason`` that is null for accepted ones.
+Each function returns every row it checked, with a ``reason`` that is null for accepted ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.rules import first_that_applies, has_impossible_efficiency
 from fleetwatt.operators.joins import lookup
-from fleetwatt.operators.quality import first_that_applies, has_impossible_efficiency
+from fleetwatt.operators.rollup import placed
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.scratch import materialize
 
 
 def screen_current(assets: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
     """Each id's newest version, rejected unless it is dated and belongs to a registered asset."""
-    current = _with_registered(latest_versions(rows, id_column), assets)
+    current = lookup(latest_versions(rows, id_column), _registered(assets), ["asset_id"], "left", keys_like=rows)
     return current.select(*rows.columns, first_that_applies(_placement_rules()).alias("reason"))
 
 
@@ -22,33 +23,37 @@ def screen_readings(assets: DataFrame, readings: DataFrame) -> DataFrame:
     """Each distinct reading with ``n_copies``, checked against all declared constraints.
 
     Accepted readings are unique by id, and by asset and day: of several valid readings for one day,
-    the last to arrive wins, and then the greatest id.
+    the last to arrive wins, and then the greatest id. The few ids and days that are contested are
+    settled on narrow rows first, and whole rows only look the outcome up.
     """
-    versions = materialize(readings.groupBy(*readings.columns).agg(F.count("*").alias("n_copies")))
-    rules = {
+    precedence = F.struct("received_at", "reading_id")
+    faults = {
         "superseded": F.col("received_at") < F.col("newest"),
         **_placement_rules(),
         "bad_efficiency": has_impossible_efficiency(),
+        "duplicate_day": precedence < F.col("winner"),
     }
-    revised = _contested(versions, ["reading_id"], F.col("received_at"), "newest")
-    checked = _with_registered(lookup(versions, revised, ["reading_id"], "left"), assets)
-
-    precedence = F.struct("received_at", "reading_id")
-    valid = checked.where(first_that_applies(rules).isNull())
+    revised = _contested(readings, ["reading_id"], F.col("received_at"), "newest")
+    # The readings of one asset and day are all registered or none is, so the register plays no part here.
+    entrants = placed(readings).select("reading_id", "received_at", "asset_id", "date", "efficiency")
+    disqualified = faults["superseded"] | faults["bad_efficiency"]
+    valid = lookup(entrants, revised, ["reading_id"], "left").where(~disqualified.eqNullSafe(True))
     crowded_days = _contested(valid, ["asset_id", "date"], precedence, "winner")
-    reason = first_that_applies({**rules, "duplicate_day": precedence < F.col("winner")})
-    judged = lookup(checked, crowded_days, ["asset_id", "date"], "left")
-    return judged.select(*versions.columns, reason.alias("reason"))
+
+    checked = readings.groupBy(*readings.columns).agg(F.count("*").alias("n_copies"))
+    for table in (revised, _registered(assets), crowded_days):
+        checked = lookup(checked, table, table.columns[:-1], "left", keys_like=readings)
+    return checked.select(*readings.columns, "n_copies", first_that_applies(faults).alias("reason"))
 
 
 def _contested(rows: DataFrame, key: list[str], precedence: Column, name: str) -> DataFrame:
-    """The greatest ``precedence`` of each key that several rows hold. Usually few keys are contested."""
-    greatest = rows.groupBy(*key).agg(F.max(precedence).alias(name), F.count("*").alias("rivals"))
-    return materialize(greatest.where(F.col("rivals") > 1).drop("rivals"))
+    """The greatest ``precedence`` of each key whose rows differ in it."""
+    extremes = rows.groupBy(*key).agg(F.max(precedence).alias(name), F.min(precedence).alias("least"))
+    return materialize(extremes.where(F.col("least") < F.col(name)).drop("least"))
 
 
-def _with_registered(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    return lookup(rows, assets.select("asset_id", F.lit(True).alias("registered")), ["asset_id"], "left")
+def _registered(assets: DataFrame) -> DataFrame:
+    return assets.select("asset_id", F.lit(True).alias("registered"))
 
 
 def _placement_rules() -> dict[str, Column]:

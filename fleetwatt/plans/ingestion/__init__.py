@@ -10,6 +10,7 @@ from fleetwatt.jobs.incremental import IncrementalMetrics
 from fleetwatt.jobs.merging import CurrentJobs, CurrentReadings, deliveries
 from fleetwatt.jobs.register import merge_register, store_register_history
 from fleetwatt.operators import register
+from fleetwatt.operators.rollup import monthly_performance
 from fleetwatt.plans.period import CUTOFF
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import LOG_LINES, LOGS, READING_LINES, READINGS
@@ -97,3 +98,10 @@ def register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the region and capacity of each unit over time."""
     return store_register_history(asset_register(spark, data_dir), scratch_folder(spark, "register"))
+
+
+def metrics_as_filed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly output and capacity factor under the region and capacity that were in force at the time."""
+    fleet = Fleet(spark, data_dir)
+    metrics = monthly_performance(fleet.assets, fleet.readings)
+    return register.metrics_as_filed(metrics, register_history(spark, data_dir))

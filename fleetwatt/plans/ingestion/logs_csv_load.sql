@@ -1,6 +1,6 @@
 WITH lines AS (
     FROM log_lines WHERE split_part(line, ',', 1) NOT IN ('log_id', '"log_id"')
-), judged AS (
+), checked AS (
     SELECT line_id,
            CASE WHEN len(f) NOT IN (9, 10) THEN 'bad_shape'
                 WHEN list_count(f[1:3]) < 3 THEN 'missing_required'
@@ -16,4 +16,4 @@ WITH lines AS (
 SELECT line_id, status, v[1] AS log_id, v[2] AS asset_id, v[3]::DATE AS date, v[4] AS maintenance_type,
        nullif(v[5], 'NaN')::DOUBLE AS duration_hours, nullif(v[6], 'NaN')::DOUBLE AS cost_cad,
        v[7] AS technician, v[8]::BOOLEAN AS resolved, v[9] AS notes
-FROM judged
+FROM checked

@@ -1,6 +1,6 @@
 WITH lines AS (
     FROM reading_lines WHERE split_part(line, ',', 1) NOT IN ('reading_id', '"reading_id"')
-), judged AS (
+), checked AS (
     SELECT line_id,
            CASE WHEN len(f) NOT IN (8, 9) THEN 'bad_shape'
                 WHEN list_count(f[1:3]) < 3 THEN 'missing_required'
@@ -16,4 +16,4 @@ SELECT line_id, status, v[1] AS reading_id, v[2] AS asset_id, v[3]::DATE AS date
        nullif(v[4], 'NaN')::DOUBLE AS output_kw, nullif(v[5], 'NaN')::DOUBLE AS efficiency,
        nullif(v[6], 'NaN')::DOUBLE AS temperature_c, nullif(v[7], 'NaN')::DOUBLE AS vibration_mm,
        nullif(v[8], 'NaN')::DOUBLE AS uptime_hours
-FROM judged
+FROM checked

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatt.operators import maintenance, pools, reliability
+from fleetwatt.operators import labelling, maintenance, pools, reliability
 from fleetwatt.operators.rollup import monthly_asset_metrics
 from fleetwatt.plans.period import END, START
 from fleetwatt.sources.fleet import Fleet
@@ -38,12 +38,12 @@ def emergency_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard one-line description of every log."""
     fleet = Fleet(spark, data_dir)
-    return maintenance.standard_notes(fleet.assets, fleet.logs)
+    return labelling.standard_notes(fleet.assets, fleet.logs)
 
 
 def number_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs numbered across the fleet without gaps, by asset and date."""
-    return maintenance.number_events(Fleet(spark, data_dir).logs)
+    return labelling.number_events(Fleet(spark, data_dir).logs)
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,18 @@ def technician_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.technician_scorecard(Fleet(spark, data_dir).logs)
 
 
+def downtime_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost availability split into repairs, other work, anomalies and what nothing explains."""
+    fleet = Fleet(spark, data_dir)
+    return reliability.downtime_causes(fleet.assets, fleet.readings, fleet.logs)
+
+
+def alarm_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well higher and lower alarm limits would have warned of the repairs that followed."""
+    fleet = Fleet(spark, data_dir)
+    return reliability.alarm_limit_sweep(fleet.assets, fleet.readings, fleet.logs)
+
+
 def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets with an efficiency flag, high-risk days or open jobs, ranked within their region."""
     fleet = Fleet(spark, data_dir)

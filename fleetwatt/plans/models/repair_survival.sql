@@ -8,7 +8,8 @@ WITH repair_days AS (
     FROM repair_days WINDOW days AS (PARTITION BY asset_id ORDER BY date)
 ), steps AS (
     SELECT asset_type, spell_days,
-           (SELECT count(*) FROM spells o WHERE o.asset_type = s.asset_type AND o.spell_days >= s.spell_days) AS at_risk,
+           (SELECT count(*) FROM spells o WHERE o.asset_type = s.asset_type AND o.spell_days >= s.spell_days)
+               AS at_risk,
            count(*) AS failures
     FROM spells s WHERE failed GROUP BY 1, 2
 )

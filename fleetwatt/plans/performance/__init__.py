@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.operators import performance, rollup
 from fleetwatt.sources.fleet import Fleet
+from fleetwatt.sources.scratch import materialize
 
 
 def sensor_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +19,13 @@ def maintenance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day that an asset was up, by month."""
-    return _metrics(spark, data_dir).select("asset_id", "month", "avg_uptime", "availability_pct")
+    return _sensor_metrics(spark, data_dir).select("asset_id", "month", "avg_uptime", "availability_pct")
 
 
 def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's monthly output as a share of its rated output over a 30-day month."""
     columns = ["asset_id", "month", "total_output_kwh", "capacity_kw", "capacity_factor_pct"]
-    return _metrics(spark, data_dir).select(*columns)
+    return _sensor_metrics(spark, data_dir).select(*columns)
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly output, efficiency and availability in long form, for a chart that switches between them."""
-    return performance.trend_series(_metrics(spark, data_dir))
+    return performance.trend_series(_sensor_metrics(spark, data_dir))
 
 
 def fleet_monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficiency_rank_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets ranked by efficiency within their type, worst first."""
-    return performance.efficiency_rank_view(_metrics(spark, data_dir))
+    # The view reads the metrics twice, which should not mean two passes over the readings.
+    return performance.efficiency_rank_view(materialize(_metrics(spark, data_dir)))
 
 
 def regional_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +81,22 @@ def regional_efficiency_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficiency_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean efficiency of each region."""
-    return performance.efficiency_by_region(_metrics(spark, data_dir))
+    return performance.efficiency_by_region(_sensor_metrics(spark, data_dir))
 
 
 def low_efficiency_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asset-months under 75 percent efficiency."""
-    return performance.low_efficiency_months(_metrics(spark, data_dir))
+    return performance.low_efficiency_months(_sensor_metrics(spark, data_dir))
 
 
 def asset_trend(spark: SparkSession, data_dir: str, asset_id: str = "WTG-001") -> DataFrame:
     """The monthly history of one asset."""
-    return performance.asset_trend(_metrics(spark, data_dir), asset_id)
+    return performance.asset_trend(_sensor_metrics(spark, data_dir), asset_id)
 
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly output beside the month before, the year before and the year to date."""
-    return performance.period_comparison(_metrics(spark, data_dir))
+    return performance.period_comparison(_sensor_metrics(spark, data_dir))
 
 
 def fleet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +106,14 @@ def fleet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets and capacity that each efficiency threshold from 50 to 100 percent would flag."""
-    return performance.threshold_sweep(_metrics(spark, data_dir))
+    return performance.threshold_sweep(_sensor_metrics(spark, data_dir))
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     return rollup.monthly_asset_metrics(fleet.assets, fleet.readings, fleet.logs)
+
+
+def _sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    fleet = Fleet(spark, data_dir)
+    return rollup.monthly_performance(fleet.assets, fleet.readings)

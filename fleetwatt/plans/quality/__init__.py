@@ -1,12 +1,8 @@
 """Data quality: broken constraints, and what they do to the reported figures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetwatt.functions.labels import standard_asset_id, standard_reading_id
-from fleetwatt.operators import quality
-from fleetwatt.operators.maintenance import standard_notes
-from fleetwatt.operators.reshape import stack, stack_named
+from fleetwatt.operators import labelling, quality
 from fleetwatt.sources.fleet import Fleet
 
 
@@ -36,22 +32,13 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose id does not follow from their asset and date."""
-    return quality.reading_id_audit(Fleet(spark, data_dir).readings)
+    return labelling.reading_id_audit(Fleet(spark, data_dir).readings)
 
 
 def record_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard label of every record: a filing's asset id, a reading's id and a log's description."""
     fleet = Fleet(spark, data_dir)
-    unit_no = F.col("unit_no")
-    labels = {
-        "filing": stack(
-            sheet.select(unit_no.cast("string"), standard_asset_id(asset_type, unit_no).alias("label"))
-            for asset_type, sheet in fleet.filings.items()
-        ),
-        "reading": fleet.readings.select("reading_id", standard_reading_id()),
-        "log": standard_notes(fleet.assets, fleet.logs).select("log_id", "standard_note"),
-    }
-    return stack_named({kind: rows.toDF("record_id", "label") for kind, rows in labels.items()}, "record_type")
+    return labelling.record_labels(fleet.assets, fleet.readings, fleet.logs, fleet.filings)
 
 
 def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +51,9 @@ def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected readings changed each month after it was closed."""
     fleet = Fleet(spark, data_dir)
     return quality.late_restatements(fleet.assets, fleet.readings)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days readings and logs take to arrive, to choose when a month can be closed."""
+    fleet = Fleet(spark, data_dir)
+    return quality.delivery_delays(fleet.readings, fleet.logs)

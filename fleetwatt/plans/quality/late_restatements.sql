@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT DISTINCT *, date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 5 DAYS AS closes FROM ($known_readings)
-), judged AS (
+), checked AS (
     SELECT *,
            received_at = (
                SELECT max(received_at) FROM versions o WHERE o.reading_id = v.reading_id AND o.received_at < v.closes
@@ -12,6 +12,6 @@ SELECT strftime(date, '%Y-%m') AS month, asset_type,
        count(*) FILTER (at_close) AS closed_readings, count(*) FILTER (at_end) AS final_readings,
        coalesce(fsum(output_kw) FILTER (at_close), 0) AS closed_output_kwh,
        coalesce(fsum(output_kw) FILTER (at_end), 0) AS final_output_kwh
-FROM judged JOIN assets USING (asset_id)
+FROM checked JOIN assets USING (asset_id)
 WHERE date IS NOT NULL AND (at_close OR at_end)
 GROUP BY ALL

@@ -4,11 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatt.session import using_settings
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.scratch import scratch_folder
 from fleetwatt.streaming.catalog import STREAMS
 from fleetwatt.streaming.feeds import replay
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving reading over a limit."""
@@ -52,5 +55,10 @@ def stream_logger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     job, fleet, output_dir = STREAMS[name], Fleet(spark, data_dir), scratch_folder(spark, name)
-    job.start(fleet, partial(replay, fleet), output_dir).awaitTermination()
+    # A stream keeps one state store per shuffle partition and cannot merge small ones. The size of a
+    # replay is known, so it gets no more partitions than its input or the cluster can keep busy.
+    useful = max(spark.sparkContext.defaultParallelism, *(len(fleet.read(t).inputFiles()) for t in job.streamed))
+    with using_settings(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}):
+        query = job.start(fleet, partial(replay, fleet), output_dir)
+    query.awaitTermination()
     return job.read(spark, output_dir)

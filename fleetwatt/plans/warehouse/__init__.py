@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from fleetwatt.domain import WIND_TURBINE
 from fleetwatt.jobs import build, catalog, refresh, reports
 from fleetwatt.jobs.dashboard import publish_dashboard
-from fleetwatt.operators import rollup
 from fleetwatt.operators.quality import column_profile
 from fleetwatt.operators.reshape import row_counts, stack_named
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import LOGS, METRICS
+from fleetwatt.sources.schemas import ASSETS, INPUT_TABLES, LOGS, METRICS, WAREHOUSE_TABLES
 from fleetwatt.sources.scratch import scratch_folder
 
 COSTLY_WORK_BY_REGION = """
@@ -57,7 +56,7 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the four analytical views, and query each for its rows and its maintenance cost."""
-    catalog.register_tables(Fleet(spark, data_dir), monthly_asset_metrics(spark, data_dir))
+    _name_tables(spark, data_dir)
     catalog.register_views(spark)
     totals = {
         view: spark.table(view).agg(F.count("*").alias("n_rows"), reports.total_cost(column))
@@ -68,7 +67,7 @@ def registered_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run SQL with parameters over the named tables: turbine work of 1,000 dollars or more, by region."""
-    _name_tables(spark, data_dir)
+    catalog.register_tables(Fleet(spark, data_dir), [ASSETS, LOGS])
     return catalog.run_sql(spark, COSTLY_WORK_BY_REGION, [WIND_TURBINE, 1000])
 
 
@@ -81,14 +80,14 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionary: each column of the four tables with its type and how many values it holds."""
     _name_tables(spark, data_dir)
-    profiles = {table.name: column_profile(spark.table(table.name)) for table in build.WAREHOUSE_TABLES}
+    profiles = {table.name: column_profile(spark.table(table.name)) for table in WAREHOUSE_TABLES}
     return stack_named(profiles, "table_name")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the four tables."""
     _name_tables(spark, data_dir)
-    return row_counts({table.name: spark.table(table.name) for table in build.WAREHOUSE_TABLES}, "table_name")
+    return row_counts({table.name: spark.table(table.name) for table in WAREHOUSE_TABLES}, "table_name")
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +102,8 @@ def _new_warehouse(spark: SparkSession) -> Fleet:
 
 
 def _name_tables(spark: SparkSession, data_dir: str) -> None:
-    fleet = Fleet(spark, data_dir)
-    catalog.register_tables(fleet, rollup.monthly_asset_metrics(fleet.assets, fleet.readings, fleet.logs))
+    """Name the inputs where they lie, and the monthly metrics after storing them."""
+    fleet, warehouse = Fleet(spark, data_dir), _new_warehouse(spark)
+    build.store_metrics(fleet, warehouse)
+    catalog.register_tables(fleet, INPUT_TABLES)
+    catalog.register_tables(warehouse, [METRICS])

@@ -21,13 +21,35 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str = "fleetwatt", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SQL_DEFAULTS`` wherever neither ``settings`` nor the cluster has a value."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    # Recording the Python call site of every column expression doubles the time taken to build a plan.
+    builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, value in unset_among(spark, SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def using_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time, so a small write does not leave the cluster idle.
 

@@ -52,7 +52,7 @@ def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _as_field(name: str, data_type: str) -> Column:
     if data_type == "boolean":
-        return F.initcap(F.col(name).cast("string"))
+        return F.when(F.col(name), "True").when(~F.col(name), "False")
     if data_type == "double":
         return _plain_number(known(name))
     return F.col(name)

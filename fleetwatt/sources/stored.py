@@ -1,7 +1,6 @@
 """Parquet tables that jobs update in steps, and that a stop at any moment leaves whole."""
 
 import itertools
-import json
 from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
@@ -9,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwatt.session import cached
 from fleetwatt.sources.filesystem import Folder, Journal
 
 _PARTITION = "part"
@@ -21,23 +19,47 @@ def overwrite(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class StoredTable:
-    """A partitioned table of which an update rewrites only the partitions it touches.
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
+class _PartitionedTable:
+    """``partition`` maps a row to its partition, and should take at most a few thousand values."""
+
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+        self.spark = spark
+        self.path = path
+        name = F.lit("all") if partition is None else partition.cast("string")
+        self._partition = F.when(name != "", name).otherwise("other")
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong to."""
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gathers each partition into few files, and splits a large one over many tasks.
+        return rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+
+    def _partition_folders(self, path: str) -> dict[str, str]:
+        names = Folder(self.spark, path).names(f"{_PARTITION}=*")
+        return {unquote(name.removeprefix(f"{_PARTITION}=")): name for name in names}
 
-    Overwriting partitions in place deletes the old files before the new ones are moved in, so a job
+
+class StoredTable(_PartitionedTable):
+    """A table of which an update rewrites only the partitions it touches.
+
+    Overwriting partitions in place drops the old files before the new ones are moved in, so a job
     stopped in between would lose rows. Here an update goes to a spare subfolder, and one journal note
     then says where each partition lives. A subfolder is reused once the last two notes have no use
-    for it, which gives a running reader time to finish. One job at a time may write a table.
+    for it, which gives a running reader time to finish.
 
-    ``partition`` maps a row to its partition and should take at most a few thousand values. Readers
-    can leave it out.
+    One job at a time may write a table. Readers need not know its ``partition``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path, partition)
         self._journal = Journal(spark, f"{path}/_journal")
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
 
     def exists(self) -> bool:
         return bool(self._journal.latest())
@@ -46,12 +68,8 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._journal.latest().get("folders", {}))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to."""
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
-
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this streaming micro-batch has been applied already."""
+        """Whether an update has been made for this streaming micro-batch, or for a later one."""
         last = self._journal.latest().get("batch_id")
         return last is not None and batch_id <= last
 
@@ -60,36 +78,30 @@ class StoredTable:
         note = self._journal.latest()
         if not note:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(json.loads(note["schema"]))
+        schema = StructType.fromJson(note["schema"])
         paths = [
             f"{self.path}/{folder}"
             for name, folder in note["folders"].items()
             if partitions is None or name in partitions
         ]
-        return _read_folders(self.spark, paths, schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def matching(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The stored rows that share an id with ``rows``, in a table that is partitioned by that id."""
         ids = rows.select(id_column)
         return self.read(self.partitions_of(ids)).join(ids.distinct(), id_column, "left_semi")
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Make ``rows`` the contents of the given partitions, or of the whole table, in one step."""
         notes = self._journal.recent(2)
         current = notes[0] if notes else {}
         in_use = {folder.split("/")[0] for note in notes for folder in note["folders"].values()}
         spare = next(name for number in itertools.count() if (name := f"files-{number}") not in in_use)
 
-        # Rebalancing gathers each partition into few files, and splits a large one over many tasks.
-        laid_out = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
-        laid_out.write.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
+        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
 
-        written = {
-            unquote(name.removeprefix(f"{_PARTITION}=")): f"{spare}/{name}"
-            for name in Folder(self.spark, f"{self.path}/{spare}").names(f"{_PARTITION}=*")
-        }
+        written = self._partition_folders(f"{self.path}/{spare}")
         kept = {
             name: folder
             for name, folder in current.get("folders", {}).items()
@@ -98,31 +110,24 @@ class StoredTable:
         if strays := kept.keys() & written.keys():
             raise ValueError(f"rows belong to partitions that are not being replaced: {sorted(strays)}")
         note = {
-            "schema": rows.schema.json(),
-            "folders": kept | written,
+            "schema": rows.schema.jsonValue(),
+            "folders": kept | {name: f"{spare}/{folder}" for name, folder in written.items()},
             "batch_id": current.get("batch_id") if batch_id is None else batch_id,
         }
         self._journal.append(note, after=current)
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(their stored rows, rows)``.
 
-        A micro-batch that is offered again under the same ``batch_id`` is skipped.
+        ``rows`` is read twice, so cache it if it is costly. A micro-batch that is offered again under
+        the same ``batch_id`` is skipped.
         """
-        if batch_id is not None and self.has_batch(batch_id):
-            return
         if not self.exists():
             self.replace(combine(no_rows(self.spark, rows.schema), rows), batch_id=batch_id)
-            return
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            if touched:
-                self.replace(combine(self.read(touched), rows), touched, batch_id)
+        elif (batch_id is None or not self.has_batch(batch_id)) and (touched := self.partitions_of(rows)):
+            self.replace(combine(self.read(touched), rows), touched, batch_id)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, which are unique by ``key``, in place of stored rows with the same key."""
@@ -133,34 +138,30 @@ class StoredTable:
         current = self._journal.latest()
         self._journal.append({**current, "folders": {}}, after=current)
 
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.nullif(self._partition, F.lit("")), F.lit("other"))
 
+class BatchLog(_PartitionedTable):
+    """An append-only table. Each micro-batch has its own folders, which a replay of it overwrites."""
 
-class BatchLog:
-    """An append-only table with one folder per micro-batch. A replayed batch overwrites its own."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None):
+        super().__init__(spark, path, partition)
+        self.schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("batch_id")
-
-    def read_before(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of earlier batches, without anything that a failed try of this one left behind."""
-        names = Folder(self.spark, self.path).names("batch_id=*")
-        paths = [f"{self.path}/{name}" for name in names if int(name.removeprefix("batch_id=")) < batch_id]
-        return _read_folders(self.spark, paths, schema)
+        tagged = self._laid_out(rows.select(*self.schema.names)).withColumn("batch_id", F.lit(batch_id))
+        writer = tagged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[_PARTITION, "batch_id"])
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
-
-def _read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    def read(self, partitions: Collection[str] | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all, optionally only those of earlier batches."""
+        paths = [
+            f"{self.path}/{folder}"
+            for name, folder in self._partition_folders(self.path).items()
+            if partitions is None or name in partitions
+        ]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, batch_id BIGINT").option("basePath", self.path)
+        rows = reader.parquet(*paths)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        return rows.select(*self.schema.names)

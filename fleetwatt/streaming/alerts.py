@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetwatt.domain import DEFAULT_LIMITS, AlarmLimits
-from fleetwatt.functions.dates import moment, month_label
+from fleetwatt.functions.dates import arrival_day, month_label
 from fleetwatt.functions.risk import is_anomalous
 from fleetwatt.functions.work import is_repair
 from fleetwatt.operators.anomalies import high_risk_days, risk_levels
@@ -22,7 +23,11 @@ INCIDENT_GAP_DAYS = 3
 # A repair is linked to the high-risk days at most this many days before it.
 REPAIR_LEAD_DAYS = 7
 
-_ALERT_KEY = ["reading_id", "received_at"]
+_ALERT_COLUMNS = """
+    reading_id string, received_at timestamp_ntz, asset_id string, date date,
+    asset_type string, region string, risk_level string
+"""
+_LINK_COLUMNS = "log_id string, asset_id string, repair_date date, alert_date date, lead_days int"
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -37,8 +42,7 @@ def read_incidents(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_alert_repairs(spark: SparkSession, output_dir: str) -> DataFrame:
     """The links that ``start_alert_repairs`` has appended."""
-    schema = "log_id string, asset_id string, repair_date date, alert_date date, lead_days int"
-    return spark.read.schema(schema).parquet(f"{output_dir}/links")
+    return spark.read.schema(_LINK_COLUMNS).parquet(f"{output_dir}/links")
 
 
 def start_anomaly_alerts(
@@ -51,17 +55,15 @@ def start_anomaly_alerts(
     """Append one alert for each version of a registered asset's reading that is over a limit.
 
     A repeat has the arrival time of its original, so it is looked for only among the stored alerts
-    from the batch's own span of arrival times. That needs no state, however late the repeat comes.
+    of that month. That needs no state, however late the repeat comes.
     """
     log = _alert_log(readings.sparkSession, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        in_span = F.col("received_at").between(moment(first), moment(last)) if first else F.lit(False)
-        raised = log.read_before(batch_id, batch.select(*_ALERT_KEY).schema).where(in_span)
-        fresh = batch.distinct().join(raised, _ALERT_KEY, "left_anti")
-        alerts = with_asset(fresh, assets, "asset_type", "region")
-        log.append(alerts.select(*_ALERT_KEY, "asset_id", "date", "asset_type", "region", "risk_level"), batch_id)
+        with cached(batch):
+            raised = log.read(log.partitions_of(batch), before_batch=batch_id)
+            fresh = batch.distinct().join(raised, ["reading_id", "received_at"], "left_anti")
+            log.append(with_asset(fresh, assets, "asset_type", "region"), batch_id)
 
     return start_batches(risk_levels(readings.where(is_anomalous(limits)), limits), apply, output_dir, every)
 
@@ -111,7 +113,7 @@ def start_alert_repairs(
 
 
 def _alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/alerts")
+    return BatchLog(spark, f"{output_dir}/alerts", StructType.fromDDL(_ALERT_COLUMNS), month_label(arrival_day()))
 
 
 def _incident_table(spark: SparkSession, output_dir: str) -> StoredTable:

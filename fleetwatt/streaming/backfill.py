@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatt.operators.csv_lines import is_ok, parse_lines, rejected_lines
+from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.versions import pick_one
 from fleetwatt.session import cached
 from fleetwatt.sources.layouts import month_in_id
-from fleetwatt.sources.schemas import BIGINT, READINGS, TIMESTAMP
+from fleetwatt.sources.schemas import BIGINT, READING_LINES, READINGS, TEXT, TIMESTAMP
 from fleetwatt.sources.stored import BatchLog, StoredTable
 from fleetwatt.streaming.feeds import start_batches
 
@@ -47,17 +48,22 @@ def start_logger_backfill(
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.append(rejected_lines(batch), batch_id)
-            valid = batch.where(is_ok()).withColumn("received_at", F.lit(None).cast(TIMESTAMP))
-            touched = table.partitions_of(valid)
-            delivered = table.read({_FEED + name.removeprefix(_LOGGER) for name in touched})
-            added = table.read(touched)
-            first_lines = pick_one(added.union(valid.select(*added.columns)), ["reading_id"], -F.col("line_id"))
-            missing = first_lines.join(delivered.select("reading_id").distinct(), "reading_id", "left_anti")
-            table.replace(missing, touched)
+            _add_missing(table, batch.where(is_ok()).withColumn("received_at", F.lit(None).cast(TIMESTAMP)))
 
     return start_batches(parse_lines(lines, READINGS), apply, output_dir, every)
 
 
+def _add_missing(table: StoredTable, offered: DataFrame) -> None:
+    touched = table.partitions_of(offered)
+    feed_ids = table.read({_FEED + name.removeprefix(_LOGGER) for name in touched}).select("reading_id")
+    # The feed is far larger than a batch, so it is matched against the batch's ids and not the other way.
+    delivered = lookup(feed_ids, offered.select("reading_id").distinct(), ["reading_id"], "left_semi").distinct()
+
+    added = table.read(touched)
+    first_lines = pick_one(added.union(offered.select(*added.columns)), ["reading_id"], -F.col("line_id"))
+    table.replace(first_lines.join(delivered, "reading_id", "left_anti"), touched)
+
+
 def _readings_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """Feed rows and added rows lie in separate partitions, so the feed's files are never rewritten."""
     origin = F.when(F.col("line_id").isNull(), _FEED).otherwise(_LOGGER)
@@ -65,4 +71,4 @@ def _readings_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def _quarantine(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/quarantine")
+    return BatchLog(spark, f"{output_dir}/quarantine", READING_LINES.schema.add("status", TEXT))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwatt.domain import DEFAULT_LIMITS, AlarmLimits
 from fleetwatt.functions.risk import is_high_risk, risk_level
 from fleetwatt.operators.rollup import placed
+from fleetwatt.session import cached
 from fleetwatt.sources.layouts import serial_block
 from fleetwatt.sources.schemas import nan_to_null
 from fleetwatt.sources.stored import StoredTable
@@ -44,8 +45,8 @@ def start_asset_state(
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        changed = _newest(batch).join(assets, "asset_id", "left_semi")
-        board.merge(changed, lambda stored, new: _newest(stored.unionByName(new)))
+        with cached(_newest(batch).join(assets, "asset_id", "left_semi")) as changed:
+            board.merge(changed, lambda stored, new: _newest(stored.unionByName(new)))
 
     return start_batches(candidates, apply, output_dir, every)
 

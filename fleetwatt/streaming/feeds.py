@@ -6,13 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetwatt.session import unset_among, using_settings
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import Table
 from fleetwatt.sources.scratch import scratch_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -51,12 +52,6 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every:
     State grows with the fleet, so it is kept on disk unless the session has chosen a state store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {name: value for name, value in _ON_DISK_STATE.items() if spark.conf.get(name, None) is None}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
-    try:
-        # The query takes its own copy of the settings as it starts.
+    # The query takes its own copy of the settings as it starts.
+    with using_settings(spark, unset_among(spark, _ON_DISK_STATE)):
         return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(**trigger).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)

@@ -13,6 +13,8 @@ from fleetwatt.jobs.merging import CurrentJobs
 from fleetwatt.operators.joins import with_asset
 from fleetwatt.operators.rollup import ASSET_MONTH, placed, sensor_monthly
 from fleetwatt.operators.versions import latest_versions
+from fleetwatt.session import cached
+from fleetwatt.sources.schemas import READINGS, TEXT
 from fleetwatt.sources.stored import BatchLog, StoredTable, no_rows
 from fleetwatt.streaming.feeds import start_batches
 
@@ -42,9 +44,12 @@ def read_late_readings(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_sensor_monthly(readings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each asset's monthly sensor rollup. A batch rewrites only the months that it changed."""
     totals = _monthly_table(readings.sparkSession, output_dir)
-    return start_batches(
-        sensor_monthly(readings), lambda changed, _: totals.upsert(changed, ASSET_MONTH), output_dir, every
-    )
+
+    def apply(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            totals.upsert(changed, ASSET_MONTH)
+
+    return start_batches(sensor_monthly(readings), apply, output_dir, every)
 
 
 def start_maintenance_monthly(logs: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -63,7 +68,8 @@ def start_maintenance_monthly(logs: DataFrame, output_dir: str, every: str | Non
             before = no_rows(spark, arrived.schema)
         after = latest_versions(before.unionByName(arrived), "log_id")
         # The totals go first. If the batch is replayed they skip it, and the jobs take it again unharmed.
-        totals.merge(_contributions(after, +1).union(_contributions(before, -1)), _add_job_totals, batch_id)
+        with cached(_contributions(after, +1).union(_contributions(before, -1))) as changes:
+            totals.merge(changes, _add_job_totals, batch_id)
         jobs.apply(batch)
 
     return start_batches(logs, apply, output_dir, every)
@@ -78,7 +84,7 @@ def start_regional_windows(
 ) -> StreamingQuery:
     """Keep reading and anomaly counts per region over seven-day windows that start every day.
 
-    Lateness is judged from each row's own arrival time, not by a watermark, so a replay agrees with
+    Lateness goes by each row's own arrival time, not by a watermark, so a replay agrees with
     the live run. Late readings are counted apart and stored whole.
     """
     spark = readings.sparkSession
@@ -106,7 +112,8 @@ def start_regional_windows(
             .agg(*sums)
             .select("region", starts.alias("window_start"), *conditions)
         )
-        windows.merge(counts, add_counts, batch_id)
+        with cached(counts):
+            windows.merge(counts, add_counts, batch_id)
 
     return start_batches(placed(readings), apply, output_dir, every)
 
@@ -120,7 +127,7 @@ def _window_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def _late_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/late_readings")
+    return BatchLog(spark, f"{output_dir}/late_readings", READINGS.schema.add("region", TEXT))
 
 
 def _contributions(jobs: DataFrame, sign: int) -> DataFrame:

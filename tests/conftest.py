@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from fleetwatt import Fleet, build_session
+from fleetwatt.session import using_settings
 from tests.small_fleet import ASSETS, LOGS, READINGS
-from tests.support import settings, write_fleet
+from tests.support import write_fleet
 from tests.untidy_fleet import write_untidy_fleet
 
 
@@ -20,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,5 +50,5 @@ def small_fleet(spark, tmp_path_factory) -> Fleet:
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as they would be planned for a register too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

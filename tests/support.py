@@ -2,7 +2,7 @@
 
 import csv
 import itertools
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -81,13 +81,13 @@ def run_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def csv_text(folder: Path) -> str:
-    return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.csv")))
+    return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.rglob("part-*.csv")))
 
 
 def csv_records(folder: Path) -> list[dict[str, str]]:
     """The records of a CSV folder in file order, as Python's own reader sees them."""
     records = []
-    for path in sorted(folder.glob("*.csv")):
+    for path in sorted(folder.rglob("part-*.csv")):
         with open(path, newline="", encoding="utf-8") as file:
             records += csv.DictReader(file)
     return records
@@ -108,22 +108,6 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list, order
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -140,7 +140,7 @@ def test_dashboard_panels_agree_with_each_other(spark, untidy_dir, tmp_path):
 
 def test_sql_parameters_are_values_and_never_sql(spark, warehouse):
     for _ in range(2):
-        catalog.register_tables(warehouse, warehouse.read(METRICS))
+        catalog.register_tables(warehouse)
         catalog.register_views(spark)
     statement = "SELECT asset_id FROM v_asset_efficiency_rank WHERE region = ? AND efficiency_rank_asc = ?"
     assert rows_of(catalog.run_sql(spark, statement, ['Far, "Dry" South', 1])) == [("sun2",)]

@@ -45,7 +45,7 @@ def test_a_stream_catches_up_and_stops(run, small_fleet, tmp_path):
 def test_named_queries_are_listed_and_run(run, spark, small_fleet, tmp_path):
     assert "underperformers" in run("list")
     run("query", "underperformers", small_fleet.folder, "--parquet", tmp_path)
-    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert spark.read.parquet(f"{tmp_path}/underperformers.parquet").count() == 2
 
 
 def test_an_unknown_query_is_refused(run, small_fleet):

@@ -10,9 +10,10 @@ from pyspark.errors import DateTimeException
 from fleetwatt import Fleet
 from fleetwatt.jobs.loading import hand_over_logs, load_csv_lines
 from fleetwatt.operators.csv_lines import parse_lines
+from fleetwatt.session import using_settings
 from fleetwatt.sources.csv_files import write_csv
 from fleetwatt.sources.schemas import LOG_LINES, LOGS, READING_LINES, READINGS
-from tests.support import NAN, assert_same_rows, csv_records, csv_text, day, frame, log, rows_of, settings
+from tests.support import NAN, assert_same_rows, csv_records, csv_text, day, frame, log, rows_of
 
 AWKWARD = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "🔑", "﻿", " ", "\x00", "NaN", "x"]
 
@@ -88,7 +89,7 @@ def test_values_are_written_as_people_expect_them(spark, tmp_path):
 
 
 def test_sorted_rows_stay_sorted_across_files(spark, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(spark.range(500).orderBy("id", ascending=False), str(tmp_path))
     assert len(list(tmp_path.glob("*.csv"))) > 1
     assert [int(record["id"]) for record in csv_records(tmp_path)] == list(range(499, -1, -1))

@@ -45,7 +45,7 @@ def generated_readings() -> list[dict]:
                 rows.append(row)
     for row in dice.choice(rows, 150):
         column = dice.choice(["efficiency", "vibration_mm", "temperature_c"])
-        row[column] = dice.choice([None, NAN]) if row["asset_id"] in ("frozen", "lockstep") else dice.choice([None, 9.9])
+        row[column] = dice.choice([None, NAN if row["asset_id"] in ("frozen", "lockstep") else 9.9])
     for row in dice.choice(rows, 10):
         row["date"] = None
     rows.append(reading("steady", None, reading_id="wild", vibration_mm=1e12))
@@ -57,7 +57,8 @@ def generated_readings() -> list[dict]:
 @pytest.fixture(scope="module")
 def fleet(spark, tmp_path_factory) -> Fleet:
     assets = [asset(name, kind) for name, (kind, _) in HISTORIES.items() if kind] + [asset("silent")]
-    return Fleet(spark, write_fleet(tmp_path_factory.mktemp("fit"), assets=assets, sensor_readings=generated_readings()))
+    folder = tmp_path_factory.mktemp("histories")
+    return Fleet(spark, write_fleet(folder, assets=assets, sensor_readings=generated_readings()))
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +113,8 @@ def test_seasonal_curve_fit(fleet, daily):
     for name, group in daily.groupby("asset_id"):
         days = np.array([on.timetuple().tm_yday for on in group.date])
         if len(set(days)) >= 90:
-            design = np.column_stack([np.ones(len(days)), np.cos(2 * np.pi * days / 365), np.sin(2 * np.pi * days / 365)])
+            angles = 2 * np.pi * days / 365
+            design = np.column_stack([np.ones(len(days)), np.cos(angles), np.sin(angles)])
             (a, b, c), (squares,), *_ = np.linalg.lstsq(design, group.efficiency)
             swing = np.hypot(b, c)
             expected.append((name, len(days), a, a + swing, a - swing, np.sqrt(squares / len(days))))
@@ -152,6 +154,7 @@ def test_multivariate_anomalies(fleet, registered):
             offset = np.array([row.efficiency, row.temperature_c, row.vibration_mm]) - history.mean().to_numpy()
             score = offset @ np.linalg.solve(history.cov(), offset)
             if score > 5:
-                expected.append((row.reading_id, name, row.date, score, row.vibration_mm > 2.5 or row.temperature_c > 70))
+                over_limit = row.vibration_mm > 2.5 or row.temperature_c > 70
+                expected.append((row.reading_id, name, row.date, score, over_limit))
     assert {row[1] for row in expected} == {"steady", "busy", "wearing"}
     assert_same_rows(multivariate_anomalies(fleet.assets, fleet.readings, CUTOFF, score_limit=5), expected)

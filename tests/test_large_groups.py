@@ -9,15 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.joins import fits_broadcast, lookup
-from fleetwatt.operators.ordering import exact_median, in_order, with_rank
+from fleetwatt.operators.ordering import exact_median, in_order, with_position, with_rank
 from fleetwatt.operators.pools import connected_components
-from tests.support import assert_same_rows, rows_of, settings
+from fleetwatt.session import using_settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Keep Spark from merging these small partitions into one, which would hide every boundary."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -71,6 +72,12 @@ def test_in_order_equals_a_window(skewed, group):
     assert_same_rows(result, skewed.select("*", *(value.over(window) for value in expected)))
 
 
+@pytest.mark.parametrize("group", [[], ["grp"]])
+def test_positions_equal_row_numbers(skewed, group):
+    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("x"), "id")))
+    assert_same_rows(with_position(skewed, group, [F.desc("x"), "id"], "n"), expected)
+
+
 def test_banded_rank_equals_a_window(skewed):
     band = F.coalesce(F.floor(F.col("x") / 3), F.lit(-1))
     expected = skewed.withColumn("rank", F.rank().over(Window.partitionBy("grp").orderBy("x")))

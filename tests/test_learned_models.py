@@ -62,13 +62,14 @@ def test_failure_risk_uses_nothing_dated_after_the_scored_day(sample, tmp_path):
         return rows_of(score_with_stored_model(features, str(tmp_path), CUTOFF, last_day), "asset_id", "date", "risk")
 
     so_far = F.col("date") <= last_day
-    assert_same_rows(risks(sample.readings.where(so_far), sample.logs.where(so_far)), risks(sample.readings, sample.logs))
+    known_then = risks(sample.readings.where(so_far), sample.logs.where(so_far))
+    assert_same_rows(known_then, risks(sample.readings, sample.logs))
 
 
 def test_the_forecast_beats_the_historical_mean(spark, sample_dir):
     days = models.output_forecast(spark, sample_dir).where("actual_kw IS NOT NULL AND baseline_kw > 0").toPandas()
-    forecast, baseline = (((days[c] - days.actual_kw).abs() / days.baseline_kw).sum() for c in ("forecast_kw", "baseline_kw"))
-    assert forecast < 0.88 * baseline
+    errors = days[["forecast_kw", "baseline_kw"]].sub(days.actual_kw, axis=0).abs().div(days.baseline_kw, axis=0)
+    assert errors.forecast_kw.sum() < 0.88 * errors.baseline_kw.sum()
 
 
 def test_the_forecast_does_not_see_the_days_it_forecasts(sample):

@@ -43,12 +43,12 @@ def test_a_reload_replaces_touched_months_only(spark, tmp_path):
     feed = frame(spark, READINGS, [*early, reading("b", "2023-02-06", "2024-01-01"), reading("b", None, "2024-01-02")])
     table = ReadingsByMonth(spark, str(tmp_path))
     table.load(frame(spark, READINGS, early))
-    january = set((tmp_path / "month=2023-01").iterdir())
+    january = set((tmp_path / "readings_by_month/month=2023-01").iterdir())
     for _ in range(2):
         assert table.reload(feed, since=day("2024-01-01")) == ["2023-02", "undated"]
     assert table.reload(feed, since=day("2025-01-01")) == []
     assert_same_rows(table.read().drop("month"), feed)
-    assert set((tmp_path / "month=2023-01").iterdir()) == january
+    assert set((tmp_path / "readings_by_month/month=2023-01").iterdir()) == january
 
 
 def test_merging_the_same_filings_again_changes_nothing(spark, untidy_dir, tmp_path):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fleetwatt.operators.rollup import monthly_asset_metrics
 from fleetwatt.plans.index import named_queries
 
 QUERIES = named_queries()
@@ -39,8 +40,9 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_uses(plan_of):
     ]
 
 
-def test_the_monthly_metrics_shuffle_each_feed_once(plan_of):
-    assert len(re.findall(r"\(\d+\) Exchange", plan_of("table_scan"))) == 2
+def test_the_monthly_metrics_shuffle_each_feed_once(small_fleet, capsys):
+    monthly_asset_metrics(small_fleet.assets, small_fleet.readings, small_fleet.logs).explain("formatted")
+    assert len(re.findall(r"\(\d+\) Exchange", capsys.readouterr().out)) == 2
 
 
 @pytest.mark.parametrize("name", ["sensor_anomalies", "costliest_maintenance"])
@@ -50,13 +52,18 @@ def test_top_lists_do_not_sort_the_table(plan_of, name):
     assert "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["efficiency_rank_view", "number_events", "cost_concentration", "review_worklist"])
+@pytest.mark.parametrize("name", ["efficiency_rank_view", "cost_concentration"])
 def test_fleet_wide_rankings_are_computed_in_slices(plan_of, name):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(name))
     assert windows
     assert all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize("name", ["number_events", "review_worklist"])
+def test_sorted_rows_are_numbered_without_a_window_or_another_shuffle(plan_of, name):
+    assert not re.findall(r"\(\d+\) (?:Window|Exchange)", plan_of(name))
+
+
 @pytest.mark.parametrize("name", ["seasonal_factor", "expected_output", "orphan_rows", "standard_notes"])
 def test_row_level_joins_are_salted_when_the_register_is_too_large_to_broadcast(plan_of, no_broadcast, name):
     plan = plan_of(name)

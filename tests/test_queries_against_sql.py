@@ -3,7 +3,8 @@
 import pytest
 
 from fleetwatt.plans.index import duckdb_sql, has_sql, named_queries
-from tests.support import assert_same_rows, run_duckdb, settings, write_fleet
+from fleetwatt.session import using_settings
+from tests.support import assert_same_rows, run_duckdb, write_fleet
 
 QUERIES = named_queries()
 WITH_SQL = sorted(name for name in QUERIES if has_sql(name))
@@ -44,7 +45,7 @@ def test_on_the_sample_fleet(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_untidy_rows_without_broadcasts_in_another_time_zone(spark, untidy_dir, no_broadcast, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with using_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert check(spark, name, untidy_dir)
 
 

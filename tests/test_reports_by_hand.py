@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetwatt.domain import AlarmLimits
+from fleetwatt.domain import TRUE_DAILY_ENERGY, AlarmLimits
 from fleetwatt.operators import anomalies, coverage, maintenance, performance, quality
 from fleetwatt.operators.rollup import monthly_asset_metrics
 from tests.support import assert_same_rows, day, rows_of
@@ -28,9 +28,7 @@ def test_monthly_metrics(metrics):
 
 
 def test_metrics_in_true_energy(small_fleet):
-    true_energy = monthly_asset_metrics(
-        small_fleet.assets, small_fleet.readings, small_fleet.logs, hours_per_reading=24, days_per_month=None
-    )
+    true_energy = monthly_asset_metrics(small_fleet.assets, small_fleet.readings, small_fleet.logs, TRUE_DAILY_ENERGY)
     february = true_energy.where("month = '2023-02'")
     assert rows_of(february, "total_output_kwh", "capacity_factor_pct") == [(8640.0, 1.29)]
 

@@ -80,12 +80,13 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def test_a_batch_log_forgets_a_failed_try(spark, tmp_path, rows):
-    log = BatchLog(spark, str(tmp_path))
-    log.append(rows(("a", 1)), 0)
-    log.append(rows(("failed", 2)), 1)
-    assert rows_of(log.read_before(1, rows().schema)) == [("a", 1)]
-    log.append(rows(("b", 2)), 1)
-    assert_same_rows(log.read(), [("a", 1), ("b", 2)])
+    log = BatchLog(spark, str(tmp_path), rows().schema, F.col("shelf"))
+    assert log.read().isEmpty()
+    log.append(rows(("a", 1), ("b", 2)), 0)
+    log.append(rows(("a", 3)), 1)
+    assert rows_of(log.read({"a"}, before_batch=1)) == [("a", 1)]
+    log.append(rows(("a", 3), ("a", 4)), 1)
+    assert_same_rows(log.read(), [("a", 1), ("b", 2), ("a", 3), ("a", 4)])
 
 
 @pytest.mark.parametrize(

@@ -38,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Store the inputs and their monthly metrics as tables and as CSV."""
     _show(build_warehouse(spark, args.inputs, args.warehouse))
+    if args.database:
+        catalog.declare_tables(Fleet(spark, args.warehouse), args.database)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -113,29 +115,30 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def add(name: str, run: Callable, *arguments: str, **choices: Sequence[str]) -> ArgumentParser:
+    def add(name: str, run: Callable, /, *arguments: str, **choices: Sequence[str]) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, choices=choices.get(f"{argument}s"), metavar=argument)
+            command.add_argument(argument, choices=choices.get(argument), metavar=argument)
         return command
 
-    add("build", _build, "inputs", "warehouse")
+    build = add("build", _build, "inputs", "warehouse")
+    report = add("report", _report, "warehouse", "reports")
+    refresh = add("refresh", _refresh, "inputs", "warehouse")
+    dashboard = add("dashboard", _dashboard, "inputs", "output")
     add("merge", _merge, "delivery", "output")
+    stream = add("stream", _stream, "job", "inputs", "output", job=sorted(STREAMS))
+    sql = add("sql", _sql, "warehouse", "statement")
+    query = add("query", _query, "name", "inputs", name=sorted(named_queries()))
 
-    for command in (add("report", _report, "warehouse", "reports"), add("dashboard", _dashboard, "inputs", "output")):
-        command.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="flag efficiencies under this")
-
-    refresh = add("refresh", _refresh, "inputs", "warehouse")
+    build.add_argument("--database", help="also declare the tables in this catalog database")
     refresh.add_argument("--run-id", required=True, help="give the same one again to resume a stopped run")
-
-    stream = add("stream", _stream, "job", "inputs", "output", jobs=sorted(STREAMS))
     stream.add_argument("--every", help='time between batches, such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
-
-    sql = add("sql", _sql, "warehouse", "statement")
     sql.add_argument("--param", type=_sql_value, action="append", default=[], help="the value of the next ? marker")
-    for command in (sql, add("query", _query, "name", "inputs", names=sorted(named_queries()))):
+    for command in (report, dashboard):
+        command.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="flag efficiencies under this")
+    for command in (sql, query):
         target = command.add_mutually_exclusive_group()
         target.add_argument("--csv", metavar="FOLDER", help="write the whole result into this folder as CSV")
         target.add_argument("--parquet", metavar="FOLDER", help="write the whole result into this folder as Parquet")

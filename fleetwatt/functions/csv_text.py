@@ -31,8 +31,8 @@ def first_field_is(line: Column, word: str) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A decimal number with optional sign and exponent that fits a double; otherwise null."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when((F.abs(number) < float("inf")) & text.rlike(_NUMBER), number)
 
 
 def parse_day(text: Column) -> Column:

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetwatt.operators.reshape import row_counts
+from fleetwatt.jobs.progress import Progress
+from fleetwatt.operators.reshape import side_by_side, stack_named
 from fleetwatt.operators.rollup import monthly_asset_metrics
 from fleetwatt.session import run_together
 from fleetwatt.sources.csv_files import read_export, write_csv
-from fleetwatt.sources.filesystem import Journal
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import INPUT_TABLES, METRICS, WAREHOUSE_TABLES, Table
 
@@ -20,15 +21,16 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
     """
     warehouse = load_tables(Fleet(spark, input_dir), warehouse_dir)
 
-    def export(table: Table) -> DataFrame:
-        path = f"{warehouse_dir}/csv/{table.name}.csv"
-        write_csv(warehouse.read(table), path)
-        return read_export(spark, path, table.schema)
+    def export(table: Table) -> tuple[str, DataFrame]:
+        stored, path = warehouse.read(table), f"{warehouse_dir}/csv/{table.name}.csv"
+        write_csv(stored, path)
+        return table.name, side_by_side(
+            stored.agg(F.count("*").alias("table_rows")),
+            read_export(spark, path, table.schema).agg(F.count("*").alias("csv_rows")),
+        )
 
-    names = [table.name for table in WAREHOUSE_TABLES]
-    exports = run_together(spark, *(partial(export, table) for table in WAREHOUSE_TABLES))
-    csv_rows = row_counts(dict(zip(names, exports, strict=True)), "table_name", "csv_rows")
-    return table_row_counts(warehouse).join(csv_rows, "table_name")
+    counts = run_together(spark, *(partial(export, table) for table in WAREHOUSE_TABLES))
+    return stack_named(dict(counts), "table_name")
 
 
 def load_tables(source: Fleet, warehouse_dir: str) -> Fleet:
@@ -37,11 +39,10 @@ def load_tables(source: Fleet, warehouse_dir: str) -> Fleet:
     source.require_separate_from(warehouse)
     source.validate(*INPUT_TABLES)
 
-    journal = build_journal(warehouse)
-    started = journal.append({"complete": False}, after=journal.latest())
-    run_together(source.spark, *(partial(warehouse.write, table, source.read(table)) for table in INPUT_TABLES))
-    store_metrics(warehouse, warehouse)
-    journal.append({"complete": True}, after=started)
+    copies = (partial(warehouse.write, table, source.read(table)) for table in INPUT_TABLES)
+    with Progress(source.spark, warehouse_dir).replacing():
+        run_together(source.spark, *copies)
+        store_metrics(warehouse, warehouse)
     return warehouse
 
 
@@ -51,18 +52,6 @@ def store_metrics(source: Fleet, warehouse: Fleet) -> DataFrame:
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Fleet:
-    """The warehouse, unless its last build stopped halfway and left tables of different ages."""
-    warehouse = Fleet(spark, warehouse_dir)
-    if not build_journal(warehouse).latest().get("complete"):
-        raise RuntimeError(f"{warehouse_dir} holds no finished build; run the build job first")
-    return warehouse
-
-
-def table_row_counts(warehouse: Fleet) -> DataFrame:
-    """The number of rows in each warehouse table."""
-    return row_counts({table.name: warehouse.read(table) for table in WAREHOUSE_TABLES}, "table_name", "table_rows")
-
-
-def build_journal(warehouse: Fleet) -> Journal:
-    """Where the jobs that write a warehouse note how far they got."""
-    return Journal(warehouse.spark, f"{warehouse.folder}/_builds")
+    """The warehouse, provided that its last build or refresh ran to the end."""
+    Progress(spark, warehouse_dir).require_complete()
+    return Fleet(spark, warehouse_dir)

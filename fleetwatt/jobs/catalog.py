@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.operators import performance
 from fleetwatt.operators.maintenance import maintenance_by_type_view
+from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, WAREHOUSE_TABLES, Table, nan_to_null
 
@@ -24,6 +25,21 @@ def register_tables(fleet: Fleet, tables: Sequence[Table] = WAREHOUSE_TABLES) ->
         nan_to_null(fleet.read(table)).createOrReplaceTempView(table.name)
 
 
+def declare_tables(warehouse: Fleet, database: str) -> None:
+    """Declare the four tables in the catalog, where other sessions find them. Their files stay where they are.
+
+    A table that is already declared keeps its location, and is only refreshed.
+    """
+    spark = warehouse.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", args=[database])
+    for table in WAREHOUSE_TABLES:
+        name = f"{database}.{table.name}"
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, Folder(spark, warehouse.locate(table)).uri, "parquet", table.schema)
+
+
 def register_views(spark: SparkSession) -> None:
     """Name the four analytical views over the named tables. Nothing is computed until one is queried."""
     metrics = spark.table(METRICS.name)

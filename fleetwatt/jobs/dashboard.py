@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.domain import FLAG_THRESHOLD
+from fleetwatt.jobs.progress import Progress
 from fleetwatt.operators import performance
 from fleetwatt.operators.maintenance import cost_by_event_type
 from fleetwatt.operators.rollup import monthly_asset_metrics
@@ -31,4 +32,11 @@ def publish_dashboard(fleet: Fleet, output_dir: str, threshold: float = FLAG_THR
         "efficiency_by_region": performance.efficiency_by_region(metrics),
     }
     writes = (partial(overwrite, rows, f"{output_dir}/{name}") for name, rows in panels.items())
-    return dict(zip(panels, run_together(fleet.spark, *writes), strict=True))
+    with Progress(fleet.spark, output_dir).replacing():
+        return dict(zip(panels, run_together(fleet.spark, *writes), strict=True))
+
+
+def read_panel(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A published panel, provided that the last refresh replaced all of them."""
+    Progress(spark, output_dir).require_complete()
+    return spark.read.parquet(f"{output_dir}/{name}")

@@ -1,14 +1,12 @@
 """The scheduled run: validate raw feeds, rebuild the warehouse from them and export the reports."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numeric import exact_mean, sum_or_zero
-from fleetwatt.jobs.build import build_journal, store_metrics
+from fleetwatt.jobs.build import store_metrics
 from fleetwatt.jobs.loading import store_screened
+from fleetwatt.jobs.progress import Progress
 from fleetwatt.jobs.reports import export_reports
 from fleetwatt.operators.screening import screen_current
 from fleetwatt.sources.fleet import Fleet
@@ -25,24 +23,14 @@ def scheduled_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, r
     source, warehouse = Fleet(spark, input_dir), Fleet(spark, warehouse_dir)
     source.require_separate_from(warehouse)
     source.validate(*INPUT_TABLES)
-    stages: dict[str, Callable[[], object]] = {
+    stages = {
         "register": lambda: warehouse.write(ASSETS, source.assets),
-        "readings": partial(_load_feed, source, warehouse, READINGS),
-        "logs": partial(_load_feed, source, warehouse, LOGS),
+        "readings": lambda: _load_feed(source, warehouse, READINGS),
+        "logs": lambda: _load_feed(source, warehouse, LOGS),
         "metrics": lambda: store_metrics(warehouse, warehouse),
         "reports": lambda: export_reports(warehouse, warehouse.read(METRICS), f"{warehouse_dir}/reports"),
     }
-
-    journal = build_journal(warehouse)
-    progress = journal.latest()
-    if progress.get("run_id") != run_id:
-        progress = journal.append({"run_id": run_id, "finished": [], "complete": False}, after=progress)
-    for name, stage in stages.items():
-        if name not in progress["finished"]:
-            stage()
-            finished = [*progress["finished"], name]
-            note = {"run_id": run_id, "finished": finished, "complete": len(finished) == len(stages)}
-            progress = journal.append(note, after=progress)
+    Progress(spark, warehouse_dir).run_stages(run_id, stages)
     return _month_summary(warehouse.read(METRICS))
 
 

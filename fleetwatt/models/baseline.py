@@ -1,7 +1,9 @@
 """Each asset's own normal vibration, found by dropping outliers until none are left."""
 
+import itertools
+
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ IN_TASK_VALUES = 20_000
 # Keeps a value that lies exactly on the boundary from being dropped by floating-point noise.
 _SLACK = 1e-9
 
-_CLIPPED = "asset_id string, n_values bigint, n_kept bigint, passes bigint, mean double, deviation double"
-
 
 def clipped_baseline(
     assets: DataFrame, readings: DataFrame, deviations: float = 3.0, in_task_values: int = IN_TASK_VALUES
@@ -44,7 +44,7 @@ def clipped_baseline(
         "asset_id",
         "n_values",
         "n_kept",
-        F.col("passes").cast("int").alias("rounds"),
+        F.col("passes").alias("rounds"),
         F.col("mean").alias("baseline_mm"),
         (F.col("mean") + deviations * F.col("deviation")).alias("limit_mm"),
     )
@@ -57,20 +57,27 @@ def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _clip_in_tasks(counted_values: DataFrame, deviations: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        values, counts = group["value"].to_numpy(), group["count"].to_numpy()
-        result = {"asset_id": group["asset_id"][0].as_py(), "n_values": counts.sum(), "passes": 0}
-        while True:
+    def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
+        n_values = counts.sum()
+        for passes in itertools.count():
             n_kept = counts.sum()
             mean = (counts * values).sum() / n_kept
             deviation = np.sqrt((counts * (values - mean) ** 2).sum() / n_kept)
             far = np.abs(values - mean) > deviations * deviation + _SLACK
             if not far.any():
-                return pa.Table.from_pylist([{**result, "n_kept": n_kept, "mean": mean, "deviation": deviation}])
+                return n_values, n_kept, passes, mean, deviation
             values, counts = values[~far], counts[~far]
-            result["passes"] += 1
 
-    return counted_values.groupBy("asset_id").applyInArrow(clip, _CLIPPED)
+    @F.pandas_udf("n_values bigint, n_kept bigint, passes int, mean double, deviation double")
+    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, counts))
+
+    return (
+        counted_values.groupBy("asset_id")
+        .agg(F.collect_list(F.struct("value", "count")).alias("bins"))
+        .select("asset_id", clip_each("bins.value", "bins.count").alias("clipped"))
+        .select("asset_id", "clipped.*")
+    )
 
 
 def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:

@@ -31,8 +31,15 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
+    # Both sides must hash a key alike, even if they hold it in different types.
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    hot = _hot_keys(rows if keys_like is None else keys_like, key)
+    if not hot:
+        return rows.join(table, on, how)
+
     # The rows of a hot key are cut into pieces, and each piece gets its own copy of the key's table row.
-    pieces = _pieces_per_key(rows if keys_like is None else keys_like, on)
+    pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    pieces = F.when(key.isin(*hot), pieces_of[key]).otherwise(1)
     # The input partition spreads identical copies. Unlike rand(), it is the same when a task is retried.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -53,14 +60,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _pieces_per_key(rows: DataFrame, on: list[str]) -> Column:
-    """How many pieces a row's key needs, from one pass over the keys with a frequent-items sketch."""
-    key = F.xxhash64(*on)
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys that would overload a task and the pieces that each needs, from a frequent-items sketch."""
     n_rows, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", key, F.lit(HOT_KEYS))).first()
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = max(1, n_rows / n_tasks * PIECE_OF_TASK)
-    hot = {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}
-    if not hot:
-        return F.lit(1)
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key.isin(*hot), pieces[key]).otherwise(1)
+    return {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}

@@ -72,7 +72,7 @@ def exact_median(
 ) -> DataFrame:
     """One row per group with a value: its middle value, or the mean of the two middle ones.
 
-    ``rows`` is read twice, so materialize it if it is costly.
+    ``rows`` is read more than once, so materialize it if it is costly.
     """
     values = rows.where(F.col(value).isNotNull())
     if values.groupBy(*group).count().where(F.col("count") > in_memory_rows).isEmpty():

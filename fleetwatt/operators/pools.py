@@ -1,6 +1,5 @@
 """Groups of assets that shared technicians tie together."""
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,11 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simplified(edges.toDF("a", "b")))
     merges = []
-    for seed in itertools.count():
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_leaders(edges, seed)))
-        edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)))
+        edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+        merges.append(leaders)
 
     # Going backwards, each lookup table is smaller than the rows that it labels.
     labels = merges.pop() if merges else edges.toDF("node", "component")

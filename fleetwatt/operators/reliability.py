@@ -21,13 +21,11 @@ from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.ordering import exact_median, with_position
 from fleetwatt.operators.performance import underperformers
 from fleetwatt.operators.reshape import stack
-from fleetwatt.operators.rollup import placed
+from fleetwatt.operators.rollup import ASSET_DAY, placed
 from fleetwatt.operators.versions import current_jobs
 from fleetwatt.sources.schemas import nan_to_null
 from fleetwatt.sources.scratch import materialize
 
-ASSET_DAY = ["asset_id", "date"]
-
 # The alarm limits to try for each sensor, around the standard ones.
 TRIAL_LIMITS = {"temperature_c": (55, 60, 65, 70, 75, 80), "vibration_mm": (1.0, 1.5, 2.0, 2.5, 3.0, 4.0)}
 

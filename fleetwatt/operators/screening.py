@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.rules import first_that_applies, has_impossible_efficiency
 from fleetwatt.operators.joins import lookup
-from fleetwatt.operators.rollup import placed
+from fleetwatt.operators.rollup import ASSET_DAY, placed
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.scratch import materialize
 
@@ -38,11 +38,11 @@ def screen_readings(assets: DataFrame, readings: DataFrame) -> DataFrame:
     entrants = placed(readings).select("reading_id", "received_at", "asset_id", "date", "efficiency")
     disqualified = faults["superseded"] | faults["bad_efficiency"]
     valid = lookup(entrants, revised, ["reading_id"], "left").where(~disqualified.eqNullSafe(True))
-    crowded_days = _contested(valid, ["asset_id", "date"], precedence, "winner")
+    crowded_days = _contested(valid, ASSET_DAY, precedence, "winner")
 
     checked = readings.groupBy(*readings.columns).agg(F.count("*").alias("n_copies"))
-    for table in (revised, _registered(assets), crowded_days):
-        checked = lookup(checked, table, table.columns[:-1], "left", keys_like=readings)
+    for table, key in ((revised, ["reading_id"]), (_registered(assets), ["asset_id"]), (crowded_days, ASSET_DAY)):
+        checked = lookup(checked, table, key, "left", keys_like=readings)
     return checked.select(*readings.columns, "n_copies", first_that_applies(faults).alias("reason"))
 
 

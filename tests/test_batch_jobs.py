@@ -6,9 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetwatt import Fleet
-from fleetwatt.jobs import catalog
-from fleetwatt.jobs.build import build_warehouse, open_warehouse
-from fleetwatt.jobs.dashboard import publish_dashboard
+from fleetwatt.jobs import catalog, dashboard
+from fleetwatt.jobs.build import build_warehouse, load_tables, open_warehouse
 from fleetwatt.jobs.loading import quarantine_readings
 from fleetwatt.jobs.refresh import scheduled_refresh
 from fleetwatt.jobs.reports import REPORT_COST_COLUMNS, describe_reports, run_reports
@@ -46,7 +45,7 @@ def test_a_stopped_build_is_not_reported_from_and_a_rerun_repairs_it(spark, smal
     build_warehouse(spark, small_fleet.folder, str(tmp_path))
     with stopping(Fleet, "write", on_call=2):
         build_warehouse(spark, small_fleet.folder, str(tmp_path))
-    with pytest.raises(RuntimeError, match="no finished build"):
+    with pytest.raises(RuntimeError, match="no finished run"):
         run_reports(spark, str(tmp_path), f"{tmp_path}/reports")
     assert_same_rows(build_warehouse(spark, small_fleet.folder, str(tmp_path)), ROW_COUNTS)
 
@@ -134,10 +133,26 @@ def test_screened_readings_are_unique_and_none_is_lost(spark, untidy_dir, tmp_pa
 
 
 def test_dashboard_panels_agree_with_each_other(spark, untidy_dir, tmp_path):
-    panels = publish_dashboard(Fleet(spark, untidy_dir), str(tmp_path))
+    panels = dashboard.publish_dashboard(Fleet(spark, untidy_dir), str(tmp_path))
     assert_same_rows(panels["underperformers"], panels["asset_status"].where("status <> 'OK'"))
 
 
+def test_panels_are_withheld_until_a_stopped_refresh_is_run_again(spark, small_fleet, tmp_path):
+    with stopping(dashboard, "overwrite", on_call=3):
+        dashboard.publish_dashboard(small_fleet, str(tmp_path))
+    with pytest.raises(RuntimeError, match="no finished run"):
+        dashboard.read_panel(spark, str(tmp_path), "fleet_kpis")
+    dashboard.publish_dashboard(small_fleet, str(tmp_path))
+    assert rows_of(dashboard.read_panel(spark, str(tmp_path), "fleet_kpis"), "total_assets") == [(5,)]
+
+
+def test_catalog_tables_follow_a_rebuild(spark, small_fleet, tmp_path):
+    for inputs, n_metrics in ((small_fleet.folder, 6), (write_fleet(tmp_path / "empty"), 0)):
+        catalog.declare_tables(load_tables(Fleet(spark, inputs), f"{tmp_path}/warehouse"), "fleet")
+        assert spark.table("fleet.efficiency_metrics").count() == n_metrics
+    assert spark.table("fleet.efficiency_metrics").schema == METRICS.schema
+
+
 def test_sql_parameters_are_values_and_never_sql(spark, warehouse):
     for _ in range(2):
         catalog.register_tables(warehouse)

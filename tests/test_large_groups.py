@@ -37,6 +37,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
     assert_same_rows(lookup(skewed, table, ["grp"], how), skewed.join(table, ["grp"], how))
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(spark, no_broadcast):
+    rows = spark.range(100).selectExpr("int(7) AS key", "id")
+    assert lookup(rows, spark.range(10).toDF("key"), ["key"]).count() == 100
+
+
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "identical copies"])
 def test_a_salted_lookup_spreads_a_hot_key(spark, no_broadcast, payload):
     rows = spark.range(60_000, numPartitions=64).selectExpr("if(id % 2 = 0, 0, id) AS key", f"{payload} AS payload")

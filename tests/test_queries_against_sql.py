@@ -1,13 +1,21 @@
 """Every named query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetwatt.plans.index import duckdb_sql, has_sql, named_queries
 from fleetwatt.session import using_settings
-from tests.support import assert_same_rows, run_duckdb, write_fleet
+from tests.support import assert_same_rows, rows_of, run_duckdb, write_fleet
 
 QUERIES = named_queries()
-WITH_SQL = sorted(name for name in QUERIES if has_sql(name))
+
+# The untidy fleet is run as a large one would be, without broadcasts, and in an awkward time zone.
+SETTINGS = {
+    "sample": {},
+    "untidy": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"},
+    "empty": {},
+}
 
 SORTED = {
     "asset_ranking",
@@ -26,32 +34,43 @@ SORTED = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_fleet(tmp_path_factory.mktemp("empty"))
+def folders(sample_dir, untidy_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "untidy": untidy_dir, "empty": write_fleet(tmp_path_factory.mktemp("empty"))}
 
 
-def check(spark, name: str, data_dir: str) -> list[tuple]:
-    columns, expected = run_duckdb(data_dir, duckdb_sql(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected, ordered=name in SORTED)
-    return expected
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future columns and rows of each selected case. Small queries mostly wait, so several run at once."""
 
+    def run(name: str, fleet: str) -> tuple[list[str], list[tuple]]:
+        session = spark.newSession()
+        with using_settings(session, SETTINGS[fleet]):
+            result = QUERIES[name](session, folders[fleet])
+            return result.columns, rows_of(result)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_fleet(spark, sample_dir, name):
-    assert check(spark, name, sample_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # PySpark cannot safely start its first streams from several threads at once.
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    yield {
+        (case["name"], case["fleet"]): (streams if case["name"].startswith("stream_") else batches).submit(run, **case)
+        for case in selected
+    }
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_untidy_rows_without_broadcasts_in_another_time_zone(spark, untidy_dir, no_broadcast, name):
-    with using_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert check(spark, name, untidy_dir)
+@pytest.mark.parametrize("fleet", SETTINGS)
+@pytest.mark.parametrize("name", sorted(filter(has_sql, QUERIES)))
+def test_a_query_agrees_with_its_sql(results, folders, name, fleet):
+    expected_columns, expected_rows = run_duckdb(folders[fleet], duckdb_sql(name))
+    assert expected_rows or fleet == "empty"
+    columns, rows = results[name, fleet].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows, ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    if has_sql(name):
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("fleet", ["empty"])
+@pytest.mark.parametrize("name", sorted(name for name in QUERIES if not has_sql(name)))
+def test_estimates_and_models_give_no_rows_for_no_input(results, name, fleet):
+    _, rows = results[name, fleet].result()
+    assert rows == []

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import arrival_day, moment, month_start
 from fleetwatt.operators.versions import latest_versions
+from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.layouts import month_in_id, serial_block
 from fleetwatt.sources.schemas import LOGS, READINGS, nan_to_null
+from fleetwatt.sources.scratch import scratch_folder
 from fleetwatt.sources.stored import StoredTable
 
 _JOB_DETAILS = [name for name in LOGS.columns if name not in ("log_id", "received_at")]
@@ -48,15 +50,16 @@ class CurrentJobs(StoredTable):
 
 
 def deliveries(feed: DataFrame, first_load_before: date) -> list[DataFrame]:
-    """Split a feed by arrival into a first load and one delivery for each later calendar month."""
-    received = F.col("received_at")
-    later = feed.where(received >= moment(first_load_before))
-    month = month_start(arrival_day())
-    spans = sorted(later.select(month, F.add_months(month, 1)).distinct().collect())
-    return [
-        feed.where(received < moment(first_load_before)),
-        *(later.where((received >= moment(start)) & (received < moment(end))) for start, end in spans),
-    ]
+    """Split a feed by arrival into a first load and one delivery for each later calendar month.
+
+    The later rows are sorted into scratch folders in one pass. Spark cannot skip Parquet data by a
+    zone-less timestamp, so a filter per delivery would read the whole feed each time.
+    """
+    spark, is_early = feed.sparkSession, F.col("received_at") < moment(first_load_before)
+    path = f"{scratch_folder(spark, 'deliveries')}/later"
+    feed.where(~is_early).withColumn("month", month_start(arrival_day())).write.parquet(path, partitionBy="month")
+    months = Folder(spark, path).names("month=*")
+    return [feed.where(is_early), *(spark.read.schema(feed.schema).parquet(f"{path}/{month}") for month in months)]
 
 
 def _combine_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:

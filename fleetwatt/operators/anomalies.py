@@ -43,18 +43,23 @@ def anomaly_summary(
     list_size: int = ANOMALY_LIST_SIZE,
 ) -> DataFrame:
     """One row: anomalous and high-risk readings on the list of ``sensor_anomalies``, and overall."""
-    anomalous = readings.where(is_anomalous(limits)).select("asset_id", "vibration_mm", "temperature_c")
-    overall = with_asset(nan_to_null(anomalous), assets)
-    listed = overall.orderBy(F.desc("vibration_mm"), F.desc("temperature_c")).limit(list_size)
     n_readings, n_high_risk = F.count("*"), F.count_if(is_high_risk(limits))
-    return side_by_side(
-        listed.agg(n_readings.alias("total_anomalous_readings"), n_high_risk.alias("high_risk_readings")),
-        overall.agg(
-            n_readings.alias("uncapped_anomalous_readings"), n_high_risk.alias("uncapped_high_risk_readings")
-        ),
+    listed = sensor_anomalies(assets, readings, limits, list_size).agg(
+        n_readings.alias("total_anomalous_readings"), n_high_risk.alias("high_risk_readings")
     )
+    overall = (
+        readings.where(is_anomalous(limits))
+        .groupBy("asset_id")
+        .agg(n_readings.alias("readings"), n_high_risk.alias("risky"))
+        .join(assets, "asset_id", "left_semi")
+        .agg(
+            F.sum("readings").alias("uncapped_anomalous_readings"),
+            F.sum("risky").alias("uncapped_high_risk_readings"),
+        )
+    )
+    return side_by_side(listed, overall.fillna(0))
 
 
 def high_risk_days(readings: DataFrame, limits: AlarmLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Each asset and date with a high-risk reading, once. Works on a stream as well as on a table."""
+    """Each asset and date with a high-risk reading, once."""
     return readings.where(is_high_risk(limits)).select("asset_id", "date").dropna().distinct()

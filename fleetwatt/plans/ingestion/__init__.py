@@ -14,7 +14,7 @@ from fleetwatt.operators.rollup import monthly_performance
 from fleetwatt.plans.period import CUTOFF
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import LOG_LINES, LOGS, READING_LINES, READINGS
-from fleetwatt.sources.scratch import scratch_folder
+from fleetwatt.sources.scratch import materialize, scratch_folder
 
 
 def readings_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,9 @@ def metrics_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     fleet = Fleet(spark, data_dir)
     stored = IncrementalMetrics(spark, scratch_folder(spark, "incremental-metrics"))
     is_history = F.col("received_at") < moment(CUTOFF)
-    for delivered in (is_history, ~is_history):
-        stored.apply(fleet.assets, fleet.readings.where(delivered), fleet.logs.where(delivered))
+    feeds = fleet.readings, fleet.logs
+    stored.apply(fleet.assets, *(feed.where(is_history) for feed in feeds))
+    stored.apply(fleet.assets, *(materialize(feed.where(~is_history)) for feed in feeds))
     return stored.metrics.read()
 
 

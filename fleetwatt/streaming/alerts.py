@@ -1,4 +1,4 @@
-"""Alerts on arriving readings, the incidents they form and the repairs that follow them."""
+"""Alerts on arriving readings, and the incidents that they form."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +8,20 @@ from pyspark.sql.types import StructType
 from fleetwatt.domain import DEFAULT_LIMITS, AlarmLimits
 from fleetwatt.functions.dates import arrival_day, month_label
 from fleetwatt.functions.risk import is_anomalous
-from fleetwatt.functions.work import is_repair
-from fleetwatt.operators.anomalies import high_risk_days, risk_levels
+from fleetwatt.operators.anomalies import risk_levels
 from fleetwatt.operators.episodes import merge_incidents, single_day_incidents
 from fleetwatt.operators.joins import with_asset
-from fleetwatt.operators.rollup import placed
 from fleetwatt.session import cached
 from fleetwatt.sources.stored import BatchLog, StoredTable
-from fleetwatt.streaming.feeds import start, start_batches
+from fleetwatt.streaming.feeds import start_batches
 
 # Anomalies at most this many days apart belong to one incident.
 INCIDENT_GAP_DAYS = 3
 
-# A repair is linked to the high-risk days at most this many days before it.
-REPAIR_LEAD_DAYS = 7
-
 _ALERT_COLUMNS = """
     reading_id string, received_at timestamp_ntz, asset_id string, date date,
     asset_type string, region string, risk_level string
 """
-_LINK_COLUMNS = "log_id string, asset_id string, repair_date date, alert_date date, lead_days int"
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -40,11 +34,6 @@ def read_incidents(spark: SparkSession, output_dir: str) -> DataFrame:
     return _incident_table(spark, output_dir).read()
 
 
-def read_alert_repairs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The links that ``start_alert_repairs`` has appended."""
-    return spark.read.schema(_LINK_COLUMNS).parquet(f"{output_dir}/links")
-
-
 def start_anomaly_alerts(
     assets: DataFrame,
     readings: DataFrame,
@@ -60,9 +49,9 @@ def start_anomaly_alerts(
     log = _alert_log(readings.sparkSession, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            raised = log.read(log.partitions_of(batch), before_batch=batch_id)
-            fresh = batch.distinct().join(raised, ["reading_id", "received_at"], "left_anti")
+        with cached(batch.distinct()) as arrived:
+            raised = log.read(log.partitions_of(arrived), before_batch=batch_id)
+            fresh = arrived.join(raised, ["reading_id", "received_at"], "left_anti")
             log.append(with_asset(fresh, assets, "asset_type", "region"), batch_id)
 
     return start_batches(risk_levels(readings.where(is_anomalous(limits)), limits), apply, output_dir, every)
@@ -87,31 +76,6 @@ def start_fault_sessions(
     return start_batches(readings.where(is_anomalous(limits)), apply, output_dir, every)
 
 
-def start_alert_repairs(
-    readings: DataFrame,
-    logs: DataFrame,
-    output_dir: str,
-    every: str | None = None,
-    limits: AlarmLimits = DEFAULT_LIMITS,
-) -> StreamingQuery:
-    """Append a link for each repair and high-risk day shortly before it, whichever arrives first.
-
-    Each alert is offered to the few days on which a repair could answer it. The join is then on asset
-    and day, which spreads a busy asset over its days and never compares rows that cannot match.
-    """
-    alerts = (
-        high_risk_days(readings, limits)
-        .withColumn("lead_days", F.explode(F.sequence(F.lit(0), F.lit(REPAIR_LEAD_DAYS))))
-        .withColumns({"alert_date": F.col("date"), "date": F.date_add("date", F.col("lead_days"))})
-    )
-    repairs = placed(logs).where(is_repair()).select("log_id", "asset_id", "date").distinct()
-    links = repairs.join(alerts, ["asset_id", "date"]).select(
-        "log_id", "asset_id", F.col("date").alias("repair_date"), "alert_date", "lead_days"
-    )
-    writer = links.writeStream.format("parquet").option("path", f"{output_dir}/links")
-    return start(readings.sparkSession, writer, output_dir, every)
-
-
 def _alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
     return BatchLog(spark, f"{output_dir}/alerts", StructType.fromDDL(_ALERT_COLUMNS), month_label(arrival_day()))
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import ASSETS, LOGS, READING_LINES, READINGS, Table
-from fleetwatt.streaming import alerts, backfill, board, rollups
+from fleetwatt.streaming import alerts, backfill, board, repairs, rollups
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class StreamJob:
 STREAMS = {
     "anomaly_alerts": StreamJob(alerts.start_anomaly_alerts, alerts.read_alerts, (READINGS,), (ASSETS,)),
     "fault_sessions": StreamJob(alerts.start_fault_sessions, alerts.read_incidents, (READINGS,)),
-    "alert_repairs": StreamJob(alerts.start_alert_repairs, alerts.read_alert_repairs, (READINGS, LOGS)),
+    "alert_repairs": StreamJob(repairs.start_alert_repairs, repairs.read_links, (READINGS, LOGS)),
     "sensor_monthly": StreamJob(rollups.start_sensor_monthly, rollups.read_monthly, (READINGS,)),
     "maintenance_monthly": StreamJob(rollups.start_maintenance_monthly, rollups.read_monthly, (LOGS,)),
     "regional_windows": StreamJob(rollups.start_regional_windows, rollups.read_windows, (READINGS,), (ASSETS,)),

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatt.session import unset_among, using_settings
 from fleetwatt.sources.fleet import Fleet
@@ -42,16 +42,13 @@ def replay(fleet: Fleet, table: Table, batches: int = 3) -> DataFrame:
 def start_batches(
     rows: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` with the new or changed rows of each micro-batch and its id."""
-    return start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), output_dir, every)
+    """Call ``apply`` with the new or changed rows of each micro-batch and its id.
 
-
-def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as "1 minute"; if None, work off what has arrived and stop.
-
-    State grows with the fleet, so it is kept on disk unless the session has chosen a state store.
+    A batch runs ``every`` so often, such as "1 minute". If that is None, the query works off what has
+    arrived and stops. State grows with the fleet, so it goes on disk unless the session says otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     # The query takes its own copy of the settings as it starts.
-    with using_settings(spark, unset_among(spark, _ON_DISK_STATE)):
-        return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(**trigger).start()
+    with using_settings(rows.sparkSession, unset_among(rows.sparkSession, _ON_DISK_STATE)):
+        return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")

@@ -9,7 +9,7 @@ from fleetwatt import Fleet
 from fleetwatt.plans.index import duckdb_sql
 from fleetwatt.sources.filesystem import Journal
 from fleetwatt.sources.schemas import LOGS, READINGS, Table
-from fleetwatt.streaming import alerts, backfill, rollups
+from fleetwatt.streaming import alerts, backfill, repairs, rollups
 from fleetwatt.streaming.catalog import STREAMS
 from fleetwatt.streaming.feeds import replay, watch
 from tests.support import as_arrow, assert_same_rows, day, log, reading, rows_of, run_duckdb, stopping
@@ -79,6 +79,19 @@ def test_a_late_reading_bridges_two_incidents_across_a_month_end(spark, landing,
     assert deliver_and_run("2023-02-02") == [(day("2023-01-30"), day("2023-02-05"), 3)]
 
 
+@pytest.mark.parametrize("first", [READINGS, LOGS], ids=["alert first", "repair first"])
+def test_an_alert_and_its_repair_meet_across_batches_and_a_month_end(spark, landing, output_dir, first):
+    rows = {
+        READINGS.name: [reading("a", "2023-01-25", vibration_mm=3.0, temperature_c=80.0)],
+        LOGS.name: [log(on, "a", on, maintenance_type="Emergency") for on in ("2023-02-01", "2023-02-02")],
+    }
+    for arriving in ([first], [READINGS, LOGS]):
+        for table in (READINGS, LOGS):
+            landing.drop(table, rows[table.name] if table in arriving else [])
+        repairs.start_alert_repairs(landing.stream(READINGS), landing.stream(LOGS), output_dir).awaitTermination()
+    assert rows_of(repairs.read_links(spark, output_dir), "repair_date", "lead_days") == [(day("2023-02-01"), 7)]
+
+
 @pytest.mark.parametrize("step", [1, 2])
 def test_a_revised_job_takes_back_its_month_even_if_the_batch_is_stopped(spark, landing, output_dir, step):
     def run() -> None:

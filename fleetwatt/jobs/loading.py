@@ -43,7 +43,7 @@ def store_screened(screened: DataFrame, table: Table, warehouse: Fleet) -> DataF
 
 
 def hand_over_logs(logs: DataFrame, output_dir: str) -> DataFrame:
-    """Replace ``maintenance_logs.csv`` by every log and its month, and return what a reader of it gets."""
+    """Write every log and its month as CSV, replacing an earlier handover, and return what a reader gets."""
     path = f"{output_dir}/{LOGS.name}.csv"
     handover = logs.select(*field_names(LOGS), month_label("date").alias("month"))
     write_csv(handover, path)

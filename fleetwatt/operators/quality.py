@@ -1,68 +1,49 @@
-"""Audits of the declared constraints, which Parquet files do not enforce by themselves."""
+"""Audits of the declared constraints, which Parquet files do not enforce by themselves.
+
+The first four functions audit the fleet's tables. The checks that they are made of work on any frame.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.domain import ASSET_TYPES, MAINTENANCE_TYPES, WIND_TURBINE
-from fleetwatt.functions.dates import arrival_day, month_label, month_start
-from fleetwatt.functions.numeric import exact_sum, known, sum_or_zero
-from fleetwatt.functions.rules import first_that_applies, has_impossible_efficiency
+from fleetwatt.functions.numeric import known
+from fleetwatt.functions.rules import has_impossible_efficiency
 from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack, stack_named
-from fleetwatt.operators.rollup import ASSET_MONTH, placed
-from fleetwatt.operators.versions import versions_by_period
-from fleetwatt.sources.schemas import ASSETS, LOGS, READINGS, Table, nan_to_null
-
-# A month is closed this many days after its end.
-CLOSING_DAYS = 5
+from fleetwatt.operators.rollup import ASSET_DAY
+from fleetwatt.sources.schemas import ASSETS, LOGS, READINGS, nan_to_null
 
 
 def duplicate_keys(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
-    """Every value of a primary or unique key that more than one row holds. Keys with a null are skipped."""
-    keys = {
-        "assets.asset_id": assets.select("asset_id").toDF("key_value"),
-        "sensor_readings.reading_id": readings.select("reading_id").toDF("key_value"),
-        "maintenance_logs.log_id": logs.select("log_id").toDF("key_value"),
-        "sensor_readings.asset_day": readings.select("asset_id", "date").toDF("key_value", "key_date"),
-    }
-    counts = {
-        rule: values.dropna().groupBy(*values.columns).agg(F.count("*").alias("n_rows"))
-        for rule, values in keys.items()
+    """Every value of a primary or unique key that more than one row holds."""
+    repeats = {
+        "assets.asset_id": repeated_keys(assets, ["asset_id"]).toDF("key_value", "n_rows"),
+        "sensor_readings.reading_id": repeated_keys(readings, ["reading_id"]).toDF("key_value", "n_rows"),
+        "maintenance_logs.log_id": repeated_keys(logs, ["log_id"]).toDF("key_value", "n_rows"),
+        "sensor_readings.asset_day": repeated_keys(readings, ASSET_DAY).toDF("key_value", "key_date", "n_rows"),
     }
-    repeated = stack_named(counts, "rule").where(F.col("n_rows") > 1)
-    return repeated.select("rule", "key_value", "key_date", "n_rows")
+    return stack_named(repeats, "rule").select("rule", "key_value", "key_date", "n_rows")
 
 
 def missing_required(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
-    """The number of missing values in each required column, from one pass over each table."""
+    """The number of missing values in each required column."""
     counts = {
-        table.name: _count_where(
-            nan_to_null(rows), {name: F.col(name).isNull() for name in table.required}, "column_name", "n_null"
-        )
+        table.name: count_by_rule(nan_to_null(rows), {name: F.col(name).isNull() for name in table.required})
         for table, rows in ((ASSETS, assets), (READINGS, readings), (LOGS, logs))
     }
-    return stack_named(counts, "table_name")
-
-
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Each column with its type and the number of rows that have a value in it."""
-    filled = {name: F.col(name).isNotNull() for name in rows.columns}
-    types = F.create_map(*(F.lit(text) for name_and_type in rows.dtypes for text in name_and_type))
-    counts = _count_where(nan_to_null(rows), filled, "column_name", "n_values")
-    return counts.select("column_name", types[F.col("column_name")].alias("data_type"), "n_values")
+    return stack_named(counts, "table_name").toDF("table_name", "column_name", "n_null")
 
 
 def orphan_rows(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
     """Readings and logs that name an asset which is not in the register."""
-
-    def orphans(table: Table, rows: DataFrame) -> DataFrame:
-        named = rows.where(F.col("asset_id").isNotNull())
-        listed = named.select(F.col(table.id_column).alias("row_id"), "asset_id", "date", "received_at")
-        return lookup(listed, assets.select("asset_id"), ["asset_id"], "left_anti").select(*listed.columns)
-
-    return stack_named({READINGS.name: orphans(READINGS, readings), LOGS.name: orphans(LOGS, logs)}, "table_name")
+    listed = {
+        table.name: rows.select(F.col(table.id_column).alias("row_id"), *ASSET_DAY, "received_at")
+        for table, rows in ((READINGS, readings), (LOGS, logs))
+    }
+    return unregistered(stack_named(listed, "table_name"), assets)
 
 
 def domain_violations(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
@@ -72,97 +53,34 @@ def domain_violations(assets: DataFrame, readings: DataFrame, logs: DataFrame) -
         "asset_type": ~F.col("asset_type").isin(*ASSET_TYPES),
         "wind_speed_non_turbine": has_wind_speed & (F.col("asset_type") != WIND_TURBINE),
     }
-    log_rules = {"maintenance_type": ~F.col("maintenance_type").isin(*MAINTENANCE_TYPES)}
-    reading_rules = {"efficiency_range": has_impossible_efficiency()}
     return stack(
-        _count_where(rows, rules, "rule", "n_rows")
-        for rows, rules in ((assets, asset_rules), (logs, log_rules), (readings, reading_rules))
-    )
-
-
-def cost_reconciliation(assets: DataFrame, readings: DataFrame, logs: DataFrame) -> DataFrame:
-    """Split all logs and their cost by the first reason that keeps them out of the fleet KPIs.
-
-    The maintenance breakdown reports the last three buckets; the KPIs report only ``counted``.
-    """
-    month = month_start("date").alias("month")
-    spend = logs.groupBy("asset_id", month).agg(F.count("*").alias("logs"), exact_sum("cost_cad").alias("cost"))
-    reported = placed(readings).select("asset_id", month).distinct().withColumn("reported", F.lit(True))
-    registered = assets.select("asset_id", F.lit(True).alias("registered"))
-    buckets = {
-        "no_asset": F.col("asset_id").isNull(),
-        "unknown_asset": F.col("registered").isNull(),
-        "no_date": F.col("month").isNull(),
-        "no_readings": F.col("reported").isNull(),
-        "counted": F.lit(True),
-    }
-    assigned = (
-        spend.join(reported, ASSET_MONTH, "left")
-        .join(registered, "asset_id", "left")
-        .select(first_that_applies(buckets).alias("bucket"), "logs", "cost")
-    )
-    every_bucket = logs.sparkSession.tvf.explode(F.lit(list(buckets))).toDF("bucket").withColumn("logs", F.lit(0))
-    return (
-        stack([assigned, every_bucket])
-        .groupBy("bucket")
-        .agg(F.sum("logs").alias("n_logs"), sum_or_zero("cost").alias("total_cost_cad"))
+        [
+            count_by_rule(assets, asset_rules),
+            count_by_rule(logs, {"maintenance_type": ~F.col("maintenance_type").isin(*MAINTENANCE_TYPES)}),
+            count_by_rule(readings, {"efficiency_range": has_impossible_efficiency()}),
+        ]
     )
 
 
-def late_restatements(assets: DataFrame, readings: DataFrame, closing_days: int = CLOSING_DAYS) -> DataFrame:
-    """Reading count and output per month and asset type, as known when the month closed and as known now."""
-    month = month_start("date")
-    versions = versions_by_period(
-        readings.select("reading_id", "asset_id", month.alias("month"), "output_kw", "received_at"),
-        "reading_id",
-        month_start(F.date_sub(arrival_day(), closing_days)),
-    )
-    is_final = F.col("until_period").isNull()
-    at_close = (F.col("from_period") <= F.col("month")) & (is_final | (F.col("month") < F.col("until_period")))
-    per_asset = (
-        versions.withColumns({"at_close": at_close, "is_final": is_final})
-        .where(F.col("month").isNotNull() & (at_close | is_final))
-        .groupBy(*ASSET_MONTH)
-        .agg(
-            F.count_if("at_close").alias("closed"),
-            F.count_if("is_final").alias("final"),
-            exact_sum("if(at_close, output_kw, NULL)").alias("closed_output"),
-            exact_sum("if(is_final, output_kw, NULL)").alias("final_output"),
-        )
-    )
-    return (
-        per_asset.join(assets, "asset_id")
-        .groupBy("month", "asset_type")
-        .agg(
-            F.sum("closed").alias("closed_readings"),
-            F.sum("final").alias("final_readings"),
-            sum_or_zero("closed_output").alias("closed_output_kwh"),
-            sum_or_zero("final_output").alias("final_output_kwh"),
-        )
-        .withColumn("month", month_label("month"))
-    )
+def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each value of ``key`` that several rows hold, with ``n_rows``. Keys with a null are skipped."""
+    return rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def delivery_delays(readings: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per feed, how many records first arrived each number of days after their date, and the running share.
+def unregistered(rows: DataFrame, assets: DataFrame) -> DataFrame:
+    """The rows whose ``asset_id`` is neither null nor in the register."""
+    named = rows.where(F.col("asset_id").isNotNull())
+    return lookup(named, assets.select("asset_id"), ["asset_id"], "left_anti").select(*rows.columns)
 
-    This shows how long a month has to stay open to be nearly complete. Records whose first version is
-    undated are left out.
-    """
 
-    def delays(table: Table, rows: DataFrame) -> DataFrame:
-        delay = F.min_by(F.datediff(arrival_day(), "date"), "received_at")
-        records = rows.groupBy(table.id_column).agg(delay.alias("delay_days")).dropna()
-        return records.groupBy("delay_days").agg(F.count("*").alias("n_records"))
-
-    counts = stack_named({READINGS.name: delays(READINGS, readings), LOGS.name: delays(LOGS, logs)}, "table_name")
-    # A feed has one row per delay by now, so the calendar bounds these windows.
-    feed = Window.partitionBy("table_name")
-    arrived = F.sum("n_records").over(feed.orderBy("delay_days")) / F.sum("n_records").over(feed)
-    return counts.withColumn("arrived_pct", arrived * 100)
+def count_by_rule(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Each ``rule`` with the ``n_rows`` that meet its condition, even if that is none, from one pass."""
+    counts = rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items()))
+    return counts.unpivot([], list(rules), "rule", "n_rows")
 
 
-def _count_where(rows: DataFrame, rules: Mapping[str, Column], name_column: str, count_column: str) -> DataFrame:
-    """One row per rule, with the number of rows that meet its condition, even if that is none."""
-    counts = rows.agg(*(F.count_if(condition).alias(name) for name, condition in rules.items()))
-    return counts.unpivot([], list(rules), name_column, count_column)
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column with its type and the number of rows that have a value in it."""
+    types = F.create_map(*(F.lit(text) for name_and_type in rows.dtypes for text in name_and_type))
+    filled = count_by_rule(nan_to_null(rows), {name: F.col(name).isNotNull() for name in rows.columns})
+    return filled.select("rule", types[F.col("rule")], "n_rows").toDF("column_name", "data_type", "n_values")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatt.operators import labelling, quality
+from fleetwatt.operators import labelling, quality, reconciliation
 from fleetwatt.sources.fleet import Fleet
 
 
@@ -44,16 +44,16 @@ def record_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why maintenance spend differs between the raw logs, the maintenance report and the KPIs."""
     fleet = Fleet(spark, data_dir)
-    return quality.cost_reconciliation(fleet.assets, fleet.readings, fleet.logs)
+    return reconciliation.cost_reconciliation(fleet.assets, fleet.readings, fleet.logs)
 
 
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected readings changed each month after it was closed."""
     fleet = Fleet(spark, data_dir)
-    return quality.late_restatements(fleet.assets, fleet.readings)
+    return reconciliation.late_restatements(fleet.assets, fleet.readings)
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days readings and logs take to arrive, to choose when a month can be closed."""
     fleet = Fleet(spark, data_dir)
-    return quality.delivery_delays(fleet.readings, fleet.logs)
+    return reconciliation.delivery_delays(fleet.readings, fleet.logs)

@@ -97,7 +97,7 @@ def test_sorted_rows_stay_sorted_across_files(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_plain_csv_export_serves_as_an_input_table(spark, tmp_path, line_end):
-    with open(tmp_path / "maintenance_logs.csv", "w", newline="", encoding="utf-8") as file:
+    with open(tmp_path / f"{LOGS.name}.csv", "w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, lineterminator=line_end)
         writer.writerow([*LOGS.columns[:-1], "month"])
         writer.writerow(["M1", "a", "2023-01-06", "Corrective", "9.5", "20", "crew", "True", 'x — "y"', "2023-01"])
@@ -112,6 +112,6 @@ def test_a_plain_csv_export_serves_as_an_input_table(spark, tmp_path, line_end):
 
 
 def test_a_bad_date_in_an_input_table_fails_the_read(spark, tmp_path):
-    (tmp_path / "sensor_readings.csv").write_text(",".join(READINGS.columns[:-1]) + "\nr,a,soon,1,1,1,1,1\n")
+    (tmp_path / f"{READINGS.name}.csv").write_text(",".join(READINGS.columns[:-1]) + "\nr,a,soon,1,1,1,1,1\n")
     with pytest.raises(DateTimeException):
         Fleet(spark, str(tmp_path)).readings.collect()

@@ -3,7 +3,7 @@
 import pytest
 
 from fleetwatt.domain import TRUE_DAILY_ENERGY, AlarmLimits
-from fleetwatt.operators import anomalies, coverage, maintenance, performance, quality
+from fleetwatt.operators import anomalies, coverage, maintenance, performance, reconciliation
 from fleetwatt.operators.rollup import monthly_asset_metrics
 from tests.support import assert_same_rows, day, rows_of
 
@@ -105,7 +105,7 @@ def test_alarm_limits_can_be_changed(small_fleet):
 
 
 def test_reconciliation_explains_the_two_cost_totals(small_fleet):
-    buckets = quality.cost_reconciliation(small_fleet.assets, small_fleet.readings, small_fleet.logs)
+    buckets = reconciliation.cost_reconciliation(small_fleet.assets, small_fleet.readings, small_fleet.logs)
     assert_same_rows(
         buckets,
         [

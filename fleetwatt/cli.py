@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.domain import FLAG_THRESHOLD
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.jobs import catalog
 from fleetwatt.jobs.build import build_warehouse, open_warehouse
 from fleetwatt.jobs.dashboard import publish_dashboard
@@ -31,8 +32,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in sorted(named_queries().items()):
             print(f"{name:<30}{query.__doc__}")
-    else:
+        return
+    try:
         args.run(build_session(f"fleetwatt {args.command}"), args)
+    except UnusableLocation as refusal:
+        raise SystemExit(f"fleetwatt {args.command}: {refusal}") from refusal
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:

@@ -11,56 +11,76 @@ from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import ASSET_MONTH, monthly_asset_metrics, placed
 from fleetwatt.session import run_together
+from fleetwatt.sources.schemas import ASSETS
 from fleetwatt.sources.stored import StoredTable
 
 _STALE_KEY = ["asset_id", "first_day"]
 
 
 class IncrementalMetrics:
-    """The metrics of the newest version of every reading and log, stored with those versions in ``folder``."""
+    """The metrics of the newest version of every reading and log, stored with their inputs in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.register = StoredTable(spark, f"{folder}/assets")
         self.readings = CurrentReadings(spark, f"{folder}/sensor_readings")
         self.jobs = CurrentJobs(spark, f"{folder}/maintenance_logs")
         self.metrics = StoredTable(spark, f"{folder}/efficiency_metrics", F.col("month"))
         self.stale = StoredTable(spark, f"{folder}/stale_asset_months")
 
     def apply(self, assets: DataFrame, readings: DataFrame, logs: DataFrame) -> None:
-        """Take in one delivery, and recompute the asset-months that its rows enter or leave.
+        """Take in the register as it is now and one delivery, and recompute only the asset-months affected.
 
-        Those asset-months are noted before the old versions are overwritten, and the note is cleared
-        last. Whatever a stopped run left undone is therefore finished by the next.
+        Those are the ones that a delivered row enters or leaves, and all months of an asset whose register
+        entry has changed. They are noted before any input is overwritten, and the note is cleared last,
+        so whatever a stopped run left undone is finished by the next.
         """
+        register = assets.select(*ASSETS.required)
         is_first_load = not self.metrics.exists()
         if not is_first_load:
-            self._note_stale(readings, logs)
-        run_together(self.spark, partial(self.readings.apply, readings), partial(self.jobs.apply, logs))
+            self._note_stale(register, readings, logs)
+        run_together(
+            self.spark,
+            partial(self.register.replace, register),
+            partial(self.readings.apply, readings),
+            partial(self.jobs.apply, logs),
+        )
         if is_first_load:
-            self.metrics.replace(monthly_asset_metrics(assets, self.readings.read(), self.jobs.read()))
+            self.metrics.replace(monthly_asset_metrics(register, self.readings.read(), self.jobs.read()))
         else:
-            self._recompute_stale(assets)
+            self._recompute_stale(register)
             self.stale.clear()
 
-    def _note_stale(self, readings: DataFrame, logs: DataFrame) -> None:
+    def _note_stale(self, register: DataFrame, readings: DataFrame, logs: DataFrame) -> None:
         versions = [readings, logs, self.readings.matching(readings, "reading_id"), self.jobs.matching(logs, "log_id")]
-        places = [placed(rows).select("asset_id", month_start("date").alias("first_day")) for rows in versions]
+        places = [_asset_months(rows) for rows in versions]
+        amended = self.register.read().union(register).groupBy(*register.columns).count().where("count = 1")
+        if not amended.isEmpty():
+            places.append(_asset_months(self.readings.read()).distinct().join(amended, "asset_id", "left_semi"))
         if self.stale.exists():
             places.append(self.stale.read())
         self.stale.replace(stack(places).distinct())
 
-    def _recompute_stale(self, assets: DataFrame) -> None:
+    def _recompute_stale(self, register: DataFrame) -> None:
         stale = self.stale.read().withColumn("month", month_label("first_day"))
         months = self.metrics.partitions_of(stale)
         if not months:
             return
 
-        def in_stale_months(table: StoredTable) -> DataFrame:
+        def in_stale_months(table: StoredTable, *measures: str) -> DataFrame:
             # The range of dates reaches the Parquet scan, which skips the files of older months.
             span = F.col("date").between(F.lit(min(months)).cast("date"), F.last_day(F.lit(max(months))))
             rows = table.read().where(span).withColumn("first_day", month_start("date"))
-            return lookup(rows, stale.select(*_STALE_KEY), _STALE_KEY, "left_semi")
+            return lookup(rows.select(*_STALE_KEY, "date", *measures), stale.drop("month"), _STALE_KEY, "left_semi")
 
-        fresh = monthly_asset_metrics(assets, in_stale_months(self.readings), in_stale_months(self.jobs))
+        fresh = monthly_asset_metrics(
+            register,
+            in_stale_months(self.readings, "efficiency", "output_kw", "uptime_hours"),
+            in_stale_months(self.jobs, "cost_cad", "duration_hours"),
+        )
         untouched = self.metrics.read(months).join(stale, ASSET_MONTH, "left_anti")
         self.metrics.replace(untouched.unionByName(fresh), months)
+
+
+def _asset_months(rows: DataFrame) -> DataFrame:
+    return placed(rows).select("asset_id", month_start("date").alias("first_day"))

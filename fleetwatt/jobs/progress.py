@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.sources.filesystem import Journal
 
 
@@ -18,7 +19,7 @@ class Progress:
     def require_complete(self) -> None:
         """Refuse a folder that was never written, or whose last run stopped and left tables of different ages."""
         if not self._journal.latest().get("complete"):
-            raise RuntimeError(f"{self._folder} holds no finished run; run the job that writes it")
+            raise UnusableLocation(f"{self._folder} holds no finished run; run the job that writes it")
 
     @contextmanager
     def replacing(self) -> Iterator[None]:

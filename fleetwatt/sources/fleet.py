@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatt.domain import SOLAR_ARRAY, SUBSTATION, WIND_TURBINE
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.sources import schemas
 from fleetwatt.sources.csv_files import read_foreign_csv
 from fleetwatt.sources.filesystem import Folder
@@ -48,7 +49,7 @@ class Fleet:
         for name in (f"{table.name}.parquet", f"{table.name}.csv"):
             if listing.contains(name):
                 return f"{self.folder}/{name}"
-        raise FileNotFoundError(f"{self.folder} holds neither {table.name}.parquet nor {table.name}.csv")
+        raise UnusableLocation(f"{self.folder} holds neither {table.name}.parquet nor {table.name}.csv")
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema. NaN is left in place, so filters reach the scan."""
@@ -67,7 +68,7 @@ class Fleet:
     def require_separate_from(self, output: "Fleet") -> None:
         """Refuse an output folder that is this one, since writing there would wipe the inputs."""
         if Folder(self.spark, self.folder).uri == Folder(self.spark, output.folder).uri:
-            raise ValueError(f"{output.folder} holds the inputs and cannot be written to")
+            raise UnusableLocation(f"{output.folder} holds the inputs and cannot be written to")
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows``, typed as declared and with NaN as null. Returns the stored rows."""

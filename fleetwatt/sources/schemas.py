@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.functions.numeric import known
 
 TEXT = T.StringType()
@@ -42,12 +43,22 @@ class Table:
         """Refuse an input that lacks a declared column."""
         missing = self.types.keys() - set(present)
         if missing:
-            raise ValueError(f"{self.name} lacks declared columns: {', '.join(sorted(missing))}")
+            raise UnusableLocation(f"{self.name} lacks declared columns: {', '.join(sorted(missing))}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name and cast them. Other columns are dropped."""
         self.require_columns(rows.columns)
-        return rows.select(*(F.col(name).cast(data_type) for name, data_type in self.types.items()))
+        found = {field.name: field.dataType for field in rows.schema}
+        return rows.select(*(_converted(name, found[name], declared) for name, declared in self.types.items()))
+
+
+def _converted(name: str, found: T.DataType, declared: T.DataType) -> Column | str:
+    if found == declared:
+        return name
+    if found == TEXT and declared in (INT, BIGINT):
+        # Tools that hold a column with gaps as floats write its whole numbers as "2021.0".
+        return F.regexp_replace(name, r"\.0+$", "").cast(declared).alias(name)
+    return F.col(name).cast(declared)
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def scratch_root(spark: SparkSession) -> str:
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise UnusableLocation(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwatt-"))
     return context.getCheckpointDir()
 

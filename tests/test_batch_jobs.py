@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetwatt import Fleet
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.jobs import catalog, dashboard
 from fleetwatt.jobs.build import build_warehouse, load_tables, open_warehouse
 from fleetwatt.jobs.loading import quarantine_readings
@@ -45,13 +46,13 @@ def test_a_stopped_build_is_not_reported_from_and_a_rerun_repairs_it(spark, smal
     build_warehouse(spark, small_fleet.folder, str(tmp_path))
     with stopping(Fleet, "write", on_call=2):
         build_warehouse(spark, small_fleet.folder, str(tmp_path))
-    with pytest.raises(RuntimeError, match="no finished run"):
+    with pytest.raises(UnusableLocation, match="no finished run"):
         run_reports(spark, str(tmp_path), f"{tmp_path}/reports")
     assert_same_rows(build_warehouse(spark, small_fleet.folder, str(tmp_path)), ROW_COUNTS)
 
 
 def test_a_build_will_not_write_over_its_inputs(spark, small_fleet):
-    with pytest.raises(ValueError, match="holds the inputs"):
+    with pytest.raises(UnusableLocation, match="holds the inputs"):
         build_warehouse(spark, small_fleet.folder, f"file:{small_fleet.folder}/")
 
 
@@ -116,7 +117,7 @@ def test_a_refresh_refuses_inputs_that_lack_a_column(spark, tmp_path):
     inputs = write_fleet(tmp_path / "inputs")
     path = f"{inputs}/maintenance_logs.parquet"
     pq.write_table(pq.read_table(path).drop_columns("cost_cad"), path)
-    with pytest.raises(ValueError, match="maintenance_logs lacks declared columns: cost_cad"):
+    with pytest.raises(UnusableLocation, match="maintenance_logs lacks declared columns: cost_cad"):
         scheduled_refresh(spark, inputs, f"{tmp_path}/warehouse", "monday")
     assert not (tmp_path / "warehouse").exists()
 
@@ -140,7 +141,7 @@ def test_dashboard_panels_agree_with_each_other(spark, untidy_dir, tmp_path):
 def test_panels_are_withheld_until_a_stopped_refresh_is_run_again(spark, small_fleet, tmp_path):
     with stopping(dashboard, "overwrite", on_call=3):
         dashboard.publish_dashboard(small_fleet, str(tmp_path))
-    with pytest.raises(RuntimeError, match="no finished run"):
+    with pytest.raises(UnusableLocation, match="no finished run"):
         dashboard.read_panel(spark, str(tmp_path), "fleet_kpis")
     dashboard.publish_dashboard(small_fleet, str(tmp_path))
     assert rows_of(dashboard.read_panel(spark, str(tmp_path), "fleet_kpis"), "total_assets") == [(5,)]

@@ -51,3 +51,8 @@ def test_named_queries_are_listed_and_run(run, spark, small_fleet, tmp_path):
 def test_an_unknown_query_is_refused(run, small_fleet):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", small_fleet.folder)
+
+
+def test_a_missing_table_ends_the_command_with_one_line(run, tmp_path):
+    with pytest.raises(SystemExit, match="fleetwatt build: .* holds neither assets.parquet"):
+        run("build", tmp_path, tmp_path / "warehouse")

@@ -12,7 +12,7 @@ from fleetwatt.jobs.loading import hand_over_logs, load_csv_lines
 from fleetwatt.operators.csv_lines import parse_lines
 from fleetwatt.session import using_settings
 from fleetwatt.sources.csv_files import write_csv
-from fleetwatt.sources.schemas import LOG_LINES, LOGS, READING_LINES, READINGS
+from fleetwatt.sources.schemas import ASSETS, LOG_LINES, LOGS, READING_LINES, READINGS
 from tests.support import NAN, assert_same_rows, csv_records, csv_text, day, frame, log, rows_of
 
 AWKWARD = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "🔑", "﻿", " ", "\x00", "NaN", "x"]
@@ -111,6 +111,11 @@ def test_a_plain_csv_export_serves_as_an_input_table(spark, tmp_path, line_end):
     ]
 
 
+def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
+    (tmp_path / f"{ASSETS.name}.csv").write_text(",".join(ASSETS.columns) + "\na,t,r,500,2020.0,,\nb,t,r,500,2020,,\n")
+    assert rows_of(Fleet(spark, str(tmp_path)).assets, "capacity_kw", "install_year") == [(500.0, 2020)] * 2
+
+
 def test_a_bad_date_in_an_input_table_fails_the_read(spark, tmp_path):
     (tmp_path / f"{READINGS.name}.csv").write_text(",".join(READINGS.columns[:-1]) + "\nr,a,soon,1,1,1,1,1\n")
     with pytest.raises(DateTimeException):

@@ -93,8 +93,8 @@ class TestIncrementalMetrics:
         return stored
 
     @staticmethod
-    def apply(stored, readings, logs):
-        assets = frame(stored.spark, ASSETS, [asset("a"), asset("b")])
+    def apply(stored, readings, logs, register=None):
+        assets = frame(stored.spark, ASSETS, register or [asset("a"), asset("b")])
         stored.apply(assets, frame(stored.spark, READINGS, readings), frame(stored.spark, LOGS, logs))
         return stored.metrics.read().select("asset_id", "month", "total_output_kwh", "total_maintenance_cost")
 
@@ -104,7 +104,12 @@ class TestIncrementalMetrics:
             assert_same_rows(self.apply(stored, *self.CORRECTIONS), self.CORRECTED)
         assert stored.metrics.read({"2023-01"}).inputFiles() == january
 
-    @pytest.mark.parametrize("step", range(1, 6))
+    def test_a_change_to_the_register_reaches_all_months_of_the_asset(self, stored):
+        self.apply(stored, [], [], register=[asset("a", region="South")])
+        assert rows_of(stored.metrics.read(), "asset_id", "region") == [("a", "South")] * 4
+        assert self.apply(stored, [], []).count() == 5
+
+    @pytest.mark.parametrize("step", range(1, 7))
     def test_a_refresh_stopped_at_any_step_can_be_run_again(self, stored, step):
         with stopping(Journal, "append", on_call=step):
             self.apply(stored, *self.CORRECTIONS)

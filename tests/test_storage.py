@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatt.errors import UnusableLocation
 from fleetwatt.sources.filesystem import Journal
 from fleetwatt.sources.layouts import month_in_id, serial_block
 from fleetwatt.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root
@@ -119,7 +120,7 @@ def session_on(master: str, conf: dict[str, str]) -> SimpleNamespace:
 
 def test_a_cluster_must_name_its_shared_folder():
     assert scratch_root(session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+    with pytest.raises(UnusableLocation, match=CHECKPOINT_SETTING):
         scratch_root(session_on("yarn", {}))
 
 

@@ -19,7 +19,7 @@ from fleetwatt.plans.index import named_queries
 from fleetwatt.session import build_session
 from fleetwatt.sources.csv_files import write_csv
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import INPUT_TABLES, METRICS, Table
+from fleetwatt.sources.schemas import INPUT_TABLES, METRICS, RAW_TABLES, Table
 from fleetwatt.sources.stored import overwrite
 from fleetwatt.streaming.catalog import STREAMS
 from fleetwatt.streaming.feeds import watch
@@ -91,6 +91,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
+    fleet = Fleet(spark, args.inputs)
+    fleet.validate(*filter(fleet.holds, RAW_TABLES))
     _deliver(named_queries()[args.name](spark, args.inputs), args.name, args)
 
 

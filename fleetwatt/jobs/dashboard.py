@@ -11,6 +11,7 @@ from fleetwatt.operators.maintenance import cost_by_event_type
 from fleetwatt.operators.rollup import monthly_asset_metrics
 from fleetwatt.session import run_together
 from fleetwatt.sources.fleet import Fleet
+from fleetwatt.sources.schemas import INPUT_TABLES
 from fleetwatt.sources.scratch import materialize
 from fleetwatt.sources.stored import overwrite
 
@@ -21,6 +22,7 @@ def publish_dashboard(fleet: Fleet, output_dir: str, threshold: float = FLAG_THR
     Input files are listed once and the metrics computed once, so the panels agree with each other
     even while the feeds grow.
     """
+    fleet.validate(*INPUT_TABLES)
     logs = fleet.logs
     metrics = materialize(monthly_asset_metrics(fleet.assets, fleet.readings, logs))
     panels = {

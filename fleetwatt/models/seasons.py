@@ -84,8 +84,9 @@ def base_season_split(assets: DataFrame, readings: DataFrame, passes: int = 10)
         .join(assets.select("asset_id", "asset_type"), "asset_id")
     )
     seasoned = histories.withColumn("factors", F.lit(None).cast("map<date, double>"))
+    best_base = _best_base()
     for _ in range(passes):
-        based = seasoned.withColumn("base_efficiency", _best_base()).drop("factors")
+        based = seasoned.withColumn("base_efficiency", best_base).drop("factors")
         factors = materialize(_best_factors(based))
         seasoned = lookup(histories, factors, ["asset_type"])
     return (

@@ -14,10 +14,15 @@ from fleetwatt.sources.schemas import ASSETS, INPUT_TABLES, LOGS, METRICS, WAREH
 from fleetwatt.sources.scratch import scratch_folder
 
 COSTLY_WORK_BY_REGION = """
-    SELECT region, maintenance_type, count(*) AS event_count, sum(cost_cad) AS total_cost_cad
-    FROM maintenance_logs JOIN assets USING (asset_id)
-    WHERE asset_type = ? AND cost_cad >= ?
-    GROUP BY region, maintenance_type
+    WITH chosen AS (
+        SELECT asset_id, region FROM assets WHERE asset_type = ?
+    ), work AS (
+        SELECT asset_id, maintenance_type, count(*) AS events, sum(cost_cad) AS cost
+        FROM maintenance_logs WHERE cost_cad >= ? GROUP BY ALL
+    )
+    SELECT region, maintenance_type, sum(events) AS event_count, sum(cost) AS total_cost_cad
+    FROM work JOIN chosen USING (asset_id)
+    GROUP BY ALL
 """
 
 

@@ -43,12 +43,13 @@ class Fleet:
             SUBSTATION: self.read(schemas.SUBSTATION_FILINGS),
         }
 
+    def holds(self, table: Table) -> bool:
+        return self._find(table) is not None
+
     def locate(self, table: Table) -> str:
         """The table's path. Parquet is preferred where both formats are present."""
-        listing = Folder(self.spark, self.folder)
-        for name in (f"{table.name}.parquet", f"{table.name}.csv"):
-            if listing.contains(name):
-                return f"{self.folder}/{name}"
+        if name := self._find(table):
+            return f"{self.folder}/{name}"
         raise UnusableLocation(f"{self.folder} holds neither {table.name}.parquet nor {table.name}.csv")
 
     def read(self, table: Table) -> DataFrame:
@@ -74,3 +75,7 @@ class Fleet:
         """Replace the table by ``rows``, typed as declared and with NaN as null. Returns the stored rows."""
         nan_to_null(table.conform(rows)).write.parquet(f"{self.folder}/{table.name}.parquet", mode="overwrite")
         return self.read(table)
+
+    def _find(self, table: Table) -> str | None:
+        names = (f"{table.name}.parquet", f"{table.name}.csv")
+        return next(filter(Folder(self.spark, self.folder).contains, names), None)

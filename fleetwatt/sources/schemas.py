@@ -155,3 +155,5 @@ _LINE = {"line_id": BIGINT, "file_name": TEXT, "line": TEXT}
 
 READING_LINES = Table("reading_lines", _LINE, required=("line_id", "file_name"))
 LOG_LINES = Table("log_lines", _LINE, required=("line_id", "file_name"))
+
+RAW_TABLES = (*INPUT_TABLES, TURBINE_FILINGS, SOLAR_FILINGS, SUBSTATION_FILINGS, READING_LINES, LOG_LINES)

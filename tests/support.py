@@ -15,22 +15,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetwatt.sources import schemas
-from fleetwatt.sources.schemas import Table
+from fleetwatt.sources.schemas import RAW_TABLES, Table
 
 NAN = float("nan")
 
-INPUT_TABLES = (
-    schemas.ASSETS,
-    schemas.READINGS,
-    schemas.LOGS,
-    schemas.TURBINE_FILINGS,
-    schemas.SOLAR_FILINGS,
-    schemas.SUBSTATION_FILINGS,
-    schemas.READING_LINES,
-    schemas.LOG_LINES,
-)
-
 
 def day(text: str | None) -> date | None:
     return text and date.fromisoformat(text)
@@ -66,7 +54,7 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
 def write_fleet(folder: Path, **rows_by_table: list[dict]) -> str:
     """Write every input table into ``folder``, empty unless rows are given under its name."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in INPUT_TABLES:
+    for table in RAW_TABLES:
         pq.write_table(as_arrow(table, rows_by_table.get(table.name, [])), folder / f"{table.name}.parquet")
     return str(folder)
 
@@ -74,7 +62,7 @@ def write_fleet(folder: Path, **rows_by_table: list[dict]) -> str:
 def run_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in RAW_TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()

@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+STARTUP_SETTINGS = {
+    # Streams and merges repeat more plans than the standard 100 entries hold, and would compile each anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,10 +27,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str = "fleetwatt", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``SQL_DEFAULTS`` wherever neither ``settings`` nor the cluster has a value."""
-    # Recording the Python call site of every column expression doubles the time taken to build a plan.
-    builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Return a session with the given ``settings``. ``SQL_DEFAULTS`` also yield to the cluster's own values."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in unset_among(spark, SQL_DEFAULTS).items():
         spark.conf.set(name, value)
     return spark

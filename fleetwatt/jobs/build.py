@@ -40,7 +40,7 @@ def load_tables(source: Fleet, warehouse_dir: str) -> Fleet:
     source.validate(*INPUT_TABLES)
 
     copies = (partial(warehouse.write, table, source.read(table)) for table in INPUT_TABLES)
-    with Progress(source.spark, warehouse_dir).replacing():
+    with Progress(source.spark, warehouse_dir, "warehouse").replacing():
         run_together(source.spark, *copies)
         store_metrics(warehouse, warehouse)
     return warehouse
@@ -53,5 +53,5 @@ def store_metrics(source: Fleet, warehouse: Fleet) -> DataFrame:
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Fleet:
     """The warehouse, provided that its last build or refresh ran to the end."""
-    Progress(spark, warehouse_dir).require_complete()
+    Progress(spark, warehouse_dir, "warehouse").require_complete()
     return Fleet(spark, warehouse_dir)

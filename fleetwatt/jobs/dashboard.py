@@ -34,11 +34,11 @@ def publish_dashboard(fleet: Fleet, output_dir: str, threshold: float = FLAG_THR
         "efficiency_by_region": performance.efficiency_by_region(metrics),
     }
     writes = (partial(overwrite, rows, f"{output_dir}/{name}") for name, rows in panels.items())
-    with Progress(fleet.spark, output_dir).replacing():
+    with Progress(fleet.spark, output_dir, "dashboard").replacing():
         return dict(zip(panels, run_together(fleet.spark, *writes), strict=True))
 
 
 def read_panel(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A published panel, provided that the last refresh replaced all of them."""
-    Progress(spark, output_dir).require_complete()
+    Progress(spark, output_dir, "dashboard").require_complete()
     return spark.read.parquet(f"{output_dir}/{name}")

@@ -68,7 +68,7 @@ class IncrementalMetrics:
             return
 
         def in_stale_months(table: StoredTable, *measures: str) -> DataFrame:
-            # The range of dates reaches the Parquet scan, which skips the files of older months.
+            # The range of dates reaches the Parquet scan, which can skip the files of older months.
             span = F.col("date").between(F.lit(min(months)).cast("date"), F.last_day(F.lit(max(months))))
             rows = table.read().where(span).withColumn("first_day", month_start("date"))
             return lookup(rows.select(*_STALE_KEY, "date", *measures), stale.drop("month"), _STALE_KEY, "left_semi")

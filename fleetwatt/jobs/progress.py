@@ -10,16 +10,17 @@ from fleetwatt.sources.filesystem import Journal
 
 
 class Progress:
-    """The record of the runs that wrote ``folder``, kept inside it."""
+    """The record of the runs that wrote one ``product``, such as a warehouse, kept inside its ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, product: str):
         self._folder = folder
-        self._journal = Journal(spark, f"{folder}/_progress")
+        self._product = product
+        self._journal = Journal(spark, f"{folder}/_progress/{product}")
 
     def require_complete(self) -> None:
         """Refuse a folder that was never written, or whose last run stopped and left tables of different ages."""
         if not self._journal.latest().get("complete"):
-            raise UnusableLocation(f"{self._folder} holds no finished run; run the job that writes it")
+            raise UnusableLocation(f"{self._folder} holds no finished {self._product}; run the job that writes it")
 
     @contextmanager
     def replacing(self) -> Iterator[None]:

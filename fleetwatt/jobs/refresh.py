@@ -30,7 +30,7 @@ def scheduled_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, r
         "metrics": lambda: store_metrics(warehouse, warehouse),
         "reports": lambda: export_reports(warehouse, warehouse.read(METRICS), f"{warehouse_dir}/reports"),
     }
-    Progress(spark, warehouse_dir).run_stages(run_id, stages)
+    Progress(spark, warehouse_dir, "warehouse").run_stages(run_id, stages)
     return _month_summary(warehouse.read(METRICS))
 
 

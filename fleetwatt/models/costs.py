@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.domain import MAINTENANCE_TYPES
 from fleetwatt.functions.labels import canonical
-from fleetwatt.functions.numeric import clamp
+from fleetwatt.functions.numeric import clamp, round_half_away
 from fleetwatt.operators.joins import with_asset
 from fleetwatt.operators.versions import current_jobs
 from fleetwatt.sources.schemas import nan_to_null
@@ -32,7 +32,7 @@ _LENGTHS = {work.lower(): f"{work.lower()}_length" for work in MAINTENANCE_TYPES
 
 
 def repair_cost_model(assets: DataFrame, logs: DataFrame, cutoff: date) -> DataFrame:
-    """Each timed job from ``cutoff`` on, with its bill and the cost predicted from earlier jobs."""
+    """Each timed job from ``cutoff`` on, with its bill and its cost to the cent as predicted from earlier jobs."""
     jobs = materialize(_job_features(assets, logs))
     history = jobs.where((F.col("date") < cutoff) & (F.col("cost_cad") > 0))
     later = jobs.where(F.col("date") >= cutoff)
@@ -40,7 +40,7 @@ def repair_cost_model(assets: DataFrame, logs: DataFrame, cutoff: date) -> DataF
         rated = later.withColumn("prediction", F.lit(math.log(FALLBACK_RATE)))
     else:
         rated = _predict_log_rate(history.withColumn("label", F.log("cost_cad") - F.log("duration_hours")), later)
-    predicted = F.col("duration_hours") * F.exp("prediction")
+    predicted = F.greatest(round_half_away(F.col("duration_hours") * F.exp("prediction"), 2), F.lit(0.01))
     return rated.select("log_id", "cost_cad", predicted.alias("predicted_cost_cad"))
 
 

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import asset_days
+from fleetwatt.functions.numeric import round_half_away
 from fleetwatt.functions.work import is_repair
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import placed
 
+# How far ahead a repair is predicted, and the trailing spans that count as recent and as normal.
 HORIZON_DAYS = 7
 RECENT_DAYS = 3
 NORMAL_DAYS = 45
@@ -86,7 +88,8 @@ def train_risk_model(features: DataFrame, cutoff: date) -> PipelineModel:
 
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each row's outcome beside the model's probability of it."""
-    risk = vector_to_array(F.col("probability"))[1]
+    # The last digits of a fit depend on the order in which tasks finished, so they are left off.
+    risk = round_half_away(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(features).select("asset_id", "date", "repaired_next_7d", risk.alias("risk"))
 
 

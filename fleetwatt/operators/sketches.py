@@ -92,6 +92,7 @@ def flooding_assets(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
         "asset_id",
     )
     floods = F.col("count") / F.col("month_rows") >= min_share
+    # A month has one row per counter, which bounds the window.
     suspects = (
         sent.groupBy("month", "bucket")
         .count()

@@ -46,7 +46,7 @@ def test_a_stopped_build_is_not_reported_from_and_a_rerun_repairs_it(spark, smal
     build_warehouse(spark, small_fleet.folder, str(tmp_path))
     with stopping(Fleet, "write", on_call=2):
         build_warehouse(spark, small_fleet.folder, str(tmp_path))
-    with pytest.raises(UnusableLocation, match="no finished run"):
+    with pytest.raises(UnusableLocation, match="no finished warehouse"):
         run_reports(spark, str(tmp_path), f"{tmp_path}/reports")
     assert_same_rows(build_warehouse(spark, small_fleet.folder, str(tmp_path)), ROW_COUNTS)
 
@@ -141,7 +141,7 @@ def test_dashboard_panels_agree_with_each_other(spark, untidy_dir, tmp_path):
 def test_panels_are_withheld_until_a_stopped_refresh_is_run_again(spark, small_fleet, tmp_path):
     with stopping(dashboard, "overwrite", on_call=3):
         dashboard.publish_dashboard(small_fleet, str(tmp_path))
-    with pytest.raises(UnusableLocation, match="no finished run"):
+    with pytest.raises(UnusableLocation, match="no finished dashboard"):
         dashboard.read_panel(spark, str(tmp_path), "fleet_kpis")
     dashboard.publish_dashboard(small_fleet, str(tmp_path))
     assert rows_of(dashboard.read_panel(spark, str(tmp_path), "fleet_kpis"), "total_assets") == [(5,)]

@@ -45,6 +45,11 @@ def test_the_monthly_metrics_shuffle_each_feed_once(small_fleet, capsys):
     assert len(re.findall(r"\(\d+\) Exchange", capsys.readouterr().out)) == 2
 
 
+@pytest.mark.parametrize("name", ["underperformers", "anomaly_summary", "cost_by_event_type", "asset_calendar"])
+def test_reports_stay_in_the_jvm_and_join_only_on_keys(plan_of, name):
+    assert not re.findall("Python|Pandas|Cartesian|NestedLoop", plan_of(name))
+
+
 @pytest.mark.parametrize("name", ["sensor_anomalies", "costliest_maintenance"])
 def test_top_lists_do_not_sort_the_table(plan_of, name):
     plan = plan_of(name)

@@ -1,6 +1,7 @@
 """Run the fleet's jobs and queries from a shell or a scheduler."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -12,20 +13,26 @@ from fleetwatt.jobs import catalog
 from fleetwatt.jobs.build import build_warehouse, open_warehouse
 from fleetwatt.jobs.dashboard import publish_dashboard
 from fleetwatt.jobs.incremental import IncrementalMetrics
+from fleetwatt.jobs.loading import load_csv_lines, quarantine_readings
 from fleetwatt.jobs.refresh import scheduled_refresh
+from fleetwatt.jobs.register import merge_register, store_register_history
 from fleetwatt.jobs.reports import flag_notice, run_reports
+from fleetwatt.operators.register import asset_register
 from fleetwatt.operators.reshape import row_counts
 from fleetwatt.plans.index import named_queries
 from fleetwatt.session import build_session
 from fleetwatt.sources.csv_files import write_csv
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import INPUT_TABLES, METRICS, RAW_TABLES, Table
+from fleetwatt.sources.schemas import INPUT_TABLES, LOG_LINES, LOGS, METRICS, RAW_TABLES, READING_LINES, READINGS, Table
 from fleetwatt.sources.stored import overwrite
 from fleetwatt.streaming.catalog import STREAMS
 from fleetwatt.streaming.feeds import watch
 
 SHOWN_ROWS = 50
 
+# For each kind of hand-sent file: the table of its lines, and the table that its fields belong to.
+LINE_KINDS = {"readings": (READING_LINES, READINGS), "logs": (LOG_LINES, LOGS)}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -33,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(named_queries().items()):
             print(f"{name:<30}{query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("fleetwatt").setLevel(logging.INFO)
     try:
         args.run(build_session(f"fleetwatt {args.command}"), args)
     except UnusableLocation as refusal:
@@ -62,6 +71,25 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(row_counts(publish_dashboard(Fleet(spark, args.inputs), args.output, args.threshold), "panel"))
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load the lines of hand-sent readings or logs, and quarantine those that cannot be read."""
+    lines, table = LINE_KINDS[args.kind]
+    _show(load_csv_lines(Fleet(spark, args.inputs).read(lines), table, args.output).groupBy("status").count())
+
+
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Store the readings that meet every declared constraint, and quarantine the others."""
+    _show(quarantine_readings(Fleet(spark, args.inputs), Fleet(spark, args.output)).groupBy("reason").count())
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Apply unit filings to the stored register, and store the history of each unit."""
+    fleet = Fleet(spark, args.inputs)
+    filings = asset_register(fleet.filings)
+    store_register_history(filings, args.output)
+    _show(merge_register(fleet.assets, filings, args.output).groupBy("action").count())
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one delivery of readings and logs into the current tables and their monthly metrics."""
     delivery, stored = Fleet(spark, args.delivery), IncrementalMetrics(spark, args.output)
@@ -132,6 +160,9 @@ def _parser() -> ArgumentParser:
     report = add("report", _report, "warehouse", "reports")
     refresh = add("refresh", _refresh, "inputs", "warehouse")
     dashboard = add("dashboard", _dashboard, "inputs", "output")
+    add("load", _load, "kind", "inputs", "output", kind=list(LINE_KINDS))
+    add("screen", _screen, "inputs", "output")
+    add("register", _register, "inputs", "output")
     add("merge", _merge, "delivery", "output")
     stream = add("stream", _stream, "job", "inputs", "output", job=sorted(STREAMS))
     sql = add("sql", _sql, "warehouse", "statement")

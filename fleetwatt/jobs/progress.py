@@ -1,5 +1,6 @@
 """How far the job that writes a folder of tables has got, so that nobody reads a half-replaced set."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 from fleetwatt.errors import UnusableLocation
 from fleetwatt.sources.filesystem import Journal
 
+_log = logging.getLogger(__name__)
+
 
 class Progress:
     """The record of the runs that wrote one ``product``, such as a warehouse, kept inside its ``folder``."""
@@ -35,8 +38,11 @@ class Progress:
         if note.get("run_id") != run_id:
             note = self._journal.append({"run_id": run_id, "finished": [], "complete": False}, after=note)
         for name, stage in stages.items():
-            if name not in note["finished"]:
-                stage()
-                finished = [*note["finished"], name]
-                update = {"finished": finished, "complete": stages.keys() <= set(finished)}
-                note = self._journal.append(note | update, after=note)
+            if name in note["finished"]:
+                _log.info("run %s: skipping %s, which is finished", run_id, name)
+                continue
+            _log.info("run %s: starting %s", run_id, name)
+            stage()
+            finished = [*note["finished"], name]
+            update = {"finished": finished, "complete": stages.keys() <= set(finished)}
+            note = self._journal.append(note | update, after=note)

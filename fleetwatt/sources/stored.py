@@ -12,6 +12,9 @@ from fleetwatt.sources.filesystem import Folder, Journal
 
 _PARTITION = "part"
 
+# A task that writes to no more partitions than this still makes files of a good size without a shuffle.
+_FEW_PARTITIONS = 8
+
 
 def overwrite(rows: DataFrame, path: str) -> DataFrame:
     """Replace a plain Parquet table and return its rows. For outputs that a rerun can make again."""
@@ -37,9 +40,10 @@ class _PartitionedTable:
         """The partitions that ``rows`` belong to."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers each partition into few files, and splits a large one over many tasks.
-        return rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+    def _laid_out(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Gathering puts each partition into few files, and splits a large one over many tasks."""
+        marked = rows.withColumn(_PARTITION, self._partition)
+        return marked.hint("rebalance", _PARTITION) if gather else marked
 
     def _partition_folders(self, path: str) -> dict[str, str]:
         names = Folder(self.spark, path).names(f"{_PARTITION}=*")
@@ -98,7 +102,8 @@ class StoredTable(_PartitionedTable):
         in_use = {folder.split("/")[0] for note in notes for folder in note["folders"].values()}
         spare = next(name for number in itertools.count() if (name := f"files-{number}") not in in_use)
 
-        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "static")
+        is_narrow = bool(partitions) and len(partitions) <= _FEW_PARTITIONS
+        writer = self._laid_out(rows, gather=not is_narrow).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
 
         written = self._partition_folders(f"{self.path}/{spare}")

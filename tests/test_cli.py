@@ -37,6 +37,15 @@ def test_jobs_print_what_they_stored(run, small_fleet, tmp_path, command, option
     assert printed in run(command, small_fleet.folder, tmp_path, *options)
 
 
+@pytest.mark.parametrize(
+    ("command", "outcome"),
+    [("load readings", "bad_date"), ("load logs", "bad_boolean"), ("screen", "superseded"), ("register", "inserted")],
+)
+def test_loads_print_their_outcomes_and_write_a_quarantine(run, untidy_dir, tmp_path, command, outcome):
+    assert outcome in run(*command.split(), untidy_dir, tmp_path)
+    assert list((tmp_path / "quarantine").rglob("*.parquet"))
+
+
 def test_a_stream_catches_up_and_stops(run, small_fleet, tmp_path):
     small_fleet.readings.write.parquet(f"{tmp_path}/landing/sensor_readings.parquet")
     assert "ghost" in run("stream", "fault_sessions", tmp_path / "landing", tmp_path / "incidents")

@@ -5,12 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most frequent keys that are considered for salting. Any other holds under a thousandth of the rows.
-HOT_KEYS = 1000
-
 # A hot key is cut into pieces of this share of an average task, small enough to even out by chance.
 PIECE_OF_TASK = 1 / 8
 
+# The fewest and the most counters of the frequent-items sketch; Spark allows no more.
+SKETCH_COUNTERS = (10_000, 1_000_000)
+
 _SALT = "_salt"
 
 
@@ -38,11 +38,13 @@ def lookup(
         return rows.join(table, on, how)
 
     # The rows of a hot key are cut into pieces, and each piece gets its own copy of the key's table row.
-    pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    pieces = F.when(key.isin(*hot), pieces_of[key]).otherwise(1)
+    # Thousands of literals reach the JVM far faster as one SQL text than one by one.
+    keys, counts = (", ".join(f"{value}L" for value in values) for values in (hot, hot.values()))
+    pieces = F.expr(f"if({_SALT} IN ({keys}), map_from_arrays(array({keys}), array({counts}))[{_SALT}], 1)")
     # The input partition spreads identical copies. Unlike rand(), it is the same when a task is retried.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
+    salted = rows.withColumn(_SALT, key).withColumn(_SALT, salt)
+    copies = table.withColumn(_SALT, key).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
@@ -61,8 +63,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """The keys that would overload a task and the pieces that each needs, from a frequent-items sketch."""
-    n_rows, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", key, F.lit(HOT_KEYS))).first()
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(1, n_rows / n_tasks * PIECE_OF_TASK)
+    """The keys that would overload a task and the pieces that each needs, from a frequent-items sketch.
+
+    The sketch is sized by the number of pieces, since no more keys than that can each fill one.
+    """
+    n_pieces = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_OF_TASK)
+    counters = min(max(4 * n_pieces, SKETCH_COUNTERS[0]), SKETCH_COUNTERS[1])
+    most_frequent = F.call_function("approx_top_k", key, F.lit(min(n_pieces, counters)), F.lit(counters))
+    n_rows, frequent = rows.agg(F.count("*"), most_frequent).first()
+    piece_rows = max(1, n_rows / n_pieces)
     return {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.operators.joins import lookup, with_asset
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.scratch import materialize, release
 
 
 def service_pools(assets: DataFrame, logs: DataFrame) -> DataFrame:
@@ -50,13 +50,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
-        edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+        contracted = materialize(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+        release(edges)
+        edges = contracted
         merges.append(leaders)
 
     # Going backwards, each lookup table is smaller than the rows that it labels.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
-        labels = materialize(_relabelled(merges.pop(), "component", labels))
+        leaders, later = merges.pop(), labels
+        labels = materialize(_relabelled(leaders, "component", later))
+        release(leaders, later)
     return labels
 
 

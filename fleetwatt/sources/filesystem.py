@@ -37,11 +37,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a new file that readers see whole or not at all."""
         draft = self._child(f".{name}.draft")
         stream = self._fs.create(draft, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.contains(name) or not self._fs.rename(draft, self._child(name)):
@@ -55,6 +58,11 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    def release_temporary(self, name: str) -> None:
+        """Remove a subfolder early, but only if ``create_temporary`` made it in this application."""
+        if self._fs.cancelDeleteOnExit(self._child(name)):
+            self._fs.delete(self._child(name), True)
+
     def _child(self, name: str) -> Any:
         return self._to_path(self._root, name)
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from fleetwatt.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a single-machine session may do without one."""
@@ -36,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps still prune columns, and the planner knows its real size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(*finished: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for rows in finished:
+        if folder := _stored_in.pop(rows, None):
+            root, _, name = folder.rpartition("/")
+            Folder(rows.sparkSession, root).release_temporary(name)

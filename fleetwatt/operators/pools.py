@@ -1,5 +1,6 @@
 """Groups of assets that shared technicians tie together."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from fleetwatt.operators.joins import lookup, with_asset
 from fleetwatt.sources.scratch import materialize, release
 
+# A task contracts about this many edges at a time. More take more memory, and fewer take more passes.
+EDGES_AT_ONCE = 250_000
+
 
 def service_pools(assets: DataFrame, logs: DataFrame) -> DataFrame:
     """Every registered asset with its pool: the smallest asset id in it, and its assets and technicians.
@@ -48,8 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simplified(edges.toDF("a", "b")))
     merges = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+    while n_edges := edges.count():
+        leaders = materialize(_leaders(edges.coalesce(math.ceil(n_edges / EDGES_AT_ONCE)), seed=len(merges)))
         contracted = materialize(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
         release(edges)
         edges = contracted
@@ -72,8 +76,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest-hashing node that it is connected to within any one batch of edges."""
 
-    def within_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
         for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= EDGES_AT_ONCE:
+                yield pd.concat(waiting)
+                waiting = []
+        if waiting:
+            yield pd.concat(waiting)
+
+    def within_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in gathered(batches):
             ends = pd.DataFrame({"node": np.r_[batch.a, batch.b], "hash": np.r_[batch.a_hash, batch.b_hash]})
             nodes = ends.drop_duplicates("node").sort_values(["hash", "node"], ignore_index=True)
             a, b = np.split(pd.Index(nodes.node).get_indexer(ends.node), 2)

@@ -4,9 +4,11 @@ The classes are those that aligning every two texts with a common sketch would g
 
 1. Copies of a text collapse into one node before anything is paired.
 2. Each member of a bucket is aligned with the bucket's leader only. That settles a group of near copies of any size.
-3. Where a bucket still holds several classes, its texts count their k-mers that also occur in another class. This
-   bounds what any alignment could match, and rules out texts that merely share a passage. Only the pairs from
-   different classes that the bound leaves are aligned.
+3. Where a bucket still holds several classes, its texts count their k-mers that also occur in another class, and
+   fold them into a parity signature (Sandes, Teodoro and Melo, "Bitmap filter", 2017). Both bound what an alignment
+   could match, which rules out texts that merely share a passage and nearly all near misses.
+4. Such a text is aligned with the most promising member of each class that the bounds leave, and only if that fails
+   with the others.
 """
 
 import numpy as np
@@ -26,6 +28,9 @@ from fleetwatt.sources.scratch import materialize, release
 # A crowded bucket is cut into pieces of about this many members.
 PIECE_MEMBERS = 256
 
+# The columns of a signature of 1,024 bits.
+_PARITIES = [f"parity{word}" for word in range(16)]
+
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash | None = None) -> DataFrame:
     """Each row's ``doc_id``, its ``class_id``, the rows in that class as ``class_size``, and whether it is ``kept``.
@@ -63,8 +68,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
     followers = members.where(F.col("node") != F.col("leader"))
     led = connected_components(_aligned(followers.select("node", "leader"), bodies, method))
-    rest = _pairs_left_open(_with_component(followers.drop("leader"), led), bodies, method)
-    links = _aligned(rest, bodies, method)
+    links = _links_between(_with_component(followers.drop("leader"), led), bodies, method)
     components = connected_components(led.union(links)) if not links.isEmpty() else led
     release(members, bodies)
 
@@ -93,39 +97,57 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup(entries.drop("doc_id"), materialize(crowded.drop("n")), ["bucket"])
 
 
-def _pairs_left_open(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of nodes with a common bucket that are in different components and could still be near copies."""
-    threshold = method.exact_threshold
-
-    def could_match(shared: Column, joint_length: Column) -> Column:
-        return 2 * shared * threshold.denominator >= joint_length * threshold.numerator
+def _links_between(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Enough pairs of near copies to connect every two components that any such pair within a bucket connects."""
+    members = _still_hopeful(materialize(members), bodies, method)
+    # Every pair from different components has a member outside the bucket's largest one.
+    outsiders = members.where(F.col("component") != F.col("largest"))
 
-    members = materialize(members)
+    def candidates(askers: DataFrame) -> DataFrame:
+        left = askers.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).alias("a")
+        right = members.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces"))).alias("b")
+        # Each bit in which the signatures differ stands for a k-mer that only one of the texts has.
+        differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITIES)
+        most = F.expr(f"least(a.shared, b.shared, (a.shared + b.shared - ({differing})) DIV 2)")
+        slack = _slack(most, F.col("a.n_kmers") + F.col("b.n_kmers"), method)
+        pairs = left.join(right, ["bucket", "piece"]).where("a.component != b.component").where(slack >= 0)
+        return pairs.select("a.node", "b.component", F.col("b.node").alias("partner"), slack.alias("slack"))
+
+    best = candidates(outsiders).groupBy("node", "component").agg(F.max_by("partner", "slack").alias("partner"))
+    best = materialize(best)
+    links = _aligned(best.select("node", "partner"), bodies, method)
+    failed = materialize(best.join(links.toDF("node", "partner"), ["node", "partner"], "left_anti"))
+    if failed.isEmpty():
+        return links
+    others = candidates(outsiders.join(failed, "node", "left_semi")).join(failed, ["node", "component"], "left_semi")
+    return links.union(_aligned(others.select("node", "partner"), bodies, method))
+
+
+def _slack(matches: Column, joint_length: Column, method: OrderMinHash) -> Column:
+    """Negative if so many matches are too few for two texts with so many k-mers between them."""
+    return 2 * matches * method.exact_threshold.denominator - joint_length * method.exact_threshold.numerator
+
+
+def _still_hopeful(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The members that might match one of another component, with their bucket's ``largest`` one and ``pieces``."""
+    shared, n_kmers = F.col("shared"), F.col("n_kmers")
     mixed = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
     members = materialize(lookup(members, materialize(mixed), ["bucket"], "left_semi"))
     reach = _kmers_shared(bodies.join(members.select("node", "component").distinct(), "node"), method)
-    hopeful = reach.where(could_match(F.col("shared"), F.col("n_kmers") + F.col("shared"))).drop("n_kmers")
-    members = materialize(members.join(hopeful, "node"))
+    members = members.join(reach.where(_slack(shared, n_kmers + shared, method) >= 0).drop("n_kmers"), "node")
 
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("n_kmers").alias("shortest"))
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(n_kmers).alias("shortest"))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "n").alias("largest"),
         F.min("shortest").alias("shortest"),
         F.ceil(F.sum("n") / PIECE_MEMBERS).alias("pieces"),
     )
     members = lookup(members, materialize(buckets), ["bucket"])
-    members = members.where(could_match(F.col("shared"), F.col("n_kmers") + F.col("shortest")))
-    # Every pair from different components has a member outside the bucket's largest one.
-    outsiders = members.where(F.col("component") != F.col("largest"))
-    left = outsiders.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).alias("a")
-    right = members.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces"))).alias("b")
-    possible = could_match(F.least("a.shared", "b.shared"), F.col("a.n_kmers") + F.col("b.n_kmers"))
-    pairs = left.join(right, ["bucket", "piece"]).where(possible & (F.col("a.component") != F.col("b.component")))
-    return pairs.select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
+    return materialize(members.where(_slack(shared, n_kmers + F.col("shortest"), method) >= 0))
 
 
 def _kmers_shared(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each node's ``n_kmers``, and how many of them are ``shared`` with a node of another component."""
+    """Each node's ``n_kmers``, how many of them are ``shared`` with another component, and the signature of those."""
 
     def listed(block: pa.RecordBatch) -> dict:
         kmers = method.kmers(block["text"])
@@ -135,7 +157,13 @@ def _kmers_shared(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     kmers = materialize(map_blocks(bodies, listed, "node long, component long, kmer long"))
     spread = kmers.groupBy("kmer").agg((F.min("component") != F.max("component")).alias("spread")).where("spread")
     marked = lookup(kmers.select("node", "kmer"), spread, ["kmer"], "left")
-    counts = materialize(marked.groupBy("node").agg(F.count("*").alias("n_kmers"), F.count("spread").alias("shared")))
+    word = f"pmod(shiftright(kmer, 6), {len(_PARITIES)})"
+    parities = [
+        F.expr(f"bit_xor(if(spread AND {word} = {number}, shiftleft(1L, int(kmer & 63)), 0L)) AS {name}")
+        for number, name in enumerate(_PARITIES)
+    ]
+    sizes = [F.count("*").alias("n_kmers"), F.count("spread").alias("shared")]
+    counts = materialize(marked.groupBy("node").agg(*sizes, *parities))
     release(kmers)
     return counts
 

@@ -35,7 +35,8 @@ class DigestArray:
         """Store ``entries``, which has distinct strings in ``key``, their ``digest`` and a ``value`` from 0 up."""
         spark = entries.sparkSession
         ship_modules(spark)
-        n_shards = max(1, math.ceil(entries.count() / shard_entries))
+        if not (n_shards := math.ceil(entries.count() / shard_entries)):
+            return cls([], 1)
         shards = entries.withColumn("shard", F.pmod("digest", F.lit(n_shards))).groupBy("shard")
         folder = f"{scratch_folder(spark, 'digests')}/shards"
         # The text writer puts out a value's bytes as they are, on any file system that Spark can reach.

@@ -102,8 +102,8 @@ def _number(pattern: str) -> str:
 
 # Each pattern's group is the value. Where matches overlap, the format that is listed first wins.
 FORMATS: dict[Callable[[str, Feistel], str | None], str] = {
+    secret: r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?["'])(?=([^\s"']{8,512}))""",
     email: r"(?<![\w.%+-])([\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})",
-    secret: r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?["'])([^\s"']{8,512})""",
     access_key: r"(?<![0-9A-Za-z])(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})",
     iban: r"\b([A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?))\b",
     ip_address: _number(r"(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})"),

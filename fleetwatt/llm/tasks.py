@@ -1,6 +1,7 @@
 """Running NumPy code over the partitions of a table, in bounded memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -20,6 +21,7 @@ from fleetwatt.sources.scratch import scratch_folder
 BLOCK_BYTES = 1 << 18
 
 _ARCHIVE = "fleetwatt-modules.zip"
+_shipping = threading.Lock()
 
 
 def map_blocks(
@@ -82,14 +84,16 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
 
 def ship_modules(spark: SparkSession) -> None:
     """Make this library importable by Python workers that do not have it installed. Happens once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).resolve().parents[1]
+    with _shipping:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = scratch_folder(spark, "modules")
+            Folder(spark, folder).publish(_ARCHIVE, _zipped(Path(__file__).resolve().parents[1]))
+            spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, "modules")
-    Folder(spark, folder).publish(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    return content.getvalue()

@@ -29,7 +29,7 @@ COMMON_WORDS = 1 << 18
 # copies of the model still move far.
 ROUND_BOUNDS = (0, 1, 4, 16)
 
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.03
 
 # The windows in a task's first step and in its largest. Growing the batch does the work of a falling learning rate.
 BATCH_WINDOWS = (16, 1024)

@@ -1,17 +1,21 @@
-"""Sums, means and rounding that give the answer of decimal arithmetic at the speed of doubles.
+"""Sums, means and rounding that give the answer of decimal arithmetic.
 
 Measures are recorded with a few decimal places, so aggregates often land exactly on a rounding tie.
 A plain floating-point sum falls on either side of the tie, depending on how rows were partitioned.
-Casting every value to a decimal cures that, but costs more than reading the table. The functions
-here stay with doubles and still do not depend on row order.
+Casting every reading to a decimal cures that, but costs more than reading the table. So feeds are
+summed as doubles in a way that does not depend on row order, and only the far fewer rolled-up rows
+are totalled and rounded as decimals.
+
+The ``*_sql`` functions give the same expressions as text, for views that are stored in a catalog.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The relative error that sixteen floating-point operations can build up. A value this close to a
-# rounding tie is taken to be the tie.
-_TIE_TOLERANCE = 2.0**-49
+# A quotient that is within the error of sixteen floating-point operations of a rounding tie is taken to be the
+# tie, but never if it differs from it in the first five digits that are rounded away.
+_RELATIVE_NOISE = 2.0**-49
+_MOST_NOISE_IN_STEPS = 5e-6
 
 
 def known(value: Column | str) -> Column:
@@ -21,31 +25,35 @@ def known(value: Column | str) -> Column:
 
 def exact_sum(value: str) -> Column:
     """Aggregate: the sum of the known values of a column or SQL expression, null if there are none."""
-    return _sum_over(value, divisor="1")
+    return F.expr(sum_sql(value))
 
 
 def sum_or_zero(value: str) -> Column:
     """Aggregate: like ``exact_sum``, but 0 if there are no known values."""
-    return F.coalesce(exact_sum(value), F.lit(0.0))
+    return F.expr(f"coalesce({sum_sql(value)}, 0d)")
 
 
 def exact_mean(value: str) -> Column:
     """Aggregate: the mean of the known values of a column or SQL expression, null if there are none."""
-    return _sum_over(value, divisor=f"count(nanvl({value}, NULL))")
+    return F.expr(mean_sql(value))
+
+
+def rounded_total(value: str, places: int) -> Column:
+    """Aggregate: the decimal sum of the known values, rounded with ties away from zero; null if there are none."""
+    return F.expr(total_sql(value, places))
 
 
 def round_half_away(value: Column, places: int) -> Column:
-    """Round to ``places`` decimals, with ties going away from zero."""
+    """Round a mean or ratio to ``places`` decimals, with ties going away from zero."""
     steps = value * 10.0**places
-    return _unscale(F.rint(steps + _tie_margin(steps)), places)
+    return _unscale(F.rint(steps + _noise(steps)), places)
 
 
 def round_half_even(value: Column, places: int) -> Column:
-    """Round to ``places`` decimals, with ties going to the even digit."""
+    """Round a mean or ratio to ``places`` decimals, with ties going to the even digit."""
     steps = value * 10.0**places
-    margin = _tie_margin(steps)
     # The two roundings differ only at a tie. Their midpoint is then exact, and rint takes it to even.
-    return _unscale(F.rint((F.rint(steps + margin) + F.rint(steps - margin)) / 2), places)
+    return _unscale(F.rint((F.rint(steps + _noise(steps)) + F.rint(steps - _noise(steps))) / 2), places)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -53,7 +61,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
-def _sum_over(value: str, divisor: str) -> Column:
+def sum_sql(value: str, divisor: str = "1") -> str:
     """The sum of ``value`` over a whole ``divisor``.
 
     Units and millionths are added up apart. Both are integers, which doubles add exactly up to 2**53,
@@ -62,14 +70,39 @@ def _sum_over(value: str, divisor: str) -> Column:
     """
     number = f"nanvl({value}, NULL)"
     units, millionths = f"rint({number})", f"rint({number} * 1e6)"
-    exact = f"sum({units}) * 1e6 + sum({millionths} - {units} * 1e6)"
-    remainder = f"sum({number} - {millionths} / 1e6)"
-    return F.expr(f"try_divide({exact}, {divisor} * 1e6) + try_divide({remainder}, {divisor})")
+    fraction = f"sum(if({number} = {units}, 0d, {millionths} - {units} * 1e6))"
+    remainder = f"sum(if({number} = {units}, 0d, {number} - {millionths} / 1e6))"
+    # A million over 2**20. Scaling both sides of the division by a power of two is exact, and rules out overflow.
+    million = "0.95367431640625d"
+    exact = f"try_divide(sum({units}) * {million} + {fraction} / 1048576, {divisor} * {million})"
+    return f"({exact} + try_divide({remainder}, {divisor}))"
+
+
+def mean_sql(value: str) -> str:
+    return sum_sql(value, divisor=f"count(nanvl({value}, NULL))")
+
+
+def round_sql(value: str, places: int) -> str:
+    """``round_half_away`` as text."""
+    steps = f"({value}) * 1e{places}"
+    noise = f"least(greatest({steps} * {_RELATIVE_NOISE}, -{_MOST_NOISE_IN_STEPS}), {_MOST_NOISE_IN_STEPS})"
+    return f"(rint({steps} + {noise}) / 1e{places} + 0d)"
+
+
+def total_sql(value: str, places: int, rounding: str = "round", shift: int = 0) -> str:
+    """The sum of ``value`` over ``10**shift``, rounded before it becomes a double, however large it is.
+
+    ``rounding`` is ``round`` for ties away from zero, or ``bround`` for ties to even.
+    A single value of more than twenty digits has no fraction, and is added as the double that it is.
+    """
+    amount = f"try_cast({value} AS decimal(28, 8))"
+    rounded = f"double({rounding}(sum({amount}), {places - shift}) * 1e-{shift}BD)"
+    outsize = f"sum(if(abs({value}) < 1e20, 0d, nanvl({value}, NULL))) / 1e{shift}"
+    return f"(coalesce({rounded}, 0d) + {outsize})"
 
 
-def _tie_margin(steps: Column) -> Column:
-    """A nudge away from zero. It is capped, or it would move amounts of fifteen digits by a whole step."""
-    return F.least(F.greatest(steps * _TIE_TOLERANCE, F.lit(-0.1)), F.lit(0.1))
+def _noise(steps: Column) -> Column:
+    return F.least(F.greatest(steps * _RELATIVE_NOISE, F.lit(-_MOST_NOISE_IN_STEPS)), F.lit(_MOST_NOISE_IN_STEPS))
 
 
 def _unscale(steps: Column, places: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.domain import COSTLIEST_LIST_SIZE
 from fleetwatt.functions.dates import arrival_day, month_label, month_start, require_range
-from fleetwatt.functions.numeric import exact_sum, known, round_half_away, sum_or_zero
+from fleetwatt.functions.numeric import exact_sum, known, round_half_away, rounded_total, sum_or_zero, sum_sql
 from fleetwatt.functions.work import is_emergency, is_open
 from fleetwatt.operators.ordering import in_order
 from fleetwatt.operators.versions import current_jobs, versions_by_period
@@ -37,11 +37,13 @@ def costliest_maintenance(logs: DataFrame, list_size: int = COSTLIEST_LIST_SIZE)
 
 def cost_by_event_type(logs: DataFrame) -> DataFrame:
     """Spend per kind of work, and its share of all spend."""
-    spend = logs.groupBy("maintenance_type").agg(exact_sum("cost_cad").alias("cost"))
+    spend = logs.groupBy("maintenance_type").agg(
+        exact_sum("cost_cad").alias("cost"), rounded_total("cost_cad", 2).alias("total_cost_cad")
+    )
     overall = spend.agg(exact_sum("cost")).scalar()
     return spend.select(
         "maintenance_type",
-        round_half_away(F.col("cost"), 2).alias("total_cost_cad"),
+        "total_cost_cad",
         round_half_away(F.try_divide("cost", overall) * 100, 2).alias("cost_share_pct"),
     )
 
@@ -56,7 +58,7 @@ def cost_concentration(assets: DataFrame, logs: DataFrame) -> DataFrame:
     spend = materialize(
         current_jobs(logs, "asset_id", "cost_cad")
         .groupBy("asset_id")
-        .agg(round_half_away(exact_sum("cost_cad"), 2).alias("total_cost_cad"))
+        .agg(rounded_total("cost_cad", 2).alias("total_cost_cad"))
         .where(F.col("total_cost_cad") > 0)
         .join(assets, "asset_id", "left_semi")
     )
@@ -112,16 +114,16 @@ def _by_kind_of_work(assets: DataFrame, logs: DataFrame) -> DataFrame:
         exact_sum("cost_cad").alias("cost"),
         F.count(known("cost_cad")).alias("billed"),
     )
-    events, resolved, cost = F.sum("events"), F.sum("resolved"), exact_sum("cost")
+    events, resolved = F.sum("events"), F.sum("resolved")
     return (
         per_asset.join(assets, "asset_id")
         .groupBy("asset_type", "maintenance_type")
         .agg(
             events.alias("event_count"),
-            round_half_away(F.try_divide(exact_sum("hours"), F.sum("timed")), 1).alias("avg_duration_hrs"),
-            round_half_away(cost, 2).alias("total_cost_cad"),
+            round_half_away(F.expr(sum_sql("hours", "sum(timed)")), 1).alias("avg_duration_hrs"),
+            rounded_total("cost", 2).alias("total_cost_cad"),
             round_half_away(resolved / events * 100, 1).alias("resolution_rate_pct"),
-            round_half_away(F.try_divide(cost, F.sum("billed")), 2).alias("avg_cost_per_event_cad"),
+            round_half_away(F.expr(sum_sql("cost", "sum(billed)")), 2).alias("avg_cost_per_event_cad"),
             resolved.alias("resolved_count"),
         )
         .orderBy(F.desc("total_cost_cad"), "asset_type", "maintenance_type")

@@ -10,20 +10,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.domain import CRITICAL_THRESHOLD, FLAG_THRESHOLD, LOW_MONTH_THRESHOLD
-from fleetwatt.functions.numeric import clamp, exact_mean, round_half_away, round_half_even, sum_or_zero
+from fleetwatt.functions import measures
+from fleetwatt.functions.measures import COMPARED_PLACES
+from fleetwatt.functions.numeric import clamp, exact_mean, round_half_away, round_half_even, sum_or_zero, total_sql
 from fleetwatt.operators.ordering import with_rank
+from fleetwatt.sources.scratch import materialize
 
-# Unrounded means are compared at this many places, so floating-point noise cannot split a tie.
-COMPARED_PLACES = 12
+OK = "OK"
 
 
 def fleet_kpis(metrics: DataFrame) -> DataFrame:
     """One row with the fleet's five headline figures."""
+    output_mwh = total_sql("total_output_kwh", 1, "bround", shift=3)
+    cost = total_sql("total_maintenance_cost", 2, "bround")
     return metrics.agg(
-        round_half_even(sum_or_zero("total_output_kwh") / 1000, 1).alias("total_output_mwh"),
+        F.expr(f"coalesce({output_mwh}, 0d)").alias("total_output_mwh"),
         round_half_even(exact_mean("avg_efficiency") * 100, 2).alias("avg_fleet_efficiency"),
         round_half_even(exact_mean("availability_pct"), 2).alias("avg_availability_pct"),
-        round_half_even(sum_or_zero("total_maintenance_cost"), 2).alias("total_maintenance_cost"),
+        F.expr(f"coalesce({cost}, 0d)").alias("total_maintenance_cost"),
         F.count_distinct("asset_id").alias("total_assets"),
     )
 
@@ -34,9 +38,9 @@ def monthly_trend(metrics: DataFrame) -> DataFrame:
         metrics.groupBy("month", "asset_type")
         .agg(
             *_chart_measures(),
-            _mean_pct("capacity_factor_pct").alias("capacity_factor_pct"),
+            F.expr(measures.CAPACITY_FACTOR_PCT).alias("capacity_factor_pct"),
             F.sum("maintenance_events").alias("maintenance_events"),
-            _cost().alias("maintenance_cost_cad"),
+            F.expr(measures.COST_CAD).alias("maintenance_cost_cad"),
         )
         .orderBy("month", "asset_type")
     )
@@ -55,51 +59,74 @@ def fleet_monthly_view(metrics: DataFrame) -> DataFrame:
         .agg(
             # The metrics hold an asset once a month, so counting rows counts distinct assets.
             F.count("*").alias("asset_count"),
-            _efficiency_pct().alias("avg_efficiency_pct"),
-            _output_kwh().alias("total_output_kwh"),
-            _mean_pct("availability_pct").alias("avg_availability_pct"),
-            _mean_pct("capacity_factor_pct").alias("avg_capacity_factor_pct"),
+            F.expr(measures.EFFICIENCY_PCT).alias("avg_efficiency_pct"),
+            F.expr(measures.OUTPUT_KWH).alias("total_output_kwh"),
+            F.expr(measures.AVAILABILITY_PCT).alias("avg_availability_pct"),
+            F.expr(measures.CAPACITY_FACTOR_PCT).alias("avg_capacity_factor_pct"),
             F.sum("maintenance_events").alias("total_maintenance_events"),
-            _cost().alias("total_maintenance_cost_cad"),
+            F.expr(measures.COST_CAD).alias("total_maintenance_cost_cad"),
         )
         .orderBy("month", "asset_type")
     )
 
 
+def asset_totals(metrics: DataFrame) -> DataFrame:
+    """One row per asset, in no order. The ranking, the flags and the status list are all made of it."""
+    return metrics.groupBy("asset_id", "asset_type", "region").agg(
+        F.expr(measures.EFFICIENCY_PCT).alias("ytd_efficiency_pct"),
+        F.expr(measures.OUTPUT_MWH).alias("ytd_output_mwh"),
+        F.sum("maintenance_events").alias("ytd_maintenance_events"),
+        F.expr(measures.COST_CAD).alias("ytd_cost_cad"),
+        F.expr(measures.AVAILABILITY_PCT).alias("ytd_availability_pct"),
+    )
+
+
+def worst_first(totals: DataFrame) -> DataFrame:
+    """Rows of ``asset_totals``, least efficient first."""
+    return totals.orderBy("ytd_efficiency_pct", "asset_id")
+
+
+def flagged(totals: DataFrame, threshold: float = FLAG_THRESHOLD, critical: float = CRITICAL_THRESHOLD) -> DataFrame:
+    """The rows of ``asset_totals`` whose efficiency is strictly under ``threshold``, with a reason."""
+    return totals.where(_is_under(threshold)).withColumn("flag_reason", _flag_reason(critical))
+
+
+def status(threshold: float = FLAG_THRESHOLD, critical: float = CRITICAL_THRESHOLD) -> Column:
+    """The flag reason for a row's ``ytd_efficiency_pct``, ``OK``, or null if that is unknown."""
+    return F.when(_is_under(threshold), _flag_reason(critical)).when(~_is_under(threshold), OK)
+
+
 def asset_ranking(metrics: DataFrame) -> DataFrame:
     """Totals per asset, least efficient first."""
-    return _asset_totals(metrics).orderBy("ytd_efficiency_pct", "asset_id")
+    return worst_first(asset_totals(metrics))
 
 
 def asset_status(
     metrics: DataFrame, threshold: float = FLAG_THRESHOLD, critical: float = CRITICAL_THRESHOLD
 ) -> DataFrame:
-    """Totals per asset with a status: its flag reason, ``OK``, or null if its efficiency is unknown."""
-    flagged = _is_under(threshold)
-    status = F.when(flagged, _flag_reason(critical)).when(~flagged, "OK")
-    return _asset_totals(metrics).withColumn("status", status)
+    """Totals per asset with its ``status``."""
+    return asset_totals(metrics).withColumn("status", status(threshold, critical))
 
 
 def underperformers(
     metrics: DataFrame, threshold: float = FLAG_THRESHOLD, critical: float = CRITICAL_THRESHOLD
 ) -> DataFrame:
     """Assets whose reported efficiency is strictly under ``threshold``, worst first, with a reason."""
-    return asset_ranking(metrics).where(_is_under(threshold)).withColumn("flag_reason", _flag_reason(critical))
+    return worst_first(flagged(asset_totals(metrics), threshold, critical))
 
 
 def efficiency_rank_view(metrics: DataFrame) -> DataFrame:
     """Totals per asset with its efficiency rank within its type. 1 is the worst; ties share a rank."""
     totals = metrics.groupBy("asset_id", "asset_type", "region").agg(
-        _efficiency_pct().alias("ytd_avg_efficiency_pct"),
-        _output_kwh().alias("ytd_output_kwh"),
+        F.expr(measures.EFFICIENCY_PCT).alias("ytd_avg_efficiency_pct"),
+        F.expr(measures.OUTPUT_KWH).alias("ytd_output_kwh"),
         F.sum("maintenance_events").alias("ytd_maintenance_events"),
-        _cost().alias("ytd_maintenance_cost_cad"),
-        _mean_pct("availability_pct").alias("ytd_availability_pct"),
-        round_half_away(exact_mean("avg_efficiency"), COMPARED_PLACES).alias("score"),
+        F.expr(measures.COST_CAD).alias("ytd_maintenance_cost_cad"),
+        F.expr(measures.AVAILABILITY_PCT).alias("ytd_availability_pct"),
+        F.expr(measures.EFFICIENCY_SCORE).alias("score"),
     )
-    # One type is half the fleet, so it is ranked in bands a hundredth of a percent wide.
-    band = F.coalesce(F.floor(clamp(F.col("score"), 0.0, 2.0) * 10_000), F.lit(-1))
-    return with_rank(totals, ["asset_type"], "score", band, "efficiency_rank_asc").drop("score")
+    band = F.expr(measures.SCORE_BAND)
+    return with_rank(materialize(totals), ["asset_type"], "score", band, "efficiency_rank_asc").drop("score")
 
 
 def regional_comparison(metrics: DataFrame) -> DataFrame:
@@ -108,9 +135,9 @@ def regional_comparison(metrics: DataFrame) -> DataFrame:
         metrics.groupBy("region", "asset_type")
         .agg(
             F.count_distinct("asset_id").alias("assets"),
-            _efficiency_pct().alias("avg_efficiency_pct"),
-            _output_mwh(places=1).alias("total_output_mwh"),
-            _cost().alias("total_cost_cad"),
+            F.expr(measures.EFFICIENCY_PCT).alias("avg_efficiency_pct"),
+            F.expr(measures.REGIONAL_OUTPUT_MWH).alias("total_output_mwh"),
+            F.expr(measures.COST_CAD).alias("total_cost_cad"),
         )
         .orderBy(F.desc("avg_efficiency_pct"), "region", "asset_type")
     )
@@ -123,7 +150,7 @@ def regional_efficiency_view(metrics: DataFrame) -> DataFrame:
 
 def efficiency_by_region(metrics: DataFrame) -> DataFrame:
     """Mean efficiency of each region across its asset types."""
-    return metrics.groupBy("region").agg(_efficiency_pct().alias("avg_efficiency_pct"))
+    return metrics.groupBy("region").agg(F.expr(measures.EFFICIENCY_PCT).alias("avg_efficiency_pct"))
 
 
 def low_efficiency_months(metrics: DataFrame, threshold: float = LOW_MONTH_THRESHOLD) -> DataFrame:
@@ -194,7 +221,8 @@ def fleet_cube(metrics: DataFrame) -> DataFrame:
 
 def threshold_sweep(metrics: DataFrame, lowest_pct: int = 50, highest_pct: int = 100) -> DataFrame:
     """How many assets, and how much capacity, each whole-percent threshold would flag per asset type."""
-    scores = metrics.groupBy("asset_id", "asset_type", "capacity_kw").agg(_efficiency_pct().alias("score"))
+    score = F.expr(measures.EFFICIENCY_PCT).alias("score")
+    scores = metrics.groupBy("asset_id", "asset_type", "capacity_kw").agg(score)
     whole_pct = F.floor(clamp(F.col("score"), lowest_pct - 1, highest_pct))
     histogram = (
         scores.where(F.col("score").isNotNull())
@@ -215,42 +243,12 @@ def threshold_sweep(metrics: DataFrame, lowest_pct: int = 50, highest_pct: int =
 
 def _chart_measures() -> list[Column]:
     return [
-        _efficiency_pct().alias("avg_efficiency_pct"),
-        _output_mwh(places=2).alias("output_mwh"),
-        _mean_pct("availability_pct").alias("availability_pct"),
+        F.expr(measures.EFFICIENCY_PCT).alias("avg_efficiency_pct"),
+        F.expr(measures.OUTPUT_MWH).alias("output_mwh"),
+        F.expr(measures.AVAILABILITY_PCT).alias("availability_pct"),
     ]
 
 
-def _asset_totals(metrics: DataFrame) -> DataFrame:
-    return metrics.groupBy("asset_id", "asset_type", "region").agg(
-        _efficiency_pct().alias("ytd_efficiency_pct"),
-        _output_mwh(places=2).alias("ytd_output_mwh"),
-        F.sum("maintenance_events").alias("ytd_maintenance_events"),
-        _cost().alias("ytd_cost_cad"),
-        _mean_pct("availability_pct").alias("ytd_availability_pct"),
-    )
-
-
-def _efficiency_pct() -> Column:
-    return round_half_away(exact_mean("avg_efficiency") * 100, 2)
-
-
-def _mean_pct(column: str) -> Column:
-    return round_half_away(exact_mean(column), 2)
-
-
-def _output_kwh() -> Column:
-    return round_half_away(sum_or_zero("total_output_kwh"), 0)
-
-
-def _output_mwh(places: int) -> Column:
-    return round_half_away(sum_or_zero("total_output_kwh") / 1000, places)
-
-
-def _cost() -> Column:
-    return round_half_away(sum_or_zero("total_maintenance_cost"), 2)
-
-
 def _as_pct(ratio: float) -> float:
     """Scale in decimal: as doubles, 0.55 * 100 is slightly more than 55."""
     return float(Decimal(str(ratio)) * 100)

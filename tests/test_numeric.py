@@ -13,9 +13,12 @@ from fleetwatt.functions.numeric import (
     exact_sum,
     round_half_away,
     round_half_even,
+    rounded_total,
     sum_or_zero,
 )
-from tests.support import NAN, rows_of
+from fleetwatt.operators import performance
+from fleetwatt.sources.schemas import METRICS
+from tests.support import NAN, frame, rows_of
 
 
 def half_away(value: Fraction, places: int) -> float:
@@ -36,6 +39,8 @@ def half_away(value: Fraction, places: int) -> float:
         (98765432101.245, 2, 98765432101.25, 98765432101.24),
         (7e14, 2, 7e14, 7e14),
         (12345678901234.56, 2, 12345678901234.56, 12345678901234.56),
+        (6000000000000.49, 0, 6e12, 6e12),
+        (1e303, 2, 1e303, 1e303),
         (None, 2, None, None),
     ],
 )
@@ -87,6 +92,27 @@ def test_sums_keep_tiny_and_huge_values(spark):
     assert totals == pytest.approx({1: 3e-12, 2: 4e40, 3: 10 / 21}, rel=1e-14, abs=0)
 
 
+def test_the_largest_values_have_a_finite_sum(spark):
+    values = spark.createDataFrame([(1e303,), (0.5,), (NAN,)], "x double")
+    assert values.agg(exact_sum("x"), rounded_total("x", 2)).first() == pytest.approx((1e303, 1e303))
+
+
+@pytest.mark.parametrize(
+    ("rest_kwh", "whole_kwh", "mwh_to_even", "mwh_away"),
+    [
+        (0.49, 10_000_000_000_000, 10_000_000_000.0, 10_000_000_000.0),
+        (149.99, 10_000_000_000_150, 10_000_000_000.1, 10_000_000_000.1),
+        (250.0, 10_000_000_000_250, 10_000_000_000.2, 10_000_000_000.3),
+        (250.0001, 10_000_000_000_250, 10_000_000_000.3, 10_000_000_000.3),
+    ],
+)
+def test_reports_round_very_large_totals_by_their_last_digit(spark, rest_kwh, whole_kwh, mwh_to_even, mwh_away):
+    metrics = frame(spark, METRICS, [{"total_output_kwh": kwh} for kwh in [*[1e10] * 1000, rest_kwh]])
+    assert performance.fleet_monthly_view(metrics).first().total_output_kwh == whole_kwh
+    assert performance.fleet_kpis(metrics).first().total_output_mwh == mwh_to_even
+    assert performance.regional_comparison(metrics).first().total_output_mwh == mwh_away
+
+
 def test_missing_values_are_skipped(spark):
     values = spark.createDataFrame([(1, NAN), (1, None), (2, NAN), (2, 4.0)], "key int, x double")
     result = values.groupBy("key").agg(exact_sum("x"), sum_or_zero("x"), exact_mean("x")).orderBy("key")

@@ -1,104 +1,67 @@
 """Each asset's own normal vibration, found by dropping outliers until none are left."""
 
-import itertools
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.numeric import known
-from fleetwatt.operators.joins import lookup
-from fleetwatt.sources.scratch import materialize
-
-# Assets with up to this many distinct values are clipped inside one task. A sensor that reads 0 to 8
-# to three places has 8,001, however often it samples.
-IN_TASK_VALUES = 20_000
+from fleetwatt.operators.joins import lookup_counted
+from fleetwatt.operators.reshape import stack
+from fleetwatt.sources.scratch import materialize, release
 
 # Keeps a value that lies exactly on the boundary from being dropped by floating-point noise.
 _SLACK = 1e-9
 
 
-def clipped_baseline(
-    assets: DataFrame, readings: DataFrame, deviations: float = 3.0, in_task_values: int = IN_TASK_VALUES
-) -> DataFrame:
+def clipped_baseline(assets: DataFrame, readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per registered asset: the mean of its normal vibration values and an alarm limit above it.
 
     Each pass drops the values more than ``deviations`` standard deviations from the mean of those still
     kept; the ``rounds`` column counts the passes that dropped something.
 
-    No task gets more than ``in_task_values`` rows of one asset. The readings of a busier asset are
-    counted by value first, and if that still leaves too many, each pass is a distributed aggregation.
+    The readings are counted by value first. A pass is then one weighted aggregation, over the values
+    of only those assets that are still changing.
     """
     if deviations < 1:
         raise ValueError("clipping at under one deviation could drop every value")
     values = readings.select("asset_id", known("vibration_mm").alias("value")).dropna()
-    quiet, busy = _split_by_size(values, in_task_values)
-    repetitive, varied = _split_by_size(materialize(busy.groupBy("asset_id", "value").count()), in_task_values)
+    start = {"centre": F.lit(0.0), "n_values": F.lit(None).cast("bigint")}
+    bins = materialize(values.groupBy("asset_id", "value").count().withColumns(start))
 
-    clipped = _clip_in_tasks(quiet.withColumn("count", F.lit(1)).unionByName(repetitive), deviations)
-    if not varied.isEmpty():
-        varied_assets = materialize(varied.select("asset_id").distinct())
-        clipped = clipped.unionByName(_clip_in_passes(lookup(values, varied_assets, ["asset_id"]), deviations))
-    return clipped.join(assets, "asset_id", "left_semi").select(
+    reach = deviations * F.col("deviation") + _SLACK
+    changing = F.greatest(F.col("highest") - F.col("mean"), F.col("mean") - F.col("lowest")) > reach
+    settled = []
+    while True:
+        moments = materialize(_moments(bins))
+        settled.append(moments.where(~changing).withColumn("rounds", F.lit(len(settled))))
+        if moments.where(changing).isEmpty():
+            break
+        judged = lookup_counted(bins.drop(*start), moments.where(changing), ["asset_id"], "n_bins")
+        kept = materialize(judged.where(F.abs(F.col("value") - F.col("mean")) <= reach).select(bins.columns))
+        release(bins)
+        bins = kept
+    release(bins)
+    return stack(settled).join(assets, "asset_id", "left_semi").select(
         "asset_id",
         "n_values",
         "n_kept",
-        F.col("passes").alias("rounds"),
+        "rounds",
         F.col("mean").alias("baseline_mm"),
         (F.col("mean") + deviations * F.col("deviation")).alias("limit_mm"),
     )
 
 
-def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of assets that have at most ``limit`` rows, and those of the others."""
-    large = materialize(rows.groupBy("asset_id").count().where(F.col("count") > limit).select("asset_id"))
-    return lookup(rows, large, ["asset_id"], "left_anti"), lookup(rows, large, ["asset_id"], "left_semi")
-
-
-def _clip_in_tasks(counted_values: DataFrame, deviations: float) -> DataFrame:
-    def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
-        n_values = counts.sum()
-        for passes in itertools.count():
-            n_kept = counts.sum()
-            mean = (counts * values).sum() / n_kept
-            deviation = np.sqrt((counts * (values - mean) ** 2).sum() / n_kept)
-            far = np.abs(values - mean) > deviations * deviation + _SLACK
-            if not far.any():
-                return n_values, n_kept, passes, mean, deviation
-            values, counts = values[~far], counts[~far]
-
-    @F.pandas_udf("n_values bigint, n_kept bigint, passes int, mean double, deviation double")
-    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, counts))
-
-    return (
-        counted_values.groupBy("asset_id")
-        .agg(F.collect_list(F.struct("value", "count")).alias("bins"))
-        .select("asset_id", clip_each("bins.value", "bins.count").alias("clipped"))
-        .select("asset_id", "clipped.*")
+def _moments(bins: DataFrame) -> DataFrame:
+    """Values are measured from the last pass's rough median, so that the variance loses no digits to cancellation."""
+    n_kept, offset = F.sum("count"), F.col("value") - F.col("centre")
+    mean_offset, mean_square = (F.sum(F.col("count") * term) / n_kept for term in (offset, offset * offset))
+    variance = F.when(F.min("value") < F.max("value"), mean_square - mean_offset * mean_offset)
+    return bins.groupBy("asset_id").agg(
+        F.coalesce(F.max("n_values"), n_kept).alias("n_values"),
+        n_kept.alias("n_kept"),
+        F.count("*").alias("n_bins"),
+        F.least(F.greatest(F.max("centre") + mean_offset, F.min("value")), F.max("value")).alias("mean"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.percentile_approx("value", 0.5, 100).alias("centre"),
     )
-
-
-def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
-    """The values that are kept always form an interval, so only its ends go from one pass to the next."""
-    values = materialize(values)
-    moments = [F.count("*").alias("n_kept"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation")]
-    reach = deviations * F.col("deviation") + _SLACK
-    low, high = F.col("mean") - reach, F.col("mean") + reach
-
-    start = {"n_values": F.col("n_kept"), "passes": F.lit(0), "low": low, "high": high, "active": F.lit(True)}
-    states = materialize(values.groupBy("asset_id").agg(*moments).withColumns(start))
-    while not states.where("active").isEmpty():
-        active = states.where("active").withColumnRenamed("n_kept", "n_before").drop("mean", "deviation")
-        kept = lookup(values, active, ["asset_id"]).where(F.col("value").between(F.col("low"), F.col("high")))
-        dropped = F.col("n_kept") < F.col("n_before")
-        step = {
-            "passes": F.col("passes") + dropped.cast("int"),
-            "low": F.greatest("low", low),
-            "high": F.least("high", high),
-            "active": dropped,
-        }
-        advanced = kept.groupBy("asset_id").agg(*moments).join(active, "asset_id").withColumns(step)
-        states = materialize(advanced.drop("n_before").unionByName(states.where("NOT active")))
-    return states.drop("low", "high", "active")

@@ -7,7 +7,7 @@ from fleetwatt.functions.dates import month_label, month_start
 from fleetwatt.functions.season import year_angle
 from fleetwatt.operators.daily import daily_efficiency, plausible
 from fleetwatt.operators.joins import lookup
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.scratch import materialize, release
 
 
 def fit_yearly_wave(days: DataFrame, key: str, value: str) -> DataFrame:
@@ -85,10 +85,13 @@ def base_season_split(assets: DataFrame, readings: DataFrame, passes: int = 10)
     )
     seasoned = histories.withColumn("factors", F.lit(None).cast("map<date, double>"))
     best_base = _best_base()
+    fitted = []
     for _ in range(passes):
         based = seasoned.withColumn("base_efficiency", best_base).drop("factors")
         factors = materialize(_best_factors(based))
         seasoned = lookup(histories, factors, ["asset_type"])
+        fitted.append(factors)
+        release(*fitted[:-2])
     return (
         lookup(based, factors, ["asset_type"])
         .select("*", F.inline("months"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetwatt.domain import ANOMALY_LIST_SIZE, DEFAULT_LIMITS, AlarmLimits
 from fleetwatt.functions.risk import is_anomalous, is_high_risk, risk_level
-from fleetwatt.operators.joins import with_asset
+from fleetwatt.operators.joins import fits_broadcast, with_asset
 from fleetwatt.operators.reshape import side_by_side
 from fleetwatt.sources.schemas import nan_to_null
+from fleetwatt.sources.scratch import materialize
 
 
 def risk_levels(readings: DataFrame, limits: AlarmLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -26,14 +27,13 @@ def sensor_anomalies(
 
     ``list_size=None`` returns all of them.
     """
-    columns = ["asset_id", "date", "temperature_c", "vibration_mm", "efficiency"]
-    anomalous = nan_to_null(readings.where(is_anomalous(limits)).select(*columns))
-    worst_first = (
-        with_asset(anomalous, assets, "asset_type", "region")
-        .withColumn("risk_level", risk_level(limits))
-        .orderBy(F.desc("vibration_mm"), F.desc("temperature_c"), "asset_id", "date", "efficiency")
-    )
-    return worst_first if list_size is None else worst_first.limit(list_size)
+    return _worst(assets, _anomalous(assets, readings, limits), limits, list_size)
+
+
+def count_anomalies(anomalies: DataFrame, limits: AlarmLimits = DEFAULT_LIMITS) -> DataFrame:
+    """One row: the readings on a list of ``sensor_anomalies``, and how many of them are high risk."""
+    n_high_risk = F.count_if(is_high_risk(limits))
+    return anomalies.agg(F.count("*").alias("total_anomalous_readings"), n_high_risk.alias("high_risk_readings"))
 
 
 def anomaly_summary(
@@ -43,23 +43,35 @@ def anomaly_summary(
     list_size: int = ANOMALY_LIST_SIZE,
 ) -> DataFrame:
     """One row: anomalous and high-risk readings on the list of ``sensor_anomalies``, and overall."""
-    n_readings, n_high_risk = F.count("*"), F.count_if(is_high_risk(limits))
-    listed = sensor_anomalies(assets, readings, limits, list_size).agg(
-        n_readings.alias("total_anomalous_readings"), n_high_risk.alias("high_risk_readings")
-    )
+    anomalous = _anomalous(assets, readings, limits)
     overall = (
-        readings.where(is_anomalous(limits))
-        .groupBy("asset_id")
-        .agg(n_readings.alias("readings"), n_high_risk.alias("risky"))
+        anomalous.groupBy("asset_id")
+        .agg(F.count("*").alias("readings"), F.count_if(is_high_risk(limits)).alias("risky"))
         .join(assets, "asset_id", "left_semi")
         .agg(
             F.sum("readings").alias("uncapped_anomalous_readings"),
             F.sum("risky").alias("uncapped_high_risk_readings"),
         )
     )
-    return side_by_side(listed, overall.fillna(0))
+    return side_by_side(count_anomalies(_worst(assets, anomalous, limits, list_size), limits), overall.fillna(0))
 
 
 def high_risk_days(readings: DataFrame, limits: AlarmLimits = DEFAULT_LIMITS) -> DataFrame:
     """Each asset and date with a high-risk reading, once."""
     return readings.where(is_high_risk(limits)).select("asset_id", "date").dropna().distinct()
+
+
+def _anomalous(assets: DataFrame, readings: DataFrame, limits: AlarmLimits) -> DataFrame:
+    """A join with a large register reads these few rows twice, so they are then stored to spare the feed."""
+    columns = ["asset_id", "date", "temperature_c", "vibration_mm", "efficiency"]
+    anomalous = nan_to_null(readings.where(is_anomalous(limits)).select(*columns))
+    return anomalous if fits_broadcast(assets) else materialize(anomalous)
+
+
+def _worst(assets: DataFrame, anomalous: DataFrame, limits: AlarmLimits, list_size: int | None) -> DataFrame:
+    worst_first = (
+        with_asset(anomalous, assets, "asset_type", "region")
+        .withColumn("risk_level", risk_level(limits))
+        .orderBy(F.desc("vibration_mm"), F.desc("temperature_c"), "asset_id", "date", "efficiency")
+    )
+    return worst_first if list_size is None else worst_first.limit(list_size)

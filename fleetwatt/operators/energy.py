@@ -8,7 +8,7 @@ from fleetwatt.functions import season
 from fleetwatt.functions.dates import month_label, month_start
 from fleetwatt.functions.numeric import known
 from fleetwatt.functions.risk import is_anomalous
-from fleetwatt.operators.joins import lookup, with_asset
+from fleetwatt.operators.joins import lookup_counted, with_asset
 from fleetwatt.operators.rollup import placed
 from fleetwatt.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def expected_output(assets: DataFrame, readings: DataFrame) -> DataFrame:
     """Every reading of a registered asset, with what its own mean efficiency and the season predict."""
     actual = readings.select(*_READING, known("output_kw").alias("output_kw"))
     efficiency = season.expected_efficiency(F.col("base_efficiency"))
-    return lookup(actual, materialize(_base_levels(assets, readings)), ["asset_id"]).select(
+    return lookup_counted(actual, materialize(_base_levels(assets, readings)), ["asset_id"], "n_readings").select(
         *actual.columns,
         efficiency.alias("expected_efficiency"),
         (F.col("capacity_kw") * efficiency).alias("expected_output_kw"),
@@ -83,6 +83,6 @@ def _base_levels(assets: DataFrame, readings: DataFrame) -> DataFrame:
     """Type, capacity and mean efficiency over all its readings of each registered asset that has any."""
     return (
         readings.groupBy("asset_id")
-        .agg(F.avg(known("efficiency")).alias("base_efficiency"))
+        .agg(F.avg(known("efficiency")).alias("base_efficiency"), F.count("*").alias("n_readings"))
         .join(assets.select("asset_id", "asset_type", known("capacity_kw").alias("capacity_kw")), "asset_id")
     )

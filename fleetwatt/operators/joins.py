@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,50 +27,84 @@ def lookup(
     Finding the hot keys takes a pass over the keys of ``rows``. If those are costly to compute, give
     a cheaper frame with much the same keys as ``keys_like``.
     """
+    return lookup_all(rows, [(table, on)], how, keys_like)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """One ``lookup`` after another, each given as a table and its key. A single pass finds the hot keys of all."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    shuffled = {tuple(on): _key_hash(rows, on) for table, on in tables if not fits_broadcast(table)}
+    hot = dict(zip(shuffled, _hot_keys(rows if keys_like is None else keys_like, list(shuffled.values())), strict=True))
+    for table, on in tables:
+        if tuple(on) in hot:
+            rows = _salted_join(rows, table, on, how, hot[tuple(on)])
+        else:
+            rows = rows.join(F.broadcast(table), on, how)
+    return rows
+
+
+def lookup_counted(rows: DataFrame, table: DataFrame, on: list[str], count: str) -> DataFrame:
+    """An inner ``lookup`` in a table that has each key's ``count`` of rows, so that ``rows`` is read only once."""
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
+        return rows.join(F.broadcast(table), on)
+    largest = table.orderBy(F.desc(count)).select(_key_hash(rows, on), count).take(_n_pieces(rows))
+    n_rows = table.agg(F.sum(count)).first()[0] or 0
+    return _salted_join(rows, table, on, "inner", _pieces_needed(rows, n_rows, largest))
+
+
+def with_asset(rows: DataFrame, assets: DataFrame, *columns: str) -> DataFrame:
+    """The rows of registered assets, with the given columns of the register attached."""
+    return lookup(rows, assets.select("asset_id", *columns), ["asset_id"], "inner" if columns else "left_semi")
 
-    # Both sides must hash a key alike, even if they hold it in different types.
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot = _hot_keys(rows if keys_like is None else keys_like, key)
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size comes from the files read. Filters and aggregations do not lower it until they are materialized.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[int, int]) -> DataFrame:
+    """The rows of a hot key are cut into pieces, and each piece gets its own copy of the key's table row."""
     if not hot:
         return rows.join(table, on, how)
-
-    # The rows of a hot key are cut into pieces, and each piece gets its own copy of the key's table row.
     # Thousands of literals reach the JVM far faster as one SQL text than one by one.
     keys, counts = (", ".join(f"{value}L" for value in values) for values in (hot, hot.values()))
     pieces = F.expr(f"if({_SALT} IN ({keys}), map_from_arrays(array({keys}), array({counts}))[{_SALT}], 1)")
     # The input partition spreads identical copies. Unlike rand(), it is the same when a task is retried.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
+    key, salt = _key_hash(rows, on), F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
     salted = rows.withColumn(_SALT, key).withColumn(_SALT, salt)
     copies = table.withColumn(_SALT, key).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def with_asset(rows: DataFrame, assets: DataFrame, *columns: str) -> DataFrame:
-    """The rows of registered assets, with the given columns of the register attached."""
-    return lookup(rows, assets.select("asset_id", *columns), ["asset_id"], "inner" if columns else "left_semi")
+def _key_hash(rows: DataFrame, on: list[str]) -> Column:
+    """Both sides must hash a key alike, even if they hold it in different types."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def _hot_keys(rows: DataFrame, keys: list[Column]) -> list[dict[int, int]]:
+    """For each key, its values that would overload a task and the pieces that each needs, from a sketch.
 
-    The size comes from the files read. Filters and aggregations do not lower it until they are materialized.
+    The sketch is sized by the number of pieces, since no more values than that can each fill one.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if not keys:
+        return []
+    counters = min(max(4 * _n_pieces(rows), SKETCH_COUNTERS[0]), SKETCH_COUNTERS[1])
+    sizes = F.lit(min(_n_pieces(rows), counters)), F.lit(counters)
+    n_rows, *frequent = rows.agg(F.count("*"), *(F.call_function("approx_top_k", key, *sizes) for key in keys)).first()
+    return [_pieces_needed(rows, n_rows, counts) for counts in frequent]
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """The keys that would overload a task and the pieces that each needs, from a frequent-items sketch.
+def _n_pieces(rows: DataFrame) -> int:
+    return math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_OF_TASK)
 
-    The sketch is sized by the number of pieces, since no more keys than that can each fill one.
-    """
-    n_pieces = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_OF_TASK)
-    counters = min(max(4 * n_pieces, SKETCH_COUNTERS[0]), SKETCH_COUNTERS[1])
-    most_frequent = F.call_function("approx_top_k", key, F.lit(min(n_pieces, counters)), F.lit(counters))
-    n_rows, frequent = rows.agg(F.count("*"), most_frequent).first()
-    piece_rows = max(1, n_rows / n_pieces)
-    return {item: math.ceil(count / piece_rows) for item, count in frequent if count > piece_rows}
+
+def _pieces_needed(rows: DataFrame, n_rows: int, counts: Iterable[tuple[int, int]]) -> dict[int, int]:
+    piece_rows = max(1, n_rows / _n_pieces(rows))
+    return {item: math.ceil(count / piece_rows) for item, count in counts if count > piece_rows}

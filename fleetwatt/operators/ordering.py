@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from fleetwatt.sources.scratch import materialize
 
-# Groups up to this many rows are left to Spark's own median, which holds a group in memory.
-IN_MEMORY_MEDIAN_ROWS = 200_000
+# A tie of any size is dealt into this many lots when its rows are given their rank.
+TIE_LOTS = 1024
 
 _GROUP = "_group"
 _SLICE = "_slice"
 _PLACE = "_place"
+_MARKS = (_GROUP, _SLICE, _PLACE)
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in its group under ``order``, from 1. The rows are shuffled only once."""
-    sliced = _sorted_slices(rows, group, order)
+    sliced = sorted_slices(rows, group, order)
     rows_before = F.sum("_rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - F.col("_rows")
     offsets = (
         sliced.groupBy(_GROUP, _SLICE)
@@ -30,7 +31,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
         .select(_GROUP, _SLICE, (rows_before - F.col("_first") + 1).alias(name))
     )
     placed = sliced.join(materialize(offsets), [_GROUP, _SLICE])
-    return placed.withColumn(name, F.col(name) + F.col(_PLACE)).drop(_GROUP, _SLICE, _PLACE)
+    return placed.withColumn(name, F.col(name) + F.col(_PLACE)).drop(*_MARKS)
 
 
 def in_order(
@@ -48,55 +49,35 @@ def in_order(
     including the row, so summing 1 numbers the rows. ``previous`` and ``following`` take the value
     from the adjacent row, or null at the ends of the group.
     """
-    return _across_slices(_sorted_slices(rows, group, order), running or {}, previous or {}, following or {})
+    sliced = sorted_slices(rows, group, order)
+    return across_slices(sliced, running=running, previous=previous, following=following).drop(*_MARKS)
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], score: str, band: Column, name: str) -> DataFrame:
     """Add the rank of ``score`` within its group: ascending, nulls first, ties leaving a gap.
 
-    ``band`` cuts the scores into slices. It must never be null, nor fall as the score rises. Unlike
-    ``in_order`` this runs no job, so it can stand behind a view. Equal scores are counted rather than
-    sorted, so a tie of any size takes one row.
+    ``band`` cuts the scores into slices. It must never be null, nor fall as the score rises. Equal scores
+    are counted rather than sorted. ``rows`` is read twice, so materialize it if it is costly.
     """
-    level = F.struct(*group, score)
-    levels = rows.groupBy(*group, score).agg(F.count("*").alias("_tied"))
+    lot = F.pmod(F.hash(*rows.columns), F.lit(TIE_LOTS))
+    dealt = rows.withColumn("_level", F.struct(*group, score, lot.alias("_lot")))
+    levels = dealt.groupBy("_level").agg(F.count("*").alias("_tied")).select("*", "_level.*")
     sliced = levels.withColumns({_GROUP: _group_key(group), _SLICE: band, _PLACE: F.col(score)})
-    ranks = _across_slices(sliced, {"_through": F.col("_tied")}, {}, {}).select(
-        level.alias("_level"), (F.col("_through") - F.col("_tied") + 1).alias(name)
-    )
-    return rows.withColumn("_level", level).join(ranks, "_level").drop("_level")
-
-
-def exact_median(
-    rows: DataFrame, group: Sequence[str], value: str, name: str, in_memory_rows: int = IN_MEMORY_MEDIAN_ROWS
-) -> DataFrame:
-    """One row per group with a value: its middle value, or the mean of the two middle ones.
-
-    ``rows`` is read more than once, so materialize it if it is costly.
-    """
-    values = rows.where(F.col(value).isNotNull())
-    if values.groupBy(*group).count().where(F.col("count") > in_memory_rows).isEmpty():
-        return values.groupBy(*group).agg(F.median(value).alias(name))
-
-    counts = values.groupBy(*group, value).agg(F.count("*").alias("_n"))
-    placed = in_order(counts, group, [value], running={"_through": F.col("_n")})
-    sizes = values.groupBy(_group_key(group).alias(_GROUP)).agg(F.count("*").alias("_size"))
-    half = F.col("_size") / 2
-    return (
-        placed.withColumn(_GROUP, _group_key(group))
-        .join(materialize(sizes), _GROUP)
-        .where((F.col("_through") - F.col("_n") <= half) & (half <= F.col("_through")))
-        .groupBy(*group)
-        .agg(F.avg(value).alias(name))
-    )
+    rank = F.min(F.col("_through") - F.col("_tied") + 1).over(Window.partitionBy(*_MARKS))
+    ranks = across_slices(sliced, running={"_through": F.col("_tied")}).select("_level", rank.alias(name))
+    return dealt.join(ranks, "_level").drop("_level")
 
 
-def _group_key(group: Sequence[str]) -> Column:
-    """The group as one value. A struct is never null, so groups with null columns still join."""
-    return F.struct(*group) if group else F.lit(0)
+def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group with a value: its middle value, or the mean of the two middle ones."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    n = F.col("_n")
+    placed = across_slices(sorted_slices(counts, group, [value]), running={"_through": n}, total={"_size": n})
+    holds_middle = (F.col("_size") / 2).between(F.col("_through") - n, F.col("_through"))
+    return placed.where(holds_middle).groupBy(*group).agg(F.avg(value).alias(name))
 
 
-def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows into ranges of even size. Within a slice, consecutive rows have consecutive places."""
     ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     marks = {_GROUP: _group_key(group), _SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
@@ -104,12 +85,15 @@ def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return materialize(ranges.withColumns(marks))
 
 
-def _across_slices(
+def across_slices(
     sliced: DataFrame,
-    running: Mapping[str, Column],
-    previous: Mapping[str, Column],
-    following: Mapping[str, Column],
+    *,
+    running: Mapping[str, Column] | None = None,
+    total: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
+    """``in_order`` for rows of ``sorted_slices``, which stay sliced. ``total`` sums a value over the whole group."""
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     inside = Window.partitionBy(_GROUP, _SLICE).orderBy(_PLACE)
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -117,12 +101,15 @@ def _across_slices(
 
     # For each new column: a slice's summary, what it takes over from other slices, and a row's result.
     summary, carried, result = {}, {}, {}
-    for name, value in running.items():
+    for name, value in (total or {}).items():
+        summary[name] = F.sum(value)
+        carried[name] = F.sum(name).over(Window.partitionBy(_GROUP))
+    for name, value in (running or {}).items():
         summary[name] = F.sum(value)
         carried[name] = F.coalesce(F.sum(name).over(earlier_slices), F.lit(0))
         result[name] = F.col(name) + F.sum(value).over(rows_so_far)
     for neighbours, edge, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
-        for name, value in neighbours.items():
+        for name, value in (neighbours or {}).items():
             summary[name] = edge(value, _PLACE)
             carried[name] = shift(name).over(slices)
             at_edge = shift(_PLACE).over(inside).isNull()
@@ -133,4 +120,9 @@ def _across_slices(
         .agg(*(value.alias(name) for name, value in summary.items()))
         .withColumns(carried)
     )
-    return sliced.join(carry, [_GROUP, _SLICE]).withColumns(result).drop(_GROUP, _SLICE, _PLACE)
+    return sliced.join(carry, [_GROUP, _SLICE]).withColumns(result)
+
+
+def _group_key(group: Sequence[str]) -> Column:
+    """The group as one value. A struct is never null, so groups with null columns still join."""
+    return F.struct(*group) if group else F.lit(0)

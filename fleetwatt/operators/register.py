@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import month_label
 from fleetwatt.functions.labels import standard_asset_id
-from fleetwatt.operators.ordering import in_order
+from fleetwatt.operators.ordering import across_slices, sorted_slices
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import capacity_factor_pct
 from fleetwatt.operators.versions import latest_versions
@@ -57,15 +57,10 @@ def register_history(filings: DataFrame) -> DataFrame:
     complete = filings.where(is_complete()).select(
         "asset_id", "asset_type", "region", "capacity_kw", F.col("received_at").alias("valid_from")
     )
-    compared = in_order(complete.distinct(), ["asset_id"], ["valid_from"], previous={"earlier_terms": terms})
-    changes = compared.where(~terms.eqNullSafe(F.col("earlier_terms"))).drop("earlier_terms")
-    versions = in_order(
-        changes,
-        ["asset_id"],
-        ["valid_from"],
-        running={"version_no": F.lit(1)},
-        following={"valid_to": F.col("valid_from")},
-    )
+    sliced = sorted_slices(complete.distinct(), ["asset_id"], ["valid_from"])
+    compared = across_slices(sliced, previous={"earlier_terms": terms})
+    changes = compared.where(~terms.eqNullSafe(F.col("earlier_terms")))
+    versions = across_slices(changes, running={"version_no": F.lit(1)}, following={"valid_to": F.col("valid_from")})
     return versions.select(
         "asset_id", "version_no", "asset_type", "region", "capacity_kw", "valid_from", "valid_to"
     )

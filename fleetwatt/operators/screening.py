@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.rules import first_that_applies, has_impossible_efficiency
-from fleetwatt.operators.joins import lookup
-from fleetwatt.operators.rollup import ASSET_DAY, placed
+from fleetwatt.operators.joins import lookup, lookup_all
+from fleetwatt.operators.rollup import ASSET_DAY
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.scratch import materialize
 
@@ -23,33 +23,52 @@ def screen_readings(assets: DataFrame, readings: DataFrame) -> DataFrame:
     """Each distinct reading with ``n_copies``, checked against all declared constraints.
 
     Accepted readings are unique by id, and by asset and day: of several valid readings for one day,
-    the last to arrive wins, and then the greatest id. The few ids and days that are contested are
-    settled on narrow rows first, and whole rows only look the outcome up.
+    the last to arrive wins, and then the greatest id. One pass settles the few ids and days that are
+    contested, and a second looks the outcomes up. A third finds the hot keys if a lookup is too large
+    to broadcast.
     """
-    precedence = F.struct("received_at", "reading_id")
+    version = F.struct("received_at", *(name for name in readings.columns if name != "received_at"))
     faults = {
-        "superseded": F.col("received_at") < F.col("newest"),
+        "superseded": version < F.col("newest"),
         **_placement_rules(),
         "bad_efficiency": has_impossible_efficiency(),
-        "duplicate_day": precedence < F.col("winner"),
+        "duplicate_day": F.col("reading_id") != F.col("winner"),
     }
-    revised = _contested(readings, ["reading_id"], F.col("received_at"), "newest")
-    # The readings of one asset and day are all registered or none is, so the register plays no part here.
-    entrants = placed(readings).select("reading_id", "received_at", "asset_id", "date", "efficiency")
-    disqualified = faults["superseded"] | faults["bad_efficiency"]
-    valid = lookup(entrants, revised, ["reading_id"], "left").where(~disqualified.eqNullSafe(True))
-    crowded_days = _contested(valid, ASSET_DAY, precedence, "winner")
-
-    checked = readings.groupBy(*readings.columns).agg(F.count("*").alias("n_copies"))
-    for table, key in ((revised, ["reading_id"]), (_registered(assets), ["asset_id"]), (crowded_days, ASSET_DAY)):
-        checked = lookup(checked, table, key, "left", keys_like=readings)
+    contests = materialize(_contests(readings, version))
+    outcomes = [
+        (contests.where("reading_id IS NOT NULL").select("reading_id", "newest"), ["reading_id"]),
+        (contests.where("reading_id IS NULL").select(*ASSET_DAY, "winner"), ASSET_DAY),
+        (_registered(assets), ["asset_id"]),
+    ]
+    distinct = readings.groupBy(*readings.columns).agg(F.count("*").alias("n_copies"))
+    checked = lookup_all(distinct, outcomes, "left", keys_like=readings)
     return checked.select(*readings.columns, "n_copies", first_that_applies(faults).alias("reason"))
 
 
-def _contested(rows: DataFrame, key: list[str], precedence: Column, name: str) -> DataFrame:
-    """The greatest ``precedence`` of each key whose rows differ in it."""
-    extremes = rows.groupBy(*key).agg(F.max(precedence).alias(name), F.min(precedence).alias("least"))
-    return materialize(extremes.where(F.col("least") < F.col(name)).drop("least"))
+def _contests(readings: DataFrame, version: Column) -> DataFrame:
+    """The ``newest`` version of each id that has several, and the ``winner`` of each day that several ids claim."""
+    ids = readings.groupBy("reading_id").agg(
+        F.max(version).alias("newest"), (F.min(F.xxhash64(version)) < F.max(F.xxhash64(version))).alias("revised")
+    )
+    # The readings of one asset and day are all registered or none is, so the register plays no part here.
+    valid = ~(_placement_rules()["missing_required"] | has_impossible_efficiency()).eqNullSafe(True)
+    for_id = F.col("contest") == "id"
+    entered = F.array_compact(F.array(F.when(F.col("revised"), "id"), F.when(valid, "day")))
+    return (
+        ids.select("newest.*", "newest", "revised")
+        .withColumn("contest", F.explode(entered))
+        .groupBy(
+            F.when(for_id, F.col("reading_id")).alias("contested_id"),
+            *(F.when(~for_id, F.col(name)).alias(name) for name in ASSET_DAY),
+        )
+        .agg(
+            F.max(F.when(for_id, F.col("newest"))).alias("newest"),
+            F.max(F.struct("received_at", "reading_id"))["reading_id"].alias("winner"),
+            F.count("*").alias("entrants"),
+        )
+        .where("contested_id IS NOT NULL OR entrants > 1")
+        .withColumnRenamed("contested_id", "reading_id")
+    )
 
 
 def _registered(assets: DataFrame) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 
 def pick_one(rows: DataFrame, key: list[str], greatest: Column | str) -> DataFrame:
-    """One whole row per key: the one with the greatest value of ``greatest``."""
+    """One whole row per key: the one with the greatest value of ``greatest``.
+
+    Rows of one CSV file all arrive at the same moment, so a tie goes to the greatest values, column by column.
+    """
     others = [name for name in rows.columns if name not in key]
+    ranked = F.struct(greatest, F.struct(*others).alias("_row"))
     # Spark sorts the rows to pick whole ones. Ids all start alike, so a leading hash sorts faster.
-    picked = rows.groupBy(F.xxhash64(*key), *key).agg(F.max_by(F.struct(*others), greatest).alias("_row"))
+    picked = rows.groupBy(F.xxhash64(*key), *key).agg(F.max(ranked)["_row"].alias("_row"))
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 

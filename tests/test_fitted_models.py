@@ -77,8 +77,7 @@ def daily(plausible) -> pd.DataFrame:
     return plausible.groupby(["asset_id", "asset_type", "date"], as_index=False).efficiency.mean()
 
 
-@pytest.mark.parametrize("in_task_values", [100, 20_000], ids=["distributed passes", "one task per asset"])
-def test_clipped_baseline(fleet, registered, in_task_values):
+def test_clipped_baseline(fleet, registered):
     expected = []
     for name, group in registered.dropna(subset="vibration_mm").groupby("asset_id"):
         kept, passes = group.vibration_mm.to_numpy(), 0
@@ -86,7 +85,7 @@ def test_clipped_baseline(fleet, registered, in_task_values):
             kept, passes = kept[~outliers], passes + 1
         expected.append((name, len(group), len(kept), passes, kept.mean(), kept.mean() + 3 * kept.std()))
     assert max(row[3] for row in expected) > 4
-    assert_same_rows(clipped_baseline(fleet.assets, fleet.readings, 3.0, in_task_values), expected)
+    assert_same_rows(clipped_baseline(fleet.assets, fleet.readings), expected)
 
 
 def test_base_season_split(fleet, plausible):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetwatt.operators.joins import fits_broadcast, lookup
+from fleetwatt.functions.membership import might_be_among
+from fleetwatt.operators.joins import fits_broadcast, lookup, lookup_counted
 from fleetwatt.operators.ordering import exact_median, in_order, with_position, with_rank
 from fleetwatt.operators.pools import connected_components
 from fleetwatt.session import using_settings
@@ -51,6 +52,17 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, no_broadcast, payload):
     assert max(sizes) < 0.25 * 60_000
 
 
+def test_a_counted_lookup_equals_a_plain_join(skewed, no_broadcast):
+    counts = skewed.groupBy("grp").count()
+    assert_same_rows(lookup_counted(skewed, counts, ["grp"], "count"), skewed.join(counts, "grp"))
+
+
+def test_the_membership_filter_passes_every_key_and_few_others(spark):
+    passed = spark.range(100_000).where(might_be_among(spark.range(10_000), ["id"]))
+    assert passed.where("id < 10000").count() == 10_000
+    assert passed.where("id >= 10000").count() < 1800
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
@@ -89,8 +101,7 @@ def test_banded_rank_equals_a_window(skewed):
     assert_same_rows(with_rank(skewed, ["grp"], "x", band, "rank"), expected)
 
 
-@pytest.mark.parametrize("in_memory_rows", [1, 10_000])
-def test_median_is_exact_either_way(spark, in_memory_rows):
+def test_the_median_is_exact(spark):
     dice = random.Random(8)
     groups = {
         "hot": [dice.random() for _ in range(400)],
@@ -100,7 +111,7 @@ def test_median_is_exact_either_way(spark, in_memory_rows):
         "single": [7.0],
     }
     pairs = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("blank", None)]
-    medians = exact_median(spark.createDataFrame(pairs, "grp string, x double"), ["grp"], "x", "m", in_memory_rows)
+    medians = exact_median(spark.createDataFrame(pairs, "grp string, x double"), ["grp"], "x", "m")
     assert_same_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 

@@ -5,12 +5,13 @@ did. Events are reduced to one row per asset and day and read off that timeline
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.domain import DEFAULT_LIMITS, FLAG_THRESHOLD, HOURS_PER_DAY, AlarmLimits
-from fleetwatt.functions.dates import asset_days, month_label, month_start
+from fleetwatt.functions.dates import asset_days, month_label, month_start, require_range
 from fleetwatt.functions.numeric import exact_sum, known, sum_or_zero
 from fleetwatt.functions.risk import is_anomalous
 from fleetwatt.functions.rules import first_that_applies
@@ -143,12 +144,20 @@ def technician_scorecard(logs: DataFrame, follow_up_days: int = 30) -> DataFrame
 
 
 def downtime_causes(
-    assets: DataFrame, readings: DataFrame, logs: DataFrame, limits: AlarmLimits = DEFAULT_LIMITS
+    assets: DataFrame,
+    readings: DataFrame,
+    logs: DataFrame,
+    start: date,
+    end: date,
+    limits: AlarmLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Hours and capacity lost to downtime per month and asset type, by what else happened on the day.
+    """Hours and capacity lost from ``start`` to ``end`` per month and asset type, by what else happened on the day.
 
     The cause is the first that applies: a ``repair``, other ``work``, an ``anomaly``, or ``unexplained``.
+    A day without a usable uptime is neither up nor down. It is counted under its cause in ``unreported_days``
+    and ``unreported_hours``, and so is every day on which a registered asset was wholly silent.
     """
+    require_range(start, end)
     uptime = F.when(F.col("uptime_hours").between(0, HOURS_PER_DAY), F.col("uptime_hours"))
     events = stack([readings, current_jobs(logs, *ASSET_DAY, "maintenance_type")])
     causes = {
@@ -157,19 +166,35 @@ def downtime_causes(
         "anomaly": F.bool_or(is_anomalous(limits)),
         "unexplained": F.lit(True),
     }
-    return (
+    heard = (
         placed(events)
+        .where(F.col("date").between(start, end))
         .groupBy(*ASSET_DAY)
         .agg((HOURS_PER_DAY - F.avg(uptime)).alias("hours"), first_that_applies(causes).alias("cause"))
-        .where(F.col("hours") > 0)
         .join(assets, "asset_id")
-        .groupBy(month_start("date").alias("month"), "asset_type", "cause")
+        .select(month_start("date").alias("month"), "asset_type", "cause", "hours", "capacity_kw", "date")
+    )
+    # The silent days of a month are those that its assets were due to report on, less those with any event.
+    months = F.explode(F.sequence(F.lit(start.replace(day=1)), F.lit(end), F.expr("INTERVAL 1 MONTH")))
+    days_of_month = F.datediff(F.least(F.last_day("month"), F.lit(end)), F.greatest("month", F.lit(start))) + 1
+    due = assets.groupBy("asset_type").count().withColumn("month", months)
+    due = due.withColumns({"due": F.col("count") * days_of_month, "cause": F.lit("unexplained")})
+    silent = F.col("due") - F.sum("heard").over(Window.partitionBy("month", "asset_type"))
+    return (
+        stack([heard, due])
+        .groupBy("month", "asset_type", "cause")
         .agg(
-            F.count("*").alias("asset_days"),
+            F.count_if(F.col("hours") > 0).alias("asset_days"),
             sum_or_zero("hours").alias("downtime_hours"),
             sum_or_zero("hours * capacity_kw / 1000").alias("unavailable_mwh"),
+            (F.count("date") - F.count("hours")).alias("unreported_days"),
+            F.count("date").alias("heard"),
+            F.sum("due").alias("due"),
         )
-        .withColumn("month", month_label("month"))
+        .withColumn("unreported_days", F.col("unreported_days") + F.coalesce(silent, F.lit(0)))
+        .withColumns({"month": month_label("month"), "unreported_hours": F.col("unreported_days") * HOURS_PER_DAY})
+        .where("asset_days + unreported_days > 0")
+        .drop("heard", "due")
     )
 
 
@@ -177,33 +202,42 @@ def alarm_limit_sweep(
     assets: DataFrame,
     readings: DataFrame,
     logs: DataFrame,
+    end: date,
     trial_limits: Mapping[str, Sequence[float]] = TRIAL_LIMITS,
     warning_days: int = 7,
 ) -> DataFrame:
-    """How well each trial limit of each sensor would have warned of repairs, per asset type.
+    """How well each trial limit of each sensor would have warned of the repairs up to ``end``, per asset type.
 
-    An alarm day is ``confirmed`` if a repair came 1 to ``warning_days`` days later. ``precision_pct`` is the
-    confirmed share of the alarm days, and ``recall_pct`` the share of days before a repair that alarmed.
+    An alarm day is ``confirmed`` if a repair came 1 to ``warning_days`` days later, and still ``open`` if none
+    has come but one yet could. ``precision_pct`` is the confirmed share of the alarm days that are not open.
+    ``recall_pct`` is the share of the ``repairs`` that an alarm had warned of; an asset's repairs on one day are one.
     """
     events = stack([readings, current_jobs(logs, *ASSET_DAY, "maintenance_type")])
     days = (
         placed(events)
+        .where(F.col("date") <= end)
         .groupBy(*ASSET_DAY)
         .agg(F.bool_or(is_repair()).alias("repaired"), *(F.max(known(s)).alias(s) for s in trial_limits))
         .join(assets.select("asset_id", "asset_type"), "asset_id")
-        .withColumn("failing", F.bool_or("repaired").over(asset_days(1, warning_days)))
+        .withColumn("failing", F.count_if("repaired").over(asset_days(1, warning_days)) > 0)
+        .withColumns({f"{s}_before": F.max(s).over(asset_days(-warning_days, -1)) for s in trial_limits})
     )
+    undecided = ~F.col("failing") & (F.date_add("date", warning_days) > end)
 
     def trial(sensor: str, limit: float) -> Column:
-        alarm, failing = F.col(sensor) > limit, F.col("failing") & F.col(sensor).isNotNull()
-        confirmed = F.count_if(alarm & failing)
+        alarm = F.col(sensor) > limit
+        confirmed, still_open = F.count_if(alarm & F.col("failing")), F.count_if(alarm & undecided)
+        warned = F.count_if(F.col("repaired") & (F.col(f"{sensor}_before") > limit))
         return F.struct(
             F.lit(sensor).alias("sensor"),
             F.lit(float(limit)).alias("alarm_limit"),
             F.count_if(alarm).alias("alarm_days"),
             confirmed.alias("confirmed_days"),
-            (F.try_divide(confirmed, F.count_if(alarm)) * 100).alias("precision_pct"),
-            (F.try_divide(confirmed, F.count_if(failing)) * 100).alias("recall_pct"),
+            still_open.alias("open_days"),
+            (F.try_divide(confirmed, F.count_if(alarm) - still_open) * 100).alias("precision_pct"),
+            F.count_if("repaired").alias("repairs"),
+            warned.alias("warned_repairs"),
+            (F.try_divide(warned, F.count_if("repaired")) * 100).alias("recall_pct"),
         )
 
     trials = F.array(*(trial(sensor, limit) for sensor, limits in trial_limits.items() for limit in limits))

@@ -1,7 +1,10 @@
 """Maintenance: what it costs, who does it and whether it helps."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatt.domain import COSTLIEST_LIST_SIZE
 from fleetwatt.operators import labelling, maintenance, pools, reliability
 from fleetwatt.operators.rollup import monthly_asset_metrics
 from fleetwatt.plans.period import END, START
@@ -20,9 +23,9 @@ def maintenance_by_type_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.maintenance_by_type_view(fleet.assets, fleet.logs)
 
 
-def costliest_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def costliest_maintenance(spark: SparkSession, data_dir: str, size: int = COSTLIEST_LIST_SIZE) -> DataFrame:
     """The five maintenance events that cost the most."""
-    return maintenance.costliest_maintenance(Fleet(spark, data_dir).logs)
+    return maintenance.costliest_maintenance(Fleet(spark, data_dir).logs, size)
 
 
 def cost_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +55,10 @@ def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.cost_concentration(fleet.assets, fleet.logs)
 
 
-def open_work_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_work_backlog(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """Each region's unresolved jobs as they stood at the end of every month."""
     fleet = Fleet(spark, data_dir)
-    return maintenance.open_work_backlog(fleet.assets, fleet.logs, START, END)
+    return maintenance.open_work_backlog(fleet.assets, fleet.logs, start, end)
 
 
 def alert_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +84,16 @@ def technician_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.technician_scorecard(Fleet(spark, data_dir).logs)
 
 
-def downtime_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost availability split into repairs, other work, anomalies and what nothing explains."""
+def downtime_causes(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
+    """Lost and unreported hours split into repairs, other work, anomalies and what nothing explains."""
     fleet = Fleet(spark, data_dir)
-    return reliability.downtime_causes(fleet.assets, fleet.readings, fleet.logs)
+    return reliability.downtime_causes(fleet.assets, fleet.readings, fleet.logs, start, end)
 
 
-def alarm_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_limit_sweep(spark: SparkSession, data_dir: str, end: date = END) -> DataFrame:
     """How well higher and lower alarm limits would have warned of the repairs that followed."""
     fleet = Fleet(spark, data_dir)
-    return reliability.alarm_limit_sweep(fleet.assets, fleet.readings, fleet.logs)
+    return reliability.alarm_limit_sweep(fleet.assets, fleet.readings, fleet.logs, end)
 
 
 def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-WITH days AS (
-    SELECT asset_id, asset_type, capacity_kw, date, max(exceeded) AS exceeded,
+WITH reported AS (
+    SELECT asset_id, date, max(exceeded) AS exceeded,
            24 - avg(uptime_hours) FILTER (uptime_hours BETWEEN 0 AND 24) AS hours
-    FROM ($rated_readings) JOIN ($known_assets) USING (asset_id)
-    WHERE date IS NOT NULL
+    FROM ($rated_readings)
     GROUP BY ALL
 ), explained AS (
     SELECT *,
@@ -10,10 +9,11 @@ WITH days AS (
                 WHEN EXISTS (FROM ($current_logs) j WHERE j.asset_id = d.asset_id AND j.date = d.date) THEN 'work'
                 WHEN exceeded > 0 THEN 'anomaly'
                 ELSE 'unexplained' END AS cause
-    FROM days d
+    FROM ($asset_calendar) d JOIN ($known_assets) USING (asset_id) LEFT JOIN reported USING (asset_id, date)
 )
-SELECT strftime(date, '%Y-%m') AS month, asset_type, cause, count(*) AS asset_days, fsum(hours) AS downtime_hours,
-       coalesce(fsum(hours * capacity_kw), 0) / 1000 AS unavailable_mwh
+SELECT strftime(date, '%Y-%m') AS month, asset_type, cause, count(hours) AS asset_days,
+       coalesce(fsum(hours), 0) AS downtime_hours, coalesce(fsum(hours * capacity_kw), 0) / 1000 AS unavailable_mwh,
+       count(*) - count(hours) AS unreported_days, 24 * unreported_days AS unreported_hours
 FROM explained
-WHERE hours > 0
-GROUP BY ALL
+WHERE hours IS DISTINCT FROM 0
+GROUP BY 1, 2, 3

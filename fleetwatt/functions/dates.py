@@ -1,6 +1,9 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +19,17 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def in_months(first_days: Iterable[date | None]) -> Column:
+    """Condition: ``date`` lies in one of these months, where None stands for no date. It reaches a Parquet scan."""
+    day, first_days = F.col("date"), set(first_days)
+    starts = first_days - {None}
+    ends = {(first + timedelta(days=31)).replace(day=1) for first in starts}
+    # Consecutive months make one range.
+    ranges = zip(sorted(starts - ends), sorted(ends - starts), strict=True)
+    undated = day.isNull() if None in first_days else F.lit(False)
+    return reduce(or_, ((day >= start) & (day < end) for start, end in ranges), undated)
+
+
 def arrival_day() -> Column:
     """The calendar day of ``received_at``."""
     return F.col("received_at").cast("date")

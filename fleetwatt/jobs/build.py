@@ -1,5 +1,6 @@
 """The build job: from raw inputs to the four warehouse tables and their CSV copies."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +20,23 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
 
     Returns each table's rows as counted in the stored table and in its CSV.
     """
-    warehouse = load_tables(Fleet(spark, input_dir), warehouse_dir)
+    source = Fleet(spark, input_dir)
 
-    def export(table: Table) -> tuple[str, DataFrame]:
-        stored, path = warehouse.read(table), f"{warehouse_dir}/csv/{table.name}.csv"
+    def export(table: Table, stored: DataFrame) -> DataFrame:
+        path = f"{warehouse_dir}/csv/{table.name}.csv"
         write_csv(stored, path)
-        return table.name, side_by_side(
+        return side_by_side(
             stored.agg(F.count("*").alias("table_rows")),
             read_export(spark, path, table.schema).agg(F.count("*").alias("csv_rows")),
         )
 
-    counts = run_together(spark, *(partial(export, table) for table in WAREHOUSE_TABLES))
-    return stack_named(dict(counts), "table_name")
+    return stack_named(_store_all(source, Fleet(spark, warehouse_dir), export), "table_name")
 
 
 def load_tables(source: Fleet, warehouse_dir: str) -> Fleet:
     """Store every input row under its declared type, and the monthly metrics derived from them."""
     warehouse = Fleet(source.spark, warehouse_dir)
-    source.require_separate_from(warehouse)
-    source.validate(*INPUT_TABLES)
-
-    copies = (partial(warehouse.write, table, source.read(table)) for table in INPUT_TABLES)
-    with Progress(source.spark, warehouse_dir, "warehouse").replacing():
-        run_together(source.spark, *copies)
-        store_metrics(warehouse, warehouse)
+    _store_all(source, warehouse, lambda _, stored: stored)
     return warehouse
 
 
@@ -55,3 +49,20 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Fleet:
     """The warehouse, provided that its last build or refresh ran to the end."""
     Progress(spark, warehouse_dir, "warehouse").require_complete()
     return Fleet(spark, warehouse_dir)
+
+
+def _store_all(
+    source: Fleet, warehouse: Fleet, finish: Callable[[Table, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Store and ``finish`` the four tables side by side. The warehouse counts as built only once all are done."""
+    source.require_separate_from(warehouse)
+    source.validate(*INPUT_TABLES)
+    # The input files are listed once, so the metrics agree with the stored feeds even while those grow.
+    inputs = [source.read(table) for table in INPUT_TABLES]
+    contents = zip(WAREHOUSE_TABLES, [*inputs, monthly_asset_metrics(*inputs)], strict=True)
+
+    def store(table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
+        return table.name, finish(table, warehouse.write(table, rows))
+
+    with Progress(source.spark, warehouse.folder, "warehouse").replacing():
+        return dict(run_together(source.spark, *(partial(store, *content) for content in contents)))

@@ -1,13 +1,14 @@
 """Monthly metrics that follow late and corrected rows without being rebuilt."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.functions.dates import month_label, month_start
+from fleetwatt.functions.dates import in_months, month_label, month_start
+from fleetwatt.functions.membership import might_be_among
 from fleetwatt.jobs.merging import CurrentJobs, CurrentReadings
-from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import ASSET_MONTH, monthly_asset_metrics, placed
 from fleetwatt.session import run_together
@@ -67,17 +68,20 @@ class IncrementalMetrics:
         if not months:
             return
 
+        # The ranges of dates reach the Parquet scan, which skips the files of other months.
+        in_reach = in_months(date.fromisoformat(f"{month}-01") for month in months)
+        might_be_stale = might_be_among(stale, _STALE_KEY, sum(months.values()))
+
         def in_stale_months(table: StoredTable, *measures: str) -> DataFrame:
-            # The range of dates reaches the Parquet scan, which can skip the files of older months.
-            span = F.col("date").between(F.lit(min(months)).cast("date"), F.last_day(F.lit(max(months))))
-            rows = table.read().where(span).withColumn("first_day", month_start("date"))
-            return lookup(rows.select(*_STALE_KEY, "date", *measures), stale.drop("month"), _STALE_KEY, "left_semi")
+            rows = table.read().where(in_reach).withColumn("first_day", month_start("date"))
+            return rows.where(might_be_stale).select("asset_id", "date", *measures)
 
+        # The filter passes whole asset-months, so the few that are not stale can be dropped once they are summed.
         fresh = monthly_asset_metrics(
             register,
             in_stale_months(self.readings, "efficiency", "output_kw", "uptime_hours"),
             in_stale_months(self.jobs, "cost_cad", "duration_hours"),
-        )
+        ).join(stale, ASSET_MONTH, "left_semi")
         untouched = self.metrics.read(months).join(stale, ASSET_MONTH, "left_anti")
         self.metrics.replace(untouched.unionByName(fresh), months)
 

@@ -1,21 +1,38 @@
 """Loads that store good rows and set bad ones aside, and the CSV handover of the maintenance history."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatt.functions.dates import moment, month_label
+from fleetwatt.functions.dates import in_months, moment, month_label, month_start
 from fleetwatt.operators.csv_lines import OK, field_names, is_ok, parse_lines, rejected_lines
+from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.screening import screen_readings
-from fleetwatt.session import cached
-from fleetwatt.sources.csv_files import read_export, write_csv
+from fleetwatt.session import cached, run_together
+from fleetwatt.sources.csv_files import read_export, read_lines, write_csv
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import LOGS, READINGS, TEXT, Table
+from fleetwatt.sources.layouts import UNDATED, month_of_date
+from fleetwatt.sources.schemas import LOGS, READINGS, Table
+from fleetwatt.sources.scratch import materialize, release
 from fleetwatt.sources.stored import overwrite
 
 
+def load_csv_files(output: Fleet, files: Mapping[str, Sequence[str]]) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Load CSV files or folders of ``sensor_readings`` and ``maintenance_logs``, given by the table's name.
+
+    Each table in ``output`` is replaced by one typed row per id, with the ``n_lines`` that said so. Lines that
+    cannot be read, and all lines of an id on which they disagree (``conflict``), replace its ``quarantine``, with
+    their file and text. Returns each table's stored rows and its quarantine.
+    """
+    tables = {table.name: table for table in (READINGS, LOGS)}
+    loads = (partial(_load_files, output, tables[name], paths) for name, paths in files.items())
+    return dict(zip(files, run_together(output.spark, *loads), strict=True))
+
+
 def load_csv_lines(lines: DataFrame, table: Table, output_dir: str) -> DataFrame:
     """Store valid lines as typed rows in ``accepted``, and the others with their text in ``quarantine``.
 
@@ -58,7 +75,7 @@ class ReadingsByMonth:
         self.path = f"{output_dir}/readings_by_month"
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(READINGS.schema.add("month", TEXT)).parquet(self.path)
+        return self.spark.read.schema(READINGS.stored_schema).parquet(self.path)
 
     def load(self, readings: DataFrame) -> None:
         """Replace the whole table."""
@@ -69,11 +86,10 @@ class ReadingsByMonth:
 
         Returns those months. The rows come from the feed alone, so a stopped reload can simply be rerun.
         """
-        rows = _with_month(feed)
-        arrivals = rows.where(F.col("received_at") >= moment(since))
-        months = sorted(row.month for row in arrivals.select("month").distinct().collect())
-        self._write(rows.where(F.col("month").isin(months)), "dynamic")
-        return months
+        arrivals = feed.where(F.col("received_at") >= moment(since))
+        months = [first_day for (first_day,) in arrivals.select(month_start("date")).distinct().collect()]
+        self._write(_with_month(feed.where(in_months(months))), "dynamic")
+        return sorted(first_day.isoformat()[:7] if first_day else UNDATED for first_day in months)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.hint("rebalance", "month").write.option("partitionOverwriteMode", overwrite_mode)
@@ -81,4 +97,27 @@ class ReadingsByMonth:
 
 
 def _with_month(readings: DataFrame) -> DataFrame:
-    return READINGS.conform(readings).withColumn("month", F.coalesce(month_label("date"), F.lit("undated")))
+    return READINGS.conform(readings).withColumn("month", month_of_date())
+
+
+def _load_files(output: Fleet, table: Table, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    key, *values = field_names(table)
+    parsed = materialize(parse_lines(read_lines(output.spark, paths), table))
+    by_id = materialize(
+        parsed.where(is_ok())
+        .groupBy(key)
+        .agg(
+            F.min(F.struct(*values)).alias("least"),
+            (F.min(F.struct(*values)) == F.max(F.struct(*values))).alias("agree"),
+            F.max("received_at").alias("received_at"),
+            F.count("*").alias("n_lines"),
+        )
+    )
+    agreed = by_id.where("agree").select(key, "least.*", "received_at", "n_lines")
+    lines = parsed.select("file_name", "line", "status", key)
+    conflicting = lookup(lines.where(is_ok()), materialize(by_id.where("NOT agree").select(key)), [key], "left_semi")
+    rejected = stack([lines.where(~is_ok()), conflicting.withColumn("status", F.lit("conflict"))])
+    loaded = overwrite(agreed, f"{output.folder}/{table.name}.parquet")
+    quarantine = overwrite(rejected, f"{output.folder}/quarantine/{table.name}")
+    release(parsed, by_id)
+    return loaded, quarantine

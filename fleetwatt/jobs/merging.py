@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetwatt.functions.dates import arrival_day, moment, month_start
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.filesystem import Folder
-from fleetwatt.sources.layouts import month_in_id, serial_block
+from fleetwatt.sources.layouts import serial_block, week_in_id
 from fleetwatt.sources.schemas import LOGS, READINGS, nan_to_null
 from fleetwatt.sources.scratch import scratch_folder
 from fleetwatt.sources.stored import StoredTable
@@ -21,14 +21,14 @@ _JOB_DETAILS = [name for name in LOGS.columns if name not in ("log_id", "receive
 
 
 class CurrentReadings(StoredTable):
-    """The newest version of every reading. A delivery rewrites only the months that its ids name."""
+    """The newest version of every reading. A delivery rewrites only the weeks that its ids name."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, month_in_id("reading_id"))
+        super().__init__(spark, path, week_in_id("reading_id"))
 
     def apply(self, delivery: DataFrame) -> None:
         rows = nan_to_null(READINGS.conform(delivery))
-        self.merge(rows, lambda stored, new: latest_versions(stored.unionByName(new), "reading_id"))
+        self.merge(rows, ["reading_id"], lambda stored, new: latest_versions(stored.unionByName(new), "reading_id"))
 
 
 class CurrentJobs(StoredTable):
@@ -46,7 +46,7 @@ class CurrentJobs(StoredTable):
             received.alias("last_received_at"),
             F.when(F.col("resolved"), received).alias("first_resolved_at"),
         )
-        self.merge(rows, _combine_jobs)
+        self.merge(rows, ["log_id"], _combine_jobs)
 
 
 def deliveries(feed: DataFrame, first_load_before: date) -> list[DataFrame]:
@@ -67,7 +67,7 @@ def _combine_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
         stored.unionByName(new)
         .groupBy("log_id")
         .agg(
-            F.max_by(F.struct(*_JOB_DETAILS), "last_received_at").alias("newest"),
+            F.max(F.struct("last_received_at", F.struct(*_JOB_DETAILS).alias("job")))["job"].alias("newest"),
             F.min("first_received_at").alias("first_received_at"),
             F.max("last_received_at").alias("last_received_at"),
             F.min("first_resolved_at").alias("first_resolved_at"),

@@ -1,5 +1,7 @@
 """CSV folders that other tools can open, and that read back without loss."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,16 +40,27 @@ def read_export(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.csv(path, schema=schema, mode="FAILFAST")
 
 
-def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_foreign_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """Read a CSV file or folder from another tool as text columns, whatever its line ends.
 
-    Rows that do not say when they were received take the modification time of their file.
+    Rows that do not say when they were received take the modification time of their file. A file is
+    split over many tasks, unless ``multi_line`` allows its fields to hold line breaks.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path, mode="FAILFAST")
-    if "received_at" in rows.columns:
-        return rows
-    local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return rows.withColumn("received_at", F.convert_timezone(None, F.lit("UTC"), local_time))
+    rows = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path, mode="FAILFAST")
+    return rows if "received_at" in rows.columns else rows.withColumn("received_at", _modified_at())
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of text files or folders with its ``file_name`` and ``received_at``. Large files are split."""
+    return spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+        _modified_at().alias("received_at"),
+    )
+
+
+def _modified_at() -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
 
 
 def _as_field(name: str, data_type: str) -> Column:

@@ -1,6 +1,7 @@
 """Listings and small progress notes on any file system that Spark can reach."""
 
 import json
+from collections import deque
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: deque[str] = deque()
 
     @property
     def uri(self) -> str:
@@ -49,6 +51,12 @@ class Folder:
             stream.close()
         if self.contains(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self._published.append(name)
+
+    def retract_all_but(self, count: int) -> None:
+        """Remove the files that this very object has published, except for the last few."""
+        while len(self._published) > count:
+            self._fs.delete(self._child(self._published.popleft()), False)
 
     def create_temporary(self, name: str) -> str:
         """Make a new subfolder that lasts as long as this Spark application, and return its path."""
@@ -68,7 +76,12 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON notes in which one job at a time records what it has finished."""
+    """Numbered JSON notes in which one job at a time records what it has finished.
+
+    A job that runs for long, such as a stream, clears away its own older notes as it goes.
+    """
+
+    KEPT_NOTES = 4
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
@@ -85,5 +98,9 @@ class Journal:
     def append(self, note: dict, after: dict) -> dict:
         """Add the note that follows ``after`` and return it. Fails if another job got there first."""
         note = {**note, "number": after.get("number", 0) + 1}
-        self._folder.publish_text(f"{note['number']:012d}.json", json.dumps(note))
+        name = f"{note['number']:012d}.json"
+        if any(newest > name for newest in self._folder.names("*.json", last=1)):
+            raise FileExistsError(f"{self._folder.path} was written by another job")
+        self._folder.publish_text(name, json.dumps(note))
+        self._folder.retract_all_but(self.KEPT_NOTES)
         return note

@@ -1,14 +1,18 @@
 """A folder of fleet tables."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatt.domain import SOLAR_ARRAY, SUBSTATION, WIND_TURBINE
 from fleetwatt.errors import UnusableLocation
+from fleetwatt.functions.dates import moment
 from fleetwatt.sources import schemas
 from fleetwatt.sources.csv_files import read_foreign_csv
 from fleetwatt.sources.filesystem import Folder
+from fleetwatt.sources.layouts import month_of_date
 from fleetwatt.sources.schemas import Table, nan_to_null
 
 
@@ -16,11 +20,15 @@ from fleetwatt.sources.schemas import Table, nan_to_null
 class Fleet:
     """Tables stored in ``folder`` as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder.
 
-    Raw inputs and a built warehouse share this layout, so every query runs on either.
+    Raw inputs and a built warehouse share this layout, so every query runs on either. The readings and
+    logs can be limited to those dated from ``start`` to ``end``, and to those ``received_before`` a day.
     """
 
     spark: SparkSession
     folder: str
+    start: date | None = None
+    end: date | None = None
+    received_before: date | None = None
 
     @property
     def assets(self) -> DataFrame:
@@ -54,17 +62,26 @@ class Fleet:
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema. NaN is left in place, so filters reach the scan."""
+        rows = self.read_with_partitions(table)
+        return rows.drop("month") if table.by_month and "month" not in table.types else rows
+
+    def read_with_partitions(self, table: Table) -> DataFrame:
+        """Like ``read``, but with the ``month`` that the table may be stored by, on which filters skip folders."""
         path = self.locate(table)
         if path.endswith(".csv"):
-            return table.conform(read_foreign_csv(self.spark, path))
-        return self.spark.read.schema(table.schema).parquet(path)
+            rows = table.conform(read_foreign_csv(self.spark, path, table.free_text))
+        else:
+            rows = self.spark.read.schema(table.schema).parquet(path)
+        if "month" in table.types:
+            return rows.select(table.columns)
+        return self._limited(rows) if "date" in table.types else rows
 
     def validate(self, *tables: Table) -> None:
         """Refuse tables that lack a declared column, which ``read`` would fill with nulls in Parquet."""
         for table in tables:
-            path = self.locate(table)
-            stored = self.read(table) if path.endswith(".csv") else self.spark.read.parquet(path)
-            table.require_columns(stored.columns)
+            path, rows = self.locate(table), self.read(table)
+            if path.endswith(".parquet") and rows.inputFiles():
+                table.require_columns(self.spark.read.parquet(path).columns)
 
     def require_separate_from(self, output: "Fleet") -> None:
         """Refuse an output folder that is this one, since writing there would wipe the inputs."""
@@ -73,9 +90,21 @@ class Fleet:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows``, typed as declared and with NaN as null. Returns the stored rows."""
-        nan_to_null(table.conform(rows)).write.parquet(f"{self.folder}/{table.name}.parquet", mode="overwrite")
+        rows = nan_to_null(table.conform(rows))
+        if table.by_month and "month" not in table.types:
+            rows = rows.withColumn("month", month_of_date())
+        writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
+        writer.parquet(f"{self.folder}/{table.name}.parquet", partitionBy="month" if table.by_month else None)
         return self.read(table)
 
+    def _limited(self, rows: DataFrame) -> DataFrame:
+        if self.start or self.end:
+            first, last = self.start or date.min, self.end or date.max
+            rows = rows.where(f"date BETWEEN DATE '{first}' AND DATE '{last}'")
+            if "month" in rows.columns:
+                rows = rows.where(F.col("month").between(first.isoformat()[:7], last.isoformat()[:7]))
+        return rows.where(F.col("received_at") < moment(self.received_before)) if self.received_before else rows
+
     def _find(self, table: Table) -> str | None:
         names = (f"{table.name}.parquet", f"{table.name}.csv")
         return next(filter(Folder(self.spark, self.folder).contains, names), None)

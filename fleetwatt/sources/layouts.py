@@ -1,17 +1,34 @@
-"""Ways to partition a table that is merged by id.
+"""Ways to partition stored tables.
 
-Every version of an id has to land in one partition, so the partition can depend on nothing but the
-id. A hash would do, but then each delivery would rewrite the whole table. These layouts keep recent
-ids together instead. Ids of an unexpected form share one partition, which costs speed only.
+In a table that is merged by id, every version of an id has to land in one partition, so the partition
+can depend on nothing but the id. A hash would do, but then each delivery would rewrite the whole
+table. These layouts keep recent ids together instead, and hash only ids of an unexpected form.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNDATED = "undated"
 
-def month_in_id(id_column: str) -> Column:
-    """The ``yyyyMM`` of the day that an id such as ``WTG-007-20230131`` was issued for."""
-    return F.regexp_extract(id_column, r"\d-(20\d\d(?:0[1-9]|1[0-2]))\d\d(?:-|$)", 1)
+# The partitions that ids of an unexpected form are dealt into.
+ODD_ID_PARTITIONS = 16
+
+
+def month_of_date() -> Column:
+    """The month of a row's ``date``, or ``undated``."""
+    return F.coalesce(F.substring(F.col("date").cast("string"), 1, 7), F.lit(UNDATED))
+
+
+def week_of(day: Column | str) -> Column:
+    """The Monday of the day's week."""
+    return F.trunc(day, "week").cast("string")
+
+
+def week_in_id(id_column: str) -> Column:
+    """The week of the day that an id such as ``WTG-007-20230131`` was issued for."""
+    digits = F.regexp_extract(id_column, r"\d-(20\d{6})(?:-|$)", 1)
+    day = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
+    return F.coalesce(week_of(day), _odd_lot(id_column))
 
 
 def serial_block(id_column: str) -> Column:
@@ -21,4 +38,8 @@ def serial_block(id_column: str) -> Column:
     rows has about 1,400 of them, and no table has more than 3,000.
     """
     serial = F.regexp_extract(id_column, r"(\d{1,18})$", 1).try_cast("bigint")
-    return F.floor(100 * F.log1p(serial / 1e6))
+    return F.coalesce(F.floor(100 * F.log1p(serial / 1e6)).cast("string"), _odd_lot(id_column))
+
+
+def _odd_lot(id_column: str) -> Column:
+    return F.concat(F.lit("odd"), F.crc32(id_column) % ODD_ID_PARTITIONS)

@@ -21,11 +21,17 @@ TIMESTAMP = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. ``required`` lists the columns that a valid row has a value in."""
+    """A named table. ``required`` lists the columns that a valid row has a value in.
+
+    A table that is stored ``by_month`` has a folder for each ``month``. One with ``free_text`` may have line
+    breaks within its fields.
+    """
 
     name: str
     types: dict[str, T.DataType]
     required: tuple[str, ...]
+    by_month: bool = False
+    free_text: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -39,6 +45,11 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, data_type) for name, data_type in self.types.items()])
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The schema with the partition column, where that is not a declared one."""
+        return self.schema.add("month", TEXT) if self.by_month and "month" not in self.types else self.schema
+
     def require_columns(self, present: Iterable[str]) -> None:
         """Refuse an input that lacks a declared column."""
         missing = self.types.keys() - set(present)
@@ -94,6 +105,7 @@ READINGS = Table(
         "received_at": TIMESTAMP,
     },
     required=("reading_id", "asset_id", "date"),
+    by_month=True,
 )
 
 LOGS = Table(
@@ -111,6 +123,7 @@ LOGS = Table(
         "received_at": TIMESTAMP,
     },
     required=("log_id", "asset_id", "date"),
+    free_text=True,
 )
 
 METRICS = Table(
@@ -132,6 +145,7 @@ METRICS = Table(
         "capacity_factor_pct": DOUBLE,
     },
     required=("asset_id", "month"),
+    by_month=True,
 )
 
 INPUT_TABLES = (ASSETS, READINGS, LOGS)

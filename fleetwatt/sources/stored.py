@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetwatt.functions.membership import might_be_among
 from fleetwatt.sources.filesystem import Folder, Journal
 
 _PARTITION = "part"
+_BATCH = "last_batch"
 
 # A task that writes to no more partitions than this still makes files of a good size without a shuffle.
 _FEW_PARTITIONS = 8
@@ -27,30 +29,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
-class _PartitionedTable:
-    """``partition`` maps a row to its partition, and should take at most a few thousand values."""
-
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
-        self.spark = spark
-        self.path = path
-        name = F.lit("all") if partition is None else partition.cast("string")
-        self._partition = F.when(name != "", name).otherwise("other")
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
-
-    def _laid_out(self, rows: DataFrame, gather: bool = True) -> DataFrame:
-        """Gathering puts each partition into few files, and splits a large one over many tasks."""
-        marked = rows.withColumn(_PARTITION, self._partition)
-        return marked.hint("rebalance", _PARTITION) if gather else marked
-
-    def _partition_folders(self, path: str) -> dict[str, str]:
-        names = Folder(self.spark, path).names(f"{_PARTITION}=*")
-        return {unquote(name.removeprefix(f"{_PARTITION}=")): name for name in names}
-
-
-class StoredTable(_PartitionedTable):
+class StoredTable:
     """A table of which an update rewrites only the partitions it touches.
 
     Overwriting partitions in place drops the old files before the new ones are moved in, so a job
@@ -58,11 +37,14 @@ class StoredTable(_PartitionedTable):
     then says where each partition lives. A subfolder is reused once the last two notes have no use
     for it, which gives a running reader time to finish.
 
-    One job at a time may write a table. Readers need not know its ``partition``.
+    One job at a time may write a table. ``partition`` maps a row to its partition, and should take at
+    most a few thousand values. Readers need not know it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
-        super().__init__(spark, path, partition)
+        self.spark = spark
+        self.path = path
+        self._partition = _partition_name(partition)
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -72,6 +54,10 @@ class StoredTable(_PartitionedTable):
         """The partitions that hold rows."""
         return set(self._journal.latest().get("folders", {}))
 
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that ``rows`` belong to, each with its number of them."""
+        return dict(rows.groupBy(self._partition).count().collect())
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether an update has been made for this streaming micro-batch, or for a later one."""
         last = self._journal.latest().get("batch_id")
@@ -93,20 +79,62 @@ class StoredTable(_PartitionedTable):
     def matching(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The stored rows that share an id with ``rows``, in a table that is partitioned by that id."""
         ids = rows.select(id_column)
-        return self.read(self.partitions_of(ids)).join(ids.distinct(), id_column, "left_semi")
+        touched = self.partitions_of(ids)
+        near = self.read(touched).where(might_be_among(ids, [id_column], sum(touched.values())))
+        return near.join(ids.distinct(), id_column, "left_semi")
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Make ``rows`` the contents of the given partitions, or of the whole table, in one step."""
+        self._commit(self._gathered(rows, partitions), partitions, batch_id)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        key: list[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+        reach: Collection[str] = (),
+    ) -> None:
+        """Replace the stored rows that share a ``key`` with ``rows`` by ``combine(stored, rows)``.
+
+        They are looked for in the partitions of ``rows``, and in those of ``reach``. ``combine`` also gets a few
+        rows of other keys, and must leave them as they are. The rest of those partitions is copied without a
+        shuffle. ``rows`` is read several times, so cache it if it is costly. A micro-batch that is offered again
+        under the same ``batch_id`` is skipped.
+        """
+        if not self.exists():
+            self.replace(combine(no_rows(self.spark, rows.schema), rows), batch_id=batch_id)
+        elif (batch_id is None or not self.has_batch(batch_id)) and (counts := self.partitions_of(rows)):
+            touched = {*counts, *reach}
+            stored, contested = self.read(touched), might_be_among(rows, key, sum(counts.values()))
+            settled = self._gathered(combine(stored.where(contested), rows), touched)
+            copied = stored.where(~contested).withColumn(_PARTITION, self._partition)
+            self._commit(settled.unionByName(copied), touched, batch_id)
+
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
+        """Insert ``rows``, which are unique by ``key``, in place of stored rows with the same key."""
+        self.merge(rows, key, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        current = self._journal.latest()
+        self._journal.append({**current, "folders": {}}, after=current)
+
+    def _gathered(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+        """Gathering puts each partition into few files, and splits a large one over many tasks."""
+        marked = rows.withColumn(_PARTITION, self._partition)
+        return marked if partitions and len(partitions) <= _FEW_PARTITIONS else marked.hint("rebalance", _PARTITION)
+
+    def _commit(self, marked: DataFrame, partitions: Collection[str] | None, batch_id: int | None) -> None:
         notes = self._journal.recent(2)
         current = notes[0] if notes else {}
         in_use = {folder.split("/")[0] for note in notes for folder in note["folders"].values()}
         spare = next(name for number in itertools.count() if (name := f"files-{number}") not in in_use)
-
-        is_narrow = bool(partitions) and len(partitions) <= _FEW_PARTITIONS
-        writer = self._laid_out(rows, gather=not is_narrow).write.option("partitionOverwriteMode", "static")
+        writer = marked.write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
 
-        written = self._partition_folders(f"{self.path}/{spare}")
+        folders = Folder(self.spark, f"{self.path}/{spare}").names(f"{_PARTITION}=*")
+        written = {unquote(folder.removeprefix(f"{_PARTITION}=")): f"{spare}/{folder}" for folder in folders}
         kept = {
             name: folder
             for name, folder in current.get("folders", {}).items()
@@ -115,58 +143,48 @@ class StoredTable(_PartitionedTable):
         if strays := kept.keys() & written.keys():
             raise ValueError(f"rows belong to partitions that are not being replaced: {sorted(strays)}")
         note = {
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | {name: f"{spare}/{folder}" for name, folder in written.items()},
+            "schema": marked.drop(_PARTITION).schema.jsonValue(),
+            "folders": kept | written,
             "batch_id": current.get("batch_id") if batch_id is None else batch_id,
         }
         self._journal.append(note, after=current)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine(their stored rows, rows)``.
 
-        ``rows`` is read twice, so cache it if it is costly. A micro-batch that is offered again under
-        the same ``batch_id`` is skipped.
-        """
-        if not self.exists():
-            self.replace(combine(no_rows(self.spark, rows.schema), rows), batch_id=batch_id)
-        elif (batch_id is None or not self.has_batch(batch_id)) and (touched := self.partitions_of(rows)):
-            self.replace(combine(self.read(touched), rows), touched, batch_id)
+class BatchLog:
+    """An append-only table that takes each micro-batch once.
 
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert ``rows``, which are unique by ``key``, in place of stored rows with the same key."""
-        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+    A batch adds folders of its own. Every ``merge_every`` batches these are merged into one set, and so are that
+    many such sets. A long-running stream thus leaves few folders, and no batch rewrites more than recent rows.
+    """
 
-    def clear(self) -> None:
-        """Leave the table without rows."""
-        current = self._journal.latest()
-        self._journal.append({**current, "folders": {}}, after=current)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None, merge_every: int = 32
+    ):
+        self.schema = schema
+        self._partition = _partition_name(partition)
+        self._table = StoredTable(spark, path, F.concat_ws("_", self._partition, _BATCH))
+        self._spans = (1, merge_every, merge_every**2)
 
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._partition).count().collect())
 
-class BatchLog(_PartitionedTable):
-    """An append-only table. Each micro-batch has its own folders, which a replay of it overwrites."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if self._table.has_batch(batch_id):
+            return
+        span = max(span for span in self._spans if (batch_id + 1) % span == 0)
+        merged = {name for name in self._table.partitions() if int(name.rpartition("_")[2]) > batch_id - span}
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if merged:
+            rows = rows.union(self._table.read(merged).drop(_BATCH))
+        self._table.replace(rows.withColumn(_BATCH, F.lit(str(batch_id))), merged, batch_id)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None):
-        super().__init__(spark, path, partition)
-        self.schema = schema
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        stored = self._table.partitions()
+        names = stored if partitions is None else {name for name in stored if name.rpartition("_")[0] in partitions}
+        return self._table.read(names).drop(_BATCH) if names else no_rows(self._table.spark, self.schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        tagged = self._laid_out(rows.select(*self.schema.names)).withColumn("batch_id", F.lit(batch_id))
-        writer = tagged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[_PARTITION, "batch_id"])
 
-    def read(self, partitions: Collection[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all, optionally only those of earlier batches."""
-        paths = [
-            f"{self.path}/{folder}"
-            for name, folder in self._partition_folders(self.path).items()
-            if partitions is None or name in partitions
-        ]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema.toDDL()}, batch_id BIGINT").option("basePath", self.path)
-        rows = reader.parquet(*paths)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.select(*self.schema.names)
+def _partition_name(partition: Column | None) -> Column:
+    name = F.lit("all") if partition is None else partition.cast("string")
+    return F.when(name != "", name).otherwise("other")

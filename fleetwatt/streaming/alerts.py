@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 
 from fleetwatt.domain import DEFAULT_LIMITS, AlarmLimits
 from fleetwatt.functions.dates import arrival_day, month_label
+from fleetwatt.functions.membership import might_be_among
 from fleetwatt.functions.risk import is_anomalous
 from fleetwatt.operators.anomalies import risk_levels
 from fleetwatt.operators.episodes import merge_incidents, single_day_incidents
 from fleetwatt.operators.joins import with_asset
 from fleetwatt.session import cached
+from fleetwatt.sources.layouts import week_of
 from fleetwatt.sources.stored import BatchLog, StoredTable
 from fleetwatt.streaming.feeds import start_batches
 
@@ -44,13 +46,15 @@ def start_anomaly_alerts(
     """Append one alert for each version of a registered asset's reading that is over a limit.
 
     A repeat has the arrival time of its original, so it is looked for only among the stored alerts
-    of that month. That needs no state, however late the repeat comes.
+    of that week, and only those that might have its id are shuffled. That needs no state, however late
+    the repeat comes.
     """
     log = _alert_log(readings.sparkSession, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            raised = log.read(log.partitions_of(arrived), before_batch=batch_id)
+            weeks = log.partitions_of(arrived)
+            raised = log.read(weeks).where(might_be_among(arrived, ["reading_id"], sum(weeks.values())))
             fresh = arrived.join(raised, ["reading_id", "received_at"], "left_anti")
             log.append(with_asset(fresh, assets, "asset_type", "region"), batch_id)
 
@@ -63,21 +67,21 @@ def start_fault_sessions(
     """Keep each asset's anomalies grouped into incidents. A late reading may join two into one."""
     table = _incident_table(readings.sparkSession, output_dir)
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_incidents(stored.unionByName(new), INCIDENT_GAP_DAYS)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
         with cached(single_day_incidents(batch, limits)) as days:
             # An incident that ended before the batch's reach cannot change, so its month is not read.
             reach = days.agg(month_label(F.date_sub(F.min("start_date"), INCIDENT_GAP_DAYS))).first()[0]
             months = {month for month in table.partitions() if reach and month >= reach}
-            incidents = table.read(months).unionByName(days) if months else days
-            table.replace(merge_incidents(incidents, INCIDENT_GAP_DAYS), months, batch_id)
+            table.merge(days, ["asset_id"], combine, batch_id, reach=months)
 
     return start_batches(readings.where(is_anomalous(limits)), apply, output_dir, every)
 
 
 def _alert_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/alerts", StructType.fromDDL(_ALERT_COLUMNS), month_label(arrival_day()))
+    return BatchLog(spark, f"{output_dir}/alerts", StructType.fromDDL(_ALERT_COLUMNS), week_of(arrival_day()))
 
 
 def _incident_table(spark: SparkSession, output_dir: str) -> StoredTable:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetwatt.functions.membership import might_be_among
 from fleetwatt.operators.csv_lines import is_ok, parse_lines, rejected_lines
-from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.versions import pick_one
 from fleetwatt.session import cached
-from fleetwatt.sources.layouts import month_in_id
+from fleetwatt.sources.layouts import week_in_id
 from fleetwatt.sources.schemas import BIGINT, READING_LINES, READINGS, TEXT, TIMESTAMP
 from fleetwatt.sources.stored import BatchLog, StoredTable
 from fleetwatt.streaming.feeds import start_batches
@@ -56,18 +56,20 @@ def start_logger_backfill(
 def _add_missing(table: StoredTable, offered: DataFrame) -> None:
     touched = table.partitions_of(offered)
     feed_ids = table.read({_FEED + name.removeprefix(_LOGGER) for name in touched}).select("reading_id")
-    # The feed is far larger than a batch, so it is matched against the batch's ids and not the other way.
-    delivered = lookup(feed_ids, offered.select("reading_id").distinct(), ["reading_id"], "left_semi").distinct()
+    # The feed is far larger than a batch, so only those of its ids that the batch might hold are shuffled.
+    delivered = feed_ids.where(might_be_among(offered, ["reading_id"], sum(touched.values()))).distinct()
 
-    added = table.read(touched)
-    first_lines = pick_one(added.union(offered.select(*added.columns)), ["reading_id"], -F.col("line_id"))
-    table.replace(first_lines.join(delivered, "reading_id", "left_anti"), touched)
+    def first_lines(added: DataFrame, new: DataFrame) -> DataFrame:
+        lines = pick_one(added.union(new.select(*added.columns)), ["reading_id"], -F.col("line_id"))
+        return lines.join(delivered, "reading_id", "left_anti")
+
+    table.merge(offered, ["reading_id"], first_lines)
 
 
 def _readings_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """Feed rows and added rows lie in separate partitions, so the feed's files are never rewritten."""
     origin = F.when(F.col("line_id").isNull(), _FEED).otherwise(_LOGGER)
-    return StoredTable(spark, f"{output_dir}/readings", F.concat(origin, month_in_id("reading_id")))
+    return StoredTable(spark, f"{output_dir}/readings", F.concat(origin, week_in_id("reading_id")))
 
 
 def _quarantine(spark: SparkSession, output_dir: str) -> BatchLog:

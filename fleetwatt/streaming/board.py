@@ -46,7 +46,7 @@ def start_asset_state(
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(_newest(batch).join(assets, "asset_id", "left_semi")) as changed:
-            board.merge(changed, lambda stored, new: _newest(stored.unionByName(new)))
+            board.merge(changed, ["asset_id"], lambda stored, new: _newest(stored.unionByName(new)))
 
     return start_batches(candidates, apply, output_dir, every)
 

@@ -23,7 +23,7 @@ def watch(spark: SparkSession, path: str, table: Table, files_per_batch: int | N
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(table.columns)
 
 
 def replay(fleet: Fleet, table: Table, batches: int = 3) -> DataFrame:

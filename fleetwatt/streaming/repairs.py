@@ -2,7 +2,8 @@
 
 A stream-to-stream join would hold both sides in its state for ever, since either may be arbitrarily
 late, and would send a busy asset's day to one task. Here past events lie in a table by month. A batch
-reads only the months around its own days, and joins them in a way that spreads a busy asset.
+reads only the months around its own days, keeps the events of its own assets, and joins them in a way
+that spreads a busy asset.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from fleetwatt.domain import DEFAULT_LIMITS, AlarmLimits
 from fleetwatt.functions.dates import month_label
+from fleetwatt.functions.membership import might_be_among
 from fleetwatt.functions.risk import is_high_risk
 from fleetwatt.functions.work import is_repair
 from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import ASSET_DAY, placed
 from fleetwatt.session import cached
+from fleetwatt.sources.scratch import materialize, release
 from fleetwatt.sources.stored import BatchLog
 from fleetwatt.streaming.feeds import start_batches
 
@@ -45,11 +48,13 @@ def start_alert_repairs(
     days_in_reach = F.explode(F.sequence(F.date_sub("date", LEAD_DAYS), F.date_add("date", LEAD_DAYS)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct())
         months = event_log.partitions_of(batch.select("date").distinct().select(days_in_reach.alias("date")))
-        seen = event_log.read(months, before_batch=batch_id)
-        with cached(batch.distinct().subtract(seen)) as fresh:
+        seen = materialize(event_log.read(months).where(might_be_among(batch, ["asset_id"])))
+        with cached(batch.subtract(seen)) as fresh:
             link_log.append(_links(fresh, seen.union(fresh)).union(_links(seen, fresh)), batch_id)
             event_log.append(fresh, batch_id)
+        release(batch, seen)
 
     return start_batches(stack([alerts, repairs]), apply, output_dir, every)
 

@@ -69,7 +69,7 @@ def start_maintenance_monthly(logs: DataFrame, output_dir: str, every: str | Non
         after = latest_versions(before.unionByName(arrived), "log_id")
         # The totals go first. If the batch is replayed they skip it, and the jobs take it again unharmed.
         with cached(_contributions(after, +1).union(_contributions(before, -1))) as changes:
-            totals.merge(changes, _add_job_totals, batch_id)
+            totals.merge(changes, ASSET_MONTH, _add_job_totals, batch_id)
         jobs.apply(batch)
 
     return start_batches(logs, apply, output_dir, every)
@@ -113,7 +113,7 @@ def start_regional_windows(
             .select("region", starts.alias("window_start"), *conditions)
         )
         with cached(counts):
-            windows.merge(counts, add_counts, batch_id)
+            windows.merge(counts, ["window_start"], add_counts, batch_id)
 
     return start_batches(placed(readings), apply, output_dir, every)
 

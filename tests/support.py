@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetwatt.sources.schemas import RAW_TABLES, Table
+from fleetwatt.streaming.feeds import watch
 
 NAN = float("nan")
 
+# The DuckDB types that Spark knows by another name.
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def day(text: str | None) -> date | None:
     return text and date.fromisoformat(text)
@@ -59,13 +63,14 @@ def write_fleet(folder: Path, **rows_by_table: list[dict]) -> str:
     return str(folder)
 
 
-def run_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the input tables in ``data_dir``."""
+def run_duckdb(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their Spark types, and the rows, of a statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for table in RAW_TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def csv_text(folder: Path) -> str:
@@ -96,6 +101,24 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list, order
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+class Landing:
+    """Folders that tests drop feed files into, read one file per batch."""
+
+    def __init__(self, spark, folder: Path):
+        self.spark = spark
+        self.folder = folder
+
+    def drop(self, table: Table, rows: list[dict]) -> None:
+        folder = self.folder / table.name
+        folder.mkdir(parents=True, exist_ok=True)
+        draft = self.folder / "draft.parquet"
+        pq.write_table(as_arrow(table, rows), draft)
+        draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+    def stream(self, table: Table):
+        return watch(self.spark, str(self.folder / table.name), table, files_per_batch=1)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import DateTimeException
 
 from fleetwatt import Fleet
-from fleetwatt.jobs.loading import hand_over_logs, load_csv_lines
+from fleetwatt.jobs.loading import hand_over_logs, load_csv_files, load_csv_lines
 from fleetwatt.operators.csv_lines import parse_lines
+from fleetwatt.operators.screening import screen_readings
+from fleetwatt.operators.versions import latest_versions
 from fleetwatt.session import using_settings
-from fleetwatt.sources.csv_files import write_csv
+from fleetwatt.sources.csv_files import read_lines, write_csv
 from fleetwatt.sources.schemas import ASSETS, LOG_LINES, LOGS, READING_LINES, READINGS
-from tests.support import NAN, assert_same_rows, csv_records, csv_text, day, frame, log, rows_of
+from tests.support import NAN, assert_same_rows, asset, csv_records, csv_text, day, frame, log, rows_of
 
 AWKWARD = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "🔑", "﻿", " ", "\x00", "NaN", "x"]
 
@@ -120,3 +122,38 @@ def test_a_bad_date_in_an_input_table_fails_the_read(spark, tmp_path):
     (tmp_path / f"{READINGS.name}.csv").write_text(",".join(READINGS.columns[:-1]) + "\nr,a,soon,1,1,1,1,1\n")
     with pytest.raises(DateTimeException):
         Fleet(spark, str(tmp_path)).readings.collect()
+
+
+def test_one_large_file_of_readings_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / f"{READINGS.name}.csv"
+    path.write_text("\n".join([",".join(READINGS.columns[:-1]), *(f"r{n},a,2023-01-01,1,,,," for n in range(5000))]))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        for rows, n_rows in ((Fleet(spark, str(tmp_path)).readings, 5000), (read_lines(spark, [str(path)]), 5001)):
+            assert rows.rdd.getNumPartitions() > 4
+            assert rows.count() == n_rows
+
+
+def test_files_load_as_one_row_per_id_with_bad_and_conflicting_lines_set_aside(spark, tmp_path):
+    (tmp_path / "sent").mkdir()
+    (tmp_path / "sent/a.csv").write_text('reading_id,x\r\n"open\r\nsame,a,2023-01-01,1,,,,\r\nodds,a,2023-01-01,1,,,,')
+    (tmp_path / "b.csv").write_text('"same",a,2023-01-01,1.0,NaN,,,,2023-01\nodds,a,2023-01-01,2,,,,\n')
+    output = Fleet(spark, f"{tmp_path}/output")
+    for _ in range(2):
+        stored = load_csv_files(output, {READINGS.name: [f"{tmp_path}/sent", f"{tmp_path}/b.csv"]})
+    loaded, quarantine = stored[READINGS.name]
+    assert rows_of(loaded, "reading_id", "output_kw", "n_lines") == [("same", 1.0, 2)]
+    assert rows_of(output.readings.where("received_at IS NOT NULL"), "reading_id") == [("same",)]
+    assert_same_rows(
+        quarantine.selectExpr("right(file_name, 5)", "left(line, 5)", "status"),
+        [("a.csv", '"open', "bad_shape"), ("a.csv", "odds,", "conflict"), ("b.csv", "odds,", "conflict")],
+    )
+
+
+@pytest.mark.parametrize("outputs", ["12", "21"])
+def test_two_versions_in_one_file_resolve_the_same_way_in_either_order(spark, tmp_path, outputs):
+    lines = [",".join(READINGS.columns[:-1]), *(f"r,a,2023-01-01,{output},,,," for output in outputs)]
+    (tmp_path / f"{READINGS.name}.csv").write_text("\n".join(lines))
+    readings = Fleet(spark, str(tmp_path)).readings
+    assert rows_of(latest_versions(readings, "reading_id"), "output_kw") == [(2.0,)]
+    screened = screen_readings(frame(spark, ASSETS, [asset("a")]), readings)
+    assert_same_rows(screened.select("output_kw", "reason"), [(1.0, "superseded"), (2.0, None)])

@@ -29,7 +29,7 @@ def test_deliveries_may_come_backwards_twice_and_be_stopped(spark, untidy_dir, t
     assert_same_rows(stored.read(), run_duckdb(untidy_dir, duckdb_sql(query))[1])
 
 
-def test_a_delivery_rewrites_only_the_months_of_its_ids(spark, tmp_path):
+def test_a_delivery_rewrites_only_the_weeks_of_its_ids(spark, tmp_path):
     stored = CurrentReadings(spark, str(tmp_path))
     stored.apply(frame(spark, READINGS, [reading("WTG-001", "2023-01-05"), reading("WTG-001", "2023-02-05")]))
     before = set(stored.read().inputFiles())

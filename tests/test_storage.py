@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetwatt.errors import UnusableLocation
 from fleetwatt.sources.filesystem import Journal
-from fleetwatt.sources.layouts import month_in_id, serial_block
-from fleetwatt.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root
+from fleetwatt.sources.layouts import serial_block, week_in_id
+from fleetwatt.sources.scratch import CHECKPOINT_SETTING, materialize, release, scratch_root
 from fleetwatt.sources.stored import BatchLog, StoredTable
 from tests.support import assert_same_rows, rows_of, stopping
 
@@ -55,7 +55,7 @@ def test_a_stopped_update_is_invisible_and_can_be_run_again(table, rows):
 
 def test_a_replayed_batch_is_not_added_twice(table, rows):
     for batch_id in (0, 0, 1, 1):
-        table.merge(rows(("a", 1)), lambda stored, new: stored.union(new), batch_id)
+        table.merge(rows(("a", 1)), ["shelf"], lambda stored, new: stored.union(new), batch_id)
     assert table.read({"a"}).count() == 3
 
 
@@ -84,22 +84,44 @@ def test_a_batch_log_forgets_a_failed_try(spark, tmp_path, rows):
     log = BatchLog(spark, str(tmp_path), rows().schema, F.col("shelf"))
     assert log.read().isEmpty()
     log.append(rows(("a", 1), ("b", 2)), 0)
-    log.append(rows(("a", 3)), 1)
-    assert rows_of(log.read({"a"}, before_batch=1)) == [("a", 1)]
-    log.append(rows(("a", 3), ("a", 4)), 1)
+    with stopping(Journal, "append"):
+        log.append(rows(("a", 3)), 1)
+    assert rows_of(log.read({"a"})) == [("a", 1)]
+    for _ in range(2):
+        log.append(rows(("a", 3), ("a", 4)), 1)
     assert_same_rows(log.read(), [("a", 1), ("b", 2), ("a", 3), ("a", 4)])
 
 
+def test_a_long_run_of_batches_leaves_few_folders_and_notes(spark, tmp_path, rows):
+    log = BatchLog(spark, str(tmp_path), rows().schema, merge_every=3)
+    for batch_id in range(13):
+        log.append(rows(("a", batch_id)), batch_id)
+    assert_same_rows(log.read(), [("a", batch_id) for batch_id in range(13)])
+    assert len({Path(name).parent for name in log.read().inputFiles()}) == 3
+    assert len(list(tmp_path.glob("files-*"))) <= 6
+    assert len(list(tmp_path.glob("_journal/*.json"))) == Journal.KEPT_NOTES
+
+
+def test_a_journal_never_removes_the_notes_of_an_earlier_run(spark, tmp_path):
+    stale = Journal(spark, str(tmp_path)).append({}, after={})
+    journal = Journal(spark, str(tmp_path))
+    for _ in range(10):
+        journal.append({}, after=journal.latest())
+    assert [note["number"] for note in journal.recent(99)] == [11, 10, 9, 8, 1]
+    with pytest.raises(FileExistsError):
+        journal.append({}, after=stale)
+
+
 @pytest.mark.parametrize(
     ("layout", "identifier", "partition"),
     [
-        (month_in_id, "WTG-007-20230131", "202301"),
-        (month_in_id, "WTG-20221101-20240229-17", "202402"),
-        (month_in_id, "unusual", ""),
-        (serial_block, "MNT-0042", 0),
-        (serial_block, "MNT-25000", 2),
-        (serial_block, "MNT-1000000000000", 1381),
-        (serial_block, "unusual", None),
+        (week_in_id, "WTG-007-20230131", "2023-01-30"),
+        (week_in_id, "WTG-20221101-20240229-17", "2024-02-26"),
+        (week_in_id, "WTG-007-20230231", "odd5"),
+        (serial_block, "MNT-0042", "0"),
+        (serial_block, "MNT-25000", "2"),
+        (serial_block, "MNT-1000000000000", "1381"),
+        (serial_block, "unusual", "odd11"),
     ],
 )
 def test_layouts(spark, layout, identifier, partition):
@@ -112,6 +134,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(scratch_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    stored = materialize(given)
+    release(given, stored)
+    assert given.count() == 3
+    assert not any(Path(path.removeprefix("file:")).exists() for path in stored.inputFiles())
+
+
 def session_on(master: str, conf: dict[str, str]) -> SimpleNamespace:
     chosen = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)

@@ -8,29 +8,11 @@ import pytest
 from fleetwatt import Fleet
 from fleetwatt.plans.index import duckdb_sql
 from fleetwatt.sources.filesystem import Journal
-from fleetwatt.sources.schemas import LOGS, READINGS, Table
+from fleetwatt.sources.schemas import LOGS, READINGS
 from fleetwatt.streaming import alerts, backfill, repairs, rollups
 from fleetwatt.streaming.catalog import STREAMS
-from fleetwatt.streaming.feeds import replay, watch
-from tests.support import as_arrow, assert_same_rows, day, log, reading, rows_of, run_duckdb, stopping
-
-
-class Landing:
-    """Folders that tests drop feed files into, read one file per batch."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark = spark
-        self.folder = folder
-
-    def drop(self, table: Table, rows: list[dict]) -> None:
-        folder = self.folder / table.name
-        folder.mkdir(parents=True, exist_ok=True)
-        draft = self.folder / "draft.parquet"
-        pq.write_table(as_arrow(table, rows), draft)
-        draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-    def stream(self, table: Table):
-        return watch(self.spark, str(self.folder / table.name), table, files_per_batch=1)
+from fleetwatt.streaming.feeds import replay
+from tests.support import Landing, assert_same_rows, day, log, reading, rows_of, run_duckdb, stopping
 
 
 @pytest.fixture

@@ -6,22 +6,25 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatt.domain import FLAG_THRESHOLD
-from fleetwatt.errors import UnusableLocation
+from fleetwatt.errors import BadRequest, UnusableLocation
 from fleetwatt.jobs import catalog
 from fleetwatt.jobs.build import build_warehouse, open_warehouse
 from fleetwatt.jobs.dashboard import publish_dashboard
 from fleetwatt.jobs.incremental import IncrementalMetrics
-from fleetwatt.jobs.loading import load_csv_lines, quarantine_readings
+from fleetwatt.jobs.loading import load_csv_files, load_csv_lines, quarantine_readings
+from fleetwatt.jobs.recovery import recover_orphans
 from fleetwatt.jobs.refresh import scheduled_refresh
 from fleetwatt.jobs.register import merge_register, store_register_history
-from fleetwatt.jobs.reports import flag_notice, run_reports
+from fleetwatt.jobs.reports import run_reports
 from fleetwatt.operators.register import asset_register
 from fleetwatt.operators.reshape import row_counts
 from fleetwatt.plans.index import named_queries
+from fleetwatt.plans.requests import answer, parameters_of
 from fleetwatt.session import build_session
-from fleetwatt.sources.csv_files import write_csv
+from fleetwatt.sources.csv_files import read_export, write_csv
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import INPUT_TABLES, LOG_LINES, LOGS, METRICS, RAW_TABLES, READING_LINES, READINGS, Table
 from fleetwatt.sources.stored import overwrite
@@ -38,48 +41,67 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in sorted(named_queries().items()):
-            print(f"{name:<30}{query.__doc__}")
+            takes = f" Takes {', '.join(parameters_of(name))}." if parameters_of(name) else ""
+            print(f"{name:<30}{query.__doc__}{takes}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fleetwatt").setLevel(logging.INFO)
     try:
         args.run(build_session(f"fleetwatt {args.command}"), args)
-    except UnusableLocation as refusal:
+    except (BadRequest, UnusableLocation) as refusal:
         raise SystemExit(f"fleetwatt {args.command}: {refusal}") from refusal
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Store the inputs and their monthly metrics as tables and as CSV."""
-    _show(build_warehouse(spark, args.inputs, args.warehouse))
+    _show_summary(build_warehouse(spark, args.inputs, args.warehouse))
     if args.database:
-        catalog.declare_tables(Fleet(spark, args.warehouse), args.database)
+        catalog.declare_database(Fleet(spark, args.warehouse), args.database)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Print KPIs and flagged assets from a built warehouse, and export the five reports."""
     run_reports(spark, args.warehouse, args.reports, args.threshold).show(vertical=True)
-    _show(flag_notice(Fleet(spark, args.warehouse).read(METRICS), args.threshold))
+    notice = f"{args.reports}/flag_notice"
+    # The notice's files are sorted by name, and so are the lines of each.
+    lines = spark.read.text(notice).select("value", "_metadata.*", F.monotonically_increasing_id().alias("place"))
+    _show(lines.orderBy("file_name", "file_block_start", "place").select(F.col("value").alias("flagged")), notice)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Validate raw feeds, rebuild the warehouse from current versions and export the reports."""
-    _show(scheduled_refresh(spark, args.inputs, args.warehouse, args.run_id))
+    _show_summary(scheduled_refresh(spark, args.inputs, args.warehouse, args.run_id))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the data behind the dashboard's panels."""
-    _show(row_counts(publish_dashboard(Fleet(spark, args.inputs), args.output, args.threshold), "panel"))
+    _show_summary(row_counts(publish_dashboard(Fleet(spark, args.inputs), args.output, args.threshold), "panel"))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load the lines of hand-sent readings or logs, and quarantine those that cannot be read."""
+    """Load CSV files or folders of readings or logs as a typed table, and quarantine bad and conflicting lines."""
+    _, table = LINE_KINDS[args.kind]
+    loaded, quarantine = load_csv_files(Fleet(spark, args.output), {table.name: args.files})[table.name]
+    outcomes = quarantine.select("status").union(loaded.select(F.lit("loaded")))
+    _show_summary(outcomes.groupBy("status").count())
+
+
+def _load_lines(spark: SparkSession, args: Namespace) -> None:
+    """Load a table of the lines of hand-sent readings or logs, and quarantine those that cannot be read."""
     lines, table = LINE_KINDS[args.kind]
-    _show(load_csv_lines(Fleet(spark, args.inputs).read(lines), table, args.output).groupBy("status").count())
+    _show_summary(load_csv_lines(Fleet(spark, args.inputs).read(lines), table, args.output).groupBy("status").count())
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Store the readings that meet every declared constraint, and quarantine the others."""
-    _show(quarantine_readings(Fleet(spark, args.inputs), Fleet(spark, args.output)).groupBy("reason").count())
+    rejected = quarantine_readings(Fleet(spark, args.inputs), Fleet(spark, args.output))
+    _show_summary(rejected.groupBy("reason").count())
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Build a warehouse in which rows with a missing, miswritten or newly filed asset id are won back."""
+    orphans = recover_orphans(Fleet(spark, args.inputs), Fleet(spark, args.warehouse))
+    _show_summary(orphans.groupBy("table_name", "remedy").count())
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +109,7 @@ def _register(spark: SparkSession, args: Namespace) -> None:
     fleet = Fleet(spark, args.inputs)
     filings = asset_register(fleet.filings)
     store_register_history(filings, args.output)
-    _show(merge_register(fleet.assets, filings, args.output).groupBy("action").count())
+    _show_summary(merge_register(fleet.assets, filings, args.output).groupBy("action").count())
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -95,7 +117,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     delivery, stored = Fleet(spark, args.delivery), IncrementalMetrics(spark, args.output)
     delivery.validate(*INPUT_TABLES)
     stored.apply(delivery.assets, delivery.readings, delivery.logs)
-    _show(row_counts({METRICS.name: stored.metrics.read()}, "table_name"))
+    _show_summary(row_counts({METRICS.name: stored.metrics.read()}, "table_name"))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +128,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return watch(spark, fleet.locate(table), table, args.files_per_batch)
 
     STREAMS[args.job].start(fleet, arrivals, args.output, args.every).awaitTermination()
-    _show(STREAMS[args.job].read(spark, args.output))
+    _show(STREAMS[args.job].read(spark, args.output), args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -121,20 +143,32 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
     fleet = Fleet(spark, args.inputs)
     fleet.validate(*filter(fleet.holds, RAW_TABLES))
-    _deliver(named_queries()[args.name](spark, args.inputs), args.name, args)
+    parameters = dict(setting.partition("=")[::2] for setting in args.set)
+    _deliver(answer(spark, args.name, parameters, args.inputs), args.name, args)
 
 
 def _deliver(rows: DataFrame, name: str, args: Namespace) -> None:
     if args.csv:
-        write_csv(rows, f"{args.csv}/{name}.csv")
+        write_csv(rows, location := f"{args.csv}/{name}.csv")
+        print(f"{read_export(rows.sparkSession, location).count()} rows are in {location}")
     elif args.parquet:
-        overwrite(rows, f"{args.parquet}/{name}.parquet")
+        stored = overwrite(rows, location := f"{args.parquet}/{name}.parquet")
+        print(f"{stored.count()} rows are in {location}")
     else:
-        _show(rows)
+        _show(rows, None)
+
+
+def _show(rows: DataFrame, location: str | None) -> None:
+    """Print the first rows of a result of any size, and say how many there are and where."""
+    rows.limit(SHOWN_ROWS).show(SHOWN_ROWS, truncate=False)
+    n_rows = rows.count()
+    whole = f"All are in {location}" if location else "Give --csv or --parquet to keep them all"
+    print(f"{min(n_rows, SHOWN_ROWS)} of {n_rows} rows are shown. {whole}")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _show_summary(rows: DataFrame) -> None:
+    """Print all of a result that has a row per table, month or outcome."""
+    rows.show(2**31 - 2, truncate=False)
 
 
 def _sql_value(text: str) -> object:
@@ -160,7 +194,9 @@ def _parser() -> ArgumentParser:
     report = add("report", _report, "warehouse", "reports")
     refresh = add("refresh", _refresh, "inputs", "warehouse")
     dashboard = add("dashboard", _dashboard, "inputs", "output")
-    add("load", _load, "kind", "inputs", "output", kind=list(LINE_KINDS))
+    load = add("load", _load, "kind", kind=list(LINE_KINDS))
+    add("load-lines", _load_lines, "kind", "inputs", "output", kind=list(LINE_KINDS))
+    add("recover", _recover, "inputs", "warehouse")
     add("screen", _screen, "inputs", "output")
     add("register", _register, "inputs", "output")
     add("merge", _merge, "delivery", "output")
@@ -168,7 +204,10 @@ def _parser() -> ArgumentParser:
     sql = add("sql", _sql, "warehouse", "statement")
     query = add("query", _query, "name", "inputs", name=sorted(named_queries()))
 
-    build.add_argument("--database", help="also declare the tables in this catalog database")
+    build.add_argument("--database", help="also declare the tables and views in this catalog database")
+    load.add_argument("files", nargs="+")
+    load.add_argument("output")
+    query.add_argument("--set", metavar="NAME=VALUE", action="append", default=[], help="a parameter of the query")
     refresh.add_argument("--run-id", required=True, help="give the same one again to resume a stopped run")
     stream.add_argument("--every", help='time between batches, such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int)

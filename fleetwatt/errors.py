@@ -3,3 +3,7 @@
 
 class UnusableLocation(Exception):
     """A job refused to start, because a folder lacks what it needs or is not safe to use."""
+
+
+class BadRequest(Exception):
+    """A named query was asked for with a name or parameters that it cannot be run with."""

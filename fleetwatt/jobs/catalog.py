@@ -1,14 +1,16 @@
 """The tables and the analytical views under their names, for users who write SQL."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatt.operators import performance
-from fleetwatt.operators.maintenance import maintenance_by_type_view
+from fleetwatt.errors import UnusableLocation
+from fleetwatt.jobs.build import load_tables
+from fleetwatt.jobs.views import VIEWS
 from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.schemas import ASSETS, LOGS, METRICS, WAREHOUSE_TABLES, Table, nan_to_null
+from fleetwatt.sources.schemas import WAREHOUSE_TABLES, Table, nan_to_null
 
 # The analytical views, and the column in which each gives maintenance cost.
 VIEW_COST_COLUMNS = {
@@ -22,37 +24,52 @@ VIEW_COST_COLUMNS = {
 def register_tables(fleet: Fleet, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
     """Name the tables in the session. NaN shows as null, so SQL comparisons and sums skip it."""
     for table in tables:
-        nan_to_null(fleet.read(table)).createOrReplaceTempView(table.name)
+        nan_to_null(fleet.read_with_partitions(table)).createOrReplaceTempView(table.name)
 
 
-def declare_tables(warehouse: Fleet, database: str) -> None:
-    """Declare the four tables in the catalog, where other sessions find them. Their files stay where they are.
+def register_views(spark: SparkSession) -> None:
+    """Name the four analytical views over the session's named tables. Nothing is computed until one is queried."""
+    tables = {table.name: table.name for table in WAREHOUSE_TABLES}
+    for name, statement in VIEWS.items():
+        spark.sql(statement.format(**tables)).createOrReplaceTempView(name)
+
+
+def publish_database(source: Fleet, database: str, warehouse_dir: str) -> None:
+    """Store the four tables of ``source`` in ``warehouse_dir``, and publish them and the views as ``database``.
 
-    A table that is already declared keeps its location, and is only refreshed.
+    Publishing again replaces the tables' contents. The views stay as they are, and show the new rows.
     """
-    spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", args=[database])
-    for table in WAREHOUSE_TABLES:
-        name = f"{database}.{table.name}"
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-        else:
-            spark.catalog.createTable(name, Folder(spark, warehouse.locate(table)).uri, "parquet", table.schema)
+    _require_plain(database)
+    declare_database(load_tables(source, warehouse_dir), database)
 
 
-def register_views(spark: SparkSession) -> None:
-    """Name the four analytical views over the named tables. Nothing is computed until one is queried."""
-    metrics = spark.table(METRICS.name)
-    views = {
-        "v_fleet_monthly": performance.fleet_monthly_view(metrics),
-        "v_asset_efficiency_rank": performance.efficiency_rank_view(metrics),
-        "v_maintenance_by_type": maintenance_by_type_view(spark.table(ASSETS.name), spark.table(LOGS.name)),
-        "v_regional_efficiency": performance.regional_efficiency_view(metrics),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+def declare_database(warehouse: Fleet, database: str) -> None:
+    """Declare the four tables and the views in the catalog, where other sessions find them.
+
+    The files stay where they are. A table that is already declared keeps its location, and is only refreshed.
+    """
+    _require_plain(database)
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{uri}}", uri=Folder(spark, warehouse.folder).uri)
+    tables = {table.name: f"{database}.{table.name}" for table in WAREHOUSE_TABLES}
+    for table in WAREHOUSE_TABLES:
+        name, columns = tables[table.name], table.stored_schema.toDDL()
+        layout = "PARTITIONED BY (month)" if table.by_month else ""
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION {{uri}}"
+        spark.sql(statement, uri=Folder(spark, warehouse.locate(table)).uri)
+        if table.by_month:
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+    for view, statement in VIEWS.items():
+        if not spark.catalog.tableExists(f"{database}.{view}"):
+            spark.sql(f"CREATE VIEW {database}.{view} AS {statement.format(**tables)}")
 
 
 def run_sql(spark: SparkSession, statement: str, parameters: Sequence[object] = ()) -> DataFrame:
     """Run Spark SQL with one value for each ``?`` marker. The values are bound, never read as SQL."""
     return spark.sql(statement, args=list(parameters))
+
+
+def _require_plain(database: str) -> None:
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
+        raise UnusableLocation(f"{database!r} is not a database name: use letters, digits and underscores")

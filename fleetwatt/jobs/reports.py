@@ -1,21 +1,26 @@
 """The reporting job: headline figures, flagged assets and the five CSV reports."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.domain import FLAG_THRESHOLD
-from fleetwatt.functions.numeric import round_half_away, sum_or_zero
+from fleetwatt.functions.numeric import rounded_total
 from fleetwatt.jobs.build import open_warehouse
 from fleetwatt.operators import performance
-from fleetwatt.operators.anomalies import anomaly_summary
+from fleetwatt.operators.anomalies import count_anomalies, sensor_anomalies
+from fleetwatt.operators.flags import flag_history
 from fleetwatt.operators.maintenance import maintenance_breakdown
 from fleetwatt.operators.reshape import side_by_side, stack_named
 from fleetwatt.session import run_together
 from fleetwatt.sources.csv_files import read_export, write_csv
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import METRICS
+from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.stored import overwrite
 
 # The standard reports, and the column in which each gives maintenance cost.
 REPORT_COST_COLUMNS = {
@@ -36,24 +41,28 @@ def run_reports(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     metrics = warehouse.read(METRICS)
-    export_reports(warehouse, metrics, report_dir, threshold)
-    flag_notice(metrics, threshold).write.mode("overwrite").text(f"{report_dir}/flag_notice")
+    totals = materialize(performance.asset_totals(metrics))
+    flags = performance.flagged(totals, threshold)
 
-    anomalies = anomaly_summary(warehouse.assets, warehouse.readings)
-    return side_by_side(
-        performance.fleet_kpis(metrics),
-        performance.underperformers(metrics, threshold).agg(F.count("*").alias("flagged_assets")),
-        anomalies.select("total_anomalous_readings", "high_risk_readings"),
-    )
+    def write_notice() -> None:
+        flag_notice(flags).write.mode("overwrite").text(f"{report_dir}/flag_notice")
 
+    def write_summary() -> DataFrame:
+        anomalies = count_anomalies(sensor_anomalies(warehouse.assets, warehouse.readings))
+        n_flagged = flags.agg(F.count("*").alias("flagged_assets"))
+        return overwrite(side_by_side(performance.fleet_kpis(metrics), n_flagged, anomalies), f"{report_dir}/summary")
 
-def flag_notice(metrics: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    exports = _exports(warehouse, metrics, totals, report_dir, threshold)
+    return run_together(spark, write_summary, write_notice, *exports)[0]
+
+
+def flag_notice(flags: DataFrame) -> DataFrame:
     """One line of text per flagged asset with its reason, worst first, or one line saying there are none."""
-    flagged = performance.underperformers(metrics, threshold)
-    if flagged.isEmpty():
-        return metrics.sparkSession.range(1).select(F.lit("No asset is under the threshold.").alias("flagged"))
+    if flags.isEmpty():
+        return flags.sparkSession.range(1).select(F.lit("No asset is under the threshold.").alias("flagged"))
     details = ["asset_id", "asset_type", "region", "ytd_efficiency_pct", "flag_reason"]
-    return flagged.select(F.format_string("%s (%s; %s) at %.2f%%: %s", *details).alias("flagged"))
+    line = F.format_string("%s (%s; %s) at %.2f%%: %s", *details)
+    return performance.worst_first(flags).select(line.alias("flagged"))
 
 
 def export_reports(fleet: Fleet, metrics: DataFrame, report_dir: str, threshold: float = FLAG_THRESHOLD) -> None:
@@ -61,14 +70,15 @@ def export_reports(fleet: Fleet, metrics: DataFrame, report_dir: str, threshold:
 
     Pass stored ``metrics``, so that all reports see one state of them and none reads the readings again.
     """
-    reports = {
-        "report_monthly_trend": performance.monthly_trend(metrics),
-        "report_asset_ranking": performance.asset_ranking(metrics),
-        "report_maintenance": maintenance_breakdown(fleet.assets, fleet.logs),
-        "report_flags": performance.underperformers(metrics, threshold),
-        "report_regional": performance.regional_comparison(metrics),
-    }
-    run_together(fleet.spark, *(partial(write_csv, rows, f"{report_dir}/{name}") for name, rows in reports.items()))
+    totals = materialize(performance.asset_totals(metrics))
+    run_together(fleet.spark, *_exports(fleet, metrics, totals, report_dir, threshold))
+
+
+def store_flag_history(
+    fleet: Fleet, output_dir: str, start: date, end: date, threshold: float = FLAG_THRESHOLD
+) -> DataFrame:
+    """Replace ``flag_history`` in ``output_dir`` by each asset's status at every month's close, and return it."""
+    return overwrite(flag_history(fleet.assets, fleet.readings, start, end, threshold), f"{output_dir}/flag_history")
 
 
 def describe_reports(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -87,4 +97,17 @@ def describe_reports(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def total_cost(column: str) -> Column:
     """Aggregate: a report's cost column summed to the cent, by which reports are checked against each other."""
-    return round_half_away(sum_or_zero(f"double({column})"), 2).alias("total_cost_cad")
+    return F.coalesce(rounded_total(f"double({column})", 2), F.lit(0.0)).alias("total_cost_cad")
+
+
+def _exports(
+    fleet: Fleet, metrics: DataFrame, totals: DataFrame, report_dir: str, threshold: float
+) -> list[Callable[[], None]]:
+    reports = {
+        "report_monthly_trend": performance.monthly_trend(metrics),
+        "report_asset_ranking": performance.worst_first(totals),
+        "report_maintenance": maintenance_breakdown(fleet.assets, fleet.logs),
+        "report_flags": performance.worst_first(performance.flagged(totals, threshold)),
+        "report_regional": performance.regional_comparison(metrics),
+    }
+    return [partial(write_csv, rows, f"{report_dir}/{name}") for name, rows in reports.items()]

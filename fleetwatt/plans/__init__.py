@@ -1,6 +1,7 @@
 """Named queries. Each takes a session and a folder of fleet tables, and returns a DataFrame.
 
-A named query fixes the standard parameters of an operator or job. Those that write do so in a fresh
-scratch folder and return what they read back; call the job itself to choose a lasting location.
+A named query gives an operator or job its standard parameters; its further arguments, which
+``requests`` reads from text, replace them. Queries that write do so in a fresh scratch folder and
+return what they read back; call the job itself to choose a lasting location.
 Beside each topic's queries lie DuckDB statements of the same results, which the tests compare them with.
 """

@@ -8,6 +8,7 @@ from fleetwatt.functions.numeric import sum_or_zero
 from fleetwatt.jobs import loading
 from fleetwatt.jobs.incremental import IncrementalMetrics
 from fleetwatt.jobs.merging import CurrentJobs, CurrentReadings, deliveries
+from fleetwatt.jobs.recovery import recover_orphans
 from fleetwatt.jobs.register import merge_register, store_register_history
 from fleetwatt.operators import register
 from fleetwatt.operators.rollup import monthly_performance
@@ -58,6 +59,11 @@ def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("reading_id", "received_at", "reason", "n_copies")
 
 
+def orphan_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back rows with a missing, miswritten or newly filed asset id, and list each orphan with its remedy."""
+    return recover_orphans(Fleet(spark, data_dir), Fleet(spark, scratch_folder(spark, "mended")))
+
+
 def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the history and then each month's delivery into one table of current readings."""
     table = CurrentReadings(spark, scratch_folder(spark, "current-readings"))

@@ -6,7 +6,8 @@ WITH lines AS (
                 WHEN list_count(f[1:3]) < 3 THEN 'missing_required'
                 WHEN strftime(try_cast(f[3] AS DATE), '%Y-%m-%d') IS DISTINCT FROM f[3] THEN 'bad_date'
                 WHEN list_bool_or([
-                    NOT regexp_full_match(x, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') FOR x IN f[5:6]
+                    NOT regexp_full_match(x, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                    OR isinf(try_cast(x AS DOUBLE)) FOR x IN f[5:6]
                 ]) THEN 'bad_number'
                 WHEN lower(f[8]) NOT IN ('1', 'true', '0', 'false') THEN 'bad_boolean'
                 ELSE 'ok' END AS status,

@@ -1,10 +1,18 @@
-"""Fleet performance: KPIs, trends, rankings and flags from the monthly metrics."""
+"""Fleet performance: KPIs, trends, rankings and flags from the monthly metrics.
+
+A ``start`` or ``end`` keeps only the readings and logs that are dated in that range, both ends included.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatt.domain import FLAG_THRESHOLD, LOW_MONTH_THRESHOLD
+from fleetwatt.jobs.reports import store_flag_history
 from fleetwatt.operators import performance, rollup
+from fleetwatt.plans.period import END, START
 from fleetwatt.sources.fleet import Fleet
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.scratch import scratch_folder
 
 
 def sensor_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +36,14 @@ def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sensor_metrics(spark, data_dir).select(*columns)
 
 
-def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_kpis(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """The fleet's five headline figures."""
-    return performance.fleet_kpis(_metrics(spark, data_dir))
+    return performance.fleet_kpis(_metrics(spark, data_dir, start, end))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Performance and maintenance spend per month and asset type."""
-    return performance.monthly_trend(_metrics(spark, data_dir))
+    return performance.monthly_trend(_metrics(spark, data_dir, start, end))
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,40 +51,59 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.trend_series(_sensor_metrics(spark, data_dir))
 
 
-def fleet_monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_monthly_view(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The monthly summary with asset counts and output in kWh."""
-    return performance.fleet_monthly_view(_metrics(spark, data_dir))
+    return performance.fleet_monthly_view(_metrics(spark, data_dir, start, end))
 
 
-def asset_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_ranking(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Totals per asset, least efficient first."""
-    return performance.asset_ranking(_metrics(spark, data_dir))
+    return performance.asset_ranking(_metrics(spark, data_dir, start, end))
 
 
-def asset_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_status(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = FLAG_THRESHOLD,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Totals per asset, marked critical, below threshold or OK."""
-    return performance.asset_status(_metrics(spark, data_dir))
+    return performance.asset_status(_metrics(spark, data_dir, start, end), threshold)
 
 
-def underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+def underperformers(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = FLAG_THRESHOLD,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Assets under 78 percent efficiency, with how severe that is."""
-    return performance.underperformers(_metrics(spark, data_dir))
+    return performance.underperformers(_metrics(spark, data_dir, start, end), threshold)
 
 
-def efficiency_rank_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficiency_rank_view(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Assets ranked by efficiency within their type, worst first."""
-    # The view reads the metrics twice, which should not mean two passes over the readings.
-    return performance.efficiency_rank_view(materialize(_metrics(spark, data_dir)))
+    return performance.efficiency_rank_view(_metrics(spark, data_dir, start, end))
 
 
-def regional_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_comparison(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Efficiency, output and maintenance cost per region and asset type."""
-    return performance.regional_comparison(_metrics(spark, data_dir))
+    return performance.regional_comparison(_metrics(spark, data_dir, start, end))
 
 
-def regional_efficiency_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_efficiency_view(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The regional comparison as SQL users see it."""
-    return performance.regional_efficiency_view(_metrics(spark, data_dir))
+    return performance.regional_efficiency_view(_metrics(spark, data_dir, start, end))
 
 
 def efficiency_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +111,16 @@ def efficiency_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.efficiency_by_region(_sensor_metrics(spark, data_dir))
 
 
-def low_efficiency_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_efficiency_months(spark: SparkSession, data_dir: str, threshold: float = LOW_MONTH_THRESHOLD) -> DataFrame:
     """Asset-months under 75 percent efficiency."""
-    return performance.low_efficiency_months(_sensor_metrics(spark, data_dir))
+    return performance.low_efficiency_months(_sensor_metrics(spark, data_dir), threshold)
 
 
-def asset_trend(spark: SparkSession, data_dir: str, asset_id: str = "WTG-001") -> DataFrame:
+def asset_trend(
+    spark: SparkSession, data_dir: str, asset: str = "WTG-001", start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The monthly history of one asset."""
-    return performance.asset_trend(_sensor_metrics(spark, data_dir), asset_id)
+    return performance.asset_trend(_sensor_metrics(spark, data_dir, start, end), asset)
 
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +138,20 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.threshold_sweep(_sensor_metrics(spark, data_dir))
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    fleet = Fleet(spark, data_dir)
+def flag_history(
+    spark: SparkSession, data_dir: str, threshold: float = FLAG_THRESHOLD, start: date = START, end: date = END
+) -> DataFrame:
+    """Store each asset's flag as it stood at every month's close, and since when it had been raised."""
+    return store_flag_history(Fleet(spark, data_dir), scratch_folder(spark, "flags"), start, end, threshold)
+
+
+def _metrics(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    fleet = Fleet(spark, data_dir, start, end)
     return rollup.monthly_asset_metrics(fleet.assets, fleet.readings, fleet.logs)
 
 
-def _sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    fleet = Fleet(spark, data_dir)
+def _sensor_metrics(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    fleet = Fleet(spark, data_dir, start, end)
     return rollup.monthly_performance(fleet.assets, fleet.readings)

@@ -1,4 +1,4 @@
-"""The reporting period that the named queries use."""
+"""The reporting period that the named queries use unless they are given another."""
 
 from datetime import date
 

@@ -1,7 +1,10 @@
 """Sensor readings: anomalies, gaps, daily efficiency and expected output."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatt.domain import ANOMALY_LIST_SIZE
 from fleetwatt.jobs.scoring import store_alert_summaries
 from fleetwatt.operators import anomalies, coverage, daily, energy, episodes, sketches
 from fleetwatt.plans.period import END, START
@@ -9,10 +12,10 @@ from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.scratch import scratch_folder
 
 
-def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_anomalies(spark: SparkSession, data_dir: str, size: int = ANOMALY_LIST_SIZE) -> DataFrame:
     """The 500 worst readings over an alarm limit, with their asset and risk level."""
     fleet = Fleet(spark, data_dir)
-    return anomalies.sensor_anomalies(fleet.assets, fleet.readings)
+    return anomalies.sensor_anomalies(fleet.assets, fleet.readings, list_size=size)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +40,16 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.stuck_sensors(Fleet(spark, data_dir).readings)
 
 
-def asset_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_calendar(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The number of readings of every asset on every day of the period."""
     fleet = Fleet(spark, data_dir)
-    return coverage.asset_calendar(fleet.assets, fleet.readings, START, END)
+    return coverage.asset_calendar(fleet.assets, fleet.readings, start, end)
 
 
-def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_gaps(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The runs of days on which an asset sent nothing."""
     fleet = Fleet(spark, data_dir)
-    return coverage.reading_gaps(fleet.assets, fleet.readings, START, END)
+    return coverage.reading_gaps(fleet.assets, fleet.readings, start, end)
 
 
 def rolling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,23 @@
 """Building the warehouse, reporting from it and querying it by name."""
 
+import logging
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.domain import WIND_TURBINE
+from fleetwatt.errors import BadRequest
+from fleetwatt.functions.numeric import sum_or_zero
 from fleetwatt.jobs import build, catalog, refresh, reports
 from fleetwatt.jobs.dashboard import publish_dashboard
 from fleetwatt.operators.quality import column_profile
-from fleetwatt.operators.reshape import row_counts, stack_named
+from fleetwatt.operators.reshape import row_counts, stack, stack_named
 from fleetwatt.operators.versions import latest_versions
+from fleetwatt.plans.period import CUTOFF
+from fleetwatt.plans.requests import run_request
+from fleetwatt.session import run_together
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import ASSETS, INPUT_TABLES, LOGS, METRICS, WAREHOUSE_TABLES
 from fleetwatt.sources.scratch import scratch_folder
@@ -25,6 +34,18 @@ COSTLY_WORK_BY_REGION = """
     GROUP BY ALL
 """
 
+# A morning's requests from analysts: the query, its parameters, and the column by which its result is summed up.
+REQUESTS = [
+    ("asset_trend", {"asset": "SPV-001"}, "total_output_kwh"),
+    ("underperformers", {"threshold": "0.85", "start": "2023-01-01", "end": "2023-12-31"}, "ytd_output_mwh"),
+    ("underperformers", {"threshold": "high"}, "ytd_output_mwh"),
+    ("reading_gaps", {"start": "2023-07-01", "end": "2024-02-29"}, "missing_days"),
+    ("reading_gaps", {"start": "2024-02-01", "end": "2024-01-01"}, "missing_days"),
+    ("underperformers", {}, "ytd_output_mwh"),
+]
+
+_log = logging.getLogger(__name__)
+
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inputs and the monthly metrics as tables and as CSV, and count the rows of each."""
@@ -63,11 +84,38 @@ def registered_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the four analytical views, and query each for its rows and its maintenance cost."""
     _name_tables(spark, data_dir)
     catalog.register_views(spark)
-    totals = {
-        view: spark.table(view).agg(F.count("*").alias("n_rows"), reports.total_cost(column))
-        for view, column in catalog.VIEW_COST_COLUMNS.items()
-    }
-    return stack_named(totals, "view_name")
+    return _view_totals(spark)
+
+
+def lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history as a database, reload its tables with all rows, and read the views from other sessions."""
+    database, folder = f"fleet_{uuid.uuid4().hex}", scratch_folder(spark, "database")
+    for stage, received_before in (("first", CUTOFF), ("reloaded", None)):
+        catalog.publish_database(Fleet(spark, data_dir, received_before=received_before), database, f"{folder}/tables")
+        reader = spark.newSession()
+        reader.catalog.setCurrentDatabase(database)
+        _view_totals(reader).write.parquet(f"{folder}/totals/stage={stage}")
+    return spark.read.parquet(f"{folder}/totals").select("stage", "view_name", "n_rows", "total_cost_cad")
+
+
+def named_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables, serve requests with their own asset, threshold and period, and account for each."""
+    warehouse = build.load_tables(Fleet(spark, data_dir), scratch_folder(spark, "warehouse"))
+    output_dir = scratch_folder(spark, "requests")
+
+    def serve(number: int, name: str, parameters: dict[str, str], measure: str) -> DataFrame:
+        request = {"request_no": F.lit(number), "query_name": F.lit(name)}
+        try:
+            result = run_request(spark, name, parameters, warehouse.folder, f"{output_dir}/{number}")
+        except BadRequest as reason:
+            _log.info("request %d is refused: %s", number, reason)
+            return spark.range(1).withColumns({**request, "status": F.lit("refused")})
+        _log.info("request %d has %d rows in %s", number, result.n_rows, result.location)
+        total = result.rows.agg(F.count("*").alias("n_rows"), sum_or_zero(f"double({measure})").alias("total"))
+        return total.withColumns({**request, "status": F.lit("done")})
+
+    served = run_together(spark, *(partial(serve, number, *request) for number, request in enumerate(REQUESTS, 1)))
+    return stack(served).select("request_no", "query_name", "status", "n_rows", "total")
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +150,14 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.write(LOGS, latest_versions(logs, "log_id"))
 
 
+def _view_totals(spark: SparkSession) -> DataFrame:
+    totals = {
+        view: spark.table(view).agg(F.count("*").alias("n_rows"), reports.total_cost(column))
+        for view, column in catalog.VIEW_COST_COLUMNS.items()
+    }
+    return stack_named(totals, "view_name")
+
+
 def _new_warehouse(spark: SparkSession) -> Fleet:
     return Fleet(spark, scratch_folder(spark, "warehouse"))
 

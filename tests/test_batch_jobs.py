@@ -7,7 +7,7 @@ import pytest
 
 from fleetwatt import Fleet
 from fleetwatt.errors import UnusableLocation
-from fleetwatt.jobs import catalog, dashboard
+from fleetwatt.jobs import build, catalog, dashboard
 from fleetwatt.jobs.build import build_warehouse, load_tables, open_warehouse
 from fleetwatt.jobs.loading import quarantine_readings
 from fleetwatt.jobs.refresh import scheduled_refresh
@@ -42,9 +42,10 @@ def test_the_csv_copies_can_be_used_as_inputs(spark, warehouse):
     assert_same_rows(copies.read(METRICS), warehouse.read(METRICS))
 
 
-def test_a_stopped_build_is_not_reported_from_and_a_rerun_repairs_it(spark, small_fleet, tmp_path):
+@pytest.mark.parametrize("step", [(Fleet, "write"), (build, "write_csv")], ids=["storing", "exporting"])
+def test_a_stopped_build_is_not_reported_from_and_a_rerun_repairs_it(spark, small_fleet, tmp_path, step):
     build_warehouse(spark, small_fleet.folder, str(tmp_path))
-    with stopping(Fleet, "write", on_call=2):
+    with stopping(*step, on_call=2):
         build_warehouse(spark, small_fleet.folder, str(tmp_path))
     with pytest.raises(UnusableLocation, match="no finished warehouse"):
         run_reports(spark, str(tmp_path), f"{tmp_path}/reports")
@@ -149,9 +150,9 @@ def test_panels_are_withheld_until_a_stopped_refresh_is_run_again(spark, small_f
 
 def test_catalog_tables_follow_a_rebuild(spark, small_fleet, tmp_path):
     for inputs, n_metrics in ((small_fleet.folder, 6), (write_fleet(tmp_path / "empty"), 0)):
-        catalog.declare_tables(load_tables(Fleet(spark, inputs), f"{tmp_path}/warehouse"), "fleet")
+        catalog.declare_database(load_tables(Fleet(spark, inputs), f"{tmp_path}/warehouse"), "fleet")
         assert spark.table("fleet.efficiency_metrics").count() == n_metrics
-    assert spark.table("fleet.efficiency_metrics").schema == METRICS.schema
+    assert spark.table("fleet.efficiency_metrics").select(METRICS.columns).schema == METRICS.schema
 
 
 def test_sql_parameters_are_values_and_never_sql(spark, warehouse):

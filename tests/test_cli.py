@@ -23,6 +23,7 @@ def test_build_report_and_sql(run, small_fleet, tmp_path):
     assert "76.5" in printed
     assert "sun2" in printed
     assert "sun1" not in printed
+    assert f"1 of 1 rows are shown. All are in {tmp_path}/reports/flag_notice" in printed
 
     statement = "SELECT log_id FROM maintenance_logs WHERE asset_id = ? AND cost_cad >= ? ORDER BY 1"
     run("sql", warehouse, statement, "--param", "wind1", "--param", 200.5, "--csv", tmp_path / "answer")
@@ -39,7 +40,13 @@ def test_jobs_print_what_they_stored(run, small_fleet, tmp_path, command, option
 
 @pytest.mark.parametrize(
     ("command", "outcome"),
-    [("load readings", "bad_date"), ("load logs", "bad_boolean"), ("screen", "superseded"), ("register", "inserted")],
+    [
+        ("load-lines readings", "bad_date"),
+        ("load-lines logs", "bad_boolean"),
+        ("screen", "superseded"),
+        ("register", "inserted"),
+        ("recover", "unmatched"),
+    ],
 )
 def test_loads_print_their_outcomes_and_write_a_quarantine(run, untidy_dir, tmp_path, command, outcome):
     assert outcome in run(*command.split(), untidy_dir, tmp_path)
@@ -57,6 +64,24 @@ def test_named_queries_are_listed_and_run(run, spark, small_fleet, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/underperformers.parquet").count() == 2
 
 
+def test_a_named_query_takes_parameters(run, small_fleet):
+    assert "2023-02" in run("query", "asset_trend", small_fleet.folder, "--set", "asset=wind1")
+    with pytest.raises(SystemExit, match="threshold must be a number"):
+        run("query", "underperformers", small_fleet.folder, "--set", "threshold=high")
+
+
+def test_a_long_result_is_printed_with_its_full_count(run, small_fleet):
+    assert "50 of 2736 rows are shown" in run("query", "asset_calendar", small_fleet.folder)
+
+
+def test_csv_files_are_loaded_by_path(run, tmp_path):
+    # A made-up file with one damaged line.
+    (tmp_path / "sent.csv").write_text("r,a,2023-01-01,1,1,1,1,1\njunk\n")
+    printed = run("load", "readings", tmp_path / "sent.csv", tmp_path / "loaded")
+    assert "loaded" in printed
+    assert "bad_shape" in printed
+
+
 def test_an_unknown_query_is_refused(run, small_fleet):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", small_fleet.folder)

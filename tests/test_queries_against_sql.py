@@ -42,11 +42,11 @@ def folders(sample_dir, untidy_dir, tmp_path_factory) -> dict[str, str]:
 def results(request, spark, folders):
     """The future columns and rows of each selected case. Small queries mostly wait, so several run at once."""
 
-    def run(name: str, fleet: str) -> tuple[list[str], list[tuple]]:
+    def run(name: str, fleet: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         session = spark.newSession()
         with using_settings(session, SETTINGS[fleet]):
             result = QUERIES[name](session, folders[fleet])
-            return result.columns, rows_of(result)
+            return result.dtypes, rows_of(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     # PySpark cannot safely start its first streams from several threads at once.

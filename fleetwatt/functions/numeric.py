@@ -46,7 +46,7 @@ def rounded_total(value: str, places: int) -> Column:
 def round_half_away(value: Column, places: int) -> Column:
     """Round a mean or ratio to ``places`` decimals, with ties going away from zero."""
     steps = value * 10.0**places
-    return _unscale(F.rint(steps + _noise(steps)), places)
+    return _unscale(F.round(steps + _noise(steps)), places)
 
 
 def round_half_even(value: Column, places: int) -> Column:
@@ -86,7 +86,7 @@ def round_sql(value: str, places: int) -> str:
     """``round_half_away`` as text."""
     steps = f"({value}) * 1e{places}"
     noise = f"least(greatest({steps} * {_RELATIVE_NOISE}, -{_MOST_NOISE_IN_STEPS}), {_MOST_NOISE_IN_STEPS})"
-    return f"(rint({steps} + {noise}) / 1e{places} + 0d)"
+    return f"(round({steps} + {noise}) / 1e{places} + 0d)"
 
 
 def total_sql(value: str, places: int, rounding: str = "round", shift: int = 0) -> str:

@@ -103,7 +103,7 @@ def across_slices(
     summary, carried, result = {}, {}, {}
     for name, value in (total or {}).items():
         summary[name] = F.sum(value)
-        carried[name] = F.sum(name).over(Window.partitionBy(_GROUP))
+        carried[name] = F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     for name, value in (running or {}).items():
         summary[name] = F.sum(value)
         carried[name] = F.coalesce(F.sum(name).over(earlier_slices), F.lit(0))

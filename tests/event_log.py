@@ -19,14 +19,14 @@ class Work:
     def nodes(self, name: str) -> list[str]:
         """The descriptions of the plan nodes whose name starts so, in each execution's plan as it finally ran."""
         plans = {event["executionId"]: event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event}
-        waiting, found = list(plans.values()), []
+        waiting, found = list(plans.values()), {}
         while waiting:
             node = waiting.pop()
-            if not node["nodeName"].startswith("Reused"):
-                waiting += node["children"]
+            waiting += node["children"]
             if node["nodeName"].startswith(name):
-                found.append(f"{node['simpleString']} {node['metadata']}")
-        return found
+                # A step that is cached or reused shows in several places, always with the same metrics.
+                found[node["nodeName"], str(node["metrics"])] = f"{node['simpleString']} {node['metadata']}"
+        return list(found.values())
 
     def scans_of(self, table: str) -> list[str]:
         return [scan for scan in self.nodes("Scan parquet") if f"/{table}.parquet" in scan]
@@ -47,8 +47,9 @@ def recording(spark: SparkSession) -> Iterator[Work]:
     with tempfile.TemporaryDirectory() as folder:
         settings = context.getConf().set("spark.eventLog.compress", "false")
         settings.set("spark.eventLog.rolling.enabled", "false")
+        location = jvm.java.net.URI(f"file:{folder}")
         listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-            "block", jvm.scala.Option.empty(), jvm.java.net.URI(f"file:{folder}"), settings, context.hadoopConfiguration()
+            "block", jvm.scala.Option.empty(), location, settings, context.hadoopConfiguration()
         )
         listener.start()
         context.addSparkListener(listener)

@@ -125,7 +125,7 @@ def _links_between(members: DataFrame, bodies: DataFrame, method: OrderMinHash)
 
 def _slack(matches: Column, joint_length: Column, method: OrderMinHash) -> Column:
     """Negative if so many matches are too few for two texts with so many k-mers between them."""
-    return 2 * matches * method.exact_threshold.denominator - joint_length * method.exact_threshold.numerator
+    return matches * method.matches_per_kmer.denominator - joint_length * method.matches_per_kmer.numerator
 
 
 def _still_hopeful(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -30,11 +30,11 @@ class Kmers(NamedTuple):
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Two texts are near copies if an alignment of their k-mers matches at least ``threshold`` of all those k-mers.
+    """Two texts are near copies if the best alignment of their k-mers matches at least ``threshold`` of its columns.
 
-    That share is one minus the insertions and deletions between the two sequences over their joint length. With the
-    defaults, a pair right at the threshold shares a sketch with a probability of 0.9998, and a pair with a Jaccard
-    similarity of 0.8 in the same order is missed about once in thirty million times.
+    That is one minus the insertions and deletions over the alignment's length. It equals the Jaccard similarity of the
+    labelled k-mers if those come in the same order, and is lower otherwise. With the defaults, a pair right at the
+    threshold shares no sketch about once in thirty million times.
     """
 
     kmer_words: int = 5
@@ -47,8 +47,10 @@ class OrderMinHash:
             raise ValueError("the threshold must be above 0 and at most 1, and the counts must be positive")
 
     @property
-    def exact_threshold(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(10_000)
+    def matches_per_kmer(self) -> Fraction:
+        """The matches that near copies need for each k-mer that either of them has."""
+        threshold = Fraction(self.threshold).limit_denominator(10_000)
+        return threshold / (1 + threshold)
 
     def kmers(self, texts: pa.Array) -> Kmers:
         """Case and spacing are ignored. A text with too few words is one k-mer, and one without words has none."""
@@ -94,8 +96,7 @@ class OrderMinHash:
 
     def align(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two sequences of k-mers are near copies."""
-        needed = math.ceil(self.exact_threshold * (len(first) + len(second)) / 2)
-        return can_match(first, second, needed)
+        return can_match(first, second, math.ceil(self.matches_per_kmer * (len(first) + len(second))))
 
 
 def can_match(first: np.ndarray, second: np.ndarray, needed: int) -> bool:

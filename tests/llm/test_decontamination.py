@@ -5,7 +5,7 @@ import random
 from fleetwatt.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.llm.support import by_id, documents, prose
 
-QUESTION = "{0} walks {2} {4} to the shop and gives {1} all of the apples, and then {0} walks another {3} {4} to get home"
+QUESTION = "{0} walks {2} {4} to the shop and gives {1} all of the apples, and then {0} walks another {3} {4} home"
 ORIGINAL = QUESTION.format("Alice", "Bob", 3, 7, "km")
 SHORT_ITEM = "which planet is closest to the sun"
 

@@ -30,9 +30,9 @@ def test_held_out_texts_are_told_apart_by_the_order_of_their_letters(spark, prof
 
 def test_the_whole_text_counts_and_its_neighbours_do_not(spark, profiles):
     text = prose(1, 2000) + " " + prose(2, 60_000, LANGUAGES["el"])
-    alone, among = (documents(spark, texts).coalesce(1) for texts in ([prose(3)], [prose(3), prose(4), text]))
-    assert by_id(identify_languages(among, profiles), "lang_pred")[2] == "el"
-    assert by_id(identify_languages(among, profiles), "score")[0] == by_id(identify_languages(alone, profiles), "score")[0]
+    among = identify_languages(documents(spark, [prose(3), prose(4), text]).coalesce(1), profiles).collect()
+    assert among[2].lang_pred == "el"
+    assert among[0] == identify_languages(documents(spark, [prose(3)]), profiles).first()
 
 
 def test_a_text_without_a_letter_is_undetermined(spark, profiles):

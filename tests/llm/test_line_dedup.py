@@ -49,7 +49,8 @@ def test_maximal_runs_equal_brute_force(spark):
         for (number, offset), length in matches.items()
         if matches.get((number, offset - 1)) != length + 1 and len("".join(texts[number][offset:][:length])) >= 8
     ]
-    assert_same_rows(repeated_runs(documents(spark, map("\n".join, texts)), min_chars=8).drop("source_doc_id"), expected)
+    runs = repeated_runs(documents(spark, map("\n".join, texts)), min_chars=8)
+    assert_same_rows(runs.drop("source_doc_id"), expected)
 
 
 def test_later_copies_go_and_short_lines_go_only_within_a_longer_run(spark):

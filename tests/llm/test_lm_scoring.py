@@ -66,7 +66,8 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_a_word_is_spelled_alike_in_any_company():
-    subwords, odd_words = Subwords.load(), ["it's", "\u00a0", "a\u00a0", "<|endoftext|>", "日本語", "🔑", "x" * 5000, "'s"]
+    subwords = Subwords.load()
+    odd_words = ["it's", "\u00a0", "a\u00a0", "<|endoftext|>", "日本語", "🔑", "x" * 5000, "'s"]
     alone = [subwords.spell(pa.array([word])).to_pylist()[0] for word in odd_words]
     assert subwords.spell(pa.array(odd_words)).to_pylist() == alone
 

@@ -24,8 +24,8 @@ def test_sources_weigh_by_code_point_and_what_exceeds_a_cap_is_shared_again(spar
 
 
 def test_each_source_ends_within_half_a_document_of_its_target_and_reruns_agree(spark, as_if_large):
-    dice = random.Random(1)
-    docs = corpus(spark, {name: [dice.randrange(60) for _ in range(n)] for name, n in {"a": 500, "b": 200, "c": 3}.items()})
+    dice, counts = random.Random(1), {"a": 500, "b": 200, "c": 3}
+    docs = corpus(spark, {name: [dice.randrange(60) for _ in range(n)] for name, n in counts.items()})
     plan = mix_plan(docs, [1, 2, 3], fan_in=8).collect()
     for source in "abc":
         rows = [row for row in plan if row.source == source]

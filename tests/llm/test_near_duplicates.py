@@ -25,7 +25,8 @@ def brute_force_classes(texts: list[list[str]]) -> dict[int, int]:
     kmers = [list(zip(*(text[shift:] for shift in range(5)))) for text in texts]
     classes = list(range(len(texts)))
     for (a, first), (b, second) in itertools.combinations(enumerate(kmers), 2):
-        if set(first) & set(second) and 5 * longest_common_subsequence(first, second) >= 2 * len(first + second):
+        matches = longest_common_subsequence(first, second) if set(first) & set(second) else 0
+        if matches / (len(first) + len(second) - matches) >= 0.8:
             merged = {classes[a], classes[b]}
             classes = [min(merged) if one in merged else one for one in classes]
     return dict(enumerate(classes))
@@ -36,7 +37,8 @@ def test_the_banded_alignment_is_exact():
     for _ in range(200):
         first = dice.choices(range(dice.choice([2, 10, 200])), k=dice.randrange(120))
         cut = dice.randrange(len(first) + 1)
-        second = [dice.randrange(3) if dice.random() < 0.1 else one for one in first[cut:] + first[: dice.choice([0, cut])]]
+        moved = first[cut:] + first[: dice.choice([0, cut])]
+        second = [dice.randrange(3) if dice.random() < 0.1 else one for one in moved]
         best = longest_common_subsequence(first, second)
         assert can_match(np.array(first, int), np.array(second, int), best)
         assert not can_match(np.array(first, int), np.array(second, int), best + 1)
@@ -56,13 +58,13 @@ def test_sketches_collide_by_content_order_and_repeats():
 
 
 def test_classes_equal_brute_force_among_chains_of_edits_and_shared_passages(spark, as_if_large):
-    dice, texts = random.Random(9), [words(seed, 60) for seed in range(4)]
+    dice, texts = random.Random(9), [words(seed, 100) for seed in range(4)]
     for number in range(110):
         text = list(dice.choice(texts))
         for place in dice.sample(range(len(text) - 4), dice.choice([0, 1, 2, 3, 4])):
             text[place : place + 1] = [f"edit{number}"] * dice.randrange(3)
         texts.append(text)
-    texts += [words("passage", 40) + words(seed, 15) for seed in range(10, 40)]
+    texts += [words("passage", 60) + words(seed, 10) for seed in range(10, 40)]
     texts.append(texts[0][30:] + texts[0][:30])
     dice.shuffle(texts)
     expected = brute_force_classes(texts)

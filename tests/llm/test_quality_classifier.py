@@ -41,5 +41,6 @@ def test_without_any_label_held_out_junk_and_abuse_are_rejected_and_clean_texts_
 
 def test_labels_teach_an_insult_that_no_labeller_knows(spark):
     docs = documents(spark, [f"{prose(n)} zorgl{words(n, 1)[0]}" if n % 8 == 0 else prose(n) for n in range(400)])
-    labels = spark.createDataFrame([(n, None, int(n % 8 == 0)) for n in range(200)], "doc_id long, quality int, toxic int")
-    assert by_id(classify_quality(docs, train_quality_model(docs, labels)), "toxic") == {n: n % 8 == 0 for n in range(400)}
+    known = [(n, None, int(n % 8 == 0)) for n in range(200)]
+    model = train_quality_model(docs, spark.createDataFrame(known, "doc_id long, quality int, toxic int"))
+    assert by_id(classify_quality(docs, model), "toxic") == {n: n % 8 == 0 for n in range(400)}

@@ -33,9 +33,11 @@ def test_covering_recovers_a_conjunction_and_a_single_threshold_from_noisy_label
     dice = random.Random(7)
     points = [(n, dice.random(), dice.random(), dice.random(), dice.random() < 0.02) for n in range(4000)]
     truth = F.expr("x >= 0.7 AND y < 0.4 OR z >= 0.9")
-    rows = spark.createDataFrame(points, ["doc_id", "x", "y", "z", "flipped"]).withColumn("bad", truth != F.col("flipped"))
+    rows = spark.createDataFrame(points, ["doc_id", "x", "y", "z", "flipped"])
+    rows = rows.withColumn("bad", truth != F.col("flipped"))
     learned = learn_decision_list(rows.where("doc_id < 3000"), ["x", "y", "z"], max_conditions=3)
-    assert sorted(sorted({condition.feature for condition in rule}) for rule in learned.rules[:2]) == [["x", "y"], ["z"]]
+    features = [sorted({condition.feature for condition in rule}) for rule in learned.rules]
+    assert sorted(features[:2]) == [["x", "y"], ["z"]]
     assert rows.where("doc_id >= 3000").where(learned.first_match().isNotNull() != truth).count() < 20
 
 

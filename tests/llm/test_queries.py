@@ -99,7 +99,8 @@ def test_every_row_gets_a_result_and_an_empty_table_none(results, query):
         (queries.duplicate_classes, "class_id", {NULL_TEXT: NULL_TEXT, EMPTY: EMPTY, BLANK: BLANK, COPY: REPEATED}),
         (queries.document_languages, "lang_pred", {NULL_TEXT: "und", EMPTY: "und", BLANK: "und", LEAK: "en"}),
         (queries.quality_scores, "kept", {NULL_TEXT: False, EMPTY: False, BLANK: False, LONG: True, COPY: True}),
-        (queries.texts_without_repeats, "text", {NULL_TEXT: None, BLANK: " \n\t\n", REPEATED: prose("repeated"), COPY: ""}),
+        (queries.texts_without_repeats, "text", {NULL_TEXT: None, BLANK: " \n\t\n", EMPTY: ""}),
+        (queries.texts_without_repeats, "text", {REPEATED: prose("repeated"), COPY: ""}),
     ],
 )
 def test_odd_rows_get_their_defined_results(results, query, column, expected):
@@ -124,7 +125,8 @@ def test_counts_agree_with_sql(results, sample_dir, query, statement):
 
 def test_held_out_languages_of_the_sample_are_right(results, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
-    right = [row.lang_pred == truth[row.doc_id] for row in results[queries.document_languages, "sample"][1] if row.held_out]
+    _, rows = results[queries.document_languages, "sample"]
+    right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) / len(right) > 0.98
 
 

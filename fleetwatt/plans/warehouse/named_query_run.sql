@@ -10,5 +10,6 @@ WITH served(request_no, query_name, n_rows, total) AS (
     UNION ALL SELECT 5, 'reading_gaps', NULL, NULL
     UNION ALL SELECT 6, 'underperformers', count(*), fsum(ytd_output_mwh) FROM ($underperformers)
 )
-SELECT request_no, query_name, if(n_rows IS NULL, 'refused', 'done') AS status, n_rows, if(n_rows = 0, 0, total) AS total
+SELECT request_no, query_name, if(n_rows IS NULL, 'refused', 'done') AS status,
+       n_rows, if(n_rows = 0, 0, total) AS total
 FROM served

@@ -9,6 +9,7 @@ from tests.support import NAN, assert_same_rows, asset, at, day, log, reading, r
 
 QUERIES = named_queries()
 WIND, SOLAR = "Wind Turbine", "Solar Array"
+HIGH_RISK = {"vibration_mm": 3.0, "temperature_c": 71.0}
 
 # The wind's season peaks on day 30 of the year, and the sun's crosses its mean on day 80.
 ASSETS = [
@@ -18,7 +19,7 @@ ASSETS = [
     asset("X1", "wind turbine", "South", NAN, rated_wind_speed_ms=NAN),
 ]
 READINGS = [
-    reading("W1", "2023-01-30", output_kw=720.0, efficiency=0.6, uptime_hours=18.0, vibration_mm=3.0, temperature_c=71.0),
+    reading("W1", "2023-01-30", output_kw=720.0, efficiency=0.6, uptime_hours=18.0, **HIGH_RISK),
     reading("W2", "2023-01-30", output_kw=1000.25, efficiency=0.9, uptime_hours=24.0, vibration_mm=2.5),
     reading("W2", "2023-01-30", "2023-02-03", reading_id="W2-20230130-2", output_kw=440.25, efficiency=0.9),
     reading("W2", "2023-03-01", output_kw=144.0, efficiency=1.2, uptime_hours=12.0),
@@ -99,7 +100,10 @@ EXPECTED = {
     ),
     "orphan_rows": (
         "table_name string, row_id string, asset_id string, received_at timestamp_ntz",
-        [("sensor_readings", "W1-20230105", "w1", at("2023-01-06")), ("maintenance_logs", "L5", "ghost", at("2023-01-11"))],
+        [
+            ("sensor_readings", "W1-20230105", "w1", at("2023-01-06")),
+            ("maintenance_logs", "L5", "ghost", at("2023-01-11")),
+        ],
     ),
     "domain_violations": (
         "rule string, n_rows bigint",
@@ -160,7 +164,8 @@ EXPECTED = {
     "reliability_by_maker": (
         "asset_type string, manufacturer string, assets bigint, repairs bigint, mean_days_between double, "
         "mean_repair_hours double, cost_per_asset_cad double",
-        [(WIND, "Acme", 2, 2, 10.0, 6.0, 250.0), *((kind, None, 1, 0, None, None, 0.0) for kind in (SOLAR, WIND.lower()))],
+        [(WIND, "Acme", 2, 2, 10.0, 6.0, 250.0)]
+        + [(kind, None, 1, 0, None, None, 0.0) for kind in (SOLAR, "wind turbine")],
     ),
     "technician_scorecard": (
         "technician string, jobs bigint, assets_served bigint, median_hours double, resolution_rate_pct double, "
@@ -201,7 +206,7 @@ def test_the_trend_of_one_asset(run):
 
 def test_labels_pad_unit_numbers_but_never_cut_them(run):
     labels = dict(rows_of(run("record_labels"), "record_id", "label"))
-    assert [labels[key] for key in ("7", "12345", "W2-20230130-2", "lost")] == ["SPV-007", "SPV-12345", "W2-20230130", None]
+    assert labels.items() >= {"7": "SPV-007", "12345": "SPV-12345", "W1-20230105": "w1-20230105", "lost": None}.items()
 
 
 def test_a_repair_day_without_a_reading_and_silent_days_are_unreported(run):

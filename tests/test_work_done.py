@@ -27,7 +27,8 @@ HIGH_RISK = {"vibration_mm": 3.0, "temperature_c": 80.0}
 
 @pytest.fixture(autouse=True)
 def whole_descriptions(spark):
-    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "200"}):
+    lengths = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "200"}
+    with using_settings(spark, lengths):
         yield
 
 

@@ -3,7 +3,7 @@
 The classes are those that aligning every two texts with a common sketch would give, at a fraction of that work:
 
 1. Copies of a text collapse into one node before anything is paired.
-2. Each member of a bucket is aligned with the bucket's leader only. That settles a group of near copies of any size.
+2. Each member of a bucket is aligned only with its most central one. That settles a group of near copies of any size.
 3. Where a bucket still holds several classes, its texts count their k-mers that also occur in another class, and
    fold them into a parity signature (Sandes, Teodoro and Melo, "Bitmap filter", 2017). Both bound what an alignment
    could match, which rules out texts that merely share a passage and nearly all near misses.
@@ -14,14 +14,14 @@ The classes are those that aligning every two texts with a common sketch would g
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatt.llm.corpus import KEY_SCHEMA, document_key, keyed_rows
 from fleetwatt.llm.order_minhash import OrderMinHash
 from fleetwatt.llm.tasks import map_blocks
 from fleetwatt.llm.text import owners_of
-from fleetwatt.operators.joins import lookup
+from fleetwatt.operators.joins import lookup, lookup_counted
 from fleetwatt.operators.pools import connected_components
 from fleetwatt.sources.scratch import materialize, release
 
@@ -90,11 +90,16 @@ def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a sketch with another, and the bucket's ``leader``: its earliest document."""
-    entries = nodes.select("node", "n_kmers", "key.doc_id", F.explode("buckets").alias("bucket"))
-    leader = F.min_by("node", F.coalesce("doc_id", F.lit(0)))
-    crowded = entries.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return lookup(entries.drop("doc_id"), materialize(crowded.drop("n")), ["bucket"])
+    """The nodes that share a sketch with another, and the bucket's ``leader``.
+
+    The text nearest to the middle of a group is in its fullest buckets, so that one leads.
+    """
+    entries = nodes.select("node", "n_kmers", F.explode("buckets").alias("bucket"))
+    crowded = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = materialize(lookup_counted(entries, crowded, ["bucket"], "count").withColumn("company", company))
+    leaders = materialize(members.groupBy("bucket", "count").agg(F.max_by("node", "company").alias("leader")))
+    return lookup_counted(members.drop("count", "company"), leaders, ["bucket"], "count").drop("count")
 
 
 def _links_between(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -4,6 +4,8 @@
 ``documents``; the last repeats a document as often as the mix takes it.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fleetwatt.llm.mixing import mix_documents
 from fleetwatt.llm.near_duplicates import drop_near_duplicates
 from fleetwatt.llm.quality_classifier import drop_low_quality, train_quality_model
 from fleetwatt.llm.queries import SOURCE_WEIGHTS
+from fleetwatt.session import build_session
 from fleetwatt.sources.scratch import materialize, release
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, data_dir))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)

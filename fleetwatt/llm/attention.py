@@ -129,7 +129,9 @@ class _Pass:
         # Before the first text, the stream's last id stands in: it is the end of a text too.
         self.rows = model._rows[ids.take(index - 1, mode="wrap")]
         self.inputs = weights.embeddings.take(self.rows, axis=0) + weights.positions
-        self.queries = _times(self.inputs, weights.query)
+        # Without this scale, attention settles on one position before the rest of the model can use it.
+        self.query = weights.query / model.shape.width
+        self.queries = _times(self.inputs, self.query)
         self.attention = _exponentials(self.queries @ self.inputs.swapaxes(1, 2))
         self.attention *= np.tri(len(steps), dtype=np.float32)
         self.attention /= _row_sums(self.attention)
@@ -175,10 +177,10 @@ class _Pass:
         by_context = _times(by_update, weights.value.T)
         by_scores = self.attention * (by_context @ self.inputs.swapaxes(1, 2) - _row_sums(by_context * self.context))
         by_queries = by_scores @ self.inputs
-        gradient.query[:] = _flat(self.inputs).T @ _flat(by_queries)
+        gradient.query[:] = _flat(self.inputs).T @ _flat(by_queries) / self.model.shape.width
         by_inputs += self.attention.swapaxes(1, 2) @ by_context
         by_inputs += by_scores.swapaxes(1, 2) @ self.queries
-        by_inputs += _times(by_queries, weights.query.T)
+        by_inputs += _times(by_queries, self.query.T)
         gradient.positions[:] = by_inputs.sum(axis=0)
         for column, values in zip(gradient.embeddings.T, _flat(by_inputs).T, strict=True):
             column[:] = np.bincount(self.rows.ravel(), values, len(column))

@@ -78,7 +78,7 @@ def test_training_learns_what_only_attention_can_see(spark):
         said = dice.choices(colours, k=300)
         return " ".join(f"say {colour} then {colour if faithful else dice.choice(colours)}" for colour in said)
 
-    docs = documents(spark, [echoes(0, True), echoes(0, False), *(echoes(seed, True) for seed in range(1, 800))])
+    docs = documents(spark, [echoes(0, True), echoes(0, False), *(echoes(seed, True) for seed in range(1, 200))])
     scored = score_documents(docs.repartition(2), F.col("doc_id") < 2, Subwords.load())
     faithful, garbled = scored.where("held_out").orderBy("doc_id").collect()
     assert faithful.base_score == pytest.approx(garbled.base_score, rel=0.01)

@@ -7,7 +7,7 @@ subword. It takes a few rounds: each task improves its own copy of the model, an
 from collections.abc import Iterator
 from copy import deepcopy
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from fleetwatt.llm.text import offsets_of, owners_of
 from fleetwatt.operators.joins import lookup
 from fleetwatt.sources.scratch import materialize
 
-# Tasks hold the counts of this many of the commonest words. All rarer words get theirs by a join.
+# Tasks hold the counts of up to this many of the commonest words. All rarer words get theirs by a join.
 COMMON_WORDS = 1 << 18
 
 # Documents are dealt into lots, and each round trains on the next of these ranges: short rounds first, while the
@@ -56,7 +56,7 @@ def score_documents(
     n_words, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_ends = training.count()
 
-    common = vocabulary.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    common = _commonest(vocabulary, common_words)
     encoded = materialize(_encode(texts, common, subwords).withColumn("row", F.monotonically_increasing_id()))
     model = train_attention(encoded.where("NOT held_out"), subwords.end + 1, shape or Shape())
 
@@ -133,6 +133,15 @@ def _improve(start: AttentionModel, batches: Iterator[pa.RecordBatch]) -> np.nda
     return np.append((model.vector - start.vector).astype(np.float64), 1) * n_ids
 
 
+def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
+    """At most so many words of ordinary length. A histogram of the counts finds the cut without sorting them."""
+    words = vocabulary.where(F.length("word") <= 64).withColumn("band", F.floor(8 * F.log2("n")))
+    bands = sorted(words.groupBy("band").count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in bands)
+    too_rare = next((band for (band, _), size in zip(bands, sizes, strict=True) if size > most), -1)
+    return words.where(F.col("band") > too_rare).select("word", "n").toArrow()
+
+
 def _encode(texts: DataFrame, common: pa.Table, subwords: Subwords) -> DataFrame:
     """Each text's subword ids, what the common words add to its unigram score, and its other words."""
     common_words = common["word"].combine_chunks()

@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt.llm.tasks import ship_modules
+from fleetwatt.llm.tasks import prepare_workers
 from fleetwatt.llm.text import offsets_of, ranges
 from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.scratch import scratch_folder
@@ -34,7 +34,7 @@ class DigestArray:
     def build(cls, entries: DataFrame, shard_entries: int = 1_000_000) -> "DigestArray":
         """Store ``entries``, which has distinct strings in ``key``, their ``digest`` and a ``value`` from 0 up."""
         spark = entries.sparkSession
-        ship_modules(spark)
+        prepare_workers(spark)
         if not (n_shards := math.ceil(entries.count() / shard_entries)):
             return cls([], 1)
         shards = entries.withColumn("shard", F.pmod("digest", F.lit(n_shards))).groupBy("shard")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatt.llm.tasks import ship_modules
+from fleetwatt.llm.tasks import prepare_workers
 from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.ordering import with_position
 from fleetwatt.sources.scratch import materialize, release
@@ -63,7 +63,7 @@ def longest_earlier_matches(suffixes: DataFrame, fan_in: int = 1024) -> DataFram
     the length is 0. Each block of the array closes the LCP intervals that lie within it, and passes the earliest
     suffix of each one still open to a block ``fan_in`` times as wide.
     """
-    ship_modules(suffixes.sparkSession)
+    prepare_workers(suffixes.sparkSession)
     waiting = materialize(suffixes)
     n_suffixes, width, matches = waiting.count(), 1, []
     schema = ", ".join(f"{name} long" for name in _INTERVAL_COLUMNS)

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetwatt.session import unset_among
 from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.scratch import scratch_folder
 
 # Working arrays take some tens of bytes per character, so this keeps them within the processor's caches.
 BLOCK_BYTES = 1 << 18
 
+# A task holds several copies of a batch outside the heap, and with long texts Spark's own limit is 64 MB.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _ARCHIVE = "fleetwatt-modules.zip"
 _shipping = threading.Lock()
 
@@ -36,7 +40,7 @@ def map_blocks(
             columns = {name: made[name] if name in made else block[name] for name in layout.names}
             yield pa.RecordBatch.from_pydict(columns, layout)
 
-    ship_modules(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -48,7 +52,7 @@ def filter_by_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) ->
         verdicts = [keeps(block["text"]) for block in blocks([pa.record_batch({"text": texts})])]
         return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
 
-    ship_modules(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(passes("text"))
 
 
@@ -62,7 +66,7 @@ def sum_over_tasks(
         used = np.flatnonzero(vector)
         yield pa.record_batch({"entry": used, "value": vector[used].astype(np.float64)})
 
-    ship_modules(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     sums = rows.mapInArrow(entries, "entry long, value double").groupBy("entry").agg(F.sum("value")).toArrow()
     total = np.zeros(size)
     total[sums[0].to_numpy()] = sums[1].to_numpy()
@@ -82,8 +86,10 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
             yield batch.slice(first, count)
 
 
-def ship_modules(spark: SparkSession) -> None:
-    """Make this library importable by Python workers that do not have it installed. Happens once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable by Python workers, and give the session ``ARROW_DEFAULTS`` unless it has its own."""
+    for name, value in unset_among(spark, ARROW_DEFAULTS).items():
+        spark.conf.set(name, value)
     with _shipping:
         if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             folder = scratch_folder(spark, "modules")

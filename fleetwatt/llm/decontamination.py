@@ -43,6 +43,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Returns doc_id, contaminated, item_ids, n_verbatim_windows and n_template_windows. Case, spacing and punctuation
     are ignored. A window that several items share is credited to the least id. Null and empty texts match nothing.
+    Long texts are searched whole. Repeated rows and null ids each get a result, and a null ``item_id`` marks a document
+    without being listed. With an empty benchmark all is clean.
+    Other columns are ignored, and an empty table gives no rows.
     """
     leaks = _leaks(docs, benchmark, matching or Matching())
     return (

@@ -70,7 +70,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Each row's ``doc_id``, its nearest language ``lang_pred`` and their cosine as ``score``, from 0 to 1.
 
     A null text, one without a letter, and any text if no language was learned get ``und`` and 0.
-    A tie goes to the language that comes first in the alphabet.
+    A tie goes to the language that comes first in the alphabet. Long texts count whole, and repeated rows and null ids
+    each get a result. Other columns are ignored, and an empty table gives no rows.
     """
     names = np.array([*profiles.languages, UNDETERMINED], object)
 

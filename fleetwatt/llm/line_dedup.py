@@ -31,6 +31,8 @@ def deduplicated_texts(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataF
     """Each row's ``doc_id``, its ``text`` without the lines of its ``repeated_runs``, and ``n_removed_lines``.
 
     The first occurrence of every line stays. A null text stays null, and one that is all repeats becomes empty.
+    Texts and runs may have any length. A repeated row is one document and not a copy of itself, and a null id comes
+    first. Other columns are ignored, and an empty table gives no rows.
     """
     return _rewritten(docs.select("doc_id", "text"), min_chars).select("row.*", "n_removed_lines")
 

@@ -43,7 +43,8 @@ def score_documents(
     """Score every row with models that are learned from all rows for which ``held_out`` is not true.
 
     A text's tokens are its words, with A to Z in lower case, and then one end. A null or empty text is only the end.
-    Repeated rows count each time. Returns:
+    Long texts are scored whole. Repeated rows count each time, and a null id is passed through.
+    Other columns are ignored, and an empty table gives no rows. Returns:
 
     * ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training) and ``train_tokens``;
     * ``base_score``: the log10 probability under a unigram model of tokens that adds a half to every count;

@@ -30,7 +30,8 @@ def mix_plan(docs: DataFrame, weights: Weights, max_copies: int = 3, seed: int =
 
     Returns doc_id, size, source_size, target, taken, source and copies; sizes are in words. The null source is a source
     like any other, and one without a positive weight gets nothing. Texts without words are not taken. Repeated rows
-    all count towards the sizes and are rounded together.
+    all count towards the sizes and are rounded together, and a null id is an id like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     planned = _planned(docs, weights, max_copies, seed, fan_in)
     return planned.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows"))).select(

@@ -37,6 +37,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash | None = None)
 
     A class holds the documents that a chain of near copies connects. Its first document gives it its id and is the one
     kept. Texts that differ only in case and spacing are copies. A null text, or one without words, is like no other.
+    Long texts are compared whole. Repeated rows get the same result, and a null id comes first.
+    Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(docs, method or OrderMinHash())
     return classes.selectExpr("key.doc_id", "first.doc_id AS class_id", "class_size", "key = first AS kept")

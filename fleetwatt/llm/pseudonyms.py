@@ -27,6 +27,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     A span has a ``kind``, which is a format of ``pii_formats``, and the ``start`` and ``end`` of the pseudonym in the
     new text, in code points from 0. Look-alikes that fail validation stay, such as a card number with a wrong check
     digit. A null text stays null; it and any other text without personal data have no spans.
+    Long texts are searched whole, and repeated rows and null ids each get a result.
+    Other columns are ignored, and an empty table gives no rows.
     """
     cipher = Feistel(secret)
 

@@ -65,7 +65,8 @@ def classify_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 (bad) to 1, whether it is ``kept``, and ``junk`` and ``toxic``.
 
     The score is one minus the probability of the likelier fault, and a text is kept from one half up. A null text, or
-    one without words, is junk with a score of 0.
+    one without words, is junk with a score of 0. Long texts count whole, and repeated rows and null ids each get a
+    result. Other columns are ignored, and an empty table gives no rows.
     """
     schema = "doc_id long, score double, kept boolean, junk boolean, toxic boolean"
     return map_blocks(docs.select("doc_id", "text"), lambda block: _judge(block["text"], model), schema)

@@ -65,6 +65,8 @@ def judge_by_rules(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_
     ``labels`` has ``doc_id`` and ``quality`` (1 for good, 0 for bad). Null labels are ignored, and a document with
     both labels is bad. With no labels only the fixed rules apply. ``base_failed`` marks texts that are too short,
     null and empty ones included, or too repetitive. ``rule`` is the first learned rule that the text meets.
+    Long texts are counted whole. Repeated rows each get a result and each count as an example; a null id has no label.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shares = _shares()
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))

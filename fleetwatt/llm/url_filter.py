@@ -32,6 +32,8 @@ def judge_urls(
 
     Hosts match in either case of A to Z. A null URL, or one without ``://``, has an empty host and path and is allowed.
     Entries without a host or a known verdict are ignored, and a rule with a null path fits every path.
+    Repeated rows and null ids are each judged, and a URL may have any length.
+    Other columns are ignored, and an empty table gives no rows.
     """
     entries = materialize(_entries(rules, blocklist))
     n_bytes, most_labels, path_lengths = entries.agg(

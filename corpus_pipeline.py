@@ -2,6 +2,10 @@
 
 ``data_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage returns the columns of
 ``documents``; the last repeats a document as often as the mix takes it.
+
+Null, empty and blank texts go in the first stage, and a repeated row becomes one in the third. Given to a later stage,
+such texts pass through until the mix, which takes none. Null ids and sources are values like any other, long texts are
+processed whole, further columns pass through whatever their names, and an empty table stays empty.
 """
 
 from argparse import ArgumentParser

@@ -95,6 +95,8 @@ def lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
         reader = spark.newSession()
         reader.catalog.setCurrentDatabase(database)
         _view_totals(reader).write.parquet(f"{folder}/totals/stage={stage}")
+    # The tables lie in scratch space, so a lasting metastore should not go on naming them.
+    spark.sql(f"DROP DATABASE {database} CASCADE")
     return spark.read.parquet(f"{folder}/totals").select("stage", "view_name", "n_rows", "total_cost_cad")
 
 

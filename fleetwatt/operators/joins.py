@@ -50,8 +50,8 @@ def lookup_counted(rows: DataFrame, table: DataFrame, on: list[str], count: str)
     """An inner ``lookup`` in a table that has each key's ``count`` of rows, so that ``rows`` is read only once."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
-    largest = table.orderBy(F.desc(count)).select(_key_hash(rows, on), count).take(_n_pieces(rows))
     n_rows = table.agg(F.sum(count)).first()[0] or 0
+    largest = table.where(F.col(count) > n_rows / _n_pieces(rows)).select(_key_hash(rows, on), count).collect()
     return _salted_join(rows, table, on, "inner", _pieces_needed(rows, n_rows, largest))
 
 

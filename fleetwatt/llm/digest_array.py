@@ -5,6 +5,7 @@ their sorted digests, their values and the offsets of their strings, followed by
 """
 
 import math
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -50,8 +51,9 @@ class DigestArray:
     def probe(self, keys: pa.Array, digests: np.ndarray) -> np.ndarray:
         """The value of each key, or ``ABSENT``. Every stored string with a key's digest is compared with it in full."""
         found, shard_of = np.full(len(keys), ABSENT), digests % self.n_shards
-        for name in self.files:
-            shard, stored_digests, values, strings = _map_shard(SparkFiles.get(name))
+        # Spark's first task leaves a file even if it had no shard to write.
+        for path in filter(os.path.getsize, map(SparkFiles.get, self.files)):
+            shard, stored_digests, values, strings = _map_shard(path)
             asked = np.flatnonzero(shard_of == shard)
             first, last = (np.searchsorted(stored_digests, digests[asked], side) for side in ("left", "right"))
             asked, entries = np.repeat(asked, last - first), ranges(first, last - first)

@@ -6,6 +6,7 @@ import pytest
 
 from fleetwatt.llm.digest_array import ABSENT, DigestArray
 from fleetwatt.llm.url_filter import MAX_ARRAY_BYTES, judge_urls
+from fleetwatt.session import using_settings
 from tests.support import assert_same_rows, rows_of
 
 RULE_COLUMNS = "host string, path string, verdict string"
@@ -53,6 +54,12 @@ def test_without_rules_all_is_allowed_and_without_pages_nothing_is_judged(spark)
     assert judge_urls(pages.limit(0), spark.createDataFrame(RULES, RULE_COLUMNS)).collect() == []
 
 
+def test_an_array_may_be_built_by_far_more_tasks_than_it_has_shards(spark, as_if_large):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        array = DigestArray.build(spark.createDataFrame([("host", 5, 1)], "key string, digest long, value long"))
+    assert array.probe(pa.array(["host", "other"]), np.array([5, 6])).tolist() == [1, ABSENT]
+
+
 def test_strings_with_equal_digests_are_told_apart_in_every_shard(spark):
     keys = [f"höst{number}" for number in range(200)]
     digests = np.arange(200) % 7 - 3

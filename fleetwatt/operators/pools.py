@@ -24,7 +24,7 @@ def service_pools(assets: DataFrame, logs: DataFrame) -> DataFrame:
     links = materialize(with_asset(logs.select("asset_id", "technician").dropna().distinct(), assets))
     anchors = materialize(links.groupBy("asset_id").agg(F.min("technician").alias("anchor")))
     anchored = lookup(links, anchors, ["asset_id"])
-    teams = connected_components(anchored.select("technician", "anchor")).toDF("technician", "team")
+    teams = connected_components(anchored.select("technician", "anchor").distinct()).toDF("technician", "team")
 
     members = lookup(anchored, teams, ["technician"], "left").withColumn("team", F.coalesce("team", "technician"))
     is_anchor = F.col("technician") == F.col("anchor")
@@ -50,17 +50,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that it is known to be connected to. The graph shrinks by a constant factor per pass, whatever its
     shape, and faster once a batch of edges holds more than a node's direct neighbours.
     """
-    edges = materialize(_simplified(edges.toDF("a", "b")))
+    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
     merges = []
-    while n_edges := edges.count():
-        leaders = materialize(_leaders(edges.coalesce(math.ceil(n_edges / EDGES_AT_ONCE)), seed=len(merges)))
+    while (n_batches := math.ceil(edges.count() / EDGES_AT_ONCE)) > 1:
+        leaders = materialize(_leaders(edges.coalesce(n_batches), seed=len(merges)))
         contracted = materialize(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
         release(edges)
         edges = contracted
         merges.append(leaders)
 
+    # The last batch holds all the edges that are left, so none remains after it.
+    labels = materialize(_leaders(edges.coalesce(1), seed=len(merges)))
+    release(edges)
+
     # Going backwards, each lookup table is smaller than the rows that it labels.
-    labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         leaders, later = merges.pop(), labels
         labels = materialize(_relabelled(leaders, "component", later))

@@ -21,7 +21,7 @@ from fleetwatt.llm.corpus import KEY_SCHEMA, document_key, keyed_rows
 from fleetwatt.llm.order_minhash import OrderMinHash
 from fleetwatt.llm.tasks import map_blocks
 from fleetwatt.llm.text import owners_of
-from fleetwatt.operators.joins import lookup, lookup_counted
+from fleetwatt.operators.joins import lookup, lookup_all, lookup_counted
 from fleetwatt.operators.pools import connected_components
 from fleetwatt.sources.scratch import materialize, release
 
@@ -40,22 +40,33 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash | None = None)
     Long texts are compared whole. Repeated rows get the same result, and a null id comes first.
     Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(docs, method or OrderMinHash())
-    return classes.selectExpr("key.doc_id", "first.doc_id AS class_id", "class_size", "key = first AS kept")
+    sketched, placed = _placed_nodes(docs, method or OrderMinHash())
+    placed = materialize(placed)
+    classes = placed.groupBy("component").agg(F.min("key").alias("first"), F.sum("n_rows").alias("class_size"))
+    shared = lookup(placed.select("digest", "component"), classes.where("class_size > 1"), ["component"])
+    first = F.coalesce("first", "key")
+    return lookup(sketched.select("key", "digest"), shared, ["digest"], "left").select(
+        "key.doc_id",
+        first["doc_id"].alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.col("key") == first).alias("kept"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash | None = None) -> DataFrame:
     """One row of ``docs`` for each class of ``near_duplicate_classes``, even if that row is repeated."""
-    firsts = _classes(docs, method or OrderMinHash()).where(F.col("key") == F.col("first"))
-    firsts = materialize(firsts.groupBy("key").agg(F.count("*").alias("n_rows")))
+    sketched, placed = _placed_nodes(docs, method or OrderMinHash())
+    counted = sketched.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("n_kmers").alias("n_kmers"))
+    firsts = counted.join(placed.groupBy("component").agg(F.min("key").alias("key")), "key", "left")
+    firsts = materialize(firsts.where("component IS NOT NULL OR n_kmers = 0").select("key", "n_rows"))
     kept = keyed_rows(docs).join(firsts.where("n_rows = 1"), "key", "left_semi")
     if not (repeated := firsts.where("n_rows > 1")).isEmpty():
         kept = kept.union(keyed_rows(docs).dropDuplicates(["key"]).join(repeated, "key").select(kept.columns))
     return kept.select("row.*")
 
 
-def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each row's ``key``, the key of the ``first`` document of its class, and the ``class_size``."""
+def _placed_nodes(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
+    """Each row's sketch, and for each distinct text with words its first ``key``, ``n_rows`` and ``component``."""
     texts = docs.select(document_key(), "text")
     sketched = materialize(_sketch(texts, method))
     nodes = materialize(
@@ -69,17 +80,11 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     bodies = materialize(texts.join(involved, "key").dropDuplicates(["key"]).select("node", "text"))
 
     followers = members.where(F.col("node") != F.col("leader"))
-    led = connected_components(_aligned(followers.select("node", "leader"), bodies, method))
+    led = connected_components(_near_copies(followers.selectExpr("node", "leader AS partner"), bodies, method))
     links = _links_between(_with_component(followers.drop("leader"), led), bodies, method)
     components = connected_components(led.union(links)) if not links.isEmpty() else led
     release(members, bodies)
-
-    placed = materialize(_with_component(nodes.select("node", "digest", "key", "n_rows"), components))
-    classes = placed.groupBy("component").agg(F.min("key").alias("first"), F.sum("n_rows").alias("class_size"))
-    shared = lookup(placed.select("digest", "component"), classes.where("class_size > 1"), ["component"])
-    return lookup(sketched.select("key", "digest"), materialize(shared), ["digest"], "left").select(
-        "key", F.coalesce("first", "key").alias("first"), F.coalesce("class_size", F.lit(1)).alias("class_size")
-    )
+    return sketched, _with_component(nodes.select("node", "digest", "key", "n_rows"), components)
 
 
 def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -121,13 +126,12 @@ def _links_between(members: DataFrame, bodies: DataFrame, method: OrderMinHash)
         return pairs.select("a.node", "b.component", F.col("b.node").alias("partner"), slack.alias("slack"))
 
     best = candidates(outsiders).groupBy("node", "component").agg(F.max_by("partner", "slack").alias("partner"))
-    best = materialize(best)
-    links = _aligned(best.select("node", "partner"), bodies, method)
-    failed = materialize(best.join(links.toDF("node", "partner"), ["node", "partner"], "left_anti"))
+    tried = _aligned(best, bodies, method)
+    links, failed = tried.where("similar").select("node", "partner"), tried.where("NOT similar")
     if failed.isEmpty():
         return links
     others = candidates(outsiders.join(failed, "node", "left_semi")).join(failed, ["node", "component"], "left_semi")
-    return links.union(_aligned(others.select("node", "partner"), bodies, method))
+    return links.union(_near_copies(others.select("node", "partner"), bodies, method))
 
 
 def _slack(matches: Column, joint_length: Column, method: OrderMinHash) -> Column:
@@ -140,8 +144,9 @@ def _still_hopeful(members: DataFrame, bodies: DataFrame, method: OrderMinHash)
     shared, n_kmers = F.col("shared"), F.col("n_kmers")
     mixed = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
     members = materialize(lookup(members, materialize(mixed), ["bucket"], "left_semi"))
-    reach = _kmers_shared(bodies.join(members.select("node", "component").distinct(), "node"), method)
-    members = members.join(reach.where(_slack(shared, n_kmers + shared, method) >= 0).drop("n_kmers"), "node")
+    components = members.select("node", "component").dropDuplicates(["node"])
+    reach = _kmers_shared(bodies.join(components, "node"), method)
+    members = materialize(members.join(reach, "node"))
 
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(n_kmers).alias("shortest"))
     buckets = parts.groupBy("bucket").agg(
@@ -154,7 +159,7 @@ def _still_hopeful(members: DataFrame, bodies: DataFrame, method: OrderMinHash)
 
 
 def _kmers_shared(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each node's ``n_kmers``, how many of them are ``shared`` with another component, and the signature of those."""
+    """The nodes that have enough k-mers ``shared`` with other components for a match, and the signature of those."""
 
     def listed(block: pa.RecordBatch) -> dict:
         kmers = method.kmers(block["text"])
@@ -170,25 +175,32 @@ def _kmers_shared(bodies: DataFrame, method: OrderMinHash) -> DataFrame:
         for number, name in enumerate(_PARITIES)
     ]
     sizes = [F.count("*").alias("n_kmers"), F.count("spread").alias("shared")]
-    counts = materialize(marked.groupBy("node").agg(*sizes, *parities))
+    enough = _slack(F.col("shared"), F.col("n_kmers") + F.col("shared"), method) >= 0
+    counts = materialize(marked.groupBy("node").agg(*sizes, *parities).where(enough).drop("n_kmers"))
     release(kmers)
     return counts
 
 
+def _near_copies(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Those of the distinct pairs of a ``node`` and a ``partner`` whose texts are near copies."""
+    return _aligned(pairs.distinct(), bodies, method).where("similar").select("node", "partner")
+
+
 def _aligned(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those of the distinct pairs of nodes whose texts are near copies."""
+    """Add to each row of ids whether the texts of its ``node`` and its ``partner`` are ``similar``."""
 
     def align(block: pa.RecordBatch) -> dict:
-        texts = pa.concat_arrays([block["a_text"], block["b_text"]]).dictionary_encode()
+        texts = pa.concat_arrays([block["node_text"], block["partner_text"]]).dictionary_encode()
         sequences = method.kmers(texts.dictionary).by_text()
         sides = texts.indices.to_numpy().reshape(2, -1)
         return {"similar": [method.align(sequences[a], sequences[b]) for a, b in sides.T]}
 
-    joined = pairs = materialize(pairs.toDF("a", "b").distinct())
-    for side in "ab":
-        joined = lookup(joined, bodies.toDF(side, f"{side}_text"), [side], keys_like=pairs)
-    verdicts = map_blocks(joined, align, "a long, b long, similar boolean")
-    return materialize(verdicts.where("similar").select("a", "b"))
+    pairs = materialize(pairs)
+    joined = lookup_all(pairs, [(bodies.toDF(side, f"{side}_text"), [side]) for side in ("node", "partner")], "inner")
+    ids = ", ".join(f"{name} long" for name in pairs.columns)
+    verdicts = materialize(map_blocks(joined, align, f"{ids}, similar boolean"))
+    release(pairs)
+    return verdicts
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

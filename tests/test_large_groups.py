@@ -115,7 +115,9 @@ def test_the_median_is_exact(spark):
     assert_same_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
+@pytest.mark.parametrize("edges_at_once", [1000, 40])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr("fleetwatt.operators.pools.EDGES_AT_ONCE", edges_at_once)
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1200)]
     pairs = [(2000, 2001), (2001, 2000), (2002, 2003), (2004, 2004)]
@@ -124,3 +126,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(301)), set(range(1000, 1200)), {2000, 2001}, {2002, 2003}]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_a_graph_of_loops_alone_has_no_components(spark):
+    assert connected_components(spark.range(3).selectExpr("id", "id AS same")).isEmpty()

@@ -5,6 +5,9 @@ the source's target by an error that grows with the source. The pivotal method (
 sampling without replacement through a splitting method", 1998) pairs two undecided documents and moves expected words
 from one to the other, at random, until one of them has a whole number of copies. The pair's words and each document's
 expectation are unchanged, so only the very last document of a source has to be rounded.
+
+That last one tends to be the longest, since short partners move it only a little. So a source's few heavy documents are
+paired first, with each other and then with all the light ones as a single pool, which leaves a light one to round.
 """
 
 from collections.abc import Sequence
@@ -26,7 +29,8 @@ def mix_plan(docs: DataFrame, weights: Weights, max_copies: int = 3, seed: int =
 
     ``weights`` is a table of ``source`` and ``weight``, or a pattern that repeats over the sources in code point order,
     null last. Sources share the corpus's words by weight. A target stops at ``max_copies`` times its source's size and
-    the excess is shared again. Each source ends within half a document of its target, and reruns agree.
+    the excess is shared again. Each source ends within half a document of its target. That document is at most one
+    part in ``fan_in`` of the source, unless the light ones are too few to make up for a heavy one. Reruns agree.
 
     Returns doc_id, size, source_size, target, taken, source and copies; sizes are in words. The null source is a source
     like any other, and one without a positive weight gets nothing. Texts without words are not taken. Repeated rows
@@ -63,19 +67,11 @@ def _planned(docs: DataFrame, weights: Weights, max_copies: int, seed: int, fan_
     words = F.col("size") * F.col("n_rows")
     sources = materialize(units.groupBy("origin").agg(F.sum(words).alias("source_size"), F.count("*").alias("n_units")))
     total, most_units = sources.agg(F.sum("source_size"), F.max("n_units")).first()
-    targets = materialize(_with_targets(_with_weights(sources, weights), total or 0, max_copies))
-
-    due = F.when(words > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    entries = lookup(units, targets, ["origin"]).select(
-        "origin",
-        "n_units",
-        F.struct(
-            F.xxhash64("key", F.lit(seed)).alias("lot"),
-            F.struct("key", "size", "n_rows", "source_size", "target", F.floor(due).alias("sure")).alias("unit"),
-            words.cast("double").alias("room"),
-            ((due - F.floor(due)) * words).alias("mass"),
-        ).alias("entry"),
-    )
+    due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    targets = _with_targets(_with_weights(sources, weights), total or 0, max_copies)
+    targets = materialize(targets.withColumns({"sure": F.floor(due), "fraction": due - F.floor(due)}))
+
+    entries = _with_heavy_settled(units, targets, seed, fan_in)
     extra = (F.col("entry.mass") * 2 > F.col("entry.room")).cast("long")
     return _reduce_in_tree(entries, most_units or 0, fan_in).select(
         "origin", "entry.unit.*", (F.col("entry.unit.sure") + extra).alias("copies")
@@ -102,6 +98,36 @@ def _with_targets(sources: DataFrame, total: int, max_copies: int) -> DataFrame:
     return sources.withColumn("target", F.least(cap, weight * (level or 0)))
 
 
+def _entries(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each document's ``entry``: the words of one more copy as its ``room``, and those it expects as its ``mass``."""
+    words = (F.col("size") * F.col("n_rows")).cast("double")
+    sure = F.when(words > 0, F.col("sure")).otherwise(0).alias("sure")
+    unit = F.struct("key", "size", "n_rows", "source_size", "target", sure)
+    entry = _entry(F.xxhash64("key", F.lit(seed)), unit, words)
+    return lookup(units, targets, ["origin"]).select("origin", "n_units", entry.alias("entry"))
+
+
+def _entry(lot: Column, unit: Column, room: Column) -> Column:
+    return F.struct(lot.alias("lot"), unit.alias("unit"), room.alias("room"), (room * F.col("fraction")).alias("mass"))
+
+
+def _with_heavy_settled(units: DataFrame, targets: DataFrame, seed: int, fan_in: int) -> DataFrame:
+    """All entries, once the heavy ones have met. Fewer than ``fan_in`` of a source can be so large a part of it."""
+    is_heavy = F.col("entry.room") * fan_in > F.col("entry.unit.source_size")
+    heavy = _entries(units, targets, seed).where(is_heavy).groupBy("origin")
+    heavy = heavy.agg(F.sort_array(F.collect_list("entry")).alias("heavy"), F.sum("entry.room").alias("heavy_words"))
+    pool = _entry(F.xxhash64("origin", F.lit(seed)), F.lit(None), F.col("source_size") - F.col("heavy_words"))
+    settled = _settle(F.concat("heavy", F.array(pool))).alias("entries")
+    met = materialize(targets.join(heavy, "origin", "left").select(*targets.columns, settled))
+
+    # The pool is the entry without a unit. What it won or lost is shared by the light documents, word for word.
+    pooled = F.filter("entries", lambda entry: entry["unit"].isNull())[0]
+    fraction = F.coalesce(F.try_divide(pooled["mass"], pooled["room"]), "fraction")
+    light = _entries(units, met.withColumn("fraction", fraction).drop("entries"), seed).where(~is_heavy)
+    apart = met.select("origin", "n_units", F.explode("entries").alias("entry"))
+    return light.unionByName(apart.where(F.col("entry.unit").isNotNull()))
+
+
 def _reduce_in_tree(entries: DataFrame, most_units: int, fan_in: int) -> DataFrame:
     """Settle the entries of each source in nodes of about ``fan_in``, each of which passes one residual up."""
     undecided = (F.col("entry.mass") > 0) & (F.col("entry.mass") < F.col("entry.room"))

@@ -43,6 +43,19 @@ def test_short_and_long_documents_are_equally_likely_to_be_taken(spark):
     assert dict(rows_of(shares)) == pytest.approx({1: 0.3, 5: 0.3, 40: 0.3}, abs=0.03)
 
 
+def test_light_documents_make_up_for_a_heavy_one_and_its_odds_stay_fair(spark):
+    # Every source is due a half or one and a half copies, and its heavy document is a third of it.
+    docs = corpus(spark, {f"{number:03}": [200] + [10] * 40 for number in range(300)})
+    plan = mix_plan(docs, [1, 3], fan_in=8).collect()
+    taken = Counter()
+    for row in plan:
+        taken[row.source] += row.taken
+    assert max(abs(taken[row.source] - row.target) for row in plan) <= 5
+    surplus = [row.copies - row.target / row.source_size for row in plan if row.size == 200]
+    assert set(surplus) == {-0.5, 0.5}
+    assert sum(surplus) / len(surplus) == pytest.approx(0, abs=0.09)
+
+
 def test_weights_may_be_a_table_and_a_source_without_one_gets_nothing(spark):
     weights = spark.createDataFrame([("a", 1.0), (None, 2.0), ("c", None)], "source string, weight double")
     plan = mix_plan(corpus(spark, {"a": [10], None: [10], "b": [5], "c": [5]}), weights)

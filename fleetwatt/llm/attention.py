@@ -31,7 +31,7 @@ class Shape:
     width: int = 16
     window: int = 16
     stride: int = 12
-    fan_out: int = 16
+    fan_out: int = 32
     embedded: int = 8192
 
     def __post_init__(self):
@@ -40,14 +40,16 @@ class Shape:
 
 
 class Parameters(NamedTuple):
-    """Views of one flat vector. With a single head the key projection folds into ``query``."""
+    """Views of one flat vector.
+
+    With a single head the key projection folds into ``query``. The last column of ``output`` holds the biases.
+    """
 
     embeddings: np.ndarray
     positions: np.ndarray
     query: np.ndarray
     value: np.ndarray
     output: np.ndarray
-    bias: np.ndarray
 
 
 class Windows(NamedTuple):
@@ -90,14 +92,13 @@ class AttentionModel:
             (shape.window, shape.width),
             (shape.width, shape.width),
             (shape.width, shape.width),
-            (fan_out + 1, fan_out, shape.width),
-            (fan_out + 1, fan_out, 1),
+            (fan_out + 1, fan_out, shape.width + 1),
         ]
         self._bounds = offsets_of([math.prod(sizes) for sizes in self._layout]).tolist()
         self.vector = np.random.default_rng(seed).normal(0, shape.width**-0.5, self._bounds[-1]).astype(np.float32)
         start, by_group = self._views(self.vector), class_shares.reshape(fan_out, fan_out)
         start.output[:] = 0
-        start.bias[..., 0] = np.log([*(by_group / by_group.sum(axis=1, keepdims=True)), by_group.sum(axis=1)])
+        start.output[..., -1] = np.log([*(by_group / by_group.sum(axis=1, keepdims=True)), by_group.sum(axis=1)])
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
         """The log10 probability of each text of a stream, from overlapping windows."""
@@ -132,7 +133,8 @@ class _Pass:
         # Without this scale, attention settles on one position before the rest of the model can use it.
         self.query = weights.query / model.shape.width
         self.queries = _times(self.inputs, self.query)
-        self.attention = _exponentials(self.queries @ self.inputs.swapaxes(1, 2))
+        self.keys = np.ascontiguousarray(self.inputs.swapaxes(1, 2))
+        self.attention = _exponentials(self.queries @ self.keys)
         self.attention *= np.tri(len(steps), dtype=np.float32)
         self.attention /= _row_sums(self.attention)
         self.context = self.attention @ self.inputs
@@ -144,13 +146,14 @@ class _Pass:
         order = np.argsort(model._groups.take(targets), kind="stable")
         self.places, self.targets = places.take(order), targets.take(order)
         groups = model._groups.take(self.targets)
-        self.hidden = _flat(self.inputs + self.update).take(self.places, axis=0)
-        self.bounds = np.searchsorted(groups, np.arange(model.shape.fan_out + 1, dtype=groups.dtype))
+        self.hidden = np.ones((len(places), model.shape.width + 1), model.vector.dtype)
+        self.hidden[:, :-1] = _flat(self.inputs + self.update).take(self.places, axis=0)
+        self.bounds = np.searchsorted(groups, np.arange(model.shape.fan_out + 1, dtype=groups.dtype)).tolist()
         logits = np.empty((2, model.shape.fan_out, len(places)), model.vector.dtype)
         for node, level, part in self._softmaxes():
-            np.add(weights.output[node] @ self.hidden[part].T, weights.bias[node], out=logits[level, :, part])
+            np.matmul(weights.output[node], self.hidden[part].T, out=logits[level, :, part])
         self.odds = _exponentials(logits)
-        self.sums = self.odds.sum(axis=1)
+        self.sums = np.ones(model.shape.fan_out, logits.dtype) @ self.odds
         choices = np.array([groups, model._members.take(self.targets) + model.shape.fan_out], np.intp)
         self.chosen = choices * len(places) + np.arange(len(places))
 
@@ -158,15 +161,15 @@ class _Pass:
         return np.log(self.odds.take(self.chosen) / self.sums).sum(axis=0) + self.model._log_in_class[self.targets]
 
     def gradient(self) -> np.ndarray:
+        """Ends the pass: the odds are turned into errors in place."""
         vector = np.zeros_like(self.model.vector)
         weights, gradient = self.weights, self.model._views(vector)
-        errors = self.odds / self.sums[:, None]
+        errors = np.multiply(self.odds, 1 / self.sums[:, None], out=self.odds)
         errors.ravel()[self.chosen] -= 1
         by_hidden = np.zeros((len(self.places) + 1, self.model.shape.width), vector.dtype)
         for node, level, part in self._softmaxes():
             gradient.output[node] = errors[level, :, part] @ self.hidden[part]
-            gradient.bias[node] = errors[level, :, part].sum(axis=1, keepdims=True)
-            by_hidden[part] += errors[level, :, part].T @ weights.output[node]
+            by_hidden[part] += errors[level, :, part].T @ weights.output[node, :, :-1]
 
         # Positions that predict nothing take the spare row of zeros.
         sources = np.full(self.rows.size, len(self.places))
@@ -175,7 +178,7 @@ class _Pass:
         by_update = by_inputs * (self.update > 0)
         gradient.value[:] = _flat(self.context).T @ _flat(by_update)
         by_context = _times(by_update, weights.value.T)
-        by_scores = self.attention * (by_context @ self.inputs.swapaxes(1, 2) - _row_sums(by_context * self.context))
+        by_scores = self.attention * (by_context @ self.keys - _row_sums(by_context * self.context))
         by_queries = by_scores @ self.inputs
         gradient.query[:] = _flat(self.inputs).T @ _flat(by_queries) / self.model.shape.width
         by_inputs += self.attention.swapaxes(1, 2) @ by_context

@@ -1,6 +1,7 @@
 """The attention model against calculus and brute force, and its scores on made-up texts with a known structure."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwatt.llm.attention import AttentionModel, Shape, Windows
 from fleetwatt.llm.lm_scoring import score_documents
+from fleetwatt.llm.queries import language_model_scores
 from fleetwatt.llm.subwords import Subwords
 from fleetwatt.llm.text import offsets_of
 from tests.llm.support import documents, prose
@@ -86,6 +88,12 @@ def test_training_learns_what_only_attention_can_see(spark):
     assert faithful.score > -450 * math.log10(6) > garbled.score
 
 
+def test_held_out_text_of_the_large_sample_is_likelier_than_under_word_counts(spark):
+    held_out = language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
+
+
 def test_rare_words_get_by_a_join_what_common_ones_get_in_the_task(spark, as_if_large):
     docs = documents(spark, [*map(prose, range(12)), "A a\tÄ\x0bä \u00a0 ", None])
     scored = [score_documents(docs, F.col("doc_id") < 3, Subwords.load(), common_words=n) for n in (5, 10_000)]

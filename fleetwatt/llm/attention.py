@@ -8,6 +8,7 @@ group of classes, times that of its class in the group, times its share of the c
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from fleetwatt.llm.text import offsets_of, owners_of, ranges
 # Logits are clipped to this size, which keeps their exponentials within single precision.
 _LOGIT_LIMIT = 30
 
+# Attention runs over this many windows at a time, so that its arrays stay in the processor's cache.
+_TILE_WINDOWS = 128
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -100,99 +104,143 @@ class AttentionModel:
         start.output[:] = 0
         start.output[..., -1] = np.log([*(by_group / by_group.sum(axis=1, keepdims=True)), by_group.sum(axis=1)])
 
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
+    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 1024) -> np.ndarray:
         """The log10 probability of each text of a stream, from overlapping windows."""
         windows = Windows.covering(offsets, self.shape.window, self.shape.stride)
-        totals = np.zeros(len(offsets) - 1)
+        totals, weights = np.zeros(len(offsets) - 1), self._views(self.vector)
         for first in range(0, len(windows.starts), batch_windows):
             batch = windows.pick(slice(first, first + batch_windows))
-            step = _Pass(self, ids, batch)
+            outputs = [_Attention(weights, rows).outputs() for rows in _tiles(self._input_rows(ids, batch))]
+            step = _Predictions(self, ids, batch, outputs)
             totals += np.bincount(batch.texts[step.places // self.shape.window], step.log_probabilities(), len(totals))
         return totals / math.log(10)
 
     def gradient(self, ids: np.ndarray, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of what the windows predict, laid out like ``vector``."""
-        return _Pass(self, ids, windows).gradient()
+        vector, rows = np.zeros_like(self.vector), self._input_rows(ids, windows)
+        weights, gradient = self._views(self.vector), self._views(vector)
+        tiles = [_Attention(weights, tile) for tile in _tiles(rows)]
+        step = _Predictions(self, ids, windows, [tile.outputs() for tile in tiles])
+        for tile, by_outputs in zip(tiles, _tiles(step.backward(gradient)), strict=True):
+            tile.backward(by_outputs, gradient)
+        return vector / len(step.places)
+
+    def _input_rows(self, ids: np.ndarray, windows: Windows) -> np.ndarray:
+        """The embedding of the id before each position. The stream's last id, an end, also precedes its first."""
+        return self._rows.take(ids.take(windows.starts[:, None] + np.arange(-1, self.shape.window - 1), mode="wrap"))
 
     def _views(self, vector: np.ndarray) -> Parameters:
         pieces = zip(pairwise(self._bounds), self._layout, strict=True)
         return Parameters(*(vector[start:end].reshape(sizes) for (start, end), sizes in pieces))
 
 
-class _Pass:
-    """The forward pass over a batch of windows, holding on to what the backward pass needs."""
+class _Attention:
+    """Masked self-attention over a tile of windows, holding on to what the backward pass needs."""
 
-    def __init__(self, model: AttentionModel, ids: np.ndarray, windows: Windows):
-        self.model = model
-        self.weights = weights = model._views(model.vector)
-        steps = np.arange(model.shape.window)
-        index = windows.starts[:, None] + steps
-        # Before the first text, the stream's last id stands in: it is the end of a text too.
-        self.rows = model._rows[ids.take(index - 1, mode="wrap")]
-        self.inputs = weights.embeddings.take(self.rows, axis=0) + weights.positions
+    def __init__(self, weights: Parameters, rows: np.ndarray):
+        window, width = weights.positions.shape
+        self.weights, self.rows = weights, rows
+        self.inputs = weights.embeddings.take(rows, axis=0)
+        self.inputs += weights.positions
         # Without this scale, attention settles on one position before the rest of the model can use it.
-        self.query = weights.query / model.shape.width
+        self.query = weights.query / width
         self.queries = _times(self.inputs, self.query)
         self.keys = np.ascontiguousarray(self.inputs.swapaxes(1, 2))
         self.attention = _exponentials(self.queries @ self.keys)
-        self.attention *= np.tri(len(steps), dtype=np.float32)
-        self.attention /= _row_sums(self.attention)
+        self.attention *= _causal_mask(window)
+        self.attention /= _row_sums(self.attention, window)
         self.context = self.attention @ self.inputs
-        self.update = np.maximum(_times(self.context, weights.value), 0)
+        self.update = _times(self.context, weights.value).clip(0, np.inf)
+
+    def outputs(self) -> np.ndarray:
+        return _flat(self.inputs + self.update)
+
+    def backward(self, by_outputs: np.ndarray, gradient: Parameters) -> None:
+        """Add the tile's part to ``gradient``."""
+        window, width = self.weights.positions.shape
+        by_update = by_outputs * (self.update > 0)
+        gradient.value[:] += _flat(self.context).T @ _flat(by_update)
+        by_context = _times(by_update, self.weights.value.T)
+        by_scores = by_context @ self.keys
+        by_scores -= _row_sums(by_context * self.context, window)
+        by_scores *= self.attention
+        by_queries = by_scores @ self.inputs
+        gradient.query[:] += _flat(self.inputs).T @ _flat(by_queries) / width
+        by_inputs = _times(by_queries, self.query.T)
+        by_inputs += by_outputs
+        by_inputs += self.attention.swapaxes(1, 2) @ by_context
+        by_inputs += by_scores.swapaxes(1, 2) @ self.queries
+        gradient.positions[:] += by_inputs.sum(axis=0)
+        cells = _cell_numbers(*gradient.embeddings.shape).take(self.rows, axis=0)
+        np.add.at(gradient.embeddings.ravel(), cells.ravel(), by_inputs.ravel())
+
 
-        # Predictions are sorted by the group of their target, so that each group's softmax is one matrix product.
-        places = np.flatnonzero((steps >= windows.skipped[:, None]) & (steps < windows.lengths[:, None]))
-        targets = ids.take(index.take(places))
+class _Predictions:
+    """The two softmaxes at each predicted position of a batch of windows, given the ``outputs`` of its tiles.
+
+    Positions are sorted by the group of their target, so that both softmaxes of a group are one matrix product.
+    """
+
+    def __init__(self, model: AttentionModel, ids: np.ndarray, windows: Windows, outputs: list[np.ndarray]):
+        self.model, fan_out, steps = model, model.shape.fan_out, np.arange(model.shape.window)
+        self.predicted = (steps >= windows.skipped[:, None]) & (steps < windows.lengths[:, None])
+        places = np.flatnonzero(self.predicted)
+        targets = ids.take((windows.starts[:, None] + steps).take(places)).astype(np.intp)
         order = np.argsort(model._groups.take(targets), kind="stable")
         self.places, self.targets = places.take(order), targets.take(order)
         groups = model._groups.take(self.targets)
+        bounds = np.searchsorted(groups, np.arange(fan_out + 1, dtype=groups.dtype))
+        self.parts = [slice(start, end) for start, end in pairwise(bounds.tolist())]
         self.hidden = np.ones((len(places), model.shape.width + 1), model.vector.dtype)
-        self.hidden[:, :-1] = _flat(self.inputs + self.update).take(self.places, axis=0)
-        self.bounds = np.searchsorted(groups, np.arange(model.shape.fan_out + 1, dtype=groups.dtype)).tolist()
-        logits = np.empty((2, model.shape.fan_out, len(places)), model.vector.dtype)
-        for node, level, part in self._softmaxes():
-            np.matmul(weights.output[node], self.hidden[part].T, out=logits[level, :, part])
-        self.odds = _exponentials(logits)
-        self.sums = np.ones(model.shape.fan_out, logits.dtype) @ self.odds
-        choices = np.array([groups, model._members.take(self.targets) + model.shape.fan_out], np.intp)
-        self.chosen = choices * len(places) + np.arange(len(places))
+        self.hidden[:, :-1] = np.concatenate(outputs).take(self.places, axis=0)
+
+        # A position's logits are those of all groups, followed by those of the classes in its target's group.
+        output = model._views(model.vector).output
+        self.matrices = np.concatenate(np.broadcast_arrays(output[-1:], output[:-1]), axis=1)
+        self.halves = np.eye(2, dtype=output.dtype).repeat(fan_out, axis=0)
+        firsts = (np.arange(len(places)) - bounds.take(groups)) * (2 * fan_out)
+        self.chosen = np.column_stack([firsts + groups, firsts + fan_out + model._members.take(self.targets)])
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self.odds.take(self.chosen) / self.sums).sum(axis=0) + self.model._log_in_class[self.targets]
-
-    def gradient(self) -> np.ndarray:
-        """Ends the pass: the odds are turned into errors in place."""
-        vector = np.zeros_like(self.model.vector)
-        weights, gradient = self.weights, self.model._views(vector)
-        errors = np.multiply(self.odds, 1 / self.sums[:, None], out=self.odds)
-        errors.ravel()[self.chosen] -= 1
-        by_hidden = np.zeros((len(self.places) + 1, self.model.shape.width), vector.dtype)
-        for node, level, part in self._softmaxes():
-            gradient.output[node] = errors[level, :, part] @ self.hidden[part]
-            by_hidden[part] += errors[level, :, part].T @ weights.output[node, :, :-1]
+        logs = np.log(np.concatenate([odds.take(self.chosen[part]) / sums for part, odds, sums in self._softmaxes()]))
+        return logs[:, 0] + logs[:, 1] + self.model._log_in_class.take(self.targets)
+
+    def backward(self, gradient: Parameters) -> np.ndarray:
+        """Fill in ``gradient.output``, and return the gradient by the outputs of the windows."""
+        shape, by_matrices, spread = self.model.shape, np.empty_like(self.matrices), self.halves.T.copy()
+        by_hidden = np.zeros((len(self.places) + 1, shape.width), self.hidden.dtype)
+        for group, (part, errors, sums) in enumerate(self._softmaxes()):
+            errors *= (1 / sums) @ spread
+            errors.ravel()[self.chosen[part]] -= 1
+            np.matmul(errors.T, self.hidden[part], out=by_matrices[group])
+            np.matmul(errors, self.matrices[group, :, :-1], out=by_hidden[part])
+        gradient.output[-1] = by_matrices[:, : shape.fan_out].sum(axis=0)
+        gradient.output[:-1] = by_matrices[:, shape.fan_out :]
 
         # Positions that predict nothing take the spare row of zeros.
-        sources = np.full(self.rows.size, len(self.places))
+        sources = np.full(self.predicted.size, len(self.places))
         sources[self.places] = np.arange(len(self.places))
-        by_inputs = by_hidden.take(sources.reshape(self.rows.shape), axis=0)
-        by_update = by_inputs * (self.update > 0)
-        gradient.value[:] = _flat(self.context).T @ _flat(by_update)
-        by_context = _times(by_update, weights.value.T)
-        by_scores = self.attention * (by_context @ self.keys - _row_sums(by_context * self.context))
-        by_queries = by_scores @ self.inputs
-        gradient.query[:] = _flat(self.inputs).T @ _flat(by_queries) / self.model.shape.width
-        by_inputs += self.attention.swapaxes(1, 2) @ by_context
-        by_inputs += by_scores.swapaxes(1, 2) @ self.queries
-        by_inputs += _times(by_queries, self.query.T)
-        gradient.positions[:] = by_inputs.sum(axis=0)
-        for column, values in zip(gradient.embeddings.T, _flat(by_inputs).T, strict=True):
-            column[:] = np.bincount(self.rows.ravel(), values, len(column))
-        return vector / len(self.places)
+        return by_hidden.take(sources.reshape(self.predicted.shape), axis=0)
+
+    def _softmaxes(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each group: its positions, the exponentials of their logits, and the sums of both halves of those."""
+        for part, matrix in zip(self.parts, np.ascontiguousarray(self.matrices.swapaxes(1, 2)), strict=True):
+            odds = _exponentials(self.hidden[part] @ matrix)
+            yield part, odds, odds @ self.halves
+
+
+def _tiles(windows: np.ndarray) -> list[np.ndarray]:
+    return [windows[first : first + _TILE_WINDOWS] for first in range(0, len(windows), _TILE_WINDOWS)]
+
+
+@cache
+def _causal_mask(window: int) -> np.ndarray:
+    return np.tri(window, dtype=np.float32)
+
 
-    def _softmaxes(self) -> Iterator[tuple[int, int, slice]]:
-        """Each softmax with its level and the predictions that it serves: one per group, then that over the groups."""
-        yield from ((group, 1, slice(start, end)) for group, (start, end) in enumerate(pairwise(self.bounds)))
-        yield self.model.shape.fan_out, 0, slice(0, len(self.places))
+@cache
+def _cell_numbers(n_rows: int, width: int) -> np.ndarray:
+    return np.arange(n_rows * width).reshape(n_rows, width)
 
 
 def _flat(values: np.ndarray) -> np.ndarray:
@@ -201,11 +249,12 @@ def _flat(values: np.ndarray) -> np.ndarray:
 
 def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``values @ matrix`` as one large product instead of one per window."""
-    return (_flat(values) @ matrix).reshape(*values.shape[:-1], -1)
+    return (_flat(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    return _times(values, np.ones(values.shape[-1], values.dtype))
+def _row_sums(values: np.ndarray, copies: int) -> np.ndarray:
+    """Each row's sum, so many times over. A product with ones is faster than broadcasting along short rows."""
+    return _times(values, np.ones((values.shape[-1], copies), values.dtype))
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from fleetwatt.operators.csv_lines import OK, field_names, is_ok, parse_lines, r
 from fleetwatt.operators.joins import lookup
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.screening import screen_readings
-from fleetwatt.session import cached, run_together
+from fleetwatt.session import cached, run_together, small_splits
 from fleetwatt.sources.csv_files import read_export, read_lines, write_csv
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.layouts import UNDATED, month_of_date
@@ -49,14 +49,17 @@ def quarantine_readings(source: Fleet, warehouse: Fleet) -> DataFrame:
     """Store the readings that meet every declared constraint, quarantine the rest and return those."""
     source.require_separate_from(warehouse)
     source.validate(READINGS)
-    return store_screened(screen_readings(source.assets, source.readings), READINGS, warehouse)
+    with small_splits(source.spark):
+        return store_screened(screen_readings(source.assets, source.readings), READINGS, warehouse)
 
 
 def store_screened(screened: DataFrame, table: Table, warehouse: Fleet) -> DataFrame:
-    """Replace ``table`` by the rows without a ``reason``, and its quarantine, which is returned, by the rest."""
-    with cached(screened):
-        warehouse.write(table, screened.where(F.col("reason").isNull()))
-        return overwrite(screened.where(F.col("reason").isNotNull()), f"{warehouse.folder}/quarantine/{table.name}")
+    """Replace ``table`` by the rows without a ``reason``, and its quarantine, which is returned, by the rest.
+
+    ``screened`` is read twice, so cache it if it is costly.
+    """
+    warehouse.write(table, screened.where(F.col("reason").isNull()))
+    return overwrite(screened.where(F.col("reason").isNotNull()), f"{warehouse.folder}/quarantine/{table.name}")
 
 
 def hand_over_logs(logs: DataFrame, output_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetwatt.jobs.loading import store_screened
 from fleetwatt.jobs.progress import Progress
 from fleetwatt.jobs.reports import export_reports
 from fleetwatt.operators.screening import screen_current
+from fleetwatt.session import cached, small_splits
 from fleetwatt.sources.fleet import Fleet
 from fleetwatt.sources.schemas import ASSETS, INPUT_TABLES, LOGS, METRICS, READINGS, Table
 
@@ -36,7 +37,9 @@ def scheduled_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, r
 
 def _load_feed(source: Fleet, warehouse: Fleet, table: Table) -> None:
     # The stored register is used, so a resumed run checks rows as the first try would have.
-    store_screened(screen_current(warehouse.assets, source.read(table), table.id_column), table, warehouse)
+    screened = screen_current(warehouse.assets, source.read(table), table.id_column)
+    with small_splits(source.spark), cached(screened):
+        store_screened(screened, table, warehouse)
 
 
 def _month_summary(metrics: DataFrame) -> DataFrame:

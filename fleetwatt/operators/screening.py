@@ -6,11 +6,12 @@ Each function returns every row it checked, with a ``reason`` that is null for a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwatt.functions.membership import might_be_among
 from fleetwatt.functions.rules import first_that_applies, has_impossible_efficiency
 from fleetwatt.operators.joins import lookup, lookup_all
 from fleetwatt.operators.rollup import ASSET_DAY
 from fleetwatt.operators.versions import latest_versions
-from fleetwatt.sources.scratch import materialize
+from fleetwatt.sources.scratch import materialize, release
 
 
 def screen_current(assets: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
@@ -23,9 +24,41 @@ def screen_readings(assets: DataFrame, readings: DataFrame) -> DataFrame:
     """Each distinct reading with ``n_copies``, checked against all declared constraints.
 
     Accepted readings are unique by id, and by asset and day: of several valid readings for one day,
-    the last to arrive wins, and then the greatest id. One pass settles the few ids and days that are
-    contested, and a second looks the outcomes up. A third finds the hot keys if a lookup is too large
-    to broadcast.
+    the last to arrive wins, and then the greatest id. A valid reading that shares neither its id nor its
+    day with another is accepted where it lies. Only the others are shuffled, and their outcomes are
+    stored, so the result needs no cache.
+    """
+    hashed = readings.withColumns({"id_hash": F.xxhash64("reading_id"), "day_hash": F.xxhash64(*ASSET_DAY)})
+    in_doubt = _is_invalid() | _might_be_contested_or_unknown(assets, hashed)
+    doubtful = materialize(hashed.where(in_doubt).select(*readings.columns))
+    settled = _settle(assets, doubtful)
+    release(doubtful)
+    accepted = {"n_copies": F.lit(1).cast("bigint"), "reason": F.lit(None).cast("string")}
+    return hashed.where(~in_doubt).select(*readings.columns).withColumns(accepted).unionByName(settled)
+
+
+def _might_be_contested_or_unknown(assets: DataFrame, hashed: DataFrame) -> Column:
+    """Condition: true for every reading whose id or day comes twice or whose asset is unknown, and for a few others.
+
+    Ids and days are counted by their hashes, which keeps the shuffle narrow. A collision only lets more rows pass.
+    """
+    keys = ["id_hash", "day_hash", "asset_id"]
+    counts = hashed.groupingSets([[key] for key in keys], *keys).agg(F.count("*").alias("n_rows"))
+    noted = materialize(counts.where("n_rows > 1 OR asset_id IS NOT NULL").select(*keys))
+    n_ids, n_days, n_assets = noted.agg(*map(F.count, keys)).first()
+    ids, days, named_assets = (noted.select(key).where(F.col(key).isNotNull()) for key in keys)
+    return (
+        might_be_among(ids, ["id_hash"], n_ids)
+        | might_be_among(days, ["day_hash"], n_days)
+        | might_be_among(named_assets.join(assets, "asset_id", "left_anti"), ["asset_id"], n_assets)
+    )
+
+
+def _settle(assets: DataFrame, readings: DataFrame) -> DataFrame:
+    """The stored outcomes of ``readings``, which must hold all rows that compete with any of them.
+
+    One pass settles the ids and days that are contested, and a second looks the outcomes up. A third finds
+    the hot keys if a lookup is too large to broadcast.
     """
     version = F.struct("received_at", *(name for name in readings.columns if name != "received_at"))
     faults = {
@@ -42,7 +75,9 @@ def screen_readings(assets: DataFrame, readings: DataFrame) -> DataFrame:
     ]
     distinct = readings.groupBy(*readings.columns).agg(F.count("*").alias("n_copies"))
     checked = lookup_all(distinct, outcomes, "left", keys_like=readings)
-    return checked.select(*readings.columns, "n_copies", first_that_applies(faults).alias("reason"))
+    settled = materialize(checked.select(*readings.columns, "n_copies", first_that_applies(faults).alias("reason")))
+    release(contests)
+    return settled
 
 
 def _contests(readings: DataFrame, version: Column) -> DataFrame:
@@ -51,7 +86,7 @@ def _contests(readings: DataFrame, version: Column) -> DataFrame:
         F.max(version).alias("newest"), (F.min(F.xxhash64(version)) < F.max(F.xxhash64(version))).alias("revised")
     )
     # The readings of one asset and day are all registered or none is, so the register plays no part here.
-    valid = ~(_placement_rules()["missing_required"] | has_impossible_efficiency()).eqNullSafe(True)
+    valid = ~_is_invalid()
     for_id = F.col("contest") == "id"
     entered = F.array_compact(F.array(F.when(F.col("revised"), "id"), F.when(valid, "day")))
     return (
@@ -71,6 +106,11 @@ def _contests(readings: DataFrame, version: Column) -> DataFrame:
     )
 
 
+def _is_invalid() -> Column:
+    """Condition: the reading is rejected for its own values, whatever other rows and the register hold."""
+    return (_placement_rules()["missing_required"] | has_impossible_efficiency()).eqNullSafe(True)
+
+
 def _registered(assets: DataFrame) -> DataFrame:
     return assets.select("asset_id", F.lit(True).alias("registered"))
 

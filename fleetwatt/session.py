@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Rows take about ten times as much room in a sort or a hash table as they do in Parquet.
+SMALL_SPLIT_BYTES = 32 << 20
+
+_resizing_splits = Lock()
+
 
 def build_session(app_name: str = "fleetwatt", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the given ``settings``. ``SQL_DEFAULTS`` also yield to the cluster's own values."""
@@ -55,6 +61,20 @@ def using_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, read files in pieces that a task can sort or group without spilling.
+
+    A session that asks for smaller ones keeps them. Of blocks that overlap, the first decides how long this lasts.
+    """
+    with ExitStack() as resized:
+        with _resizing_splits:
+            if spark._jconf.filesMaxPartitionBytes() > SMALL_SPLIT_BYTES:
+                smaller = {"spark.sql.files.maxPartitionBytes": str(SMALL_SPLIT_BYTES)}
+                resized.enter_context(using_settings(spark, smaller))
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time, so a small write does not leave the cluster idle.
 

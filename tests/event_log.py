@@ -38,6 +38,10 @@ class Work:
     def rows_shuffled(self) -> int:
         return self.rows("Shuffle Write Metrics", "Shuffle Records Written")
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return self.rows("Shuffle Write Metrics", "Shuffle Bytes Written")
+
 
 @contextmanager
 def recording(spark: SparkSession) -> Iterator[Work]:

@@ -1,5 +1,7 @@
 """How much the jobs read and shuffle, which a correct result would not reveal."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,15 +9,15 @@ from fleetwatt import Fleet
 from fleetwatt.jobs import catalog
 from fleetwatt.jobs.build import load_tables
 from fleetwatt.jobs.incremental import IncrementalMetrics
-from fleetwatt.jobs.loading import ReadingsByMonth
+from fleetwatt.jobs.loading import ReadingsByMonth, quarantine_readings
 from fleetwatt.jobs.merging import CurrentReadings
 from fleetwatt.jobs.reports import run_reports
 from fleetwatt.plans.index import named_queries
-from fleetwatt.session import using_settings
+from fleetwatt.session import SMALL_SPLIT_BYTES, small_splits, using_settings
 from fleetwatt.sources.schemas import ASSETS, LOGS, READING_LINES, READINGS
 from fleetwatt.streaming.catalog import STREAMS
 from tests.event_log import recording
-from tests.support import Landing, asset, day, frame, log, reading, write_fleet
+from tests.support import Landing, assert_same_rows, asset, day, frame, log, reading, write_fleet
 
 QUERIES = named_queries()
 
@@ -23,6 +25,13 @@ QUERIES = named_queries()
 N_ASSETS = 4000
 ASSET_IDS = [f"WTG-{number:04}" for number in range(N_ASSETS)]
 HIGH_RISK = {"vibration_mm": 3.0, "temperature_c": 80.0}
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+def varied_readings(*days: str) -> list[dict]:
+    """A valid reading of every asset on each day, with measures that do not compress away."""
+    dice, measures = random.Random(1), READINGS.columns[3:-1]
+    return [reading(one, on, **{name: dice.random() for name in measures}) for on in days for one in ASSET_IDS]
 
 
 @pytest.fixture(autouse=True)
@@ -87,6 +96,46 @@ def test_a_reload_asks_the_scan_for_the_touched_months_only(spark, small_fleet,
     assert any("GreaterThanOrEqual(date,2023-02-01), LessThan(date,2023-03-01)" in scan for scan in work.nodes("Scan"))
 
 
+def test_a_quarantine_shuffles_less_than_one_copy_of_a_mostly_clean_feed(spark, no_broadcast, tmp_path):
+    clean = varied_readings("2023-01-05", "2023-01-06", "2023-02-05")
+    faulty = [
+        clean[0],
+        reading(ASSET_IDS[0], "2023-01-05", "2023-03-01"),
+        reading(ASSET_IDS[1], "2023-01-05", "2023-01-05", reading_id="early"),
+        reading(ASSET_IDS[2], "2023-01-07", efficiency=1.5),
+        reading(ASSET_IDS[3], None),
+        reading("stranger", "2023-01-05"),
+    ]
+    folder = write_fleet(tmp_path / "in", assets=list(map(asset, ASSET_IDS)), sensor_readings=clean + faulty)
+    screened = Fleet(spark, str(tmp_path / "out"))
+    with recording(spark) as work:
+        rejected = quarantine_readings(Fleet(spark, folder), screened)
+    with recording(spark) as one_copy:
+        Fleet(spark, folder).readings.repartition("reading_id").write.save(format="noop", mode="overwrite")
+    assert work.bytes_shuffled < one_copy.bytes_shuffled
+    assert screened.readings.count() == len(clean)
+    assert_same_rows(
+        rejected.select("reading_id", "reason", "n_copies"),
+        [
+            ("WTG-0000-20230105", "superseded", 2),
+            ("early", "duplicate_day", 1),
+            ("WTG-0002-20230107", "bad_efficiency", 1),
+            ("WTG-0003-", "missing_required", 1),
+            ("stranger-20230105", "unknown_asset", 1),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("own", "within"), [("1g", str(SMALL_SPLIT_BYTES)), ("1m", "1m")])
+def test_splits_are_only_ever_made_smaller_and_only_for_a_block(spark, own, within):
+    with using_settings(spark, {SPLIT_SETTING: own}):
+        with small_splits(spark):
+            with small_splits(spark):
+                assert spark.conf.get(SPLIT_SETTING) == within
+            assert spark.conf.get(SPLIT_SETTING) == within
+        assert spark.conf.get(SPLIT_SETTING) == own
+
+
 def test_a_merge_shuffles_about_as_many_rows_as_its_delivery_has(spark, no_broadcast, tmp_path):
     stored = CurrentReadings(spark, str(tmp_path))
     stored.apply(frame(spark, READINGS, [reading(asset_id, "2023-01-05") for asset_id in ASSET_IDS]))

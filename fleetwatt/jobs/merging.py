@@ -4,12 +4,17 @@ Each merge keeps, per id, the greatest or least of what it has seen. That does n
 repetition, so a delivery may be replayed, or applied out of turn, without harm.
 """
 
+import math
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import arrival_day, moment, month_start
+from fleetwatt.operators.joins import count_and_find_hot
+from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.layouts import serial_block, week_in_id
@@ -19,8 +24,32 @@ from fleetwatt.sources.stored import StoredTable
 
 _JOB_DETAILS = [name for name in LOGS.columns if name not in ("log_id", "received_at")]
 
+# As many as a task can sort in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
 
-class CurrentReadings(StoredTable):
+_BLOCK = "_block"
+
+
+class _CurrentTable(StoredTable):
+    """A table with one row per id, in a partition that follows from the id."""
+
+    def _merge_versions(self, rows: DataFrame, id_column: str, settle: Callable[..., DataFrame]) -> None:
+        """Merge ``rows`` in, where ``settle(versions, within=...)`` reduces the versions of each id to one row.
+
+        A single shuffle, into ranges of partition and id, both brings an id's versions together and gathers each
+        partition into few files. Only ids that are sent often enough to overload a task are also reduced before it.
+        """
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            n_rows, is_hot = count_and_find_hot(new, [id_column])
+            versions = stack([stored, new.where(~is_hot), settle(new.where(is_hot))])
+            ranged = _in_ranges(versions.withColumn(_BLOCK, self._partition), [_BLOCK, id_column], n_rows)
+            return settle(ranged, within=[_BLOCK]).drop(_BLOCK)
+
+        self.merge(rows, [id_column], combine, gather=False)
+
+
+class CurrentReadings(_CurrentTable):
     """The newest version of every reading. A delivery rewrites only the weeks that its ids name."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,10 +57,10 @@ class CurrentReadings(StoredTable):
 
     def apply(self, delivery: DataFrame) -> None:
         rows = nan_to_null(READINGS.conform(delivery))
-        self.merge(rows, ["reading_id"], lambda stored, new: latest_versions(stored.unionByName(new), "reading_id"))
+        self._merge_versions(rows, "reading_id", partial(latest_versions, id_column="reading_id"))
 
 
-class CurrentJobs(StoredTable):
+class CurrentJobs(_CurrentTable):
     """The newest version of every maintenance job, and when it was first seen, last seen and first resolved."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,7 +75,7 @@ class CurrentJobs(StoredTable):
             received.alias("last_received_at"),
             F.when(F.col("resolved"), received).alias("first_resolved_at"),
         )
-        self.merge(rows, ["log_id"], _combine_jobs)
+        self._merge_versions(rows, "log_id", _combine_jobs)
 
 
 def deliveries(feed: DataFrame, first_load_before: date) -> list[DataFrame]:
@@ -62,15 +91,22 @@ def deliveries(feed: DataFrame, first_load_before: date) -> list[DataFrame]:
     return [feed.where(is_early), *(spark.read.schema(feed.schema).parquet(f"{path}/{month}") for month in months)]
 
 
-def _combine_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _in_ranges(rows: DataFrame, key: list[str], n_rows: int) -> DataFrame:
+    """Spark merges small ranges unless it is told their number, so that is given only if the session's is too low."""
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(n_tasks, *key)
+    return rows.repartitionByRange(*key)
+
+
+def _combine_jobs(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return (
-        stored.unionByName(new)
-        .groupBy("log_id")
+        versions.groupBy(*within, "log_id")
         .agg(
             F.max(F.struct("last_received_at", F.struct(*_JOB_DETAILS).alias("job")))["job"].alias("newest"),
             F.min("first_received_at").alias("first_received_at"),
             F.max("last_received_at").alias("last_received_at"),
             F.min("first_resolved_at").alias("first_resolved_at"),
         )
-        .select("log_id", "newest.*", "first_received_at", "last_received_at", "first_resolved_at")
+        .select(*within, "log_id", "newest.*", "first_received_at", "last_received_at", "first_resolved_at")
     )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A hot key is cut into pieces of this share of an average task, small enough to even out by chance.
@@ -69,6 +69,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def count_and_find_hot(rows: DataFrame, on: list[str]) -> tuple[int, Column]:
+    """From one pass, the number of ``rows`` and the condition that a row's key would overload a task."""
+    key = _key_hash(rows, on)
+    n_rows, frequent = _sketch(rows, [key])
+    hot = _pieces_needed(rows, n_rows, frequent)
+    return n_rows, key.isin(*hot) if hot else F.lit(False)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[int, int]) -> DataFrame:
     """The rows of a hot key are cut into pieces, and each piece gets its own copy of the key's table row."""
     if not hot:
@@ -89,16 +97,21 @@ def _key_hash(rows: DataFrame, on: list[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: list[Column]) -> list[dict[int, int]]:
-    """For each key, its values that would overload a task and the pieces that each needs, from a sketch.
+    """For each key, its values that would overload a task and the pieces that each needs, from a sketch."""
+    if not keys:
+        return []
+    n_rows, *frequent = _sketch(rows, keys)
+    return [_pieces_needed(rows, n_rows, counts) for counts in frequent]
+
+
+def _sketch(rows: DataFrame, keys: list[Column]) -> Row:
+    """The number of rows, and then for each key its most frequent values with their counts.
 
     The sketch is sized by the number of pieces, since no more values than that can each fill one.
     """
-    if not keys:
-        return []
     counters = min(max(4 * _n_pieces(rows), SKETCH_COUNTERS[0]), SKETCH_COUNTERS[1])
     sizes = F.lit(min(_n_pieces(rows), counters)), F.lit(counters)
-    n_rows, *frequent = rows.agg(F.count("*"), *(F.call_function("approx_top_k", key, *sizes) for key in keys)).first()
-    return [_pieces_needed(rows, n_rows, counts) for counts in frequent]
+    return rows.agg(F.count("*"), *(F.call_function("approx_top_k", key, *sizes) for key in keys)).first()
 
 
 def _n_pieces(rows: DataFrame) -> int:

@@ -4,27 +4,35 @@ Versions are chosen by aggregation rather than by a window. Each task keeps one
 before the shuffle, so an id that was sent a billion times is no heavier than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def pick_one(rows: DataFrame, key: list[str], greatest: Column | str) -> DataFrame:
+def pick_one(rows: DataFrame, key: list[str], greatest: Column | str, by_hash: bool = True) -> DataFrame:
     """One whole row per key: the one with the greatest value of ``greatest``.
 
     Rows of one CSV file all arrive at the same moment, so a tie goes to the greatest values, column by column.
+    Without ``by_hash``, each task works through its keys in their own order, in which the rows compress better.
     """
     others = [name for name in rows.columns if name not in key]
     ranked = F.struct(greatest, F.struct(*others).alias("_row"))
     # Spark sorts the rows to pick whole ones. Ids all start alike, so a leading hash sorts faster.
-    picked = rows.groupBy(F.xxhash64(*key), *key).agg(F.max(ranked)["_row"].alias("_row"))
+    groups = [F.xxhash64(*key), *key] if by_hash else key
+    picked = rows.groupBy(*groups).agg(F.max(ranked)["_row"].alias("_row"))
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 
-def latest_versions(rows: DataFrame, id_column: str, *columns: str) -> DataFrame:
-    """Each id's newest version, once. Naming ``columns`` keeps all others out of the shuffle."""
+def latest_versions(rows: DataFrame, id_column: str, *columns: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each id's newest version, once. Naming ``columns`` keeps all others out of the shuffle.
+
+    ``within`` names columns that follow from the id. Rows that are partitioned by those and the id need no shuffle,
+    and neighbouring ids are kept together.
+    """
     if columns:
-        rows = rows.select(id_column, *columns, "received_at")
-    return pick_one(rows, [id_column], "received_at")
+        rows = rows.select(*within, id_column, *columns, "received_at")
+    return pick_one(rows, [id_column, *within], "received_at", by_hash=not within)
 
 
 def current_jobs(logs: DataFrame, *columns: str) -> DataFrame:

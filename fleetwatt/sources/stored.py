@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatt.functions.membership import might_be_among
+from fleetwatt.session import small_splits
 from fleetwatt.sources.filesystem import Folder, Journal
 
 _PARTITION = "part"
@@ -94,22 +95,28 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
         reach: Collection[str] = (),
+        gather: bool = True,
     ) -> None:
         """Replace the stored rows that share a ``key`` with ``rows`` by ``combine(stored, rows)``.
 
         They are looked for in the partitions of ``rows``, and in those of ``reach``. ``combine`` also gets a few
         rows of other keys, and must leave them as they are. The rest of those partitions is copied without a
         shuffle. ``rows`` is read several times, so cache it if it is costly. A micro-batch that is offered again
-        under the same ``batch_id`` is skipped.
+        under the same ``batch_id`` is skipped. Turn ``gather`` off if ``combine`` leaves each task with rows of
+        few partitions.
         """
+
+        def settled(stored: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+            combined = combine(stored, rows)
+            return self._gathered(combined, partitions) if gather else self._marked(combined)
+
         if not self.exists():
-            self.replace(combine(no_rows(self.spark, rows.schema), rows), batch_id=batch_id)
+            self._commit(settled(no_rows(self.spark, rows.schema), None), None, batch_id)
         elif (batch_id is None or not self.has_batch(batch_id)) and (counts := self.partitions_of(rows)):
             touched = {*counts, *reach}
             stored, contested = self.read(touched), might_be_among(rows, key, sum(counts.values()))
-            settled = self._gathered(combine(stored.where(contested), rows), touched)
-            copied = stored.where(~contested).withColumn(_PARTITION, self._partition)
-            self._commit(settled.unionByName(copied), touched, batch_id)
+            copied = self._marked(stored.where(~contested))
+            self._commit(settled(stored.where(contested), touched).unionByName(copied), touched, batch_id)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, which are unique by ``key``, in place of stored rows with the same key."""
@@ -120,9 +127,12 @@ class StoredTable:
         current = self._journal.latest()
         self._journal.append({**current, "folders": {}}, after=current)
 
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, self._partition)
+
     def _gathered(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
         """Gathering puts each partition into few files, and splits a large one over many tasks."""
-        marked = rows.withColumn(_PARTITION, self._partition)
+        marked = self._marked(rows)
         return marked if partitions and len(partitions) <= _FEW_PARTITIONS else marked.hint("rebalance", _PARTITION)
 
     def _commit(self, marked: DataFrame, partitions: Collection[str] | None, batch_id: int | None) -> None:
@@ -130,8 +140,10 @@ class StoredTable:
         current = notes[0] if notes else {}
         in_use = {folder.split("/")[0] for note in notes for folder in note["folders"].values()}
         spare = next(name for number in itertools.count() if (name := f"files-{number}") not in in_use)
-        writer = marked.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
+        # Later merges copy these files again and again, which makes the tighter codec pay.
+        writer = marked.write.options(partitionOverwriteMode="static", compression="zstd")
+        with small_splits(marked.sparkSession):
+            writer.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
 
         folders = Folder(self.spark, f"{self.path}/{spare}").names(f"{_PARTITION}=*")
         written = {unquote(folder.removeprefix(f"{_PARTITION}=")): f"{spare}/{folder}" for folder in folders}

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatt import Fleet
-from fleetwatt.jobs import catalog
+from fleetwatt.jobs import catalog, merging
 from fleetwatt.jobs.build import load_tables
 from fleetwatt.jobs.incremental import IncrementalMetrics
 from fleetwatt.jobs.loading import ReadingsByMonth, quarantine_readings
-from fleetwatt.jobs.merging import CurrentReadings
+from fleetwatt.jobs.merging import CurrentJobs, CurrentReadings
 from fleetwatt.jobs.reports import run_reports
 from fleetwatt.plans.index import named_queries
 from fleetwatt.session import SMALL_SPLIT_BYTES, small_splits, using_settings
@@ -146,6 +146,24 @@ def test_a_merge_shuffles_about_as_many_rows_as_its_delivery_has(spark, no_broad
     assert stored.read().agg(F.count("*"), F.sum("output_kw")).first() == (N_ASSETS + 1, 1.0)
 
 
+@pytest.mark.parametrize(("kind", "table"), [(CurrentReadings, READINGS), (CurrentJobs, LOGS)])
+def test_a_load_shuffles_each_row_once_and_a_flood_of_one_id_hardly_at_all(spark, tmp_path, kind, table):
+    rows = [reading(one, "2023-01-05", log_id=f"MNT-{number}") for number, one in enumerate(ASSET_IDS)]
+    flood = [rows[0]] * N_ASSETS + [rows[0] | log("MNT-0", "moved", "2023-01-05", "2023-02-01")]
+    stored = kind(spark, str(tmp_path))
+    with recording(spark) as work:
+        stored.apply(frame(spark, table, rows + flood))
+    assert work.rows_shuffled < 1.1 * N_ASSETS
+    assert_same_rows(stored.read().select("asset_id"), [(one,) for one in ["moved", *ASSET_IDS[1:]]])
+
+
+def test_a_large_load_takes_more_tasks_than_the_session_has_shuffle_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_TASK", N_ASSETS // 10)
+    stored = CurrentReadings(spark, str(tmp_path))
+    stored.apply(frame(spark, READINGS, varied_readings("2023-01-05")))
+    assert (len(stored.read().inputFiles()), stored.read().count()) == (10, N_ASSETS)
+
+
 def test_a_refresh_scans_the_stale_months_and_not_those_between(spark, tmp_path):
     stored, months = IncrementalMetrics(spark, str(tmp_path)), ["2023-01-05", "2023-03-05", "2023-05-05"]
     assets, logs = frame(spark, ASSETS, [asset("WTG-001")]), frame(spark, LOGS, [])

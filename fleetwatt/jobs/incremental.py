@@ -11,7 +11,7 @@ from fleetwatt.functions.membership import might_be_among
 from fleetwatt.jobs.merging import CurrentJobs, CurrentReadings
 from fleetwatt.operators.reshape import stack
 from fleetwatt.operators.rollup import ASSET_MONTH, monthly_asset_metrics, placed
-from fleetwatt.session import run_together
+from fleetwatt.session import run_together, small_splits
 from fleetwatt.sources.schemas import ASSETS
 from fleetwatt.sources.stored import StoredTable
 
@@ -40,12 +40,14 @@ class IncrementalMetrics:
         is_first_load = not self.metrics.exists()
         if not is_first_load:
             self._note_stale(register, readings, logs)
-        run_together(
-            self.spark,
-            partial(self.register.replace, register),
-            partial(self.readings.apply, readings),
-            partial(self.jobs.apply, logs),
-        )
+        # Held for all three writes, or the first to end would take the small splits away from the others.
+        with small_splits(self.spark):
+            run_together(
+                self.spark,
+                partial(self.register.replace, register),
+                partial(self.readings.apply, readings),
+                partial(self.jobs.apply, logs),
+            )
         if is_first_load:
             self.metrics.replace(monthly_asset_metrics(register, self.readings.read(), self.jobs.read()))
         else:

@@ -164,6 +164,22 @@ def test_a_large_load_takes_more_tasks_than_the_session_has_shuffle_partitions(s
     assert (len(stored.read().inputFiles()), stored.read().count()) == (10, N_ASSETS)
 
 
+def test_stored_metrics_take_in_readings_with_one_shuffle_and_in_small_splits(spark, tmp_path, monkeypatch):
+    def apply_and_note_splits(delivery):
+        apply(delivery)
+        splits.append(spark.conf.get(SPLIT_SETTING))
+
+    stored, splits = IncrementalMetrics(spark, str(tmp_path)), []
+    apply = stored.readings.apply
+    monkeypatch.setattr(stored.readings, "apply", apply_and_note_splits)
+    rows = [reading("a", "2023-01-05", reading_id=f"{one}-20230105", output_kw=1.0) for one in ASSET_IDS]
+    with recording(spark) as work:
+        stored.apply(frame(spark, ASSETS, [asset("a")]), frame(spark, READINGS, rows), frame(spark, LOGS, []))
+    assert work.rows_shuffled < 1.1 * len(rows)
+    assert splits == [str(SMALL_SPLIT_BYTES)]
+    assert_same_rows(stored.metrics.read().select("month", "total_output_kwh"), [("2023-01", float(len(rows)))])
+
+
 def test_a_refresh_scans_the_stale_months_and_not_those_between(spark, tmp_path):
     stored, months = IncrementalMetrics(spark, str(tmp_path)), ["2023-01-05", "2023-03-05", "2023-05-05"]
     assets, logs = frame(spark, ASSETS, [asset("WTG-001")]), frame(spark, LOGS, [])

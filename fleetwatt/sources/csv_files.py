@@ -19,15 +19,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Quoted line breaks keep a file from being split, so one task has to read it whole.
+RECORDS_PER_FILE = 250_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing earlier contents.
 
     Null, NaN and empty text all become an empty field. Sorted input stays sorted across the files
-    when they are taken in name order, and empty input still gives a file with the header.
+    when they are taken in name order, and empty input still gives a file with the header. No file
+    holds more than ``RECORDS_PER_FILE``.
     """
     fields = rows.select(*(_as_field(name, data_type).alias(name) for name, data_type in rows.dtypes))
-    fields.write.options(**_DIALECT, lineSep="\n", emptyValue="").csv(path, mode="overwrite")
+    writer = fields.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(path, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetwatt.operators.csv_lines import parse_lines
 from fleetwatt.operators.screening import screen_readings
 from fleetwatt.operators.versions import latest_versions
 from fleetwatt.session import using_settings
-from fleetwatt.sources.csv_files import read_lines, write_csv
+from fleetwatt.sources.csv_files import RECORDS_PER_FILE, read_export, read_lines, write_csv
 from fleetwatt.sources.schemas import ASSETS, LOG_LINES, LOGS, READING_LINES, READINGS
 from tests.support import NAN, assert_same_rows, asset, csv_records, csv_text, day, frame, log, rows_of
 
@@ -61,6 +61,17 @@ def test_a_load_keeps_the_text_of_rejected_lines_and_replaces_an_earlier_load(sp
     assert rows_of(spark.read.parquet(f"{tmp_path}/accepted"), "line_id", "date") == [(0, day("2023-01-01"))]
 
 
+def test_a_large_export_is_cut_into_ordered_files_that_several_tasks_read(spark, tmp_path):
+    n_rows = 2 * RECORDS_PER_FILE + 1
+    rows = spark.range(n_rows, numPartitions=1).selectExpr("id", "'two\\nlines' AS notes")
+    write_csv(rows, str(tmp_path))
+    by_task = read_export(spark, str(tmp_path), rows.schema).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in rows_of(by_task.groupBy("task").count())]
+    assert sum(sizes) == n_rows
+    assert max(sizes) <= RECORDS_PER_FILE + 1
+    assert [int(record["id"]) for record in csv_records(tmp_path)] == list(range(n_rows))
+
+
 def test_any_text_survives_a_handover_twice(spark, tmp_path):
     dice = random.Random(2)
     texts = AWKWARD + ["".join(pair) for pair in itertools.product(AWKWARD, repeat=2)]

readings_upsert: read a delivery and the stored weeks fewer times

Symptom: Every merge read the stored weeks three times and its delivery five or six times, and derived each row's week from its id again at every step.
Evidence: On 5.49 million readings the query read 57.6 million rows. In the event log, 15.5 million of them only served to sample range bounds, and settling and copying each scanned the same 7.7 million stored rows.
Fix: One pass counts a delivery by week and finds its hot ids, and the ranges follow from those counts. One pass copies the stored weeks and sets aside the rows to settle. Rows keep their week up to the write, so they are sorted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2160 -> 1657 s, shuffle 2.76 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 5.35 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 10269 -> 6346 s, shuffle 16.56 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 56.78 -> 32.44 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2305 -> 1389 s, shuffle 2.83 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 5.38 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -4,12 +4,14 @@ Each merge keeps, per id, the greatest or least of what it has seen. That does n
 repetition, so a delivery may be replayed, or applied out of turn, without harm.
 """
 
+import json
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatt.functions.dates import arrival_day, moment, month_start
@@ -20,14 +22,17 @@ from fleetwatt.sources.filesystem import Folder
 from fleetwatt.sources.layouts import serial_block, week_in_id
 from fleetwatt.sources.schemas import LOGS, READINGS, nan_to_null
 from fleetwatt.sources.scratch import scratch_folder
-from fleetwatt.sources.stored import StoredTable
+from fleetwatt.sources.stored import PARTITION, StoredTable
 
 _JOB_DETAILS = [name for name in LOGS.columns if name not in ("log_id", "received_at")]
 
 # As many as a task can sort in a few hundred megabytes.
 ROWS_PER_TASK = 1_000_000
 
-_BLOCK = "_block"
+# Fewer are not worth a task and a file of their own.
+FEW_ROWS = 50_000
+
+_RANGE = "_range"
 
 
 class _CurrentTable(StoredTable):
@@ -36,17 +41,18 @@ class _CurrentTable(StoredTable):
     def _merge_versions(self, rows: DataFrame, id_column: str, settle: Callable[..., DataFrame]) -> None:
         """Merge ``rows`` in, where ``settle(versions, within=...)`` reduces the versions of each id to one row.
 
-        A single shuffle, into ranges of partition and id, both brings an id's versions together and gathers each
+        A single shuffle, into ranges of partitions, both brings an id's versions together and gathers each
         partition into few files. Only ids that are sent often enough to overload a task are also reduced before it.
         """
+        counts, is_hot = count_and_find_hot(self._marked(rows), [id_column], per=PARTITION)
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            n_rows, is_hot = count_and_find_hot(new, [id_column])
             versions = stack([stored, new.where(~is_hot), settle(new.where(is_hot))])
-            ranged = _in_ranges(versions.withColumn(_BLOCK, self._partition), [_BLOCK, id_column], n_rows)
-            return settle(ranged, within=[_BLOCK]).drop(_BLOCK)
+            sizes = Counter(counts) + Counter(self.partitions_of(stored))
+            ranged = _in_ranges(self._marked(versions), id_column, sizes)
+            return settle(ranged, within=[PARTITION, _RANGE]).drop(_RANGE)
 
-        self.merge(rows, [id_column], combine, gather=False)
+        self.merge(rows, [id_column], combine, counts=counts, bulk=True)
 
 
 class CurrentReadings(_CurrentTable):
@@ -91,12 +97,26 @@ def deliveries(feed: DataFrame, first_load_before: date) -> list[DataFrame]:
     return [feed.where(is_early), *(spark.read.schema(feed.schema).parquet(f"{path}/{month}") for month in months)]
 
 
-def _in_ranges(rows: DataFrame, key: list[str], n_rows: int) -> DataFrame:
-    """Spark merges small ranges unless it is told their number, so that is given only if the session's is too low."""
-    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
-    if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartitionByRange(n_tasks, *key)
-    return rows.repartitionByRange(*key)
+def _in_ranges(rows: DataFrame, id_column: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Lay the partitions end to end, and cut them into equal ranges, one for each task.
+
+    ``repartitionByRange`` would read all rows an extra time to find the cuts, which here follow from the ``sizes``.
+    """
+    spans, n_rows = {}, 0
+    for name, size in sorted(sizes.items()):
+        spans[name] = {"start": n_rows, "size": size}
+        n_rows += size
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(1, math.ceil(n_rows / ROWS_PER_TASK), min(usual, math.ceil(n_rows / FEW_ROWS)))
+
+    # Thousands of literals reach the JVM far faster as one text than one by one.
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<start: bigint, size: bigint>>")[F.col(PARTITION)]
+    # Ids that differ only at the very end, such as an asset's days, share a file. They compress and sum up better so.
+    stem = F.left(F.col(id_column), F.length(id_column) - 2)
+    position = F.col("_span.start") + F.pmod(F.xxhash64(stem), F.col("_span.size"))
+    number = (position * n_tasks / max(1, n_rows)).cast("int").alias(_RANGE)
+    ranged = rows.withColumn("_span", span).select(number, PARTITION, *rows.drop(PARTITION).columns)
+    return ranged.repartitionById(n_tasks, _RANGE)
 
 
 def _combine_jobs(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,9 @@ PIECE_OF_TASK = 1 / 8
 # The fewest and the most counters of the frequent-items sketch; Spark allows no more.
 SKETCH_COUNTERS = (10_000, 1_000_000)
 
+# More than the partitions of any layout, of which the largest has a century of weeks.
+MOST_GROUPS = 10_000
+
 _SALT = "_salt"
 
 
@@ -69,12 +72,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def count_and_find_hot(rows: DataFrame, on: list[str]) -> tuple[int, Column]:
-    """From one pass, the number of ``rows`` and the condition that a row's key would overload a task."""
+def count_and_find_hot(rows: DataFrame, on: list[str], per: str) -> tuple[dict[str, int], Column]:
+    """From one pass, the number of ``rows`` ``per`` group, and the condition that a row's key would overload a task.
+
+    The column ``per`` may take up to ``MOST_GROUPS`` values. Each then has its own counter, so the counts are exact.
+    """
     key = _key_hash(rows, on)
-    n_rows, frequent = _sketch(rows, [key])
+    groups = F.call_function("approx_top_k", F.col(per), F.lit(MOST_GROUPS), F.lit(MOST_GROUPS))
+    n_rows, frequent, counts = _sketch(rows, [key], groups)
     hot = _pieces_needed(rows, n_rows, frequent)
-    return n_rows, key.isin(*hot) if hot else F.lit(False)
+    return dict(counts), key.isin(*hot) if hot else F.lit(False)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: dict[int, int]) -> DataFrame:
@@ -104,14 +111,14 @@ def _hot_keys(rows: DataFrame, keys: list[Column]) -> list[dict[int, int]]:
     return [_pieces_needed(rows, n_rows, counts) for counts in frequent]
 
 
-def _sketch(rows: DataFrame, keys: list[Column]) -> Row:
-    """The number of rows, and then for each key its most frequent values with their counts.
+def _sketch(rows: DataFrame, keys: list[Column], *others: Column) -> Row:
+    """The number of rows, for each key its most frequent values with their counts, and then any other aggregates.
 
     The sketch is sized by the number of pieces, since no more values than that can each fill one.
     """
     counters = min(max(4 * _n_pieces(rows), SKETCH_COUNTERS[0]), SKETCH_COUNTERS[1])
     sizes = F.lit(min(_n_pieces(rows), counters)), F.lit(counters)
-    return rows.agg(F.count("*"), *(F.call_function("approx_top_k", key, *sizes) for key in keys)).first()
+    return rows.agg(F.count("*"), *(F.call_function("approx_top_k", key, *sizes) for key in keys), *others).first()
 
 
 def _n_pieces(rows: DataFrame) -> int:

@@ -28,11 +28,11 @@ def latest_versions(rows: DataFrame, id_column: str, *columns: str, within: Sequ
     """Each id's newest version, once. Naming ``columns`` keeps all others out of the shuffle.
 
     ``within`` names columns that follow from the id. Rows that are partitioned by those and the id need no shuffle,
-    and neighbouring ids are kept together.
+    and each task gives its rows in the order of those columns and the id.
     """
     if columns:
         rows = rows.select(*within, id_column, *columns, "received_at")
-    return pick_one(rows, [id_column, *within], "received_at", by_hash=not within)
+    return pick_one(rows, [*within, id_column], "received_at", by_hash=not within)
 
 
 def current_jobs(logs: DataFrame, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that jobs update in steps, and that a stop at any moment leaves whole."""
 
 import itertools
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,12 @@ from fleetwatt.functions.membership import might_be_among
 from fleetwatt.session import small_splits
 from fleetwatt.sources.filesystem import Folder, Journal
 
-_PARTITION = "part"
+PARTITION = "part"
 _BATCH = "last_batch"
 
+# Where Spark writes rows whose partition is null. No partition of a table is, so no note ever names this folder.
+_ASIDE = f"{PARTITION}=__HIVE_DEFAULT_PARTITION__"
+
 # A task that writes to no more partitions than this still makes files of a good size without a shuffle.
 _FEW_PARTITIONS = 8
 
@@ -64,18 +67,22 @@ class StoredTable:
         last = self._journal.latest().get("batch_id")
         return last is not None and batch_id <= last
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
+    def read(self, partitions: Collection[str] | None = None, marked: bool = False) -> DataFrame:
+        """The current rows of the given partitions, or of all. If ``marked``, each also names its partition."""
         note = self._journal.latest()
         if not note:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(note["schema"])
+        schema, reader = StructType.fromJson(note["schema"]), self.spark.read
+        if marked:
+            # Spark takes the name from a file's folder. The second option lets those folders have different parents.
+            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+            schema = schema.add(PARTITION, "string")
         paths = [
             f"{self.path}/{folder}"
             for name, folder in note["folders"].items()
             if partitions is None or name in partitions
         ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return reader.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def matching(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The stored rows that share an id with ``rows``, in a table that is partitioned by that id."""
@@ -95,26 +102,41 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
         reach: Collection[str] = (),
-        gather: bool = True,
+        counts: Mapping[str, int] | None = None,
+        bulk: bool = False,
     ) -> None:
         """Replace the stored rows that share a ``key`` with ``rows`` by ``combine(stored, rows)``.
 
         They are looked for in the partitions of ``rows``, and in those of ``reach``. ``combine`` also gets a few
         rows of other keys, and must leave them as they are. The rest of those partitions is copied without a
         shuffle. ``rows`` is read several times, so cache it if it is costly. A micro-batch that is offered again
-        under the same ``batch_id`` is skipped. Turn ``gather`` off if ``combine`` leaves each task with rows of
-        few partitions.
+        under the same ``batch_id`` is skipped. ``counts`` saves looking for the ``partitions_of(rows)``.
+
+        A ``bulk`` merge takes two writes, but reads the stored partitions only once, and gives ``combine`` a copy of
+        its stored rows that is cheap to read again. ``combine`` must then mark and gather its result itself.
         """
 
         def settled(stored: DataFrame, partitions: Collection[str] | None) -> DataFrame:
             combined = combine(stored, rows)
-            return self._gathered(combined, partitions) if gather else self._marked(combined)
+            return combined if bulk else self._gathered(combined, partitions)
 
         if not self.exists():
             self._commit(settled(no_rows(self.spark, rows.schema), None), None, batch_id)
-        elif (batch_id is None or not self.has_batch(batch_id)) and (counts := self.partitions_of(rows)):
-            touched = {*counts, *reach}
-            stored, contested = self.read(touched), might_be_among(rows, key, sum(counts.values()))
+            return
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        counts = self.partitions_of(rows) if counts is None else counts
+        if not counts:
+            return
+
+        touched, contested = {*counts, *reach}, might_be_among(rows, key, sum(counts.values()))
+        if bulk:
+            current, spare = self._begin()
+            merged = settled(self._copy_setting_aside(touched, contested, spare), touched)
+            self._write(merged, spare, "append")
+            self._switch(current, spare, merged.drop(PARTITION).schema, touched, batch_id)
+        else:
+            stored = self.read(touched)
             copied = self._marked(stored.where(~contested))
             self._commit(settled(stored.where(contested), touched).unionByName(copied), touched, batch_id)
 
@@ -128,25 +150,46 @@ class StoredTable:
         self._journal.append({**current, "folders": {}}, after=current)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PARTITION, self._partition)
+        return rows.withColumn(PARTITION, self._partition)
 
     def _gathered(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
         """Gathering puts each partition into few files, and splits a large one over many tasks."""
         marked = self._marked(rows)
-        return marked if partitions and len(partitions) <= _FEW_PARTITIONS else marked.hint("rebalance", _PARTITION)
+        return marked if partitions and len(partitions) <= _FEW_PARTITIONS else marked.hint("rebalance", PARTITION)
 
     def _commit(self, marked: DataFrame, partitions: Collection[str] | None, batch_id: int | None) -> None:
+        current, spare = self._begin()
+        self._write(marked, spare, "overwrite")
+        self._switch(current, spare, marked.drop(PARTITION).schema, partitions, batch_id)
+
+    def _begin(self) -> tuple[dict, str]:
+        """The note that an update starts from, and the spare folder that it may write to."""
         notes = self._journal.recent(2)
-        current = notes[0] if notes else {}
         in_use = {folder.split("/")[0] for note in notes for folder in note["folders"].values()}
         spare = next(name for number in itertools.count() if (name := f"files-{number}") not in in_use)
+        return notes[0] if notes else {}, spare
+
+    def _write(self, marked: DataFrame, spare: str, mode: str) -> None:
         # Later merges copy these files again and again, which makes the tighter codec pay.
         writer = marked.write.options(partitionOverwriteMode="static", compression="zstd")
         with small_splits(marked.sparkSession):
-            writer.parquet(f"{self.path}/{spare}", mode="overwrite", partitionBy=_PARTITION)
-
-        folders = Folder(self.spark, f"{self.path}/{spare}").names(f"{_PARTITION}=*")
-        written = {unquote(folder.removeprefix(f"{_PARTITION}=")): f"{spare}/{folder}" for folder in folders}
+            writer.parquet(f"{self.path}/{spare}", mode=mode, partitionBy=PARTITION)
+
+    def _copy_setting_aside(self, partitions: Collection[str], contested: Column, spare: str) -> DataFrame:
+        """Fill the spare folder anew with the partitions, but keep their ``contested`` rows apart and return those."""
+        stored = self.read(partitions, marked=True)
+        self._write(stored.withColumn(PARTITION, F.when(~contested, F.col(PARTITION))), spare, "overwrite")
+        schema = stored.drop(PARTITION).schema
+        if not Folder(self.spark, f"{self.path}/{spare}").contains(_ASIDE):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{spare}/{_ASIDE}")
+
+    def _switch(
+        self, current: dict, spare: str, schema: StructType, partitions: Collection[str] | None, batch_id: int | None
+    ) -> None:
+        """Add the note by which the spare folder takes the place of the given partitions, or of all."""
+        folders = sorted(set(Folder(self.spark, f"{self.path}/{spare}").names(f"{PARTITION}=*")) - {_ASIDE})
+        written = {unquote(folder.removeprefix(f"{PARTITION}=")): f"{spare}/{folder}" for folder in folders}
         kept = {
             name: folder
             for name, folder in current.get("folders", {}).items()
@@ -155,7 +198,7 @@ class StoredTable:
         if strays := kept.keys() & written.keys():
             raise ValueError(f"rows belong to partitions that are not being replaced: {sorted(strays)}")
         note = {
-            "schema": marked.drop(_PARTITION).schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "folders": kept | written,
             "batch_id": current.get("batch_id") if batch_id is None else batch_id,
         }
@@ -199,4 +242,4 @@ class BatchLog:
 
 def _partition_name(partition: Column | None) -> Column:
     name = F.lit("all") if partition is None else partition.cast("string")
-    return F.when(name != "", name).otherwise("other")
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit("other"))

@@ -34,6 +34,10 @@ class Work:
     def rows(self, group: str, metric: str) -> int:
         return sum(event["Task Metrics"][group][metric] for event in self.events if event.get("Task Metrics"))
 
+    @property
+    def rows_read(self) -> int:
+        return self.rows("Input Metrics", "Records Read")
+
     @property
     def rows_shuffled(self) -> int:
         return self.rows("Shuffle Write Metrics", "Shuffle Records Written")

@@ -11,6 +11,7 @@ from fleetwatt.operators.register import asset_register
 from fleetwatt.plans.index import duckdb_sql
 from fleetwatt.sources.filesystem import Journal
 from fleetwatt.sources.schemas import ASSETS, LOGS, READINGS
+from fleetwatt.sources.stored import StoredTable
 from tests.support import assert_same_rows, asset, day, frame, log, reading, rows_of, run_duckdb, stopping
 
 
@@ -38,6 +39,28 @@ def test_a_delivery_rewrites_only_the_weeks_of_its_ids(spark, tmp_path):
     assert_same_rows(stored.read().select("output_kw"), [(None,), (1.0,)])
 
 
+def test_null_short_and_repeated_ids_keep_one_row_each_and_empty_deliveries_change_nothing(spark, tmp_path):
+    def versions(received: str, output_kw: float | None) -> list[dict]:
+        return [reading(None, None, received, reading_id=one, output_kw=output_kw) for one in ids] * 2
+
+    ids, stored = [None, "", "x", "WTG-001-20230231", "WTG-001-20230105"], CurrentReadings(spark, str(tmp_path))
+    for rows in ([], versions("2024-01-01", 1.0), versions("2024-03-01", None) + versions("2024-02-01", 2.0), []):
+        stored.apply(frame(spark, READINGS, rows))
+    assert_same_rows(stored.read().select("reading_id", "output_kw"), [(one, None) for one in ids])
+
+
+def test_a_merge_stopped_between_its_two_writes_leaves_no_trace_in_the_next(spark, tmp_path):
+    stored = CurrentReadings(spark, str(tmp_path))
+    first = [reading("WTG-001", "2023-01-05"), reading("WTG-002", "2023-01-05")]
+    stored.apply(frame(spark, READINGS, first))
+    with stopping(StoredTable, "_write", on_call=2):
+        stored.apply(frame(spark, READINGS, [reading("WTG-001", "2023-01-05", "2023-03-01")]))
+    assert_same_rows(stored.read(), frame(spark, READINGS, first))
+    another_week = [reading("WTG-001", "2023-02-05")]
+    stored.apply(frame(spark, READINGS, another_week))
+    assert_same_rows(stored.read(), frame(spark, READINGS, first + another_week))
+
+
 def test_a_reload_replaces_touched_months_only(spark, tmp_path):
     early = [reading("a", "2023-01-05"), reading("a", "2023-02-05"), reading("a", None)]
     feed = frame(spark, READINGS, [*early, reading("b", "2023-02-06", "2024-01-01"), reading("b", None, "2024-01-02")])

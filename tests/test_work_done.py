@@ -15,6 +15,7 @@ from fleetwatt.jobs.reports import run_reports
 from fleetwatt.plans.index import named_queries
 from fleetwatt.session import SMALL_SPLIT_BYTES, small_splits, using_settings
 from fleetwatt.sources.schemas import ASSETS, LOGS, READING_LINES, READINGS
+from fleetwatt.sources.scratch import materialize
 from fleetwatt.streaming.catalog import STREAMS
 from tests.event_log import recording
 from tests.support import Landing, assert_same_rows, asset, day, frame, log, reading, write_fleet
@@ -164,6 +165,39 @@ def test_a_large_load_takes_more_tasks_than_the_session_has_shuffle_partitions(s
     assert (len(stored.read().inputFiles()), stored.read().count()) == (10, N_ASSETS)
 
 
+def test_a_first_load_is_read_twice_and_sorted_once(spark, tmp_path):
+    stored = CurrentReadings(spark, str(tmp_path))
+    load = materialize(frame(spark, READINGS, varied_readings("2023-01-05")))
+    with recording(spark) as work:
+        stored.apply(load)
+    assert (work.rows_read, len(work.nodes("Sort")) - len(work.nodes("SortAggregate"))) == (2 * N_ASSETS, 1)
+    *_, write = (event["physicalPlanDescription"] for event in work.events if "SQLExecutionStart" in event["Event"])
+    # A row's partition is derived once, and the partitions' sizes are parsed while planning.
+    assert (write.count("crc32("), write.count("from_json")) == (1, 0)
+    assert_same_rows(stored.read(), load)
+
+
+def test_a_merge_reads_the_stored_weeks_once(spark, tmp_path):
+    stored = CurrentReadings(spark, str(tmp_path))
+    stored.apply(frame(spark, READINGS, varied_readings("2023-01-05")))
+    with recording(spark) as work:
+        stored.apply(frame(spark, READINGS, [reading(ASSET_IDS[0], "2023-01-05", "2023-02-01")]))
+    assert N_ASSETS <= work.rows_read < 1.1 * N_ASSETS
+    assert stored.read().agg(F.count("*"), F.count("output_kw")).first() == (N_ASSETS, N_ASSETS - 1)
+
+
+def test_tasks_get_even_shares_of_a_load_in_which_one_asset_and_week_dominate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_TASK", N_ASSETS)
+    flood = [reading("WTG-1", "2023-01-12", reading_id=f"WTG-1-20230112-{n}") for n in range(3 * N_ASSETS)]
+    load = frame(spark, READINGS, varied_readings("2023-01-05") + flood)
+    with recording(spark) as work:
+        CurrentReadings(spark, str(tmp_path)).apply(load)
+    tasks = [event["Task Metrics"] for event in work.events if event.get("Task Metrics")]
+    written = [task["Output Metrics"]["Records Written"] for task in tasks]
+    assert sum(written) == 4 * N_ASSETS
+    assert max(written) < 1.3 * N_ASSETS
+
+
 def test_stored_metrics_take_in_readings_with_one_shuffle_and_in_small_splits(spark, tmp_path, monkeypatch):
     def apply_and_note_splits(delivery):
         apply(delivery)

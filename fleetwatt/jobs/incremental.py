metrics_incremental_refresh: find stale months from the merge's own pass

Symptom: To learn which asset-months a correction leaves, a refresh counted the delivery by week, built a Bloom filter and scanned the stored weeks. The merge then did all three again.
Evidence: On 5.49 million readings the event log shows each of the three steps twice for both feeds. The repeats read 4.7 million rows and shuffle 17 MB.
Fix: A merge hands the stored versions that it has set aside to the refresh, which notes their asset-months before that table changes. A stopped refresh can still be run again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2132 -> 1501 s, shuffle 3.83 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.47 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 9379 -> 6182 s, shuffle 24.25 -> 25.56 GB, spill 0.00 -> 0.00 GB, read 41.14 -> 27.16 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 2244 -> 1838 s, shuffle 3.91 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.49 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 470 -> 269 MB.

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,41 +29,50 @@ class IncrementalMetrics:
         self.jobs = CurrentJobs(spark, f"{folder}/maintenance_logs")
         self.metrics = StoredTable(spark, f"{folder}/efficiency_metrics", F.col("month"))
         self.stale = StoredTable(spark, f"{folder}/stale_asset_months")
+        self._noting_stale = Lock()
 
     def apply(self, assets: DataFrame, readings: DataFrame, logs: DataFrame) -> None:
         """Take in the register as it is now and one delivery, and recompute only the asset-months affected.
 
         Those are the ones that a delivered row enters or leaves, and all months of an asset whose register
-        entry has changed. They are noted before any input is overwritten, and the note is cleared last,
+        entry has changed. Each input's are noted before it is overwritten, and the note is cleared last,
         so whatever a stopped run left undone is finished by the next.
         """
         register = assets.select(*ASSETS.required)
         is_first_load = not self.metrics.exists()
         if not is_first_load:
-            self._note_stale(register, readings, logs)
+            self._note_amended(register)
+
+        def merge(table: CurrentReadings | CurrentJobs, delivery: DataFrame) -> None:
+            if is_first_load:
+                table.apply(delivery)
+            else:
+                table.apply(delivery, lambda stored: self._note_stale(_asset_months(stored), _asset_months(delivery)))
+
         # Held for all three writes, or the first to end would take the small splits away from the others.
         with small_splits(self.spark):
             run_together(
                 self.spark,
                 partial(self.register.replace, register),
-                partial(self.readings.apply, readings),
-                partial(self.jobs.apply, logs),
+                partial(merge, self.readings, readings),
+                partial(merge, self.jobs, logs),
             )
         if is_first_load:
             self.metrics.replace(monthly_asset_metrics(register, self.readings.read(), self.jobs.read()))
-        else:
+        elif self.stale.exists():
             self._recompute_stale(register)
             self.stale.clear()
 
-    def _note_stale(self, register: DataFrame, readings: DataFrame, logs: DataFrame) -> None:
-        versions = [readings, logs, self.readings.matching(readings, "reading_id"), self.jobs.matching(logs, "log_id")]
-        places = [_asset_months(rows) for rows in versions]
+    def _note_amended(self, register: DataFrame) -> None:
         amended = self.register.read().union(register).groupBy(*register.columns).count().where("count = 1")
         if not amended.isEmpty():
-            places.append(_asset_months(self.readings.read()).distinct().join(amended, "asset_id", "left_semi"))
-        if self.stale.exists():
-            places.append(self.stale.read())
-        self.stale.replace(stack(places).distinct())
+            self._note_stale(_asset_months(self.readings.read()).distinct().join(amended, "asset_id", "left_semi"))
+
+    def _note_stale(self, *places: DataFrame) -> None:
+        """Add asset-months to the note. The feeds are merged side by side, so they take turns here."""
+        with self._noting_stale:
+            noted = [self.stale.read()] if self.stale.exists() else []
+            self.stale.replace(stack([*places, *noted]).distinct())
 
     def _recompute_stale(self, register: DataFrame) -> None:
         stale = self.stale.read().withColumn("month", month_label("first_day"))

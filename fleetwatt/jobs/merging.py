@@ -34,11 +34,16 @@ FEW_ROWS = 50_000
 
 _RANGE = "_range"
 
+# Is given the stored versions of a delivery's ids before the table changes. An empty delivery does not call it.
+BeforeChange = Callable[[DataFrame], None]
+
 
 class _CurrentTable(StoredTable):
     """A table with one row per id, in a partition that follows from the id."""
 
-    def _merge_versions(self, rows: DataFrame, id_column: str, settle: Callable[..., DataFrame]) -> None:
+    def _merge_versions(
+        self, rows: DataFrame, id_column: str, settle: Callable[..., DataFrame], before_change: BeforeChange | None
+    ) -> None:
         """Merge ``rows`` in, where ``settle(versions, within=...)`` reduces the versions of each id to one row.
 
         A single shuffle, into ranges of partitions, both brings an id's versions together and gathers each
@@ -47,6 +52,8 @@ class _CurrentTable(StoredTable):
         counts, is_hot = count_and_find_hot(self._marked(rows), [id_column], per=PARTITION)
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            if before_change:
+                before_change(self.matching(new, id_column, near=stored))
             versions = stack([stored, new.where(~is_hot), settle(new.where(is_hot))])
             sizes = Counter(counts) + Counter(self.partitions_of(stored))
             ranged = _in_ranges(self._marked(versions), id_column, sizes)
@@ -61,9 +68,9 @@ class CurrentReadings(_CurrentTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, week_in_id("reading_id"))
 
-    def apply(self, delivery: DataFrame) -> None:
+    def apply(self, delivery: DataFrame, before_change: BeforeChange | None = None) -> None:
         rows = nan_to_null(READINGS.conform(delivery))
-        self._merge_versions(rows, "reading_id", partial(latest_versions, id_column="reading_id"))
+        self._merge_versions(rows, "reading_id", partial(latest_versions, id_column="reading_id"), before_change)
 
 
 class CurrentJobs(_CurrentTable):
@@ -72,7 +79,7 @@ class CurrentJobs(_CurrentTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, serial_block("log_id"))
 
-    def apply(self, delivery: DataFrame) -> None:
+    def apply(self, delivery: DataFrame, before_change: BeforeChange | None = None) -> None:
         received = F.col("received_at")
         rows = nan_to_null(LOGS.conform(delivery)).select(
             "log_id",
@@ -81,7 +88,7 @@ class CurrentJobs(_CurrentTable):
             received.alias("last_received_at"),
             F.when(F.col("resolved"), received).alias("first_resolved_at"),
         )
-        self._merge_versions(rows, "log_id", _combine_jobs)
+        self._merge_versions(rows, "log_id", _combine_jobs, before_change)
 
 
 def deliveries(feed: DataFrame, first_load_before: date) -> list[DataFrame]:

@@ -84,11 +84,15 @@ class StoredTable:
         ]
         return reader.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def matching(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The stored rows that share an id with ``rows``, in a table that is partitioned by that id."""
+    def matching(self, rows: DataFrame, id_column: str, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows that share an id with ``rows``, in a table that is partitioned by that id.
+
+        Passing the stored rows that a merge has picked out for ``rows`` as ``near`` saves reading the table.
+        """
         ids = rows.select(id_column)
-        touched = self.partitions_of(ids)
-        near = self.read(touched).where(might_be_among(ids, [id_column], sum(touched.values())))
+        if near is None:
+            touched = self.partitions_of(ids)
+            near = self.read(touched).where(might_be_among(ids, [id_column], sum(touched.values())))
         return near.join(ids.distinct(), id_column, "left_semi")
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:

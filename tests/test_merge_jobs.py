@@ -132,7 +132,18 @@ class TestIncrementalMetrics:
         assert rows_of(stored.metrics.read(), "asset_id", "region") == [("a", "South")] * 4
         assert self.apply(stored, [], []).count() == 5
 
-    @pytest.mark.parametrize("step", range(1, 7))
+    def test_empty_repeated_unplaced_and_outdated_rows_change_nothing(self, stored):
+        before = rows_of(stored.metrics.read())
+        odd = [
+            reading(None, "2023-01-05", reading_id=None, output_kw=32.0),
+            reading("a", None, reading_id="", output_kw=32.0),
+            reading("b", "2023-06-05", "2023-01-01", reading_id="steady", output_kw=32.0),
+        ]
+        for readings, logs in (([], []), ((odd + self.HISTORY[0]) * 2, self.HISTORY[1] * 2)):
+            self.apply(stored, readings, logs)
+            assert_same_rows(stored.metrics.read(), before)
+
+    @pytest.mark.parametrize("step", range(1, 8))
     def test_a_refresh_stopped_at_any_step_can_be_run_again(self, stored, step):
         with stopping(Journal, "append", on_call=step):
             self.apply(stored, *self.CORRECTIONS)

@@ -214,6 +214,17 @@ def test_stored_metrics_take_in_readings_with_one_shuffle_and_in_small_splits(sp
     assert_same_rows(stored.metrics.read().select("month", "total_output_kwh"), [("2023-01", float(len(rows)))])
 
 
+def test_a_refresh_reads_stored_readings_once_to_merge_and_once_to_sum_up(spark, tmp_path):
+    stored = IncrementalMetrics(spark, str(tmp_path))
+    assets, logs = frame(spark, ASSETS, [asset(ASSET_IDS[0])]), frame(spark, LOGS, [])
+    stored.apply(assets, frame(spark, READINGS, varied_readings("2023-01-05")), logs)
+    correction = frame(spark, READINGS, [reading(ASSET_IDS[0], "2023-01-05", "2023-02-01", output_kw=7.0)])
+    with recording(spark) as work:
+        stored.apply(assets, correction, logs)
+    assert work.rows_read < 2.2 * N_ASSETS
+    assert_same_rows(stored.metrics.read().select("month", "total_output_kwh"), [("2023-01", 7.0)])
+
+
 def test_a_refresh_scans_the_stale_months_and_not_those_between(spark, tmp_path):
     stored, months = IncrementalMetrics(spark, str(tmp_path)), ["2023-01-05", "2023-03-05", "2023-05-05"]
     assets, logs = frame(spark, ASSETS, [asset("WTG-001")]), frame(spark, LOGS, [])
